@@ -1,0 +1,32 @@
+"""Handing rows from a Python task back to Spark without holding many of them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
+
+Item = TypeVar("Item")
+
+BATCH_BYTES = 8 * 2**20
+_ROW_OVERHEAD_BYTES = 256
+
+
+def chunks(items: Iterable[Item], size_of: Callable[[Item], int], limit: int = BATCH_BYTES) -> Iterator[list[Item]]:
+    """Consecutive lists of items, each closed as soon as it holds ``limit`` bytes."""
+    chunk, size = [], 0
+    for item in items:
+        chunk.append(item)
+        size += size_of(item) + _ROW_OVERHEAD_BYTES
+        if size >= limit:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Tuples as Arrow batches of bounded size."""
+    for chunk in chunks(rows, lambda row: sum(len(value) for value in row if isinstance(value, bytes))):
+        yield pa.record_batch([list(values) for values in zip(*chunk)], schema=schema)
