@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -23,23 +23,20 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING)) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """The raw texts between the commas that stand outside double quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def line_fields(line: Column) -> Column:
+    """The texts between the commas outside double quotes, without padding and enclosing quotes; null where empty."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.transform(F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")), _clean_field)
 
 
-def clean_field(raw: Column) -> Column:
-    """A raw field without its padding and then without enclosing quotes; null if nothing is left."""
+def _clean_field(raw: Column) -> Column:
     text = F.btrim(raw, F.lit(_PADDING))
     unquoted = F.when(text.startswith('"'), F.regexp_replace(text, r'(?s)\A"(.*)"\z', "$1")).otherwise(text)
     return F.nullif(unquoted, F.lit(""))
 
 
 def typed_field(text: Column, data_type: DataType) -> Column:
-    """A clean field as a value of its type, or null if it is not written as one or does not fit."""
-    if isinstance(data_type, StringType):
-        return text
+    """A field as a value of its type, or null if it is not written as one or does not fit."""
     if isinstance(data_type, (IntegralType, FractionalType)):
         text = F.when(text.rlike(INTEGER if isinstance(data_type, IntegralType) else DECIMAL), text)
     return text.try_cast(data_type)

@@ -4,23 +4,31 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ENTRIES_PER_BUCKET = 64
 _SECONDS_PER_DAY = 86_400
 
 
-def once(value: Column) -> Column:
-    """``value``, computed once per row however often later steps use it.
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later steps filter on or use many times.
 
-    Catalyst copies a projected expression into every filter on it, which repeats a costly parse many times. It
-    moves nothing through a generator, and this one yields exactly one row. Use at most one per ``select``.
+    Catalyst copies a projected expression into every filter on it, and fuses adjacent projections into one method,
+    which the JVM does not compile beyond 8 KB. A generator stops both, and this one yields exactly one row.
     """
-    return F.explode(F.array(value))
+    if not columns:
+        return df
+    others = [quoted(name) for name in df.columns if name not in columns]
+    return df.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+
+
+def all_filled(names: Sequence[str]) -> Column:
+    """Whether none of some columns is null. Unlike ``dropna``, the tests reach the scan and are cheap to plan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -33,11 +41,15 @@ def lookup(mapping: Mapping[str, Any], key: Column, value_type: str) -> Column:
 
     Spark searches literals from front to back, so a long mapping is divided into short buckets by hash.
     """
+    if len(mapping) <= _ENTRIES_PER_BUCKET:
+        entries = [{"key": text, "value": value} for text, value in mapping.items()]
+        table = F.map_from_entries(constant(entries, f"array<struct<key: string, value: {value_type}>>"))
+        return F.try_element_at(table, key)
     count = 1 + len(mapping) // _ENTRIES_PER_BUCKET
     buckets: list[dict[str, Any]] = [{} for _ in range(count)]
     for text, value in mapping.items():
         buckets[zlib.crc32(text.encode()) % count][text] = value
-    bucket = (F.crc32(key.cast("binary")) % count).cast("int") if count > 1 else 0
+    bucket = (F.crc32(key.cast("binary")) % count).cast("int")
     keys = F.get(constant([list(entries) for entries in buckets], "array<array<string>>"), bucket)
     values = F.get(constant([list(entries.values()) for entries in buckets], f"array<array<{value_type}>>"), bucket)
     return F.get(values, F.array_position(keys, key).cast("int") - 1)
@@ -63,6 +75,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it to take dots, dashes and backticks literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))

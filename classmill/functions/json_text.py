@@ -1,57 +1,65 @@
-"""Strict JSON, parsed on the JVM into variants.
+"""Strict JSON, parsed on the JVM without losing the types of its values.
 
-``from_json`` turns the number 5 into the text "5" and accepts single quotes. A scorer must tell these apart, and a
-variant keeps each value's own type.
+Asked for a string, ``from_json`` returns the number 5 and the text "5" alike, and a scorer must tell them apart.
+Variants can, but cost several times as much per record. So before parsing, a space is put after every quote: behind a
+closing quote it is white space, and behind an opening quote it *marks* the string.
+
+A *value* below is a JSON value in this form: a string's text after the mark, the marked JSON of any other value, or
+null for JSON null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+_MARK = " "
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys count, rather than fail the document. Spark sets this per session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_sealed(text: Column) -> Column:
-    """Parse ``[<text>, <hash of text>]``, for ``unseal``.
+def array_values(text: Column) -> Column:
+    """The values in a JSON array; null for any other text."""
+    return _parse_whole(text, "array<string>")
 
-    Spark stops reading after the first JSON value and ignores what follows. The hash comes second only if ``text``
-    is exactly one value.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
+def document_value(text: Column) -> Column:
+    """The value of a JSON text; null if the text is no JSON."""
+    return _parse_whole(text, "string")
 
-def unseal(sealed: Column, text: Column, data_type: str) -> Column:
-    """The document as an array or struct of variants; null if ``text`` is no JSON or has another form."""
-    whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(whole, F.try_variant_get(sealed, "$[0]", data_type))
 
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """Spark ignores what follows the first value. In ``[<text>, [<its hash>]]`` the hash is second only if nothing does."""
+    marked = F.replace(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')), F.lit(f'\\"{_MARK}'), F.lit('\\"'))
+    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")), f"array<{data_type}>", _STRICT)
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))[0]
 
-def object_type(keys: Sequence[str]) -> str:
-    """The type that picks these keys, matched with case, from a JSON object."""
-    return "struct<" + ", ".join("`" + key.replace("`", "``") + "`: variant" for key in keys) + ">"
 
-
-def is_missing(value: Column) -> Column:
-    """Whether a key is absent or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def object_values(value: Column, keys: Sequence[str]) -> Column:
+    """A struct of an object's values under some keys; null if the value is no object. Of a repeated key the last counts."""
+    marked, plain = (StructType([StructField(mark + key, StringType()) for key in keys]) for mark in (_MARK, ""))
+    return F.when(value.startswith("{"), F.from_json(value, marked).cast(plain))
 
 
 def as_text(value: Column) -> Column:
     """A JSON string; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number; null for anything else, including quoted numbers and booleans."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.when(~value.startswith(_MARK), value.try_cast("double"))
+
+
+def as_json(value: Column) -> Column:
+    """The JSON text of a value, without marks."""
+    quoted = F.btrim(F.to_json(F.array(as_text(value))), F.lit("[]"))
+    unmarked = F.regexp_replace(value, rf'"(?<!\\"){_MARK}', '"')
+    return F.when(value.isNull(), "null").when(value.startswith(_MARK), quoted).otherwise(unmarked)
 
 
 def from_base64(text: Column) -> Column:

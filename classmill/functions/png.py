@@ -51,14 +51,14 @@ def inflate(content: bytes | None) -> Scanlines | None:
 
 def reconstruct(batch: Sequence[Scanlines | None]) -> list[np.ndarray | None]:
     """Each picture as ``(height, width, channels)`` bytes, with palette colours looked up."""
-    places_by_shape = defaultdict(list)
+    places_by_size = defaultdict(list)
     for place, scanlines in enumerate(batch):
         if scanlines is not None:
-            places_by_shape[scanlines.values.shape].append(place)
+            places_by_size[tuple((side - 1).bit_length() for side in scanlines.values.shape[:2])].append(place)
     pictures: list[np.ndarray | None] = [None] * len(batch)
-    for places in places_by_shape.values():
-        filters, values, palettes = zip(*(batch[place] for place in places))
-        for place, picture, palette in zip(places, _unfilter(np.stack(filters), np.stack(values)), palettes):
+    for places in places_by_size.values():
+        for place, picture in zip(places, _unfilter([batch[place] for place in places])):
+            palette = batch[place].palette
             if palette is None:
                 pictures[place] = picture
             elif picture.max() < len(palette):
@@ -79,25 +79,35 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {chunk_type: b"".join(data) for chunk_type, data in parts.items()}
 
 
-def _unfilter(filters: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Undo the row filters of equally shaped pictures.
+def _unfilter(group: Sequence[Scanlines]) -> list[np.ndarray]:
+    """Undo the row filters of pictures of similar size, with all their channels stacked behind a border of zeros.
 
-    A pixel depends on its left, upper and upper left neighbours, so all pixels of an anti-diagonal, in all pictures,
-    are restored in one step. ``known[d + 2, y + 1]`` holds row ``y`` of diagonal ``d``, with zeros all around.
+    A pixel depends on its left, upper and upper left neighbours, so a whole anti-diagonal is restored in one step.
     """
-    count, height, width, channels = values.shape
-    y, x = np.ogrid[:height, :width]
-    known = np.zeros((height + width + 1, height + 1, count, channels), np.int16)
-    known[y + x + 2, y + 1] = values.transpose(1, 2, 0, 3)
-    kinds = filters.T[:, :, None]
+    height, width, _ = np.max([scanlines.values.shape for scanlines in group], axis=0).tolist()
+    ends = np.cumsum([scanlines.values.shape[2] for scanlines in group])
+    stack = np.zeros((height + 1, width + 1, ends[-1]), np.uint8)
+    filters, pictures = np.zeros((height, ends[-1]), np.uint8), []
+    for scanlines, end in zip(group, ends):
+        rows, columns, channels = scanlines.values.shape
+        filters[:rows, end - channels : end] = scanlines.filters[:, None]
+        pictures.append(stack[1 : rows + 1, 1 : columns + 1, end - channels : end])
+        pictures[-1][...] = scanlines.values
+
+    flat = stack.reshape(-1, ends[-1])
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        left, above = known[diagonal + 1, top + 1 : bottom + 1], known[diagonal + 1, top:bottom]
-        corner = known[diagonal, top:bottom]
-        from_left, from_above, from_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-        runner_up = np.where(from_above <= from_corner, above, corner)
-        nearest = np.where(from_left <= np.minimum(from_above, from_corner), left, runner_up)
-        pixels = known[diagonal + 2, top + 1 : bottom + 1]
-        pixels += np.choose(kinds[top:bottom], (0, left, above, (left + above) >> 1, nearest))
-        pixels &= 255
-    return known[y + x + 2, y + 1].transpose(2, 0, 1, 3).astype(np.uint8)
+        corner, above, left, pixels = (
+            flat[diagonal + top * width + offset :: width][: bottom - top] for offset in (0, 1, width + 1, width + 2)
+        )
+        predictions = _predictions(left.astype(np.int16), above.astype(np.int16), corner.astype(np.int16))
+        pixels += sum((filters[top:bottom] == kind) * value for kind, value in enumerate(predictions, 1)).astype(np.uint8)
+    return pictures
+
+
+def _predictions(left: np.ndarray, above: np.ndarray, corner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the filters Sub, Up, Average and Paeth expect a value to be."""
+    from_left, from_above, from_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+    runner_up = np.where(from_above <= from_corner, above, corner)
+    nearest = np.where(from_left <= np.minimum(from_above, from_corner), left, runner_up)
+    return left, above, (left + above) >> 1, nearest

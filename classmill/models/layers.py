@@ -6,6 +6,7 @@ sees; see ``network_training`` and ``network``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,13 +28,21 @@ class Layer:
 
     @property
     def weight_count(self) -> int:
-        return int(np.prod(self.shape)) if self.shape else 0
+        return math.prod(self.shape) if self.shape else 0
 
     @property
     def bias_count(self) -> int:
         return self.shape[-1] if self.shape else 0
 
 
+def keep_scratch_memory() -> None:
+    """Stop the C allocator from handing each mini-batch's arrays back to the system, which can halve a task's time.
+
+    glibc keeps freed memory in proportion to the largest block, up to 32 MB, that it has seen freed.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def unpack(layers: Sequence[Layer], parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Views of each layer's weights and bias in a flat parameter vector."""
     views, start = [], 0

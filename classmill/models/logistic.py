@@ -9,7 +9,7 @@ from typing import Any, ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.general import column, lookup, once
+from classmill.functions.general import column, computed_once, lookup
 from classmill.functions.predictions import margin_label, sigmoid
 from classmill.operators.features import FeatureRoles
 
@@ -53,7 +53,7 @@ class LogisticModel:
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` and ``prediction``; all null for a row that cannot be scored."""
         margin = F.col("margin")
-        scored = df.withColumn("margin", once(self.margin()))
+        scored = computed_once(df, {"margin": self.margin()})
         return scored.withColumns({"probability": sigmoid(margin), "prediction": margin_label(margin)})
 
     def to_record(self) -> dict[str, Any]:

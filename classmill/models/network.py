@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from classmill.functions.predictions import top_class
-from classmill.models.layers import Layer, forward, unpack
+from classmill.models.layers import Layer, forward, keep_scratch_memory, unpack
 from classmill.schemas import SEED
 
 # Called once per worker. What it returns maps a batch of tensors scaled to [0, 1] to one row of outputs each.
@@ -46,6 +46,7 @@ class Network:
 
     def load(self) -> Callable[[np.ndarray], np.ndarray]:
         """This network's ``ModelLoader``. It computes in double precision, so batching does not show in results."""
+        keep_scratch_memory()
         layers, parameters = self.layers, self.parameters.astype(np.float64)
         return lambda tensors: forward(layers, parameters, tensors)
 

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.general import all_filled
 from classmill.models.logistic import LogisticModel
 from classmill.models.tabular_training import LogisticFit, TrainingSet, train_logistic, train_tree
 from classmill.models.tree import TreeModel
@@ -52,7 +53,7 @@ def score_together(models: Sequence[TabularModel], df: DataFrame, keep: Sequence
     for model, output in zip(models, outputs):
         df = model.score(df).select(*df.columns, F.col("probability").alias(output))
     probabilities = F.array(*outputs).cast("array<double>")
-    return df.dropna(subset=outputs).select(*keep, F.posexplode(probabilities).alias("model", "probability"))
+    return df.where(all_filled(outputs)).select(*keep, F.posexplode(probabilities).alias("model", "probability"))
 
 
 def sweep(training: TrainingSet, penalties: Sequence[float] = PENALTIES, depths: Sequence[int] = DEPTHS) -> list[Candidate]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from classmill.models.logistic import LogisticModel, Term
 from classmill.models.tree import Node, TreeModel
 from classmill.operators.features import FeatureEncoder, FeatureRoles
-from classmill.runtime import cached, checkpoint, fresh_folder
+from classmill.runtime import cached, checkpoint, fresh_folder, spread
 from classmill.schemas import SEED
 
 # Below this size a partition costs more in scheduling, at every solver step, than it saves in computing.
@@ -60,7 +60,7 @@ def training_set(train: DataFrame, roles: FeatureRoles, categories_from: DataFra
     slots = encoder.slots()
     # Told that there are two classes, the estimators need no pass to count them.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with cached(encoder.assemble(train.select(*roles.columns, "label")).select(label, "features")) as vectors:
+    with cached(encoder.assemble(spread(train.select(*roles.columns, "label"))).select(label, "features")) as vectors:
         rows = vectors.count()
         yield TrainingSet(roles, slots, vectors.coalesce(max(math.ceil(rows / _MIN_PARTITION_ROWS), 1)), rows)
 

@@ -9,7 +9,7 @@ from typing import Any, ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.general import column, constant, once
+from classmill.functions.general import all_filled, column, computed_once, constant
 from classmill.functions.predictions import predicted_label
 from classmill.operators.features import FeatureRoles
 
@@ -76,15 +76,15 @@ class TreeModel:
         numbers = F.array(*[column(name).cast("double") for name in self.roles.numbers]).cast("array<double>")
         texts = F.array(*map(column, self.roles.text)).cast("array<string>")
         steps, at = self._steps(), F.col("_at")
-        has_null = F.array_contains(F.array(*[column(name).isNull() for name in self.roles.columns]), True)
-        walk = df.withColumns({"_numbers": numbers, "_texts": texts, "_at": F.when(~has_null, steps[0])})
+        root = F.when(all_filled(self.roles.columns), steps[0])
+        walk = df.withColumns({"_numbers": numbers, "_texts": texts, "_at": root})
 
         passes = F.coalesce(F.get("_numbers", at.number) <= at.threshold, F.get("_texts", at.text) == at.category)
         following = F.get(steps, F.when(passes, at.passed).otherwise(at.failed))
         for _ in range(self.depth):
             walk = walk.withColumn("_at", following)
         outputs = {"leaf": at.node, "probability": at.probability, "prediction": predicted_label(at.probability)}
-        return walk.withColumn("_at", once(at)).withColumns(outputs).drop("_numbers", "_texts", "_at")
+        return computed_once(walk, outputs).drop("_numbers", "_texts", "_at")
 
     def _steps(self) -> Column:
         """The nodes, root first, with the places of their features and children. A leaf leads to itself."""

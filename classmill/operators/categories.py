@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from classmill.functions.general import column, lookup
+from classmill.functions.general import column, computed_once, lookup
 from classmill.operators.ordering import running_totals
 from classmill.runtime import checkpoint
 
@@ -65,12 +65,11 @@ class CategoryIndex:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for every column; null for nulls and unseen values."""
-        indexed = df.withColumns(
-            {
-                index_column(name): lookup({value: index for index, value in enumerate(values)}, column(name), "int")
-                for name, values in self.held.items()
-            }
-        )
+        indices = {
+            index_column(name): lookup({value: index for index, value in enumerate(values)}, column(name), "int")
+            for name, values in self.held.items()
+        }
+        indexed = computed_once(df, indices)
         for name, values in self.held.items():
             if self.sizes[name] > len(values):
                 indexed = self._join_overflow(indexed, name)

@@ -37,11 +37,16 @@ def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def holdout_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``positives``, ``negatives``, confusion counts and the exact ``au_roc`` and ``au_prc``, from one scan.
+def curve_areas(scored: DataFrame, by: Sequence[str] = (), score: str = "probability") -> DataFrame:
+    """``positives``, ``negatives`` and the exact ``au_roc`` and ``au_prc``, which are null unless both labels occur.
 
-    The areas are null unless both labels occur.
+    Rows are ranked by ``score``, which may also be a raw score such as a margin.
     """
+    return _areas(_exact_points(scored, by, score), by)
+
+
+def holdout_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``curve_areas`` together with the confusion counts, from the same scan."""
     predicted = (F.col("threshold") > THRESHOLD).cast("int")
     cells = [
         _sum(F.when(predicted == prediction, F.col(_COUNTS[label]))).alias(name)
@@ -81,8 +86,8 @@ def _label_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by, "threshold").agg(*counts)
 
 
-def _exact_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    points = _label_counts(countable(scored).withColumn("threshold", F.col("probability")), by)
+def _exact_points(scored: DataFrame, by: Sequence[str], score: str = "probability") -> DataFrame:
+    points = _label_counts(countable(scored).withColumn("threshold", F.col(score)), by)
     return running_totals(points, by, [F.desc("threshold")], _COUNTS)
 
 

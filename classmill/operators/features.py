@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, NumericType, StringType, StructField, StructType
 
-from classmill.functions.general import column
+from classmill.functions.general import all_filled, column
 from classmill.operators.categories import CategoryIndex, index_column
 from classmill.schemas import CENSUS
 
@@ -124,7 +124,7 @@ class FeatureEncoder:
         sources = {name: index_column(name) if name in self.roles.text else name for name in self.roles.columns}
         indexed = self.index.transform(df)
         if invalid == "skip":
-            return indexed.dropna(subset=list(sources.values()))
+            return indexed.where(all_filled(list(sources.values())))
         return indexed.withColumns(
             {
                 source: F.coalesce(column(source), F.raise_error(f"Null or unseen value of feature {name}"))

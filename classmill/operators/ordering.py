@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from classmill.functions.general import seeded_digest
 from classmill.runtime import checkpoint
@@ -34,8 +33,8 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], va
     """Add ``running_<value>`` (up to and including the row) and ``total_<value>`` within each group.
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of equal size, so a large
-    group spans many of them; each range sums its own rows and adds what the ranges before it hold. ``order`` must
-    be unique within a group.
+    group spans many of them, and each range opens with one extra row that holds the sum of the ranges before it.
+    ``order`` must be unique within a group.
     """
     # Range borders come from a sample, so they are fixed by a checkpoint before two branches depend on them.
     ranges = checkpoint(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
@@ -44,24 +43,22 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], va
     group = Window.partitionBy(*by).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranges.groupBy(*keys)
-        .agg(*[F.sum(value).alias(value) for value in values])
-        .select(
-            *[F.col(key).alias(f"_of_{key}") for key in keys],
-            *[F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"_before_{value}") for value in values],
-            *[F.sum(value).over(whole).alias(f"total_{value}") for value in values],
-        )
+    sums = ranges.groupBy(*keys).agg(*[F.sum(value).alias(value) for value in values])
+    opening_rows = sums.select(
+        *keys,
+        F.lit(True).alias("_opens"),
+        *[F.sum(value).over(earlier).alias(value) for value in values],
+        *[F.sum(value).over(whole).alias(f"_total_{value}") for value in values],
     )
 
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranges.withColumns({f"_within_{value}": F.sum(value).over(so_far) for value in values})
-    same_range = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys])
-    return within.join(offsets, same_range).select(
+    so_far = Window.partitionBy(*keys).orderBy(F.desc("_opens"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.unionByName(opening_rows, allowMissingColumns=True).select(
         *df.columns,
-        *[(F.col(f"_before_{value}") + F.col(f"_within_{value}")).alias(f"running_{value}") for value in values],
-        *[f"total_{value}" for value in values],
+        "_opens",
+        *[F.sum(value).over(so_far).alias(f"running_{value}") for value in values],
+        *[F.first(f"_total_{value}").over(so_far).alias(f"total_{value}") for value in values],
     )
+    return summed.where(F.col("_opens").isNull()).drop("_opens")
 
 
 def preview(df: DataFrame, size: int = 5000, order_by: Sequence[str] = ()) -> DataFrame:
@@ -72,12 +69,13 @@ def preview(df: DataFrame, size: int = 5000, order_by: Sequence[str] = ()) -> Da
 def sample_for_review(df: DataFrame, key: str, size: int = 100, seed: int = SEED) -> DataFrame:
     """A repeatable random sample without replacement, numbered by ``sample_rank``. ``key`` must be unique.
 
-    Only keys compete for the places, so wide columns such as picture bytes are never sorted or shuffled.
+    Only keys compete for the places. The winners become a filter on the scan, so wide columns such as picture bytes
+    are never sorted or shuffled, and mostly not even read.
     """
-    draws = df.select(key, seeded_digest(F.col(key), seed).alias("_draw")).orderBy("_draw", key).limit(size)
-    in_order = draws.agg(F.sort_array(F.collect_list(F.struct("_draw", key)))[key].alias("keys"))
-    drawn = in_order.select(F.posexplode("keys").alias("sample_rank", key))
-    return df.join(F.broadcast(drawn), key).withColumn("sample_rank", F.col("sample_rank") + 1)
+    draws = df.select(key).orderBy(seeded_digest(F.col(key), seed), key)
+    drawn = [row[key] for row in draws.take(size)]
+    rank = F.array_position(F.lit(drawn).cast(ArrayType(df.schema[key].dataType)), F.col(key))
+    return df.where(F.col(key).isin(drawn)).withColumn("sample_rank", rank.cast("int"))
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], size: int, rank: str) -> DataFrame:

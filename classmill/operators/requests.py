@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions import json_text
-from classmill.functions.general import column, once
+from classmill.functions.general import column, computed_once, quoted
 from classmill.functions.predictions import margin_label
 from classmill.models.logistic import LogisticModel, margin_by_version
 from classmill.models.selection import TabularModel
@@ -34,27 +34,23 @@ def request_records(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
     A feature is null unless its key holds a value of the right JSON type. A request without elements keeps one row
     at ``NO_RECORD``, with the payload as input; it is ``malformed`` unless that is an empty array.
     """
-    json_text.allow_repeated_keys(requests.sparkSession)
     payload, elements = F.col("payload"), F.col("_elements")
-    parsed = (
-        without_copies(requests)
-        .withColumn("_sealed", once(json_text.parse_sealed(payload)))
-        .withColumn("_elements", once(json_text.unseal(F.col("_sealed"), payload, "array<variant>")))
-    )
+    parsed = computed_once(without_copies(requests), {"_elements": json_text.array_values(payload)})
     # The payload stays only where there are no elements, so that a long one is not repeated for each of them.
     exploded = parsed.select(
         *requests.drop("payload").columns,
         elements.isNull().alias("malformed"),
-        F.when(F.get(elements, 0).isNull(), payload).alias("_unparsed"),
+        F.when(F.array_size(elements) > 0, None).otherwise(payload).alias("_unparsed"),
         F.posexplode_outer(elements).alias("pos", "_element"),
     )
-    objects = exploded.withColumn("_fields", once(F.try_variant_get("_element", "$", json_text.object_type(roles.columns))))
+    element, pos = F.col("_element"), F.col("pos")
+    objects = computed_once(exploded, {"_fields": json_text.object_values(element, roles.columns)})
     features = {
-        name: (json_text.as_text if name in roles.text else json_text.as_number)(F.col("_fields")[name])
-        for name in roles.columns
+        name: (json_text.as_text if name in roles.text else json_text.as_number)(_field(name)) for name in roles.columns
     }
-    place = {"pos": F.coalesce("pos", F.lit(NO_RECORD)), "input_json": F.coalesce(F.to_json("_element"), "_unparsed")}
-    return objects.withColumns(place | features).drop("_element", "_unparsed")
+    input_json = F.when(pos.isNull(), F.col("_unparsed")).otherwise(json_text.as_json(element))
+    place = {"pos": F.coalesce(pos, F.lit(NO_RECORD)), "input_json": input_json}
+    return computed_once(objects, features).withColumns(place).drop("_element", "_unparsed")
 
 
 def parse_requests(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
@@ -73,17 +69,21 @@ def score_records(model: TabularModel, requests: DataFrame) -> DataFrame:
         .when(F.col("_fields").isNull(), "not_object")
         .otherwise(F.coalesce(*faults))
     )
-    explained = scored.withColumn("_fault", once(F.split(fault, ":", 2)))
+    explained = computed_once(scored, {"_fault": F.split(fault, ":", 2)})
     return explained.withColumns({"reason": F.get("_fault", 0), "feature": F.get("_fault", 1)}).drop("_fault", "_fields")
 
 
 def _fault(model: TabularModel, name: str) -> Column:
-    fault = F.when(json_text.is_missing(F.col("_fields")[name]), "missing").when(column(name).isNull(), "wrong_type")
+    fault = F.when(_field(name).isNull(), "missing").when(column(name).isNull(), "wrong_type")
     if isinstance(model, LogisticModel) and name in model.roles.text:
         fault = fault.when(model.contribution(name).isNull(), "unseen_category")
     return fault
 
 
+def _field(name: str) -> Column:
+    return F.col(f"_fields.{quoted(name)}")
+
+
 def _is_record() -> Column:
     return F.col("pos") != NO_RECORD
 
@@ -128,8 +128,8 @@ def score_by_version(models: Mapping[int, LogisticModel], roles: FeatureRoles, r
     version = F.col("model_version")
     is_known = F.coalesce(version.isin(*models), F.lit(False))
     routed = requests.select("request_id", version, F.when(is_known, F.col("payload")).alias("payload"))
-    prediction = once(margin_label(margin_by_version(models, roles, version)))
-    replies = format_replies(request_records(routed, roles).withColumn("prediction", prediction), ["model_version"])
+    prediction = margin_label(margin_by_version(models, roles, version))
+    replies = format_replies(computed_once(request_records(routed, roles), {"prediction": prediction}), ["model_version"])
     return replies.select("request_id", version, "result", F.when(is_known, F.col("error")).otherwise("no_model").alias("error"))
 
 
@@ -138,10 +138,9 @@ def replay(models: Mapping[int, LogisticModel], newest: LogisticModel, requests:
     version, old, new = F.col("model_version"), F.col("old"), F.col("new")
     sent = requests.where(version.isin(*models)).select("request_id", version, "payload")
     records = request_records(sent, newest.roles).where(_is_record())
-    answers = {"old": margin_by_version(models, newest.roles, version), "new": newest.margin()}
-    both = F.struct(*[margin_label(margin).alias(name) for name, margin in answers.items()])
+    as_sent = computed_once(records, {"old": margin_label(margin_by_version(models, newest.roles, version))})
     return (
-        records.select(version, F.inline(F.array(both)))
+        computed_once(as_sent, {"new": margin_label(newest.margin())})
         .groupBy(version)
         .agg(
             F.count("*").alias("records"),
@@ -180,17 +179,12 @@ def parse_picture_requests(requests: DataFrame, key: str = "imagebase64") -> Dat
 
     The status is 'ok', 'malformed' (no JSON object), 'no_image' (no string under the key) or 'bad_base64'.
     """
-    json_text.allow_repeated_keys(requests.sparkSession)
-    payload, fields = F.col("payload"), F.col("_fields")
-    parsed = (
-        without_copies(requests)
-        .withColumn("_sealed", once(json_text.parse_sealed(payload)))
-        .withColumn("_fields", once(json_text.unseal(F.col("_sealed"), payload, json_text.object_type([key]))))
-        .withColumn("_text", json_text.as_text(fields[key]))
-        .withColumn("content", once(json_text.from_base64(F.col("_text"))))
-    )
+    document = computed_once(without_copies(requests), {"_document": json_text.document_value(F.col("payload"))})
+    fields = computed_once(document, {"_fields": json_text.object_values(F.col("_document"), [key])})
+    text = computed_once(fields, {"_text": json_text.as_text(_field(key))})
+    parsed = computed_once(text, {"content": json_text.from_base64(F.col("_text"))})
     status = (
-        F.when(fields.isNull(), "malformed")
+        F.when(F.col("_fields").isNull(), "malformed")
         .when(F.col("_text").isNull(), "no_image")
         .when(F.col("content").isNull(), "bad_base64")
         .otherwise("ok")

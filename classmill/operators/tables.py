@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.general import column, constant
+from classmill.functions.general import all_filled, column, constant
 from classmill.functions.predictions import class_number
 
 
@@ -33,12 +33,12 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     clashes = sorted(name for name, count in Counter(names).items() if count > 1)
     if clashes:
         raise ValueError(f"Column names collide after replacing '-' with '_': {clashes}")
-    return df.toDF(*names)
+    return df.withColumnsRenamed({old: new for old, new in zip(df.columns, names) if old != new})
 
 
 def labelled_rows(df: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
     """The rows without nulls whose label text is exactly one of ``classes``, with its position as ``label``."""
-    complete = df.dropna().where(F.col(label).isin(*classes))
+    complete = df.where(all_filled(df.columns) & F.col(label).isin(*classes))
     return complete.withColumn("label", class_number(F.col(label), classes))
 
 

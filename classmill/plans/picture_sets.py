@@ -14,7 +14,7 @@ from classmill.schemas import SPLITS
 from classmill.sources.archives import archive_members, extraction_path, is_archive
 from classmill.sources.datasets import publish_by_split, write_dataset
 from classmill.sources.files import read_files, write_files
-from classmill.sources.idx import attach_labels, is_idx_file, validate_pairs
+from classmill.sources.idx import attach_labels, read_idx_files, validate_pairs
 
 
 def unzip_archives(spark: SparkSession, store_uri: str, output_uri: str) -> DataFrame:
@@ -72,7 +72,7 @@ def publish_digits(spark: SparkSession, store_uri: str, output_uri: str) -> Data
 
     Pairs with a fault are reported in the table ``faulty_pairs``.
     """
-    with cached(read_files(spark, store_uri, is_idx_file(F.col("file_path")))) as files:
+    with cached(read_idx_files(spark, store_uri)) as files:
         digits = labelled_digits(files).withColumn("pixels", scale_pixels(F.col("pixels"), "double"))
         published, _ = concurrently(
             spark,

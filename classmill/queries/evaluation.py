@@ -55,7 +55,7 @@ FROM holdout_scores GROUP BY run_id
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's exact area under the ROC curve."""
-    return curves.holdout_metrics(_scores(spark, data_dir), _RUN).select("run_id", "positives", "negatives", "au_roc")
+    return curves.curve_areas(_scores(spark, data_dir), _RUN).drop("au_prc")
 
 
 AREA_UNDER_ROC_SQL = f"SELECT * EXCLUDE (au_prc) FROM ({_AREAS})"
@@ -63,7 +63,7 @@ AREA_UNDER_ROC_SQL = f"SELECT * EXCLUDE (au_prc) FROM ({_AREAS})"
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's exact area under the precision-recall curve."""
-    return curves.holdout_metrics(_scores(spark, data_dir), _RUN).select("run_id", "positives", "negatives", "au_prc")
+    return curves.curve_areas(_scores(spark, data_dir), _RUN).drop("au_roc")
 
 
 AREA_UNDER_PR_SQL = f"SELECT * EXCLUDE (au_roc) FROM ({_AREAS})"

@@ -46,6 +46,12 @@ FROM picture_tensors
 """
 
 
+def conform_picture_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded picture as 32 x 32 RGB, so that grey and smaller ones can be scored too, with the shape it had."""
+    conformed = pictures.adjust_pictures(spread(read_table(spark, data_dir, "picture_tensors")), pictures.fit_to())
+    return conformed.drop(*pictures.SHAPE_COLUMNS)
+
+
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the picture set after it was published by split."""
     tensors = spread(read_table(spark, data_dir, "picture_tensors"))

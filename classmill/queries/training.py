@@ -24,13 +24,13 @@ from classmill.models.tabular_training import training_set
 from classmill.operators.features import CENSUS_FEATURES
 from classmill.operators.splits import holdout_rows, split_sizes, train_rows
 from classmill.plans import income
-from classmill.runtime import fresh_folder, small_frame, spread
+from classmill.runtime import fresh_folder, small_frame
 from classmill.sources.datasets import read_table
 from classmill.tracking.workspace import Workspace
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(income.label_and_split(read_table(spark, data_dir, "census_records")))
+    return income.label_and_split(read_table(spark, data_dir, "census_records"))
 
 
 def _evaluated_sweep(
@@ -114,5 +114,4 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records without an income, scored by the best of four regressions and four trees."""
-    records = spread(read_table(spark, data_dir, "census_records"))
-    return income.select_and_score(Workspace.fresh(spark), records, "income")
+    return income.select_and_score(Workspace.fresh(spark), read_table(spark, data_dir, "census_records"), "income")

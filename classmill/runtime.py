@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so a stage over very many columns is better off split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -65,9 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in executor memory and disk for the actions of a block. Lost parts are recomputed."""
+    """Keep ``df`` in executor memory and disk for the actions of a block. Lost parts are recomputed.
+
+    It is filled up front, because actions that start side by side would each compute it.
+    """
     df.persist()
     try:
+        df.write.format("noop").mode("append").save()
         yield df
     finally:
         df.unpersist()

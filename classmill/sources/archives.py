@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.sources.batches import in_batches
+from classmill.sources.batches import BATCH_BYTES, in_batches
 
 _MEMBER_SCHEMA = pa.schema(
     {"archive_path": pa.string(), "member_name": pa.string(), "content": pa.binary(), "error": pa.string()}
@@ -62,9 +62,10 @@ def _members(path: str, content: bytes) -> Iterator[tuple]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         # Checking first costs a second pass, but lets members stream out instead of waiting in memory.
-        damaged = archive.testzip()
-        if damaged is not None:
-            raise zipfile.BadZipFile(f"Damaged member {damaged!r}")
+        for entry in archive.infolist():
+            with archive.open(entry) as member:
+                while member.read(BATCH_BYTES):
+                    pass
     except _UNREADABLE as error:
         yield path, None, None, f"{type(error).__name__}: {error}"
         return

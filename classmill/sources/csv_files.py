@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
-from classmill.functions.csv_text import DECIMAL, INTEGER, clean_field, is_blank, normal_name, split_fields, typed_field
-from classmill.functions.general import column, constant, once
+from classmill.functions.csv_text import DECIMAL, INTEGER, is_blank, line_fields, normal_name, typed_field
+from classmill.functions.general import column, computed_once, constant, quoted
 from classmill.operators.tables import normalize_columns
 from classmill.runtime import spread
 from classmill.sources.folders import qualified
@@ -38,10 +38,8 @@ def read_lines(spark: SparkSession, uri: str, reader: DataFrameReader | DataStre
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
     """The data lines of deliveries that are held in a table."""
-    lines = spread(deliveries.select("file_path", "content")).select(
-        "file_path", F.posexplode(F.split("content", r"\r?\n")).alias("number", "line")
-    )
-    return lines.where((F.col("number") > 0) & ~is_blank(F.col("line"))).drop("number")
+    lines = deliveries.select("file_path", F.posexplode(F.split("content", r"\r?\n")).alias("number", "line"))
+    return spread(lines.where((F.col("number") > 0) & ~is_blank(F.col("line"))).drop("number"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -50,21 +48,22 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``reason`` is null for a good line, 'field_count' for one with too few or too many fields, and 'bad_number' if
     a field does not fit its type; ``column_name`` then names the first such field. Only bad lines keep their text.
     """
-    split = lines.withColumn("_fields", once(split_fields(F.col("line"))))
-    texts = {field.name: clean_field(F.get("_fields", place)) for place, field in enumerate(schema)}
-    cleaned = split.withColumns(texts)
-    values = {field.name: typed_field(column(field.name), field.dataType) for field in schema}
-    misfits = [
-        F.when(column(field.name).isNotNull() & values[field.name].isNull(), field.name)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
-    right_count = F.array_size("_fields") == len(schema)
-    first_misfit = F.when(right_count, F.coalesce(*misfits, F.lit(None).cast("string")))
-    checked = cleaned.withColumns({**values, "column_name": first_misfit})
-    reason = F.when(~right_count, "field_count").when(F.col("column_name").isNotNull(), "bad_number")
-    judged = checked.withColumn("reason", once(reason)).drop("_fields")
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    texts = {name: F.get("_fields", place) for place, name in enumerate(schema.names)}
+    numbers = [field for field in schema if not isinstance(field.dataType, StringType)]
+    split = computed_once(lines, {"_fields": line_fields(F.col("line"))})
+    typed = computed_once(split, {field.name: typed_field(texts[field.name], field.dataType) for field in numbers})
+
+    complete = F.array_size("_fields") == len(schema)
+    misfits = [F.when(texts[field.name].isNotNull() & column(field.name).isNull(), field.name) for field in numbers]
+    checked = computed_once(typed, {"column_name": F.when(complete, F.coalesce(*misfits, F.lit(None).cast("string")))})
+    reason = F.when(~complete, "field_count").when(F.col("column_name").isNotNull(), "bad_number")
+    return checked.select(
+        "file_path",
+        *[quoted(field.name) if field in numbers else texts[field.name].alias(field.name) for field in schema],
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        reason.alias("reason"),
+        "column_name",
+    )
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -92,8 +91,8 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) ->
 def header_names(deliveries: DataFrame) -> DataFrame:
     """Each header position's ``raw_name`` and ``column_name``, and whether it ``collides`` with another in its file."""
     header = F.regexp_extract("content", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    headers = deliveries.select("file_path", once(header).alias("header")).where(~is_blank(F.col("header")))
-    raw = F.transform(split_fields(F.col("header")), lambda field: F.coalesce(clean_field(field), F.lit("")))
+    headers = computed_once(deliveries, {"header": header}).where(~is_blank(F.col("header")))
+    raw = F.transform(line_fields(F.col("header")), lambda field: F.coalesce(field, F.lit("")))
     named = headers.select("file_path", raw.alias("raw")).withColumn("normal", F.transform("raw", normal_name))
     name = normal_name(F.col("raw_name"))
     return named.select("file_path", "normal", F.posexplode_outer("raw").alias("position", "raw_name")).select(
@@ -111,13 +110,10 @@ def infer_schema(deliveries: DataFrame, width: int) -> DataFrame:
     Each position gets its most frequent header name, the narrowest type that fits all its values, and the numbers
     of rows and nulls.
     """
-    split = delivery_lines(deliveries).select(once(split_fields(F.col("line"))).alias("fields"))
-    fields = split.where(F.array_size("fields") == width).select(F.posexplode("fields").alias("position", "raw"))
-    text = F.col("text")
-    types = (
-        fields.select("position", clean_field(F.col("raw")).alias("text"))
-        .groupBy("position")
-        .agg(F.max(_narrowest_type(text)).alias("type"), F.count("*").alias("rows"), F.count(text).alias("filled"))
+    split = computed_once(delivery_lines(deliveries), {"fields": line_fields(F.col("line"))})
+    fields = split.where(F.array_size("fields") == width).select(F.posexplode("fields").alias("position", "text"))
+    types = fields.groupBy("position").agg(
+        F.max(_narrowest_type(F.col("text"))).alias("type"), F.count("*").alias("rows"), F.count("text").alias("filled")
     )
     votes = header_names(deliveries).groupBy("position", "column_name").count()
     names = votes.groupBy("position").agg(F.min_by("column_name", F.struct(-F.col("count"), "column_name")).alias("name"))

@@ -41,14 +41,17 @@ _ITEM_SCHEMA = pa.schema(
 )
 
 
-def is_idx_file(path: Column) -> Column:
-    """Whether a path names an image file or a label file."""
-    return path.endswith(IMAGES_ENDING) | path.endswith(LABELS_ENDING)
+def read_idx_files(spark: SparkSession, uri: str) -> DataFrame:
+    """``file_path`` and ``content`` of the image and label files under a folder."""
+    return read_files(spark, uri, _is_idx_file())
 
 
 def read_idx_images(spark: SparkSession, uri: str) -> DataFrame:
-    """Every item of the readable image files under a folder, with its ``height``, ``width`` and ``pixels``."""
-    images = _packed_images(read_files(spark, uri, F.col("file_path").endswith(IMAGES_ENDING)))
+    """Every item of the readable image files under a folder, with its ``height``, ``width`` and ``pixels``.
+
+    One task must inflate a file, but its items are shuffled, still packed, before any further work.
+    """
+    images = _packed_images(read_files(spark, uri, F.col("file_path").endswith(IMAGES_ENDING))).hint("rebalance")
     return images.select("file_path", "item_index", "height", "width", _unpack("item").alias("pixels"))
 
 
@@ -64,14 +67,16 @@ def attach_labels(files: DataFrame) -> DataFrame:
     The join is by item, so a huge pair spreads over all tasks, and pixels cross the shuffle as packed bytes. With
     the count in the key, the items of an incomplete or unequal pair find no partner.
     """
-    images, labels = (items.withColumn("stem", _stem()).drop("file_path") for items in (_packed_images(files), _labels(files)))
-    paired = images.join(labels, ["stem", "count", "item_index"])
+    images = _packed_images(files).withColumn("stem", _stem())
+    labels = _labels(files).withColumn("stem", _stem())
+    # The planner knows only the compressed size, by which it would broadcast the labels of far too many items.
+    paired = images.join(labels.hint("shuffle_hash"), ["stem", "count", "item_index"])
     return paired.select("stem", "item_index", "label", "height", "width", _unpack("item").alias("pixels"))
 
 
 def validate_pairs(files: DataFrame) -> DataFrame:
     """Each ``stem`` with its ``image_count``, ``label_count`` and ``status``: 'ok' or its first fault."""
-    headers = _contents(files, is_idx_file(F.col("file_path"))).mapInArrow(
+    headers = _contents(files, _is_idx_file()).mapInArrow(
         _read_headers, "file_path string, magic bigint, count bigint"
     )
     is_images = F.col("file_path").endswith(IMAGES_ENDING)
@@ -92,6 +97,10 @@ def validate_pairs(files: DataFrame) -> DataFrame:
     return pairs.select("stem", "image_count", "label_count", status.alias("status"))
 
 
+def _is_idx_file() -> Column:
+    return F.col("file_path").endswith(IMAGES_ENDING) | F.col("file_path").endswith(LABELS_ENDING)
+
+
 def _stem() -> Column:
     return F.left("file_path", F.length("file_path") - len(IMAGES_ENDING))
 

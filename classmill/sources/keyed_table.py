@@ -42,7 +42,8 @@ class KeyedTable:
         kind = "snapshot" if self._is_due_for_snapshot(folders) else "changes"
         stored = self._scan(folders if kind == "snapshot" else [])
         merged = self.resolve(stored.unionByName(rows.select(*stored.columns)))
-        merged.write.mode("overwrite").parquet(f"{self.uri}/{number:010d}-{kind}")
+        writer = merged.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.uri}/{number:010d}-{kind}")
 
     def _live_folders(self) -> list[str]:
         """The last complete snapshot and the complete changes after it."""

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.general import utc_date, without_nan
+from classmill.functions.general import all_filled, utc_date, without_nan
 from classmill.operators.ordering import last_per_key
 from classmill.runtime import small_frame
 from classmill.schemas import TABLES
@@ -80,7 +80,7 @@ def select_best_runs(run_log: DataFrame, metric: str = "au_roc") -> DataFrame:
 
     Ties go to the first name and then to the smallest id.
     """
-    candidates = latest_entries(run_log, metric).dropna(subset=["parent_run_id", metric])
+    candidates = latest_entries(run_log, metric).where(all_filled(["parent_run_id", metric]))
     best = F.min_by(F.struct("experiment", "run_id", "run_name", metric), F.struct(-F.col(metric), "run_name", "run_id"))
     chosen = candidates.groupBy("parent_run_id").agg(best.alias("best"), F.count("*").alias("candidates"))
     return chosen.select("parent_run_id", "best.*", "candidates")
