@@ -10,12 +10,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from classmill.functions.general import column
+from classmill.functions.predictions import sigmoid
 from classmill.models.logistic import LogisticModel, Term
 from classmill.models.tree import Node, TreeModel
 from classmill.operators.features import FeatureEncoder, FeatureRoles
@@ -25,6 +28,8 @@ from classmill.schemas import SEED
 # Below this size a partition costs more in scheduling, at every solver step, than it saves in computing.
 _MIN_PARTITION_ROWS = 20_000
 
+_MAX_NEWTON_STEPS = 30
+
 # Candidate thresholds per number. Amounts that are mostly zero need many to have any among their large values.
 TREE_BINS = 256
 
@@ -86,17 +91,42 @@ def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
 
 
 def train_logistic_on_number(train: DataFrame, feature: str) -> LogisticFit:
-    """Unpenalised regression on one number. The solver sees one weighted row per value and label, not every row."""
-    counts = checkpoint(train.groupBy(feature, "label").count())
-    weight, intercept, objective = 0.0, 0.0, None
-    if not counts.isEmpty():
-        vectors = VectorAssembler(inputCols=[feature], outputCol="features").transform(counts)
-        fitted = LogisticRegression(weightCol="count", family="binomial", tol=1e-12).fit(vectors)
-        weight, intercept, objective = float(fitted.coefficients[0]), fitted.intercept, fitted.summary.objectiveHistory[-1]
+    """The maximum-likelihood regression on one number, to full precision, which Spark ML's solver stops short of.
+
+    Each step of Newton's method sums over one weighted row per value and label, not over every row.
+    """
+    counts = checkpoint(train.groupBy(column(feature).cast("double").alias("x"), "label").count())
+    weights = np.zeros(2)
+    objective, step = _newton_step(counts, weights)
+    for _ in range(_MAX_NEWTON_STEPS):
+        if np.allclose(weights + step, weights, rtol=1e-6, atol=0):
+            break
+        loss, next_step = _newton_step(counts, weights + step)
+        if loss > objective:
+            step /= 2
+        else:
+            weights, objective, step = weights + step, loss, next_step
+    intercept, weight = (weights + step).tolist()
     terms = (Term(feature, None, weight),)
     return LogisticFit(LogisticModel(FeatureRoles.listed([], [feature]), intercept, terms), terms, objective)
 
 
+def _newton_step(counts: DataFrame, weights: np.ndarray) -> tuple[float | None, np.ndarray]:
+    """The mean log loss at an intercept and a slope, and the step towards its minimum."""
+    intercept, slope = weights.tolist()
+    scored = counts.withColumn("p", sigmoid(F.col("x") * slope + intercept))
+    loss, *sums = scored.selectExpr(
+        "sum(-count * ln(greatest(if(label = 1, p, 1 - p), 1e-300))) / sum(count)",
+        *[f"sum(count * (label - p) * pow(x, {power}))" for power in (0, 1)],
+        *[f"sum(count * p * (1 - p) * pow(x, {power}))" for power in (0, 1, 1, 2)],
+    ).first()
+    if loss is None:
+        return None, np.zeros(2)
+    gradient, hessian = np.array(sums[:2]), np.reshape(sums[2:], (2, 2))
+    scale = np.sqrt(np.maximum(hessian.diagonal(), 1e-100))
+    return loss, np.linalg.pinv(hessian / np.outer(scale, scale)) @ (gradient / scale) / scale
+
+
 def train_tree(training: TrainingSet, max_depth: int = 3) -> TreeModel:
     """Grow a greedy Gini tree whose tests compare a number with a threshold or a text with one category.
 

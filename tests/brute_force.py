@@ -48,6 +48,9 @@ class Design:
         self.y = np.array([row["income"] == ">50K" for row in self.records], int)
         self.train = np.array([is_train(row["record_id"]) for row in self.records])
 
+    def holdout_areas(self, probabilities: np.ndarray) -> tuple[float, float]:
+        return areas(self.y[~self.train], probabilities[~self.train])
+
     def best_logistic(self, reg: float = 0.0) -> tuple[dict[str, float], float, np.ndarray]:
         """The weights, the objective and every record's probability at the optimum, by Newton's method."""
         y, spread = self.y[self.train], self.x[self.train].std(axis=0, ddof=1)

@@ -23,6 +23,7 @@ from classmill.models.logistic import LogisticModel, Term
 from classmill.operators.features import CENSUS_FEATURES
 from classmill.runtime import small_frame
 from classmill.schemas import CENSUS, TABLES
+from classmill.tracking.workspace import Workspace
 from tests.brute_force import png_prediction
 
 PERSON = {
@@ -57,6 +58,11 @@ def tuples(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def report(workspace: Workspace, name: str) -> DataFrame:
+    """What all runs of a workspace reported under a name."""
+    return workspace.spark.read.parquet(f"{workspace.root}/runs/*/{name}")
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
