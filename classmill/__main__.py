@@ -23,7 +23,7 @@ _OPTION_HELP = {
     "model": "model name; when loading, NAME:VERSION picks a version other than the highest",
     "experiment": "name to log the runs under",
     "network": "'compact' or 'two-block'",
-    "epochs": "number of epochs, if not the network's usual one",
+    "epochs": "exact number of epochs; by default it depends on the size of the set",
     "interval": "time between batches, such as '1 minute'; without it, handle what is there and stop",
 }
 

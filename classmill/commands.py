@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from classmill.models.recipes import PICTURE_RECIPES, Recipe
 from classmill.models.selection import score_table as score_rows
-from classmill.plans import comparison, entities, handoff, income, picture_serving, picture_sets, picture_training, serving
+from classmill.plans import (
+    comparison,
+    entities,
+    handoff,
+    income,
+    picture_serving,
+    picture_sets,
+    picture_training,
+    serving,
+)
 from classmill.sources.datasets import read_dataset, write_dataset
 from classmill.sources.idx import read_idx_files
 from classmill.streaming import ingest, monitoring, scoring
@@ -46,7 +53,8 @@ def score_table(spark: SparkSession, source: str, output: str, registry: str, mo
 
 def score_requests(spark: SparkSession, source: str, output: str, registry: str, model: str) -> DataFrame:
     """Answer and audit a table of JSON requests."""
-    return serving.score_requests(read_dataset(spark, registry), read_dataset(spark, source), output, *_name_and_version(model))
+    requests = read_dataset(spark, source)
+    return serving.score_requests(read_dataset(spark, registry), requests, output, *_name_and_version(model))
 
 
 def score_pictures(spark: SparkSession, source: str, output: str, registry: str, model: str) -> DataFrame:
@@ -157,4 +165,4 @@ def _model(spark: SparkSession, registry: str, model: str) -> RegisteredModel:
 def _recipe(network: str, epochs: int) -> Recipe:
     if network not in PICTURE_RECIPES:
         raise ValueError(f"Unknown network {network!r}; use one of {sorted(PICTURE_RECIPES)}")
-    return replace(PICTURE_RECIPES[network], epochs=epochs or PICTURE_RECIPES[network].epochs)
+    return PICTURE_RECIPES[network].for_epochs(epochs) if epochs else PICTURE_RECIPES[network]

@@ -1 +1 @@
-"""Column expressions, and the array helpers (``png``, ``pixels``) that picture operators call inside tasks."""
+"""Column expressions, and the few helpers (``batches``, ``png``, ``pixels``) that run inside Python tasks."""

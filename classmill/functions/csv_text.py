@@ -25,14 +25,14 @@ def is_blank(line: Column) -> Column:
 
 def line_fields(line: Column) -> Column:
     """The texts between the commas outside double quotes, without padding and enclosing quotes; null where empty."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")), _clean_field)
+    # Most lines have neither quotes nor tabs, and take a way that costs half as much.
+    plain = F.transform(F.split(line, ","), lambda raw: F.nullif(F.trim(raw), F.lit("")))
+    general = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _clean_field)
+    return F.when(line.contains('"') | line.contains("\t"), general).otherwise(plain)
 
 
 def _clean_field(raw: Column) -> Column:
-    text = F.btrim(raw, F.lit(_PADDING))
-    unquoted = F.when(text.startswith('"'), F.regexp_replace(text, r'(?s)\A"(.*)"\z', "$1")).otherwise(text)
-    return F.nullif(unquoted, F.lit(""))
+    return F.nullif(F.regexp_replace(F.btrim(raw, F.lit(_PADDING)), r'(?s)\A"(.*)"\z', "$1"), F.lit(""))
 
 
 def typed_field(text: Column, data_type: DataType) -> Column:

@@ -32,7 +32,11 @@ def document_value(text: Column) -> Column:
 
 
 def _parse_whole(text: Column, data_type: str) -> Column:
-    """Spark ignores what follows the first value. In ``[<text>, [<its hash>]]`` the hash is second only if nothing does."""
+    """Parse a text that must be one JSON value and nothing more.
+
+    Spark ignores whatever follows the first value. So the text is parsed as ``[<text>, [<its hash>]]``, where the
+    hash comes second only if nothing else does.
+    """
     marked = F.replace(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')), F.lit(f'\\"{_MARK}'), F.lit('\\"'))
     seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")), f"array<{data_type}>", _STRICT)
@@ -40,7 +44,7 @@ def _parse_whole(text: Column, data_type: str) -> Column:
 
 
 def object_values(value: Column, keys: Sequence[str]) -> Column:
-    """A struct of an object's values under some keys; null if the value is no object. Of a repeated key the last counts."""
+    """An object's values under some keys, as a struct; null for other values. Of a repeated key the last counts."""
     marked, plain = (StructType([StructField(mark + key, StringType()) for key in keys]) for mark in (_MARK, ""))
     return F.when(value.startswith("{"), F.from_json(value, marked).cast(plain))
 

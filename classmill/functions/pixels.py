@@ -1,12 +1,41 @@
-"""Adjustments that a task applies to one ``(height, width, channels)`` picture of bytes."""
+"""Work on pixels inside tasks: packing them, and adjusting a ``(height, width, channels)`` picture of bytes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _LANCZOS_LOBES = 3
 
 
+def pack(pixels: Column) -> Column:
+    """Non-null arrays of values 0 to 255 as bytes, which are far cheaper to shuffle and store."""
+
+    def to_bytes(arrays: pa.Array) -> pa.Array:
+        return pa.array([array.values.to_numpy().astype(np.uint8).tobytes() for array in arrays], pa.binary())
+
+    return F.arrow_udf(to_bytes, "binary")(pixels)
+
+
+def unpack(packed: Column) -> Column:
+    """Non-null bytes as arrays of their unsigned values."""
+
+    def to_values(items: pa.Array) -> pa.Array:
+        return as_arrow_lists([np.frombuffer(item, np.uint8) for item in items.to_pylist()])
+
+    return F.arrow_udf(to_values, "array<int>")(packed)
+
+
+def as_arrow_lists(pictures: Sequence[np.ndarray | None]) -> pa.ListArray:
+    """Each picture as a flat list of integers."""
+    flat = [None if picture is None else picture.astype(np.int32).ravel() for picture in pictures]
+    return pa.array(flat, pa.list_(pa.int32()))
+
+
 def to_rgb(picture: np.ndarray) -> np.ndarray:
     """Three channels: grey is repeated, and alpha is dropped without blending."""
     return picture[:, :, :3] if picture.shape[2] >= 3 else picture[:, :, :1].repeat(3, axis=2)

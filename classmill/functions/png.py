@@ -101,7 +101,8 @@ def _unfilter(group: Sequence[Scanlines]) -> list[np.ndarray]:
             flat[diagonal + top * width + offset :: width][: bottom - top] for offset in (0, 1, width + 1, width + 2)
         )
         predictions = _predictions(left.astype(np.int16), above.astype(np.int16), corner.astype(np.int16))
-        pixels += sum((filters[top:bottom] == kind) * value for kind, value in enumerate(predictions, 1)).astype(np.uint8)
+        expected = sum((filters[top:bottom] == kind) * value for kind, value in enumerate(predictions, start=1))
+        pixels += expected.astype(np.uint8)
     return pictures
 
 

@@ -74,7 +74,7 @@ def margin_by_version(models: Mapping[int, LogisticModel], roles: FeatureRoles,
     for feature in roles.columns:
         weights = {number: model.weights(feature) for number, model in models.items()}
         if feature in roles.text:
-            table = {f"{number}:{name}": weight for number, listed in weights.items() for name, weight in listed.items()}
+            table = {f"{number}:{name}": weights[number][name] for number in models for name in weights[number]}
             margin += lookup(table, F.concat(key, F.lit(":"), column(feature)), "double")
         else:
             table = {str(number): listed.get(None, 0.0) for number, listed in weights.items()}

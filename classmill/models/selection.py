@@ -56,7 +56,9 @@ def score_together(models: Sequence[TabularModel], df: DataFrame, keep: Sequence
     return df.where(all_filled(outputs)).select(*keep, F.posexplode(probabilities).alias("model", "probability"))
 
 
-def sweep(training: TrainingSet, penalties: Sequence[float] = PENALTIES, depths: Sequence[int] = DEPTHS) -> list[Candidate]:
+def sweep(
+    training: TrainingSet, penalties: Sequence[float] = PENALTIES, depths: Sequence[int] = DEPTHS
+) -> list[Candidate]:
     """Fit a regression per penalty and a tree per depth, side by side. All trees are cut from the deepest."""
     fits = [partial(train_logistic, training, penalty) for penalty in penalties]
     if depths:

@@ -21,7 +21,7 @@ from classmill.functions.general import column
 from classmill.functions.predictions import sigmoid
 from classmill.models.logistic import LogisticModel, Term
 from classmill.models.tree import Node, TreeModel
-from classmill.operators.features import FeatureEncoder, FeatureRoles
+from classmill.operators.features import FeatureEncoder, FeatureRoles, Slot
 from classmill.runtime import cached, checkpoint, fresh_folder, spread
 from classmill.schemas import SEED
 
@@ -39,7 +39,7 @@ class TrainingSet:
     """Cached ``label`` and ``features`` with an indicator for every category, shared by any number of fits."""
 
     roles: FeatureRoles
-    slots: Sequence[tuple[str, str | None]]
+    slots: Sequence[Slot]
     vectors: DataFrame
     rows: int
 
@@ -59,7 +59,9 @@ class LogisticFit:
 
 
 @contextmanager
-def training_set(train: DataFrame, roles: FeatureRoles, categories_from: DataFrame | None = None) -> Iterator[TrainingSet]:
+def training_set(
+    train: DataFrame, roles: FeatureRoles, categories_from: DataFrame | None = None
+) -> Iterator[TrainingSet]:
     """Encode ``train`` once. Models will know the categories of ``categories_from``, by default those of ``train``."""
     encoder = FeatureEncoder.fit(train if categories_from is None else categories_from, roles, drop_last=False)
     slots = encoder.slots()
@@ -76,8 +78,9 @@ def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
     Under a penalty each text feature's rarest category is the baseline, with weight 0. Without one a baseline does
     not change the fit, and the solver needs about a third of the passes when there is none.
     """
-    baselines = set({feature: place for place, (feature, name) in enumerate(training.slots) if name is not None}.values())
-    free = [place for place in range(len(training.slots)) if not (reg and place in baselines)]
+    rarest = {feature: place for place, (feature, category) in enumerate(training.slots) if category is not None}
+    baselines = set(rarest.values()) if reg else set()
+    free = [place for place in range(len(training.slots)) if place not in baselines]
     weights, intercept, objective = {}, 0.0, None
     if training.rows:
         vectors = training.vectors.withColumnRenamed("features", "free")
@@ -87,7 +90,8 @@ def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
         weights = dict(zip(free, fitted.coefficients.toArray().tolist()))
         intercept, objective = fitted.intercept, fitted.summary.objectiveHistory[-1]
     terms = tuple(Term(*slot, weights.get(place, 0.0)) for place, slot in enumerate(training.slots))
-    return LogisticFit(LogisticModel(training.roles, intercept, terms), tuple(terms[place] for place in free), objective)
+    model = LogisticModel(training.roles, intercept, terms)
+    return LogisticFit(model, tuple(terms[place] for place in free), objective)
 
 
 def train_logistic_on_number(train: DataFrame, feature: str) -> LogisticFit:
@@ -139,10 +143,10 @@ def train_tree(training: TrainingSet, max_depth: int = 3) -> TreeModel:
     folder = fresh_folder(spark, "tree")
     DecisionTreeRegressor(maxDepth=max_depth, maxBins=TREE_BINS, seed=SEED).fit(training.vectors).save(folder)
     saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
-    return TreeModel(training.roles, tuple(_nodes_below(saved, training.slots, saved[0], 1)))
+    return TreeModel(training.roles, tuple(sorted(_nodes_below(saved, training.slots, saved[0], 1))))
 
 
-def _nodes_below(saved: dict[int, Row], slots: Sequence[tuple[str, str | None]], row: Row, number: int) -> Iterator[Node]:
+def _nodes_below(saved: dict[int, Row], slots: Sequence[Slot], row: Row, number: int) -> Iterator[Node]:
     """The nodes of a subtree in Spark ML's saved form, which is the only public view of them."""
     rows, positives = (int(value) for value in row.impurityStats[:2])
     if row.leftChild < 0:

@@ -1,4 +1,4 @@
-"""A fitted decision tree, applied by walking a literal table of its nodes."""
+"""A fitted decision tree, applied by walking literal tables of its nodes."""
 
 from __future__ import annotations
 
@@ -13,15 +13,17 @@ from classmill.functions.general import all_filled, column, computed_once, const
 from classmill.functions.predictions import predicted_label
 from classmill.operators.features import FeatureRoles
 
-_STEPS_TYPE = (
+_LEVEL_TYPE = (
     "array<struct<node: int, probability: double, number: int, threshold: double, text: int, category: string, "
-    "passed: int, failed: int>>"
+    "first_child: int>>"
 )
 
 
 class Node(NamedTuple):
-    """Node ``n`` sends a row to ``2n`` if its feature equals the category or is at most the threshold, else to
-    ``2n + 1``. Node 1 is the root and a leaf has no feature. The counts are those of the train rows."""
+    """A test or, without a feature, a leaf, with the counts of the train rows that reached it. Node 1 is the root.
+
+    Node ``n`` sends a row to ``2n`` if the feature equals the category or is at most the threshold, else to ``2n + 1``.
+    """
 
     node: int
     feature: str | None
@@ -30,6 +32,10 @@ class Node(NamedTuple):
     negatives: int
     positives: int
 
+    @property
+    def depth(self) -> int:
+        return self.node.bit_length() - 1
+
     @property
     def rows(self) -> int:
         return self.negatives + self.positives
@@ -54,7 +60,7 @@ class TreeModel:
 
     @property
     def depth(self) -> int:
-        return max(node.node for node in self.nodes).bit_length() - 1
+        return max(node.depth for node in self.nodes)
 
     @property
     def train_gini(self) -> float | None:
@@ -64,9 +70,9 @@ class TreeModel:
 
     def cut(self, depth: int) -> TreeModel:
         """The top of the tree. Greedy growth never looks ahead, so this is the tree that a lower limit gives."""
-        kept = [node for node in self.nodes if node.node < 2 ** (depth + 1)]
-        as_leaf = {"feature": None, "category": None, "threshold": None}
-        return TreeModel(self.roles, tuple(node._replace(**as_leaf) if node.node >= 2**depth else node for node in kept))
+        above = [node for node in self.nodes if node.depth < depth]
+        last = [node._replace(feature=None, category=None, threshold=None) for node in self._nodes_at(depth)]
+        return TreeModel(self.roles, (*above, *last))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``leaf``, ``probability`` and ``prediction``; all null for a row with a null feature.
@@ -75,23 +81,26 @@ class TreeModel:
         """
         numbers = F.array(*[column(name).cast("double") for name in self.roles.numbers]).cast("array<double>")
         texts = F.array(*map(column, self.roles.text)).cast("array<string>")
-        steps, at = self._steps(), F.col("_at")
-        root = F.when(all_filled(self.roles.columns), steps[0])
+        root = F.when(all_filled(self.roles.columns), self._level(0)[0])
         walk = df.withColumns({"_numbers": numbers, "_texts": texts, "_at": root})
 
-        passes = F.coalesce(F.get("_numbers", at.number) <= at.threshold, F.get("_texts", at.text) == at.category)
-        following = F.get(steps, F.when(passes, at.passed).otherwise(at.failed))
-        for _ in range(self.depth):
-            walk = walk.withColumn("_at", following)
-        outputs = {"leaf": at.node, "probability": at.probability, "prediction": predicted_label(at.probability)}
+        passes = "coalesce(get(_numbers, _at.number) <= _at.threshold, get(_texts, _at.text) = _at.category)"
+        child = F.expr(f"_at.first_child + if({passes}, 0, 1)")
+        for depth in range(1, self.depth + 1):
+            walk = walk.withColumn("_at", F.coalesce(F.get(self._level(depth), child), "_at"))
+        probability = F.col("_at.probability")
+        outputs = {"leaf": F.col("_at.node"), "probability": probability, "prediction": predicted_label(probability)}
         return computed_once(walk, outputs).drop("_numbers", "_texts", "_at")
 
-    def _steps(self) -> Column:
-        """The nodes, root first, with the places of their features and children. A leaf leads to itself."""
-        nodes = sorted(self.nodes, key=lambda node: node.node)
-        place = {node.node: index for index, node in enumerate(nodes)}
-        numbers, texts = ({name: i for i, name in enumerate(names)} for names in (self.roles.numbers, self.roles.text))
-        steps = [
+    def _nodes_at(self, depth: int) -> list[Node]:
+        return sorted((node for node in self.nodes if node.depth == depth), key=lambda node: node.node)
+
+    def _level(self, depth: int) -> Column:
+        """The nodes of one depth, each with the place of its feature and of its first child on the next level."""
+        children = {node.node: place for place, node in enumerate(self._nodes_at(depth + 1))}
+        numbers = {name: place for place, name in enumerate(self.roles.numbers)}
+        texts = {name: place for place, name in enumerate(self.roles.text)}
+        level = [
             {
                 "node": node.node,
                 "probability": node.probability,
@@ -99,12 +108,11 @@ class TreeModel:
                 "threshold": node.threshold,
                 "text": texts.get(node.feature),
                 "category": node.category,
-                "passed": place[node.node if node.feature is None else 2 * node.node],
-                "failed": place[node.node if node.feature is None else 2 * node.node + 1],
+                "first_child": children.get(2 * node.node),
             }
-            for node in nodes
+            for node in self._nodes_at(depth)
         ]
-        return constant(steps, _STEPS_TYPE)
+        return constant(level, _LEVEL_TYPE)
 
     def to_record(self) -> dict[str, Any]:
         return {"nodes": [node._asdict() for node in self.nodes]}

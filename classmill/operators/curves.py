@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classmill.functions.general import constant
 from classmill.functions.predictions import THRESHOLD
 from classmill.operators.metrics import CELLS, countable
 from classmill.operators.ordering import running_totals
@@ -62,25 +63,29 @@ def binned_areas(scored: DataFrame, by: Sequence[str], bins: int = 1000) -> Data
     than ``2 / bins`` of the recall, however the scores are distributed. Each border value is a range of its own,
     which keeps heavy ties apart from their neighbours. Groups with under ``bins / 2`` positives come out exact.
     """
-    rows = countable(scored).select(F.struct(*by).alias("_group"), "label", "probability")
-    count = max(bins // 2, 2)
-    shares = ", ".join(f"{step / (count - 1)}D" for step in range(count))
-    quantiles = F.expr(f"percentile_approx(if(label = 1, probability, null), array({shares}), {10 * count})")
+    rows, count = countable(scored).select(*by, "label", "probability"), max(bins // 2, 2)
+    shares = constant([step / (count - 1) for step in range(count)], "array<double>")
+    quantiles = F.array_distinct(F.percentile_approx("probability", shares, accuracy=10 * count))
+    borders = rows.where(F.col("label") == 1).groupBy(*by).agg(quantiles.alias("borders"))
     # A sketch depends on the order in which its parts are merged; the checkpoint gives every task the same borders.
-    borders = checkpoint(rows.groupBy("_group").agg(F.array_distinct(quantiles).alias("borders")))
+    borders = checkpoint(borders.select(F.struct(*by).alias("_group"), "borders"))
+    borders = broadcast_if_small(borders, _MAX_BROADCAST_BORDERS // count)
+    binned = _with_bin(rows.withColumn("_group", F.struct(*by)).join(borders, "_group", "left"), count)
 
-    binned = rows.join(broadcast_if_small(borders, _MAX_BROADCAST_BORDERS // count), "_group")
-    binned = binned.withColumn("below", F.lit(0))
-    for power in reversed(range(count.bit_length())):
-        step = 2**power
-        binned = binned.withColumn("below", F.expr(f"below + if(get(borders, below + {step - 1}) < probability, {step}, 0)"))
-    place = F.expr("2 * below + if(get(borders, below) = probability, 1, 0)")
-
-    points = _label_counts(binned.select("_group.*", "label", place.alias("threshold")), by)
+    points = _label_counts(binned.withColumnRenamed("bin", "threshold"), by)
     above = Window.partitionBy(*by).orderBy(F.desc("threshold"))
     return _areas(points.withColumns({f"running_{name}": F.sum(name).over(above) for name in _COUNTS}), by)
 
 
+def _with_bin(rows: DataFrame, max_borders: int) -> DataFrame:
+    """Find each probability among its row's ``borders`` by binary search. Odd bins are the borders themselves."""
+    rows = rows.withColumn("below", F.lit(0))
+    for step in (2**power for power in reversed(range(max_borders.bit_length()))):
+        advance = f"if(get(borders, below + {step - 1}) < probability, {step}, 0)"
+        rows = rows.withColumn("below", F.expr(f"below + {advance}"))
+    return rows.withColumn("bin", F.expr("2 * below + if(get(borders, below) = probability, 1, 0)"))
+
+
 def _label_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_COUNTS)]
     return rows.groupBy(*by, "threshold").agg(*counts)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.ordering import first_per_key
-from classmill.sources.keyed_table import KeyedTable
 
 KEY = ["partition_key", "row_key"]
 CALL_ORDER = ["called_at", "call_id"]
@@ -23,19 +22,19 @@ ENTITY_SCHEMA = (
 )
 
 
-def entity_table(spark: SparkSession, uri: str) -> KeyedTable:
-    """The stored table. Each entity keeps the time and id of its insert, so that a late one can be judged."""
-    return KeyedTable(spark, uri, ENTITY_SCHEMA, _first_inserts)
-
-
 def valid_inserts(calls: DataFrame) -> DataFrame:
     """The inserts with a whole key, as rows of ``ENTITY_SCHEMA``."""
     return calls.where((F.col("op") == "insert") & _has_key()).select(*KEY, *PROPERTIES, "call_id", "called_at")
 
 
+def first_inserts(inserts: DataFrame) -> DataFrame:
+    """The winning insert of every key."""
+    return first_per_key(inserts, KEY, CALL_ORDER)
+
+
 def build_entities(calls: DataFrame) -> DataFrame:
     """The entities that a log of calls leaves in an empty table."""
-    return _first_inserts(valid_inserts(calls))
+    return first_inserts(valid_inserts(calls))
 
 
 def filter_entities(entities: DataFrame, condition: Column, properties: Sequence[str]) -> DataFrame:
@@ -79,7 +78,3 @@ def refused_calls(outcomes: DataFrame) -> DataFrame:
 
 def _has_key() -> Column:
     return F.col("partition_key").isNotNull() & F.col("row_key").isNotNull()
-
-
-def _first_inserts(inserts: DataFrame) -> DataFrame:
-    return first_per_key(inserts, KEY, CALL_ORDER)

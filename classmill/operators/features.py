@@ -18,6 +18,11 @@ from classmill.schemas import CENSUS
 
 Invalid = Literal["error", "skip"]
 
+# What stands at one place of a vector: a feature, and its category if it is text.
+Slot = tuple[str, str | None]
+
+_FEATURE_TYPES = (StringType, NumericType, BooleanType)
+
 
 @dataclass(frozen=True)
 class FeatureRoles:
@@ -35,7 +40,7 @@ class FeatureRoles:
     def from_schema(cls, schema: StructType, exclude: Sequence[str] = ()) -> FeatureRoles:
         """Roles taken from column types, in table order. Raises for a type that is neither text nor a number."""
         fields = [field for field in schema if field.name not in exclude]
-        unusable = [field.name for field in fields if not isinstance(field.dataType, (StringType, NumericType, BooleanType))]
+        unusable = [field.name for field in fields if not isinstance(field.dataType, _FEATURE_TYPES)]
         if unusable:
             raise TypeError(f"Columns are neither text nor numbers; convert or exclude them: {unusable}")
         text = [field.name for field in fields if isinstance(field.dataType, StringType)]
@@ -48,7 +53,8 @@ class FeatureRoles:
     @property
     def schema(self) -> StructType:
         """The schema that input to a model with these roles is read with."""
-        return StructType([StructField(name, StringType() if name in self.text else DoubleType()) for name in self.columns])
+        types = {name: StringType() if name in self.text else DoubleType() for name in self.columns}
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 CENSUS_FEATURES = FeatureRoles.from_schema(CENSUS, exclude=("record_id", "income"))
@@ -74,8 +80,8 @@ class FeatureEncoder:
         """The number of places that a feature takes."""
         return max(self.index.sizes[name] - self.drop_last, 0) if name in self.roles.text else 1
 
-    def slots(self) -> list[tuple[str, str | None]]:
-        """The feature at each place of the vector, with its category if it is text."""
+    def slots(self) -> list[Slot]:
+        """The meaning of each place of the vector. Raises if there are more than fit in memory."""
         if self.index.overflow is not None:
             raise ValueError(f"Too many categories for a model to hold; leave out id-like columns: {self.index.sizes}")
         return [

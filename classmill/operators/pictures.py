@@ -7,7 +7,7 @@ position ``(y * width + x) * channels + c``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from classmill.functions import pixels, png
+from classmill.functions.batches import chunks
 from classmill.functions.general import base_name
 from classmill.functions.predictions import is_class, one_hot
 from classmill.operators.splits import split_by_ordinal
 from classmill.operators.tables import encode_classes
 from classmill.schemas import PICTURE_CLASSES, PICTURE_SHAPE, SPLITS
-from classmill.sources.batches import chunks
 
 Adjustment = Callable[[np.ndarray], np.ndarray]
 
@@ -92,18 +92,15 @@ def _picture_schema(others: DataFrame) -> StructType:
 def _with_pictures(
     others: pa.RecordBatch, sources: Sequence[np.ndarray | None], adjustments: Sequence[Adjustment]
 ) -> pa.RecordBatch:
-    missing, nothing = np.array([source is None for source in sources]), np.empty((0, 0, 0), np.uint8)
-    results = [
-        nothing if source is None else reduce(lambda picture, adjust: adjust(picture), adjustments, source)
-        for source in sources
-    ]
+    results = sources
+    for adjust in adjustments:
+        results = [None if picture is None else adjust(picture) for picture in results]
     columns = dict(zip(others.column_names, others.columns))
     for prefix, pictures in (("source_", sources), ("", results)):
-        shapes = np.array([(nothing if picture is None else picture).shape for picture in pictures], np.int32)
-        columns |= {prefix + name: pa.array(values, mask=missing) for name, values in zip(SHAPE_COLUMNS, shapes.T)}
-    offsets = np.cumsum([0, *(picture.size for picture in results)], dtype=np.int32)
-    values = np.concatenate([picture.ravel() for picture in results], dtype=np.int32)
-    return pa.record_batch(columns | {"pixels": pa.ListArray.from_arrays(offsets, values, mask=pa.array(missing))})
+        for axis, name in enumerate(SHAPE_COLUMNS):
+            lengths = [None if picture is None else picture.shape[axis] for picture in pictures]
+            columns[prefix + name] = pa.array(lengths, pa.int32())
+    return pa.record_batch(columns | {"pixels": pixels.as_arrow_lists(results)})
 
 
 def label_from_path(
@@ -181,7 +178,8 @@ def scale_pixels(values: Column, element_type: str = "float") -> Column:
 
 def prepare_tensors(pictures: DataFrame, class_count: int = len(PICTURE_CLASSES)) -> DataFrame:
     """Add flat, scaled ``features`` and the ``one_hot`` target, which is null for a label that is no class."""
-    return pictures.withColumns({"features": scale_pixels(F.col("pixels")), "one_hot": one_hot(F.col("label"), class_count)})
+    target = one_hot(F.col("label"), class_count)
+    return pictures.withColumns({"features": scale_pixels(F.col("pixels")), "one_hot": target})
 
 
 def pixels_to_features(pictures: DataFrame) -> DataFrame:

@@ -1,20 +1,17 @@
-"""JSON scoring requests: from payloads to records, predictions and replies.
+"""JSON scoring requests: from payloads to records, and from predictions to replies.
 
 A request has ``request_id`` and ``payload``; any other columns are carried along. Rows with the same id are copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions import json_text
-from classmill.functions.general import column, computed_once, quoted
-from classmill.functions.predictions import margin_label
-from classmill.models.logistic import LogisticModel, margin_by_version
-from classmill.models.selection import TabularModel
+from classmill.functions.general import computed_once, quoted
 from classmill.operators.features import FeatureRoles
 
 # The position of the one row that stands for a request without records.
@@ -23,6 +20,16 @@ NO_RECORD = -1
 MALFORMED_MESSAGE = "The request must be a JSON array of records."
 
 
+def is_record() -> Column:
+    """Whether a row stands for an array element and not for a request without any."""
+    return F.col("pos") != NO_RECORD
+
+
+def sent_value(key: str) -> Column:
+    """What an object held under a key, whatever its type; null if the key was absent or null."""
+    return F.col(f"fields.{quoted(key)}")
+
+
 def without_copies(requests: DataFrame) -> DataFrame:
     """Each request once. Tasks drop their own copies before the shuffle, and later grouping by id needs no other."""
     return requests.dropDuplicates(["request_id"])
@@ -31,8 +38,9 @@ def without_copies(requests: DataFrame) -> DataFrame:
 def request_records(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
     """One row per array element, with its ``pos``, its typed features and its ``input_json``.
 
-    A feature is null unless its key holds a value of the right JSON type. A request without elements keeps one row
-    at ``NO_RECORD``, with the payload as input; it is ``malformed`` unless that is an empty array.
+    A feature is null unless its key holds a value of the right JSON type; ``fields`` keeps an object's untyped
+    values. A request without elements keeps one row at ``NO_RECORD``, with the payload as input; it is ``malformed``
+    unless that is an empty array.
     """
     payload, elements = F.col("payload"), F.col("_elements")
     parsed = computed_once(without_copies(requests), {"_elements": json_text.array_values(payload)})
@@ -44,9 +52,10 @@ def request_records(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
         F.posexplode_outer(elements).alias("pos", "_element"),
     )
     element, pos = F.col("_element"), F.col("pos")
-    objects = computed_once(exploded, {"_fields": json_text.object_values(element, roles.columns)})
+    objects = computed_once(exploded, {"fields": json_text.object_values(element, roles.columns)})
     features = {
-        name: (json_text.as_text if name in roles.text else json_text.as_number)(_field(name)) for name in roles.columns
+        name: (json_text.as_text if name in roles.text else json_text.as_number)(sent_value(name))
+        for name in roles.columns
     }
     input_json = F.when(pos.isNull(), F.col("_unparsed")).otherwise(json_text.as_json(element))
     place = {"pos": F.coalesce(pos, F.lit(NO_RECORD)), "input_json": input_json}
@@ -56,36 +65,7 @@ def request_records(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
 def parse_requests(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
     """``request_id``, ``pos`` and the typed features of every element of every payload that is a JSON array."""
     records = request_records(requests.select("request_id", "payload"), roles)
-    return records.where(_is_record()).select("request_id", "pos", *roles.columns)
-
-
-def score_records(model: TabularModel, requests: DataFrame) -> DataFrame:
-    """``request_records`` with ``probability`` and ``prediction``, or else the ``reason`` and the faulty ``feature``."""
-    scored = model.score(request_records(requests, model.roles))
-    faults = [F.concat(_fault(model, name), F.lit(f":{name}")) for name in model.roles.columns]
-    fault = (
-        F.when(F.col("malformed"), "malformed")
-        .when(~_is_record() | F.col("prediction").isNotNull(), None)
-        .when(F.col("_fields").isNull(), "not_object")
-        .otherwise(F.coalesce(*faults))
-    )
-    explained = computed_once(scored, {"_fault": F.split(fault, ":", 2)})
-    return explained.withColumns({"reason": F.get("_fault", 0), "feature": F.get("_fault", 1)}).drop("_fault", "_fields")
-
-
-def _fault(model: TabularModel, name: str) -> Column:
-    fault = F.when(_field(name).isNull(), "missing").when(column(name).isNull(), "wrong_type")
-    if isinstance(model, LogisticModel) and name in model.roles.text:
-        fault = fault.when(model.contribution(name).isNull(), "unseen_category")
-    return fault
-
-
-def _field(name: str) -> Column:
-    return F.col(f"_fields.{quoted(name)}")
-
-
-def _is_record() -> Column:
-    return F.col("pos") != NO_RECORD
+    return records.where(is_record()).select("request_id", "pos", *roles.columns)
 
 
 def format_replies(scored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -93,8 +73,8 @@ def format_replies(scored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A group is never larger than the one payload that it came from.
     """
-    outcome = F.when(_is_record(), F.struct("pos", F.col("prediction").cast("double").cast("string").alias("text")))
-    skipped = F.when(_is_record() & F.col("prediction").isNull(), F.col("pos"))
+    outcome = F.when(is_record(), F.struct("pos", F.col("prediction").cast("double").cast("string").alias("text")))
+    skipped = F.when(is_record() & F.col("prediction").isNull(), F.col("pos"))
     gathered = scored.groupBy("request_id", *carry, "malformed").agg(
         F.array_join(F.sort_array(F.collect_list(outcome)).text, ",").alias("result"),
         F.sort_array(F.collect_list(skipped)).alias("skipped"),
@@ -111,80 +91,29 @@ def format_replies(scored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def count_outcomes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts of ``requests``, ``malformed`` ones, ``records``, and of those ``scored``, ``skipped`` and ``positives``."""
+    """The ``requests`` and how many are ``malformed``; the ``records``, ``scored``, ``skipped`` and ``positives``."""
     prediction = F.col("prediction")
     return scored.groupBy(*by).agg(
         F.count_if(F.col("pos") <= 0).alias("requests"),
         F.count_if("malformed").alias("malformed"),
-        F.count_if(_is_record()).alias("records"),
+        F.count_if(is_record()).alias("records"),
         F.count(prediction).alias("scored"),
-        F.count_if(_is_record() & prediction.isNull()).alias("skipped"),
+        F.count_if(is_record() & prediction.isNull()).alias("skipped"),
         F.count_if(prediction == 1).alias("positives"),
     )
 
 
-def score_by_version(models: Mapping[int, LogisticModel], roles: FeatureRoles, requests: DataFrame) -> DataFrame:
-    """Answer each request with the model that its ``model_version`` names; the error is 'no_model' if there is none."""
-    version = F.col("model_version")
-    is_known = F.coalesce(version.isin(*models), F.lit(False))
-    routed = requests.select("request_id", version, F.when(is_known, F.col("payload")).alias("payload"))
-    prediction = margin_label(margin_by_version(models, roles, version))
-    replies = format_replies(computed_once(request_records(routed, roles), {"prediction": prediction}), ["model_version"])
-    return replies.select("request_id", version, "result", F.when(is_known, F.col("error")).otherwise("no_model").alias("error"))
-
-
-def replay(models: Mapping[int, LogisticModel], newest: LogisticModel, requests: DataFrame) -> DataFrame:
-    """For each ``model_version``, count how the newest model's answers differ from those that were given."""
-    version, old, new = F.col("model_version"), F.col("old"), F.col("new")
-    sent = requests.where(version.isin(*models)).select("request_id", version, "payload")
-    records = request_records(sent, newest.roles).where(_is_record())
-    as_sent = computed_once(records, {"old": margin_label(margin_by_version(models, newest.roles, version))})
-    return (
-        computed_once(as_sent, {"new": margin_label(newest.margin())})
-        .groupBy(version)
-        .agg(
-            F.count("*").alias("records"),
-            F.count(old + new).alias("scored_both"),
-            F.count_if(old.isNotNull() & new.isNull()).alias("only_old"),
-            F.count_if(old.isNull() & new.isNotNull()).alias("only_new"),
-            F.count_if(old < new).alias("flipped_up"),
-            F.count_if(old > new).alias("flipped_down"),
-        )
-    )
-
-
-def unseen_categories(model: LogisticModel, requests: DataFrame) -> DataFrame:
-    """Each text value that the model does not list, with its records, its requests and when it was first and last sent."""
-    text_only = FeatureRoles.listed(model.roles.text, [])
-    records = request_records(requests.select("request_id", "received_at", "payload"), text_only)
-    unseen = {name: F.when(model.contribution(name).isNull(), column(name)) for name in text_only.columns}
-    values = F.array(*[F.struct(F.lit(name).alias("feature"), value.alias("category")) for name, value in unseen.items()])
-    found = records.select("request_id", "received_at", F.inline(values)).where(F.col("category").isNotNull())
-    # Counting per request first needs no shuffle and replaces a distinct count.
-    return (
-        found.groupBy("request_id", "received_at", "feature", "category")
-        .count()
-        .groupBy("feature", "category")
-        .agg(
-            F.sum("count").alias("records"),
-            F.count("*").alias("requests"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
-
-
 def parse_picture_requests(requests: DataFrame, key: str = "imagebase64") -> DataFrame:
     """Replace each request's payload by the bytes that it holds in base64 (``content``) and a ``status``.
 
     The status is 'ok', 'malformed' (no JSON object), 'no_image' (no string under the key) or 'bad_base64'.
     """
     document = computed_once(without_copies(requests), {"_document": json_text.document_value(F.col("payload"))})
-    fields = computed_once(document, {"_fields": json_text.object_values(F.col("_document"), [key])})
-    text = computed_once(fields, {"_text": json_text.as_text(_field(key))})
+    fields = computed_once(document, {"fields": json_text.object_values(F.col("_document"), [key])})
+    text = computed_once(fields, {"_text": json_text.as_text(sent_value(key))})
     parsed = computed_once(text, {"content": json_text.from_base64(F.col("_text"))})
     status = (
-        F.when(F.col("_fields").isNull(), "malformed")
+        F.when(F.col("fields").isNull(), "malformed")
         .when(F.col("_text").isNull(), "no_image")
         .when(F.col("content").isNull(), "bad_base64")
         .otherwise("ok")

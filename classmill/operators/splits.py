@@ -17,7 +17,9 @@ def split_by_key(df: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed
     return _with_split(df, draw % _BUCKETS < round(train_share * _BUCKETS))
 
 
-def split_random(df: DataFrame, key: str | None = None, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def split_random(
+    df: DataFrame, key: str | None = None, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
     """Split by one seeded draw per row.
 
     With a ``key`` the draw is a hash of it, which a retried task repeats whatever order its rows arrive in. Without

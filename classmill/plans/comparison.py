@@ -65,12 +65,17 @@ def _load_kinds(registry: DataFrame, *kinds: str) -> list[RegisteredModel]:
 
 
 def _ranked(entries: Sequence[RegisteredModel], results: DataFrame) -> list[dict[str, Any]]:
-    """One row per model. The best has the highest accuracy, then the lowest loss, the first name, the last version."""
+    """One row per model, also without data, with ``is_best`` true in exactly one."""
     found = {row.model: row.asDict() for row in results.collect()}
     without_rows = {field.name: 0 if field.dataType == LongType() else None for field in results.schema}
     rows = [
         found.get(place, without_rows) | {"model_name": entry.name, "model_version": entry.version}
         for place, entry in enumerate(entries)
     ]
-    best = min(rows, key=lambda row: (-(row["accuracy"] or 0), row["loss"] or 0, row["model_name"], -row["model_version"]))
+    best = min(rows, key=_release_order)
     return [row | {"is_best": row is best} for row in rows]
+
+
+def _release_order(row: dict[str, Any]) -> tuple:
+    """The highest accuracy first, then the lowest loss, the first name and the highest version."""
+    return -(row["accuracy"] or 0), row["loss"] or 0, row["model_name"], -row["model_version"]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.entities import KEY, call_outcomes, entity_table, refused_calls, valid_inserts
+from classmill.operators.entities import ENTITY_SCHEMA, KEY, call_outcomes, first_inserts, refused_calls, valid_inserts
 from classmill.sources.datasets import write_dataset
+from classmill.sources.keyed_table import KeyedTable
+
+
+def entity_table(spark: SparkSession, uri: str) -> KeyedTable:
+    """The stored table. Each entity keeps the time and id of its insert, so that a late one can be judged."""
+    return KeyedTable(spark, uri, ENTITY_SCHEMA, first_inserts)
 
 
 def insert_load(calls: DataFrame, table_uri: str, rejects_uri: str) -> DataFrame:

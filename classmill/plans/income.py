@@ -34,6 +34,7 @@ from classmill.tracking.workspace import Workspace
 # The weekly hours, both ends excluded, around which the one-feature model changes its prediction.
 HOURS_RANGE = (65, 69)
 
+_EXPLORATION_SCHEMA = f"candidate string, {COUNT_COLUMNS}, precision double, recall double, {AREA_COLUMNS}"
 _RELEASE_SCHEMA = (
     "train_rows bigint, test_rows bigint, skipped_rows bigint, train_loss double, "
     f"tp bigint, fp bigint, tn bigint, fn bigint, {AREA_COLUMNS}"
@@ -71,9 +72,10 @@ def explore(workspace: Workspace, input_uri: str) -> DataFrame:
         coefficients=small_frame(spark, coefficients, "candidate string, term string, weight double"),
         hours_slice=slice_predictions(named, "hours_per_week", *HOURS_RANGE),
     )
-    results, _ = concurrently(spark, partial(evaluate, [each.model for each in candidates], holdout_rows(labelled)), report)
+    models = [candidate.model for candidate in candidates]
+    results, _ = concurrently(spark, partial(evaluate, models, holdout_rows(labelled)), report)
     rows = [{"candidate": candidate.name} | result for candidate, result in zip(candidates, results)]
-    return small_frame(spark, rows, f"candidate string, {COUNT_COLUMNS}, precision double, recall double, {AREA_COLUMNS}")
+    return small_frame(spark, rows, _EXPLORATION_SCHEMA)
 
 
 def tracked_sweep(workspace: Workspace, input_uri: str, experiment: str) -> DataFrame:

@@ -35,8 +35,10 @@ def request_pictures(requests: DataFrame, adjustments: Sequence[Adjustment] = ()
     return decode_pictures(spread(parsed, source=requests), adjustments)
 
 
-def answer_requests(load_model: ModelLoader, requests: DataFrame, classes: Sequence[str] = PICTURE_CLASSES) -> DataFrame:
-    """One row per request: the class name as ``result`` and ``reply``, or else that it ``failed`` and the ``reason``."""
+def answer_requests(
+    load_model: ModelLoader, requests: DataFrame, classes: Sequence[str] = PICTURE_CLASSES
+) -> DataFrame:
+    """One row per request: the class name as ``result`` and ``reply``, or that it ``failed`` and the ``reason``."""
     # Failed requests pass through the model as black pictures, which costs less than decoding all requests twice.
     pixels = F.coalesce("pixels", F.array_repeat(F.lit(0), math.prod(PICTURE_SHAPE)))
     scored = score_with(request_pictures(requests, fit_to()).withColumn("pixels", pixels), load_model, PICTURE_SHAPE)

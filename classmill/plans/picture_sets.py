@@ -55,7 +55,11 @@ def publish_pictures(pictures: DataFrame, uri: str) -> DataFrame:
     return (
         publish_by_split(pictures, uri)
         .groupBy("split", "label")
-        .agg(F.count("*").alias("pictures"), F.sum(F.array_size("pixels")).alias("value_count"), F.sum(total).alias("value_sum"))
+        .agg(
+            F.count("*").alias("pictures"),
+            F.sum(F.array_size("pixels")).alias("value_count"),
+            F.sum(total).alias("value_sum"),
+        )
     )
 
 

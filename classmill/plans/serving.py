@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from classmill.functions.general import utc_date
 from classmill.models.logistic import LogisticModel
+from classmill.models.request_scoring import score_records
 from classmill.models.selection import TabularModel
-from classmill.operators.requests import format_replies, score_records
+from classmill.operators.requests import format_replies
 from classmill.runtime import cached, concurrently, small_frame
+from classmill.schemas import TABLES
 from classmill.sources.append_table import AppendTable
 from classmill.tracking.registry import MODEL_COLUMNS, RegisteredModel, load_registered
 
@@ -71,7 +73,8 @@ def serve(registered: RegisteredModel, requests: DataFrame, output_uri: str) ->
 
 def read_replies(spark: SparkSession, output_uri: str, registered: RegisteredModel) -> DataFrame:
     """All replies that a model has given."""
-    return registered.own_rows(REPLIES.read(spark, output_uri)).select("request_id", "result", "skipped", "error", "reply")
+    replies = registered.own_rows(REPLIES.read(spark, output_uri))
+    return replies.select("request_id", "result", "skipped", "error", "reply")
 
 
 def score_requests(
@@ -88,7 +91,7 @@ def check_trial_request(spark: SparkSession, model: TabularModel) -> None:
     record = dict.fromkeys(model.roles.numbers, 1) | dict.fromkeys(model.roles.text, "")
     if isinstance(model, LogisticModel):
         record |= {term.feature: term.category for term in model.terms if term.category is not None}
-    request = small_frame(spark, [{"request_id": 0, "payload": json.dumps([record])}], "request_id bigint, payload string")
+    request = small_frame(spark, [{"request_id": 0, "payload": json.dumps([record])}], TABLES["score_requests"])
     answer = score_records(model, request).select("probability", "reason", "feature").first()
     if answer.probability is None or not 0 <= answer.probability <= 1:
         raise RuntimeError(f"The model failed its trial request: {answer}")

@@ -65,7 +65,8 @@ FILTER_ENTITIES_SQL = f"SELECT partition_key, row_key, text FROM ({ENTITIES_SQL}
 def entity_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every insert and get, starting from an empty table."""
     folder = fresh_folder(spark, "entities")
-    return apply_calls(_calls(spark, data_dir), f"{folder}/table", folder).select("call_id", "op", "outcome", *PROPERTIES)
+    outcomes = apply_calls(_calls(spark, data_dir), f"{folder}/table", folder)
+    return outcomes.select("call_id", "op", "outcome", *PROPERTIES)
 
 
 ENTITY_TABLE_JOB_SQL = """

@@ -109,7 +109,8 @@ def archives_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_picture_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes inside every picture request, or why it has none."""
-    parsed = requests.parse_picture_requests(read_table(spark, data_dir, "picture_requests").select("request_id", "payload"))
+    sent = read_table(spark, data_dir, "picture_requests")
+    parsed = requests.parse_picture_requests(sent.select("request_id", "payload"))
     return parsed.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.models.logistic import LogisticModel
+from classmill.models.request_scoring import replay, score_by_version, unseen_categories
 from classmill.operators import requests
 from classmill.operators.features import CENSUS_FEATURES
 from classmill.plans import serving
@@ -42,7 +43,7 @@ weighed AS (
                 WHEN category IS NULL AND amount IS NULL THEN 'wrong_type'
                 WHEN term IS NULL THEN 'unseen_category' END AS reason
     FROM cells
-    JOIN (SELECT version, is_newest, intercept, unnest({list(CENSUS_FEATURES.columns)}) AS feature FROM models) AS models
+    JOIN (SELECT * EXCLUDE (terms), unnest({list(CENSUS_FEATURES.columns)}) AS feature FROM models) AS models
          USING (feature)
     LEFT JOIN (SELECT version, unnest(terms) AS term FROM models) AS terms ON terms.version = models.version
          AND term.feature = cells.feature AND term.category IS NOT DISTINCT FROM cells.category),
@@ -124,7 +125,7 @@ FROM calls LEFT JOIN (FROM answers WHERE is_newest) USING (request_id)
 
 def score_requests_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered by the model version that it was sent to."""
-    return requests.score_by_version(_addressed_versions(spark, data_dir), CENSUS_FEATURES, _requests(spark, data_dir))
+    return score_by_version(_addressed_versions(spark, data_dir), CENSUS_FEATURES, _requests(spark, data_dir))
 
 
 SCORE_REQUESTS_BY_VERSION_SQL = f"""{JUDGED_REQUESTS_SQL}
@@ -139,7 +140,7 @@ LEFT JOIN answers ON answers.request_id = calls.request_id AND answers.version =
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the newest model's answers differ from those of each version that requests were sent to."""
     newest = _released(spark, data_dir).model
-    return requests.replay(_addressed_versions(spark, data_dir), newest, _requests(spark, data_dir))
+    return replay(_addressed_versions(spark, data_dir), newest, _requests(spark, data_dir))
 
 
 REPLAY_REQUESTS_SQL = f"""{JUDGED_REQUESTS_SQL}
@@ -154,7 +155,7 @@ WHERE sent.version = model_version AND newest.is_newest GROUP BY model_version
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that make the released model skip records, and when they appeared."""
-    return requests.unseen_categories(_released(spark, data_dir).model, _requests(spark, data_dir))
+    return unseen_categories(_released(spark, data_dir).model, _requests(spark, data_dir))
 
 
 UNSEEN_CATEGORY_REPORT_SQL = f"""{JUDGED_REQUESTS_SQL}

@@ -16,8 +16,8 @@ from classmill.sources.folders import has_data
 class AppendTable:
     """The layout of a table that lies under its ``name`` in a job's output folder and has a single writer.
 
-    ``ranges`` are non-null columns that follow from the key, such as a request's date. To find known keys, only
-    stored rows within the new rows' range of each are read, which spares old partitions and files.
+    ``ranges`` are non-null columns that follow from the key, such as a request's date. Files are sorted by them,
+    and only stored rows within the new rows' range of each are searched for known keys, which spares old data.
     """
 
     name: str
@@ -35,15 +35,11 @@ class AppendTable:
         spark, uri = rows.sparkSession, f"{folder}/{self.name}"
         stored = self.read(spark, folder)
         if has_data(spark, uri):
-            rows = rows.join(within_range_of(stored, rows, self.ranges), list(self.keys), "left_anti")
+            bounds = rows.agg(*[F.array(F.min(name), F.max(name)) for name in self.ranges]).first()
+            for name, (low, high) in zip(self.ranges, bounds):
+                stored = stored.where(F.col(name).between(low, high))
+            rows = rows.join(stored, list(self.keys), "left_anti")
         # Rebalancing gathers small folders into few files and still divides a large one among many tasks.
         rows = rows.select(*stored.columns).hint("rebalance", *self.partition_by)
+        rows = rows.sortWithinPartitions(*self.partition_by, *self.ranges)
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(uri)
-
-
-def within_range_of(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The part of ``table`` between the least and the greatest value that ``rows`` have in each of some columns."""
-    bounds = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    for name, (low, high) in zip(columns, bounds):
-        table = table.where(F.col(name).between(low, high))
-    return table

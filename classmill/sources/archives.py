@@ -12,14 +12,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.sources.batches import BATCH_BYTES, in_batches
+from classmill.functions.batches import BATCH_BYTES, in_batches
 
 _MEMBER_SCHEMA = pa.schema(
     {"archive_path": pa.string(), "member_name": pa.string(), "content": pa.binary(), "error": pa.string()}
 )
 
 # What the standard library raises for damaged, encrypted and unsupported archives.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # Names that are safe as they stand: plain folders without a dot, then a file with one. No such file can clash with
 # such a folder.

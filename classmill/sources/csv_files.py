@@ -116,7 +116,8 @@ def infer_schema(deliveries: DataFrame, width: int) -> DataFrame:
         F.max(_narrowest_type(F.col("text"))).alias("type"), F.count("*").alias("rows"), F.count("text").alias("filled")
     )
     votes = header_names(deliveries).groupBy("position", "column_name").count()
-    names = votes.groupBy("position").agg(F.min_by("column_name", F.struct(-F.col("count"), "column_name")).alias("name"))
+    most_frequent = F.min_by("column_name", F.struct(-F.col("count"), "column_name"))
+    names = votes.groupBy("position").agg(most_frequent.alias("name"))
     positions = deliveries.sparkSession.range(width, numPartitions=1).select(F.col("id").cast("int").alias("position"))
     found = positions.join(names, "position", "left").join(types, "position", "left")
     return found.fillna({"type": len(_TYPES) - 1, "rows": 0, "filled": 0}).select(

@@ -32,7 +32,7 @@ _FORMAT_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<data_dir>/<name>.parquet``. A declared schema, if there is one, saves a look at the files."""
+    """The Parquet table ``<data_dir>/<name>.parquet``, under its declared schema if it has one."""
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -61,7 +61,9 @@ def read_splits(
     spark: SparkSession, uris: Mapping[str, str], file_format: str = "parquet", schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a dataset that comes already divided, from one location per ``split``."""
-    parts = [read_dataset(spark, uri, file_format, schema).withColumn("split", F.lit(name)) for name, uri in uris.items()]
+    parts = [
+        read_dataset(spark, uri, file_format, schema).withColumn("split", F.lit(name)) for name, uri in uris.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -17,8 +17,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.functions.batches import in_batches
 from classmill.runtime import checkpoint, small_frame
-from classmill.sources.batches import in_batches
 from classmill.sources.folders import exists, qualified
 
 _ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})

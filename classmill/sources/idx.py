@@ -14,14 +14,14 @@ import struct
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.functions.batches import in_batches
+from classmill.functions.pixels import unpack
 from classmill.functions.predictions import one_hot
 from classmill.schemas import DIGIT_CLASS_COUNT
-from classmill.sources.batches import in_batches
 from classmill.sources.files import read_files
 
 # The ending and the magic number of each kind of file.
@@ -52,7 +52,7 @@ def read_idx_images(spark: SparkSession, uri: str) -> DataFrame:
     One task must inflate a file, but its items are shuffled, still packed, before any further work.
     """
     images = _packed_images(read_files(spark, uri, F.col("file_path").endswith(IMAGES_ENDING))).hint("rebalance")
-    return images.select("file_path", "item_index", "height", "width", _unpack("item").alias("pixels"))
+    return images.select("file_path", "item_index", "height", "width", unpack(F.col("item")).alias("pixels"))
 
 
 def read_idx_labels(spark: SparkSession, uri: str, class_count: int = DIGIT_CLASS_COUNT) -> DataFrame:
@@ -71,7 +71,7 @@ def attach_labels(files: DataFrame) -> DataFrame:
     labels = _labels(files).withColumn("stem", _stem())
     # The planner knows only the compressed size, by which it would broadcast the labels of far too many items.
     paired = images.join(labels.hint("shuffle_hash"), ["stem", "count", "item_index"])
-    return paired.select("stem", "item_index", "label", "height", "width", _unpack("item").alias("pixels"))
+    return paired.select("stem", "item_index", "label", "height", "width", unpack(F.col("item")).alias("pixels"))
 
 
 def validate_pairs(files: DataFrame) -> DataFrame:
@@ -123,17 +123,6 @@ def _labels(files: DataFrame) -> DataFrame:
     return _items(files, LABELS_ENDING).select("file_path", "count", "item_index", label.alias("label"))
 
 
-def _unpack(packed: str) -> Column:
-    """Bytes as an array of their unsigned values."""
-
-    def values(items: pa.Array) -> pa.Array:
-        parts = items.to_pylist()
-        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(parts), np.uint8).astype(np.int32))
-
-    return F.arrow_udf(values, "array<int>")(packed)
-
-
 def _open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, tuple[int, ...] | None, gzip.GzipFile]]:
     """Each file's path, its header if it is readable, and a stream at its first item. No file is unpacked whole."""
     for batch in batches:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.runtime import small_frame
 from classmill.sources.folders import matches, size_in_bytes
 
+# However small the changes are, readers should not have to open more folders than this.
+_MAX_LIVE_FOLDERS = 500
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -28,7 +31,7 @@ class KeyedTable:
     uri: str
     schema: str
     resolve: Callable[[DataFrame], DataFrame]
-    rewrite_below_bytes: int = 256 * 2**20
+    rewrite_below_bytes: int = 32 * 2**20
 
     def read(self) -> DataFrame:
         """The current rows; none if the table is absent. Later merges do not affect the result."""
@@ -52,7 +55,7 @@ class KeyedTable:
         return complete[snapshots[-1] :] if snapshots else []
 
     def _is_due_for_snapshot(self, folders: list[str]) -> bool:
-        if not folders:
+        if not 0 < len(folders) < _MAX_LIVE_FOLDERS:
             return True
         snapshot, *changes = (size_in_bytes(self.spark, folder) for folder in folders)
         return snapshot < self.rewrite_below_bytes or 2 * sum(changes) >= snapshot

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from classmill.operators.entities import entity_table, valid_inserts
+from classmill.operators.entities import valid_inserts
+from classmill.plans.entities import entity_table
 from classmill.runtime import cached, concurrently
 from classmill.schemas import CENSUS
 from classmill.sources.csv_files import good_records, parse_lines, read_lines, rejected_lines
@@ -38,7 +39,7 @@ def ingested_records(spark: SparkSession, output_uri: str) -> DataFrame:
 
 
 def start_entity_inserts(stream: Stream) -> StreamingQuery:
-    """Merge arriving inserts into the keyed table at the output URI. An earlier call that comes late takes over its key."""
+    """Merge arriving inserts into the keyed table at the output URI. The earliest call wins, even if it comes late."""
 
     def store(inserts: DataFrame, _: int) -> None:
         entity_table(inserts.sparkSession, stream.output_uri).merge(inserts)

@@ -13,55 +13,67 @@ from classmill.operators.ordering import last_per_key
 from classmill.operators.requests import count_outcomes
 from classmill.plans.serving import audited_records
 from classmill.runtime import cached
-from classmill.sources.append_table import AppendTable, within_range_of
+from classmill.sources.append_table import AppendTable
 from classmill.sources.keyed_table import KeyedTable
 from classmill.streaming.runner import Stream
 from classmill.tracking.registry import RegisteredModel
 
 _OUTCOMES = ("requests", "malformed", "records", "scored", "skipped", "positives")
-_DAILY_SCHEMA = "audit_date date, " + ", ".join(f"{name} bigint" for name in _OUTCOMES)
-_RUN_METRICS_SCHEMA = (
-    "run_id bigint, tp bigint, fp bigint, tn bigint, fn bigint, precision double, recall double, accuracy double"
+_DAILY_SCHEMA = "audit_date date, batch bigint, " + ", ".join(f"{name} bigint" for name in _OUTCOMES)
+_METRICS_SCHEMA = (
+    "run_id bigint, batch bigint, tp bigint, fp bigint, tn bigint, fn bigint, "
+    "precision double, recall double, accuracy double"
 )
 
 _TALLIES = AppendTable("tallies", f"request_id bigint, {_DAILY_SCHEMA}", ["request_id"], ["audit_date", "request_id"])
 
 
-def daily_counts(spark: SparkSession, output_uri: str) -> KeyedTable:
-    """The table that ``start_audit_counts`` keeps. Counts only grow, so of two rows for a day the larger is current."""
-    newest = partial(last_per_key, keys=["audit_date"], order=["requests"])
-    return KeyedTable(spark, f"{output_uri}/daily_counts", _DAILY_SCHEMA, newest)
+def daily_counts(spark: SparkSession, output_uri: str) -> DataFrame:
+    """The counts that ``start_audit_counts`` has stored so far."""
+    return _daily_table(spark, output_uri).read().drop("batch")
 
 
 def start_audit_counts(stream: Stream, registered: RegisteredModel) -> StreamingQuery:
     """Keep daily counts of requests, failures, skipped records and positive predictions.
 
-    Each request leaves one small tally, once. The days that a batch touches are then summed afresh from the tallies,
-    so a late request corrects its day and a replayed batch changes nothing.
+    A request leaves one small tally, under the number of the first batch that held it. Each batch adds its own
+    tallies to their days, however long ago, and a day remembers the last batch that it took in.
     """
 
-    def update(requests: DataFrame, _: int) -> None:
-        spark = requests.sparkSession
+    def update(requests: DataFrame, number: int) -> None:
+        spark, batch = requests.sparkSession, F.col("batch")
         with cached(count_outcomes(audited_records(registered, requests), ["request_id", "audit_date"])) as tallies:
-            _TALLIES.append_new(tallies, stream.output_uri)
-            touched = within_range_of(_TALLIES.read(spark, stream.output_uri), tallies, ["audit_date"])
-        days = touched.groupBy("audit_date").agg(*[F.sum(name).alias(name) for name in _OUTCOMES])
-        daily_counts(spark, stream.output_uri).merge(days)
+            _TALLIES.append_new(tallies.withColumn("batch", F.lit(number).cast("bigint")), stream.output_uri)
+        table = _daily_table(spark, stream.output_uri)
+        stored = table.read()
+        if stored.where(batch >= number).isEmpty():
+            added = _TALLIES.read(spark, stream.output_uri).where(batch == number).drop("request_id")
+            sums = [F.max(batch).alias("batch"), *[F.sum(name).alias(name) for name in _OUTCOMES]]
+            table.merge(stored.unionByName(added).groupBy("audit_date").agg(*sums))
 
     return stream.start(stream.rows("score_requests"), update)
 
 
-def run_metrics(spark: SparkSession, output_uri: str) -> KeyedTable:
-    """The table that ``start_evaluation`` keeps. Counts only grow, so of two rows for a run the larger is current."""
-    newest = partial(last_per_key, keys=["run_id"], order=["tp", "fp", "tn", "fn"])
-    return KeyedTable(spark, f"{output_uri}/run_metrics", _RUN_METRICS_SCHEMA, newest)
+def run_metrics(spark: SparkSession, output_uri: str) -> DataFrame:
+    """The metrics that ``start_evaluation`` has stored so far."""
+    return _metrics_table(spark, output_uri).read().drop("batch")
 
 
 def start_evaluation(stream: Stream) -> StreamingQuery:
     """Keep each run's confusion counts and rates current. Spark's state is a few counters per run."""
     totals = with_rates(confusion_counts(countable(stream.rows("holdout_scores")), ["run_id"]))
 
-    def store(changed: DataFrame, _: int) -> None:
-        run_metrics(changed.sparkSession, stream.output_uri).merge(changed)
+    def store(changed: DataFrame, number: int) -> None:
+        _metrics_table(changed.sparkSession, stream.output_uri).merge(changed.withColumn("batch", F.lit(number)))
 
     return stream.start(totals, store, mode="update")
+
+
+def _daily_table(spark: SparkSession, output_uri: str) -> KeyedTable:
+    newest = partial(last_per_key, keys=["audit_date"], order=["batch"])
+    return KeyedTable(spark, f"{output_uri}/daily_counts", _DAILY_SCHEMA, newest)
+
+
+def _metrics_table(spark: SparkSession, output_uri: str) -> KeyedTable:
+    newest = partial(last_per_key, keys=["run_id"], order=["batch"])
+    return KeyedTable(spark, f"{output_uri}/run_metrics", _METRICS_SCHEMA, newest)

@@ -15,7 +15,8 @@ from classmill.tracking.registry import RegisteredModel
 
 def start_request_scorer(stream: Stream, registered: RegisteredModel) -> StreamingQuery:
     """Answer and audit JSON requests as they arrive; see ``plans.serving`` for the output."""
-    return stream.start(stream.rows("score_requests"), lambda batch, _: serving.serve(registered, batch, stream.output_uri))
+    requests = stream.rows("score_requests")
+    return stream.start(requests, lambda batch, _: serving.serve(registered, batch, stream.output_uri))
 
 
 def start_picture_scorer(stream: Stream, registered: RegisteredModel) -> StreamingQuery:

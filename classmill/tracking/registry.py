@@ -46,7 +46,9 @@ def load_models(registry: DataFrame, default_roles: FeatureRoles = CENSUS_FEATUR
     if len(rows) > MAX_LOADED_MODELS:
         raise ValueError(f"Refusing to load more than {MAX_LOADED_MODELS} models at once")
     return [
-        RegisteredModel(row.model_name, row.model_version, row.run_id, model_from_record(row.asDict(True), default_roles))
+        RegisteredModel(
+            row.model_name, row.model_version, row.run_id, model_from_record(row.asDict(recursive=True), default_roles)
+        )
         for row in sorted(rows, key=lambda row: (row.model_name, row.model_version))
     ]
 
@@ -67,7 +69,7 @@ def register_model(spark: SparkSession, uri: str, name: str, run_id: int, model:
     """Add a copy of a model as the next version of a name. Only one job at a time may register under a name."""
     version = 1
     if has_data(spark, uri):
-        named = spark.read.schema("model_name string, model_version int").parquet(uri).where(F.col("model_name") == name)
+        named = spark.read.parquet(uri).where(F.col("model_name") == name)
         version += named.agg(F.max("model_version")).first()[0] or 0
     model_frame(spark, model).select(
         F.lit(new_id()).cast("bigint").alias("model_id"),

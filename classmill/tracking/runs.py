@@ -81,7 +81,8 @@ def select_best_runs(run_log: DataFrame, metric: str = "au_roc") -> DataFrame:
     Ties go to the first name and then to the smallest id.
     """
     candidates = latest_entries(run_log, metric).where(all_filled(["parent_run_id", metric]))
-    best = F.min_by(F.struct("experiment", "run_id", "run_name", metric), F.struct(-F.col(metric), "run_name", "run_id"))
+    order = F.struct(-F.col(metric), "run_name", "run_id")
+    best = F.min_by(F.struct("experiment", "run_id", "run_name", metric), order)
     chosen = candidates.groupBy("parent_run_id").agg(best.alias("best"), F.count("*").alias("candidates"))
     return chosen.select("parent_run_id", "best.*", "candidates")
 
@@ -92,7 +93,7 @@ def trace_lineage(requests: DataFrame, registry: DataFrame, run_log: DataFrame,
     Traffic is reduced to one row per day and version before anything is joined, and no payload is read.
     """
     day = ["audit_date", "model_version"]
-    calls = requests.select("request_id", utc_date(F.col("received_at")).alias("audit_date"), "model_version", "caller_id")
+    calls = requests.withColumn("audit_date", utc_date(F.col("received_at"))).select("request_id", *day, "caller_id")
     per_caller = calls.distinct().groupBy(*day, "caller_id").count()
     traffic = per_caller.groupBy(*day).agg(F.sum("count").alias("requests"), F.count("caller_id").alias("callers"))
     versions = registry.where(F.col("model_name") == model_name).select("model_version", "run_id", "registered_at")

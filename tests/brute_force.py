@@ -94,7 +94,7 @@ def strict_json(text: str | None) -> object:
         return None
 
 
-def judge_record(element: object, intercept: float, terms: Sequence[tuple]) -> tuple[float | None, str | None, str | None]:
+def judge_record(element: object, intercept: float, terms: Sequence[tuple]) -> tuple:
     """An array element's margin, or else the reason and the faulty feature."""
     if not isinstance(element, dict):
         return None, "not_object", None

@@ -108,7 +108,8 @@ def png_bytes(picture: np.ndarray, filters: Sequence[int] = (0,), palette: np.nd
     rows, data = [[0] * width * channels, *picture.reshape(height, -1).tolist()], bytearray()
     for y, (above, row) in enumerate(zip(rows, rows[1:])):
         kind = filters[y % len(filters)]
-        data += bytes([kind, *((value - png_prediction(kind, row, above, i, channels)) % 256 for i, value in enumerate(row))])
+        data.append(kind)
+        data.extend((value - png_prediction(kind, row, above, i, channels)) % 256 for i, value in enumerate(row))
     colour_type = {1: 0, 2: 4, 3: 2, 4: 6}[channels] if palette is None else 3
     packed = zlib.compress(data)
     return b"".join(

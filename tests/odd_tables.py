@@ -37,16 +37,10 @@ NAN = math.nan
 
 def _census_records() -> list[tuple]:
     # U+FFFD comes before the emoji by code point, but after it in UTF-16.
-    workclasses = ["Company", "Company", "company", "Company ", "", "?", "é", "é", "�", "\U0001f600", None]
+    workclasses = ["Company", "Company", "company", "Company ", "", "?", "é", "e\u0301", "\ufffd", "\U0001f600", None]
     incomes = ["<=50K", ">50K", "<=50K", ">50K", "<=50K", ">50k", None]
-    return [
-        (
-            number - 5,
-            *(PERSON | {"workclass": workclasses[number % 11], "hours_per_week": number, "age": number % 13 or None}).values(),
-            incomes[number % 7],
-        )
-        for number in range(77)
-    ]
+    changes = [{"workclass": workclasses[i % 11], "hours_per_week": i, "age": i % 13 or None} for i in range(77)]
+    return [(i - 5, *(PERSON | change).values(), incomes[i % 7]) for i, change in enumerate(changes)]
 
 
 def _census_files() -> list[tuple]:
@@ -165,9 +159,12 @@ def _picture_requests() -> list[tuple]:
 
 
 def _picture_tensors() -> list[tuple]:
-    pictures = [("train", (32, 32, 3), 0), ("test", (32, 32, 3), 9), ("test", (32, 32, 3), 10), ("Test", (32, 32, 3), 1)]
+    pictures = [(split, (32, 32, 3), label) for split, label in (("train", 0), ("test", 9), ("test", 10), ("Test", 1))]
     pictures += [("", (2, 3, 1), None), ("a/b=%", (1, 1, 3), -1), ("01", (1, 1, 3), 1)]
-    return [(i, split, *shape, noise(*shape, seed=i).ravel().tolist(), label) for i, (split, shape, label) in enumerate(pictures)]
+    return [
+        (number, split, *shape, noise(*shape, seed=number).ravel().tolist(), label)
+        for number, (split, shape, label) in enumerate(pictures)
+    ]
 
 
 def _picture_scores() -> list[tuple]:
@@ -195,7 +192,7 @@ def digit_store() -> dict[str, bytes]:
         "d/train": (idx_bytes(2051, images[:0]), idx_bytes(2049, labels[:0])),
         "d/e/test": (idx_bytes(2051, noise(3, 2, 5)), idx_bytes(2049, labels)),
     }
-    files = {f"{stem}-{kind}.gz": data for stem, pair in pairs.items() for kind, data in zip(("images", "labels"), pair)}
+    files = {f"{stem}-{kind}.gz": data for stem in pairs for kind, data in zip(("images", "labels"), pairs[stem])}
     return files | {"f/train-labels.gz": idx_bytes(2049, labels), "f/notes.txt": b""}
 
 
@@ -226,7 +223,7 @@ def _registry(spark: SparkSession) -> pa.Table:
     entries = [
         RegisteredModel("income", 2, 2, income_model(extra_workclasses=["New", ""])),
         RegisteredModel("income", 1, 1, income_model(-5.05, extra_workclasses=["Old", ""])),
-        RegisteredModel("income_tree", 1, 3, TreeModel(CENSUS_FEATURES, tuple(Node(*node) for node in reversed(nodes)))),
+        RegisteredModel("income_tree", 1, 3, TreeModel(CENSUS_FEATURES, tuple(map(Node._make, reversed(nodes))))),
         *[RegisteredModel("pictures_full", seed, 4, Network.untrained(COMPACT.layers, seed)) for seed in (1, 2)],
     ]
     rows = [entry.stamp(model_frame(spark, entry.model)).withColumn("registered_at", F.lit(at(1))) for entry in entries]

@@ -1,7 +1,7 @@
 import pytest
 
 from classmill.__main__ import main
-from classmill.operators.entities import entity_table
+from classmill.plans.entities import entity_table
 from classmill.sources.datasets import read_table
 from tests.builders import tuples
 

@@ -13,10 +13,8 @@ def test_files_give_the_same_lines_as_deliveries_in_a_table(spark, odd_dir, tmp_
 
 
 def test_padding_and_quotes_are_removed_and_nothing_else(spark, tmp_path):
-    lines = [
-        csv_line("+2", separator=" \t, ", native_country='"Upper, Lower"', age='"41"', race='""', sex="?", occupation='" x "'),
-        csv_line(3, age="4.5"),
-    ]
+    fields = {"native_country": '"Upper, Lower"', "age": '"41"', "race": '""', "sex": "?", "occupation": '" x "'}
+    lines = [csv_line("+2", separator=" \t, ", **fields), csv_line(3, age="4.5")]
     folder = write_folder(tmp_path, {"one.csv": "\r\n".join([CSV_HEADER, *lines])})
     expected = PERSON | {"native_country": "Upper, Lower", "age": 41, "race": None, "sex": "?", "occupation": " x "}
     assert tuples(read_csv(spark, folder, CENSUS)) == [("one.csv", 2, *expected.values(), ">50K")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from classmill.operators import curves
 from classmill.queries import evaluation
+from classmill.sources.datasets import read_table
 from tests import brute_force
 from tests.builders import frame, tuples
 
@@ -66,5 +67,5 @@ def test_binned_areas_are_close_whatever_the_scores_look_like(scored, hard_runs,
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_binned_areas_of_stored_runs_are_close_to_the_exact_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact = evaluation.area_under_roc(spark, folder).join(evaluation.area_under_pr(spark, folder), ["run_id", "positives", "negatives"])
-    assert tuples(evaluation.binned_curve_areas(spark, folder)) == [pytest.approx(row, abs=1e-3) for row in tuples(exact)]
+    exact = tuples(curves.curve_areas(read_table(spark, folder, "holdout_scores"), ["run_id"]))
+    assert tuples(evaluation.binned_curve_areas(spark, folder)) == [pytest.approx(row, abs=1e-3) for row in exact]

@@ -83,7 +83,8 @@ def test_a_feature_with_one_value_has_an_empty_vector(things):
 
 
 def test_the_positive_class_can_be_the_majority(things):
-    assert tuples(index_label(things, "colour", positive="red").select("id", "label")) == [(1, 1), (2, 0), (3, 1), (4, 0)]
+    labelled = index_label(things, "colour", positive="red")
+    assert tuples(labelled.select("id", "label")) == [(1, 1), (2, 0), (3, 1), (4, 0)]
 
 
 def test_roles_refuse_types_that_are_no_features(things):

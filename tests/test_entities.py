@@ -1,5 +1,4 @@
-from classmill.operators.entities import entity_table
-from classmill.plans.entities import apply_calls, insert_load
+from classmill.plans.entities import apply_calls, entity_table, insert_load
 from classmill.sources.datasets import read_table
 from tests.builders import at, frame, tuples
 

@@ -40,11 +40,13 @@ def test_unzip_writes_every_member_inside_its_archives_folder(spark, tmp_path):
     names = ["../../../escape.txt", "/rooted.txt", "a", "a/b.txt", "a.b", "a.b/c.d", "./a.b", "x" * 400, "..", "é.png"]
     store = picture_store() | {"z/names.zip": zip_bytes(*[(name, name.encode()) for name in names])}
     source, output = write_folder(tmp_path / "store", store), tmp_path / "out"
-    members = {(path, name): data for path in store if path.endswith(".zip") for name, data in brute_force.unzip(store[path]).items()}
+    archives = {path: brute_force.unzip(content) for path, content in store.items() if path.endswith(".zip")}
+    members = {(path, name): data for path in archives for name, data in archives[path].items()}
+    expected = sorted((*key, len(data), md5(data).hexdigest()) for key, data in members.items())
 
     for _ in range(2):
         listed = unzip_archives(spark, source, str(output)).collect()
-        assert sorted(row[:4] for row in listed) == sorted((*key, len(data), md5(data).hexdigest()) for key, data in members.items())
+        assert sorted(row[:4] for row in listed) == expected
         assert files_under(output / "files") == {row.file_path: members[row[:2]] for row in listed}
     assert len({row.file_path for row in listed}) == len(members)
     assert all(row.file_path.startswith(row.archive_path + "/") for row in listed)
@@ -56,13 +58,16 @@ def test_unzip_writes_every_member_inside_its_archives_folder(spark, tmp_path):
 
 def test_digit_readers_give_the_items_of_readable_files(spark, tmp_path):
     folder = write_folder(tmp_path, digit_store())
-    readable = {path: parsed[1] for path, data in sorted(digit_store().items()) if (parsed := brute_force.read_idx(path, data))}
+    files = sorted(digit_store().items())
+    readable = {path: parsed[1] for path, data in files if (parsed := brute_force.read_idx(path, data))}
     items = [(path, place, item) for path, array in readable.items() for place, item in enumerate(array)]
     assert tuples(read_idx_images(spark, folder)) == [
         (path, place, *item.shape, item.ravel().tolist()) for path, place, item in items if item.shape
     ]
     assert tuples(read_idx_labels(spark, folder)) == [
-        (path, place, item, np.eye(10)[item].tolist() if item < 10 else None) for path, place, item in items if not item.shape
+        (path, place, item, np.eye(10)[item].tolist() if item < 10 else None)
+        for path, place, item in items
+        if not item.shape
     ]
 
 

@@ -10,7 +10,7 @@ from classmill.models import network_training
 from classmill.models.layers import Layer, forward, gradient
 from classmill.models.network import Network, score_with
 from classmill.models.network_training import train_network
-from classmill.models.recipes import Recipe
+from classmill.models.recipes import COMPACT, Recipe
 from classmill.models.storage import load_model, save_model
 from tests import brute_force
 from tests.builders import frame, noise, tuples
@@ -62,7 +62,7 @@ def test_gradient_matches_finite_differences_even_where_pooling_ties(flat):
 @pytest.mark.parametrize("pictures_per_sync", [1000, 70])
 def test_history_describes_the_weights_at_the_end_of_each_epoch(stripes, pictures_per_sync):
     recipe = replace(STRIPES, pictures_per_sync=pictures_per_sync)
-    shorter, longer = (train_network(stripes, ["id"], replace(recipe, epochs=epochs)) for epochs in (1, 3))
+    shorter, longer = (train_network(stripes, ["id"], recipe.for_epochs(epochs)) for epochs in (1, 3))
     assert longer.history[0] == shorter.history[0]
     assert longer.history[-1]["test_accuracy"] > 0.95
     scored = score_with(stripes, shorter.network.load, recipe.input_shape).collect()
@@ -73,6 +73,11 @@ def test_history_describes_the_weights_at_the_end_of_each_epoch(stripes, picture
         assert reported == pytest.approx([len(rows), *means], rel=1e-4)
 
 
+def test_larger_sets_get_fewer_epochs_unless_the_number_is_fixed():
+    assert [COMPACT.epochs(shard_size) for shard_size in (0, 100, 512, 10**9)] == [10, 10, 4, 2]
+    assert COMPACT.for_epochs(30).epochs(10**9) == 30
+
+
 def test_weights_depend_neither_on_test_pictures_nor_on_partitioning(stripes):
     whole = train_network(stripes, ["id"], STRIPES)
     alone = train_network(stripes.where("split = 'train'").repartition(3), ["id"], STRIPES)
@@ -81,9 +86,9 @@ def test_weights_depend_neither_on_test_pictures_nor_on_partitioning(stripes):
 
 
 def test_summing_on_the_executors_gives_the_same_weights(stripes, monkeypatch):
-    direct = train_network(stripes, ["id"], replace(STRIPES, epochs=1))
+    direct = train_network(stripes, ["id"], STRIPES.for_epochs(1))
     monkeypatch.setattr(network_training, "_FAN_IN", 2)
-    by_levels = train_network(stripes, ["id"], replace(STRIPES, epochs=1))
+    by_levels = train_network(stripes, ["id"], STRIPES.for_epochs(1))
     assert np.allclose(direct.network.parameters, by_levels.network.parameters, atol=1e-6)
     assert by_levels.history[0] == pytest.approx(direct.history[0], rel=1e-5)
 

@@ -34,7 +34,8 @@ def folder(request):
 
 def test_pictures_of_any_shape_and_filter_decode_together():
     sizes = [(1, 1), (1, 9), (9, 1), (2, 2), (5, 7), (7, 5), (8, 8), (33, 17)]
-    cases = [(noise(*size, channels), filters) for size in sizes for channels in (1, 2, 3, 4) for filters in ([1], [3], [4, 2, 0])]
+    pictures = [noise(*size, channels) for size in sizes for channels in (1, 2, 3, 4)]
+    cases = [(picture, filters) for picture in pictures for filters in ([1], [3], [4, 2, 0])]
     decoded = decode(*(png_bytes(picture, filters) for picture, filters in cases))
     assert all(np.array_equal(found, picture) for found, (picture, _) in zip(decoded, cases, strict=True))
 
@@ -80,7 +81,8 @@ def test_rows_stay_with_their_pictures_when_a_batch_is_too_large_to_decode_at_on
 
 
 def test_a_folder_gives_a_row_for_every_png_file(spark, tmp_path):
-    found = read_pictures(spark, write_folder(tmp_path, picture_store())).select("file_path", "height", "width", "channels", "pixels")
+    decoded = read_pictures(spark, write_folder(tmp_path, picture_store()))
+    found = decoded.select("file_path", "height", "width", "channels", "pixels")
     files = sorted((path, content) for path, content in picture_store().items() if path.endswith(".png"))
     assert tuples(found) == [(path, *as_columns(brute_force.decode_png(content))) for path, content in files]
 
@@ -96,10 +98,11 @@ def test_stored_files_as_rgb(spark, folder):
 
 
 def test_request_pictures_are_decoded_and_resized(spark, folder):
-    sent = {row["request_id"]: brute_force.request_picture(row["payload"]) for row in stored_rows(folder, "picture_requests")}
-    assert tuples(queries.decode_request_pictures(spark, folder)) == [(key, *as_columns(sent[key])) for key in sorted(sent)]
+    payloads = {row["request_id"]: row["payload"] for row in stored_rows(folder, "picture_requests")}
+    sent = {key: brute_force.request_picture(payloads[key]) for key in sorted(payloads)}
+    assert tuples(queries.decode_request_pictures(spark, folder)) == [(key, *as_columns(sent[key])) for key in sent]
     resized = tuples(queries.resize_pictures(spark, folder))
-    assert [row[:3] for row in resized] == [(key, *sent[key].shape[:2]) for key in sorted(sent) if sent[key] is not None]
+    assert [row[:3] for row in resized] == [(key, *sent[key].shape[:2]) for key in sent if sent[key] is not None]
     for key, _, _, values in resized:
         assert abs(brute_force.lanczos(brute_force.rgb(sent[key])).ravel() - values).max() <= 2
 
@@ -107,7 +110,8 @@ def test_request_pictures_are_decoded_and_resized(spark, folder):
 def test_decoded_pictures_of_any_shape_are_conformed(spark, odd_dir):
     found = {row.picture_id: row for row in queries.conform_picture_tensors(spark, odd_dir).collect()}
     for row in stored_rows(odd_dir, "picture_tensors"):
-        picture, result = np.reshape(row["pixels"], (row["height"], row["width"], row["channels"])), found[row["picture_id"]]
+        picture = np.reshape(row["pixels"], (row["height"], row["width"], row["channels"]))
+        result = found[row["picture_id"]]
         assert (result.source_height, result.source_width, result.source_channels) == picture.shape
         assert abs(brute_force.lanczos(brute_force.rgb(picture)).ravel() - result.pixels).max() <= 1
 

@@ -7,10 +7,11 @@ from datetime import date
 
 import pytest
 
+from classmill.models.request_scoring import score_records
 from classmill.models.storage import ModelNotFoundError
 from classmill.models.tree import Node, TreeModel
 from classmill.operators.features import CENSUS_FEATURES
-from classmill.operators.requests import format_replies, parse_picture_requests, parse_requests, score_records
+from classmill.operators.requests import format_replies, parse_picture_requests, parse_requests
 from classmill.plans import serving
 from classmill.queries.requests import write_audit_trail
 from classmill.sources.datasets import read_table
@@ -27,7 +28,7 @@ AWKWARD_VALUES = [
 
 AWKWARD_PAYLOADS = [
     *(f"[{RECORD}] trailing", f"[{RECORD}]]", f"[{RECORD}],[1]", f"[{RECORD}][]", f"[{RECORD},]", f"﻿[{RECORD}]"),
-    *(f"[{RECORD.replace(chr(34), chr(39))}]", "[NaN]", "[-Infinity]", "[01]", "[1/**/]", '["a\tb"]', "null", '""', "5"),
+    *("[{'age': 1}]", "[NaN]", "[-Infinity]", "[01]", "[1/**/]", '["a\tb"]', "null", '""', "5"),
     f" \n[ {RECORD} ]\r\n",
     f'[{RECORD[:-1]}, "age": "last", "sex": 1, "sex": "F"}}, {RECORD[:-1]}, "age": null}}, {RECORD[:-1]}, "Age": []}}]',
     f'[{RECORD[:-1]}, "\\u0061ge": 41, " age": "other key", "race": "\\u0022 \\u0041"}}]',
@@ -41,7 +42,8 @@ def mutated_payloads(count):
     rng, text = random.Random(0), json.dumps([PERSON | {"note": ['a\\" b', "\\"]}, "x", 1.5])
     for _ in range(count):
         place = rng.randrange(len(text))
-        yield text[:place] + rng.choice(['"', "\\", '\\"', ",", "]", "}", " ", "0", ""]) + text[place + rng.randrange(2) :]
+        inserted = rng.choice(['"', "\\", '\\"', ",", "]", "}", " ", "0", ""])
+        yield text[:place] + inserted + text[place + rng.randrange(2) :]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,8 @@ def as_requests(spark, payloads):
 
 def elements_of(payloads):
     documents = enumerate(map(strict_json, payloads))
-    return {(number, pos): item for number, items in documents if isinstance(items, list) for pos, item in enumerate(items)}
+    arrays = {number: items for number, items in documents if isinstance(items, list)}
+    return {(number, pos): item for number, items in arrays.items() for pos, item in enumerate(items)}
 
 
 def test_features_are_typed_as_strict_json_says(spark, payloads):
@@ -65,7 +68,8 @@ def test_features_are_typed_as_strict_json_says(spark, payloads):
             return value if isinstance(value, str) else None
         return float(value) if type(value) in (int, float) else None
 
-    expected = [(*key, *(typed(item, name) for name in CENSUS_FEATURES.columns)) for key, item in elements_of(payloads).items()]
+    elements = elements_of(payloads)
+    expected = [(*key, *(typed(item, name) for name in CENSUS_FEATURES.columns)) for key, item in elements.items()]
     assert tuples(parse_requests(as_requests(spark, payloads), CENSUS_FEATURES)) == expected
 
 
@@ -101,7 +105,8 @@ def test_a_tree_answers_requests_with_unseen_categories(spark):
 
 
 def test_the_last_of_a_repeated_picture_key_counts(spark):
-    payloads = ['{"imagebase64": 1, "imagebase64": "QQ=="}', '{"imagebase64": "QQ==", "imagebase64": 1}', '"{}"', "{},{}"]
+    payloads = ['{"imagebase64": 1, "imagebase64": "QQ=="}', '{"imagebase64": "QQ==", "imagebase64": 1}']
+    payloads += ['"{}"', "{},{}"]
     parsed = parse_picture_requests(as_requests(spark, payloads)).select("request_id", "status", "content")
     assert tuples(parsed) == [(0, "ok", b"A"), (1, "no_image", None), (2, "malformed", None), (3, "malformed", None)]
 
@@ -109,7 +114,8 @@ def test_the_last_of_a_repeated_picture_key_counts(spark):
 def test_audit_trail_holds_every_record_with_its_prediction(spark, data_dir):
     model = load_registered(read_table(spark, data_dir, "model_registry"), "income")
     sent = {row["request_id"]: row for row in stored_rows(data_dir, "score_requests")}
-    arrays = {key: items for key, row in sent.items() if isinstance(items := strict_json(row["payload"]), list) and items}
+    documents = {key: strict_json(row["payload"]) for key, row in sent.items()}
+    arrays = {key: items for key, items in documents.items() if isinstance(items, list) and items}
     trail = write_audit_trail(spark, data_dir).collect()
     positions = [(key, pos) for key in sent for pos in (range(len(arrays[key])) if key in arrays else [-1])]
     assert sorted((row.request_id, row.pos) for row in trail) == sorted(positions)
@@ -131,7 +137,8 @@ def test_serving_again_adds_only_what_is_new(spark, tmp_path, configure):
     serving.serve(second, requests.where("request_id = 2"), str(tmp_path))
 
     audit = serving.AUDIT.read(spark, str(tmp_path))
-    assert tuples(audit.select("model_version", "request_id", "pos")) == [(1, 0, 0), (1, 0, 1), (1, 1, -1), (1, 2, 0), (2, 2, 0)]
+    audited = tuples(audit.select("model_version", "request_id", "pos"))
+    assert audited == [(1, 0, 0), (1, 0, 1), (1, 1, -1), (1, 2, 0), (2, 2, 0)]
     assert tuples(audit.select("audit_date").distinct()) == [(date(2024, 1, 1),)]
     assert (tmp_path / "audit" / "model_name=income" / "audit_date=2024-01-01").is_dir()
     rejects = serving.REJECTS.read(spark, str(tmp_path)).select("reason", "input_json")
@@ -140,8 +147,9 @@ def test_serving_again_adds_only_what_is_new(spark, tmp_path, configure):
 
 
 def test_scoring_stops_without_its_model(spark, odd_dir, tmp_path):
+    registry = read_table(spark, odd_dir, "model_registry")
     with pytest.raises(ModelNotFoundError, match="version 3"):
-        serving.score_requests(read_table(spark, odd_dir, "model_registry"), as_requests(spark, ["[]"]), str(tmp_path), "income", 3)
+        serving.score_requests(registry, as_requests(spark, ["[]"]), str(tmp_path), "income", 3)
     assert not list(tmp_path.iterdir())
 
 

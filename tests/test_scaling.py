@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from classmill.operators.curves import curve_points
 from classmill.operators.entities import build_entities, call_outcomes
+from classmill.plans.serving import audited_records
 from classmill.queries import census, evaluation, picture_evaluation, pictures, requests, runs, scoring
 from classmill.runtime import materialize, shared_folder
 from classmill.schemas import CENSUS
 from classmill.sources.csv_files import delivery_lines, good_records, parse_lines
 from classmill.sources.datasets import read_table
+from classmill.tracking.registry import load_registered
 
 
 def plan_of(df, mode="formatted"):
@@ -23,6 +25,11 @@ def plan_of(df, mode="formatted"):
     return text.getvalue()
 
 
+def audited_requests(spark, data_dir):
+    model = load_registered(read_table(spark, data_dir, "model_registry"), "income")
+    return audited_records(model, read_table(spark, data_dir, "score_requests"))
+
+
 def typed_csv_lines(spark, data_dir):
     return good_records(parse_lines(delivery_lines(read_table(spark, data_dir, "census_files")), CENSUS))
 
@@ -63,7 +70,8 @@ def test_rows_are_shuffled_no_more_than_needed(spark, data_dir, query, shuffles)
 
 
 @pytest.mark.parametrize(
-    "query", [census.fit_auto_features, scoring.score_table_tree, requests.replay_requests, typed_csv_lines]
+    "query",
+    [census.fit_auto_features, scoring.score_table_tree, requests.replay_requests, audited_requests, typed_csv_lines],
 )
 def test_generated_methods_are_short_enough_to_be_compiled(spark, data_dir, configure, query):
     configure("spark.sql.adaptive.enabled", "false")

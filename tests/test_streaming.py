@@ -9,8 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from classmill.operators.entities import entity_table
 from classmill.plans import picture_serving, serving
+from classmill.plans.entities import entity_table
 from classmill.sources.datasets import read_table
 from classmill.streaming import ingest, monitoring, scoring
 from classmill.streaming.runner import Stream
@@ -73,7 +73,7 @@ def test_the_request_scorer_answers_and_audits_each_request_once(spark, stream):
 
 def test_late_requests_correct_earlier_days(spark, stream):
     feed(stream, "score_requests", REQUEST_LOADS, partial(monitoring.start_audit_counts, registered=MODEL))
-    assert tuples(monitoring.daily_counts(spark, stream.output_uri).read()) == [
+    assert tuples(monitoring.daily_counts(spark, stream.output_uri)) == [
         (date(2024, 1, 1), 2, 0, 1, 1, 0, 0),
         (date(2024, 1, 20), 2, 1, 2, 1, 1, 1),
     ]
@@ -90,7 +90,7 @@ def test_the_picture_scorer_gives_the_batch_jobs_replies(spark, stream, odd_dir,
 def test_evaluation_counts_repeated_rows_but_not_replayed_ones(spark, stream):
     loads = [[(1, 1, 1, 0.9), (2, 1, 0, 0.5), (3, 1, None, 0.5)], [(1, 1, 1, 0.9), (1, 2, 1, 0.1), (1, 3, 0, 0.1)]]
     feed(stream, "holdout_scores", loads, monitoring.start_evaluation)
-    assert tuples(monitoring.run_metrics(spark, stream.output_uri).read()) == [
+    assert tuples(monitoring.run_metrics(spark, stream.output_uri)) == [
         (1, 2, 0, 1, 1, 1.0, 2 / 3, 0.75),
         (2, 0, 0, 1, 0, None, None, 1.0),
     ]
