@@ -5,19 +5,22 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from classmill.functions.batches import chunks
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Stored values per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE_TYPE = 3
 
-# A few kilobytes can announce gigabytes of pixels. More values than this would not fit one Spark row.
-_MAX_VALUES = 2**28
+# A few kilobytes can announce gigabytes of pixels. More values than this would not fit one Spark row, and other
+# decoders refuse longer sides too.
+_MAX_VALUES, _MAX_SIDE = 2**28, 1_000_000
 
 
 class Scanlines(NamedTuple):
@@ -28,20 +31,27 @@ class Scanlines(NamedTuple):
     palette: np.ndarray | None
 
 
-def inflate(content: bytes | None) -> Scanlines | None:
+def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
+    """Each file as ``(height, width, channels)`` bytes, with palette colours looked up; None unless it is intact."""
+    for batch in chunks(map(_inflate, contents), lambda scanlines: 0 if scanlines is None else scanlines.values.size):
+        yield from _reconstruct(batch)
+
+
+def _inflate(content: bytes | None) -> Scanlines | None:
     """The scanlines of a complete, undamaged PNG of the supported kind; None for any other bytes."""
     if not content or not content.startswith(_SIGNATURE):
         return None
     try:
-        chunks = _chunks(content)
-        width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+        parts = _chunk_data(content)
+        width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", parts[b"IHDR"])
         row_length = 1 + width * _CHANNELS[colour_type]
-        if depth != 8 or any(methods) or not width or not 0 < height * row_length <= _MAX_VALUES:
+        fits = 0 < width <= _MAX_SIDE and 0 < height <= _MAX_SIDE and height * row_length <= _MAX_VALUES
+        if depth != 8 or any(methods) or not fits:
             return None
         inflater = zlib.decompressobj()
-        data = inflater.decompress(chunks[b"IDAT"], height * row_length + 1)
+        data = inflater.decompress(parts[b"IDAT"], height * row_length + 1)
         rows = np.frombuffer(data, np.uint8).reshape(height, row_length)
-        palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) if colour_type == _PALETTE_TYPE else None
+        palette = np.frombuffer(parts[b"PLTE"], np.uint8).reshape(-1, 3) if colour_type == _PALETTE_TYPE else None
     except (KeyError, ValueError, struct.error, zlib.error):
         return None
     if not inflater.eof or rows[:, 0].max() > 4:
@@ -49,8 +59,8 @@ def inflate(content: bytes | None) -> Scanlines | None:
     return Scanlines(rows[:, 0], rows[:, 1:].reshape(height, width, -1), palette)
 
 
-def reconstruct(batch: Sequence[Scanlines | None]) -> list[np.ndarray | None]:
-    """Each picture as ``(height, width, channels)`` bytes, with palette colours looked up."""
+def _reconstruct(batch: Sequence[Scanlines | None]) -> list[np.ndarray | None]:
+    """Turn scanlines into pictures. Those whose sides are within a factor of two are worked on together."""
     places_by_size = defaultdict(list)
     for place, scanlines in enumerate(batch):
         if scanlines is not None:
@@ -66,7 +76,7 @@ def reconstruct(batch: Sequence[Scanlines | None]) -> list[np.ndarray | None]:
     return pictures
 
 
-def _chunks(content: bytes) -> dict[bytes, bytes]:
+def _chunk_data(content: bytes) -> dict[bytes, bytes]:
     """The joined data of each type of chunk. Raises unless all checksums hold up to the end chunk."""
     parts, offset = defaultdict(list), len(_SIGNATURE)
     while b"IEND" not in parts:

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from classmill.functions.predictions import top_class
 from classmill.models.layers import Layer, forward, keep_scratch_memory, unpack
-from classmill.schemas import SEED
+from classmill.schemas import PICTURE_SHAPE, SEED
 
 # Called once per worker. What it returns maps a batch of tensors scaled to [0, 1] to one row of outputs each.
 ModelLoader = Callable[[], Callable[[np.ndarray], np.ndarray]]
@@ -25,12 +25,13 @@ SCORING_BATCH = 32
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Layers, and all their weights and biases as one flat vector."""
+    """Layers, all their weights and biases as one flat vector, and the shape of the pictures that they take."""
 
     kind: ClassVar[str] = "network"
 
     layers: tuple[Layer, ...]
     parameters: np.ndarray
+    input_shape: tuple[int, ...] = PICTURE_SHAPE
 
     @classmethod
     def untrained(cls, layers: Sequence[Layer], seed: int = SEED) -> Network:
@@ -50,18 +51,22 @@ class Network:
         layers, parameters = self.layers, self.parameters.astype(np.float64)
         return lambda tensors: forward(layers, parameters, tensors)
 
+    def score(self, pictures: DataFrame) -> DataFrame:
+        """Add ``probabilities`` and ``prediction`` to pictures of this network's shape."""
+        return score_with(pictures, self.load, self.input_shape)
+
     def to_record(self) -> dict[str, Any]:
         layers = [
             {"kind": layer.kind, "activation": layer.activation, "shape": layer.shape, "weights": w.ravel(), "bias": b}
             for layer, (w, b) in zip(self.layers, unpack(self.layers, self.parameters))
         ]
-        return {"layers": layers}
+        return {"layers": layers, "input_shape": self.input_shape}
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Network:
         layers = tuple(Layer(layer["kind"], layer["activation"], tuple(layer["shape"])) for layer in record["layers"])
         parts = [np.asarray(layer[part], np.float32) for layer in record["layers"] for part in ("weights", "bias")]
-        return cls(layers, np.concatenate(parts))
+        return cls(layers, np.concatenate(parts), tuple(record.get("input_shape") or PICTURE_SHAPE))
 
 
 def apply_model(load_model: ModelLoader, pixels: Column, input_shape: Sequence[int]) -> Column:

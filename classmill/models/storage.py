@@ -1,4 +1,4 @@
-"""Saving and loading models. A model of any kind is one Parquet row, with the input schema beside its weights."""
+"""Saving and loading models. A model of any kind is one Parquet row: its weights and its input schema or shape."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ MODEL_SCHEMA = (
     "negatives: bigint, positives: bigint>>, "
     "layers array<struct<kind: string, activation: string, shape: array<int>, "
     "weights: array<float>, bias: array<float>>>, "
-    "input_schema string"
+    "input_schema string, input_shape array<int>"
 )
 
 _TABULAR_KINDS = {model_type.kind: model_type for model_type in (LogisticModel, TreeModel)}

@@ -9,10 +9,11 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def training_set(
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     with cached(encoder.assemble(spread(train.select(*roles.columns, "label"))).select(label, "features")) as vectors:
         rows = vectors.count()
-        yield TrainingSet(roles, slots, vectors.coalesce(max(math.ceil(rows / _MIN_PARTITION_ROWS), 1)), rows)
+        yield TrainingSet(roles, slots, vectors.coalesce(max(math.ceil(rows / _MIN_PARTITION_ROWS), 2)), rows)
 
 
 def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
@@ -78,20 +79,19 @@ def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
     Under a penalty each text feature's rarest category is the baseline, with weight 0. Without one a baseline does
     not change the fit, and the solver needs about a third of the passes when there is none.
     """
-    rarest = {feature: place for place, (feature, category) in enumerate(training.slots) if category is not None}
-    baselines = set(rarest.values()) if reg else set()
-    free = [place for place in range(len(training.slots)) if place not in baselines]
-    weights, intercept, objective = {}, 0.0, None
+    free, vectors = np.ones(len(training.slots)), training.vectors.withColumnRenamed("features", "free")
+    if reg:
+        rarest = {feature: place for place, (feature, category) in enumerate(training.slots) if category is not None}
+        free[list(rarest.values())] = 0
+        vectors = ElementwiseProduct(scalingVec=free, inputCol="features", outputCol="free").transform(training.vectors)
+
+    weights, intercept, objective = np.zeros(len(free)), 0.0, None
     if training.rows:
-        vectors = training.vectors.withColumnRenamed("features", "free")
-        if len(free) < len(training.slots):
-            vectors = VectorSlicer(inputCol="features", outputCol="free", indices=free).transform(training.vectors)
         fitted = LogisticRegression(featuresCol="free", regParam=reg, family="binomial").fit(vectors)
-        weights = dict(zip(free, fitted.coefficients.toArray().tolist()))
-        intercept, objective = fitted.intercept, fitted.summary.objectiveHistory[-1]
-    terms = tuple(Term(*slot, weights.get(place, 0.0)) for place, slot in enumerate(training.slots))
-    model = LogisticModel(training.roles, intercept, terms)
-    return LogisticFit(model, tuple(terms[place] for place in free), objective)
+        weights, intercept = fitted.coefficients.toArray(), fitted.intercept
+        objective = fitted.summary.objectiveHistory[-1]
+    terms = tuple(Term(*slot, weight) for slot, weight in zip(training.slots, weights.tolist()))
+    return LogisticFit(LogisticModel(training.roles, intercept, terms), tuple(compress(terms, free)), objective)
 
 
 def train_logistic_on_number(train: DataFrame, feature: str) -> LogisticFit:

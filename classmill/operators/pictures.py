@@ -6,7 +6,7 @@ position ``(y * width + x) * channels + c``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,9 @@ from classmill.operators.splits import split_by_ordinal
 from classmill.operators.tables import encode_classes
 from classmill.schemas import PICTURE_CLASSES, PICTURE_SHAPE, SPLITS
 
+# Both work on pictures as (height, width, channels) arrays of bytes. A decoder yields one, or None, per content.
 Adjustment = Callable[[np.ndarray], np.ndarray]
+Decoder = Callable[[Iterable[bytes | None]], Iterable[np.ndarray | None]]
 
 SHAPE_COLUMNS = ("height", "width", "channels")
 
@@ -50,19 +52,21 @@ def fit_to(shape: Sequence[int] = PICTURE_SHAPE) -> list[Adjustment]:
     return [pixels.to_rgb, partial(pixels.resize, height=shape[0], width=shape[1])]
 
 
-def decode_pictures(df: DataFrame, adjustments: Sequence[Adjustment] = ()) -> DataFrame:
-    """Replace the PNG bytes in ``content`` by a picture; all null for bytes that are no intact PNG.
+def decode_pictures(
+    df: DataFrame, adjustments: Sequence[Adjustment] = (), decoder: Decoder = png.decode_all
+) -> DataFrame:
+    """Replace the bytes in ``content`` by a picture; all null for bytes that cannot be decoded.
 
     ``adjustments`` run in the same pass, so a large picture shrinks before it leaves Python. The shape it had is
-    kept in ``source_height``, ``source_width`` and ``source_channels``.
+    kept in ``source_height``, ``source_width`` and ``source_channels``. Pass a ``decoder`` for formats other than PNG.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others, done = batch.drop_columns("content"), 0
-            inflated = (png.inflate(content.as_py()) for content in batch["content"])
-            for chunk in chunks(inflated, lambda scanlines: 0 if scanlines is None else scanlines.values.size):
-                yield _with_pictures(others.slice(done, len(chunk)), png.reconstruct(chunk), adjustments)
+            pictures = decoder(content.as_py() for content in batch["content"])
+            for chunk in chunks(pictures, lambda picture: 0 if picture is None else picture.size):
+                yield _with_pictures(others.slice(done, len(chunk)), chunk, adjustments)
                 done += len(chunk)
 
     return df.mapInArrow(decode, _picture_schema(df.drop("content")))

@@ -31,7 +31,7 @@ _SCORES = "accuracy double, loss double, is_best boolean"
 
 def compare_tabular_models(registry: DataFrame, labelled: DataFrame) -> DataFrame:
     """Evaluate all regressions and trees, in one scan, on the labelled records that every one of them can score."""
-    entries = _load_kinds(registry, LogisticModel.kind, TreeModel.kind)
+    entries = _at_least_one(load_models(registry.where(F.col("kind").isin(LogisticModel.kind, TreeModel.kind))))
     scored = score_together([entry.model for entry in entries], labelled, ["label"])
     rows = _ranked(entries, counts_and_loss(scored, ["model"]))
     counts = "records bigint, tp bigint, fp bigint, tn bigint, fn bigint"
@@ -39,12 +39,13 @@ def compare_tabular_models(registry: DataFrame, labelled: DataFrame) -> DataFram
 
 
 def compare_networks(workspace: Workspace, registry: DataFrame, tensors: DataFrame, release_name: str) -> DataFrame:
-    """Evaluate all networks on the test pictures, log the scores under one run, and register the best.
+    """Evaluate all picture networks on the test side, log the scores under one run, and register the best.
 
     The winner becomes the next version of ``release_name``; the run's report ``best_model`` says which it was.
     """
     spark, run = workspace.spark, Run(release_name, "comparison")
-    entries = _load_kinds(registry, Network.kind)
+    networks = load_models(registry.where(F.col("kind") == Network.kind))
+    entries = _at_least_one([entry for entry in networks if entry.model.input_shape == PICTURE_SHAPE])
     pictures = spread(holdout_rows(usable(screen_tensors(tensors))).select("label", "pixels"))
     scored = score_with_each(pictures, [entry.model for entry in entries], PICTURE_SHAPE, ["label"])
     rows = _ranked(entries, accuracy_and_loss(scored, len(PICTURE_CLASSES), ["model"]))
@@ -57,10 +58,9 @@ def compare_networks(workspace: Workspace, registry: DataFrame, tensors: DataFra
     return small_frame(spark, rows, f"{_MODEL}, pictures bigint, {_SCORES}")
 
 
-def _load_kinds(registry: DataFrame, *kinds: str) -> list[RegisteredModel]:
-    entries = load_models(registry.where(F.col("kind").isin(*kinds)))
+def _at_least_one(entries: list[RegisteredModel]) -> list[RegisteredModel]:
     if not entries:
-        raise ModelNotFoundError(f"The registry holds no model of kind {' or '.join(kinds)}")
+        raise ModelNotFoundError("The registry holds no model that can score this data")
     return entries
 
 

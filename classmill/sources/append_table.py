@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.sources.datasets import read_if_present
+from classmill.sources.datasets import append_dataset, read_if_present
 from classmill.sources.folders import has_data
 
 
@@ -41,5 +41,4 @@ class AppendTable:
             rows = rows.join(stored, list(self.keys), "left_anti")
         # Rebalancing gathers small folders into few files and still divides a large one among many tasks.
         rows = rows.select(*stored.columns).hint("rebalance", *self.partition_by)
-        rows = rows.sortWithinPartitions(*self.partition_by, *self.ranges)
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(uri)
+        append_dataset(rows.sortWithinPartitions(*self.partition_by, *self.ranges), uri, self.partition_by)

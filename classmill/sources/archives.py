@@ -18,6 +18,8 @@ _MEMBER_SCHEMA = pa.schema(
     {"archive_path": pa.string(), "member_name": pa.string(), "content": pa.binary(), "error": pa.string()}
 )
 
+_MAX_MEMBER_BYTES = 2 * 10**9
+
 # What the standard library raises for damaged, encrypted and unsupported archives.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -72,6 +74,8 @@ def _members(path: str, content: bytes) -> Iterator[tuple]:
         archive = zipfile.ZipFile(io.BytesIO(content))
         # Checking first costs a second pass, but lets members stream out instead of waiting in memory.
         for entry in archive.infolist():
+            if entry.file_size > _MAX_MEMBER_BYTES:
+                raise ValueError(f"Member {entry.filename!r} does not fit one row")
             with archive.open(entry) as member:
                 while member.read(BATCH_BYTES):
                     pass

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Mapping
 from functools import reduce
@@ -73,6 +74,16 @@ def write_dataset(df: DataFrame, uri: str, file_format: str = "parquet") -> Data
     return read_dataset(df.sparkSession, uri, file_format, df.schema)
 
 
+def append_dataset(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table.
+
+    All jobs stage their files under attempt 0 by default, so a commit would also publish whatever a killed job had
+    left there. Each write takes an attempt number of its own instead.
+    """
+    writer = df.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.mode("append").partitionBy(*partition_by).parquet(uri)
+
+
 def publish_by_split(df: DataFrame, uri: str) -> DataFrame:
     """Write a dataset with one folder per ``split`` in place of all earlier content, and return it as read back.
 

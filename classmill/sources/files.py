@@ -11,6 +11,7 @@ import math
 import posixpath
 from collections.abc import Iterator
 from functools import partial, reduce
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -71,7 +72,7 @@ def write_files(files: DataFrame, uri: str) -> DataFrame:
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, root = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
     return system, root.rstrip("/") + "/"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill.models.storage import Model, ModelNotFoundError, model_frame, model_from_record
 from classmill.operators.features import CENSUS_FEATURES, FeatureRoles
+from classmill.sources.datasets import append_dataset
 from classmill.sources.folders import has_data
 from classmill.tracking.runs import new_id
 
@@ -71,12 +72,7 @@ def register_model(spark: SparkSession, uri: str, name: str, run_id: int, model:
     if has_data(spark, uri):
         named = spark.read.parquet(uri).where(F.col("model_name") == name)
         version += named.agg(F.max("model_version")).first()[0] or 0
-    model_frame(spark, model).select(
-        F.lit(new_id()).cast("bigint").alias("model_id"),
-        F.lit(name).alias("model_name"),
-        F.lit(version).alias("model_version"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.current_timestamp().alias("registered_at"),
-        "*",
-    ).write.mode("append").parquet(uri)
-    return RegisteredModel(name, version, run_id, model)
+    registered = RegisteredModel(name, version, run_id, model)
+    row = registered.stamp(model_frame(spark, model)).withColumn("model_id", F.lit(new_id()).cast("bigint"))
+    append_dataset(row.withColumn("registered_at", F.current_timestamp()), uri)
+    return registered

@@ -14,6 +14,7 @@ from classmill.functions.general import all_filled, utc_date, without_nan
 from classmill.operators.ordering import last_per_key
 from classmill.runtime import small_frame
 from classmill.schemas import TABLES
+from classmill.sources.datasets import append_dataset
 
 Metrics = Mapping[str, float | Sequence[object] | None]
 
@@ -65,7 +66,7 @@ def log_runs(spark: SparkSession, uri: str, metrics_by_run: Mapping[Run, Metrics
         for run, metrics in metrics_by_run.items()
         for metric, value in metrics.items()
     ]
-    small_frame(spark, entries, TABLES["run_log"]).coalesce(1).write.mode("append").parquet(uri)
+    append_dataset(small_frame(spark, entries, TABLES["run_log"]).coalesce(1), uri)
 
 
 def latest_entries(run_log: DataFrame, metric: str) -> DataFrame:

@@ -3,7 +3,8 @@ import pytest
 from classmill.__main__ import main
 from classmill.plans.entities import entity_table
 from classmill.sources.datasets import read_table
-from tests.builders import tuples
+from tests.builders import tuples, write_folder
+from tests.odd_tables import digit_store
 
 
 def test_a_batch_command_takes_a_model_name_and_version(spark, odd_dir, tmp_path, capsys):
@@ -13,6 +14,17 @@ def test_a_batch_command_takes_a_model_name_and_version(spark, odd_dir, tmp_path
     assert tuples(spark.read.parquet(str(tmp_path / "replies")).select("model_version")) == [(1,)] * 32
 
 
+def test_trained_networks_can_be_compared_and_served(spark, odd_dir, tmp_path):
+    digits = write_folder(tmp_path / "digits", digit_store())
+    tensors, requests = (f"{odd_dir}/picture_{name}.parquet" for name in ("tensors", "requests"))
+    workspace, registry = ["--workspace", f"{tmp_path}/work"], ["--registry", f"{tmp_path}/work/registry"]
+    main(["train-tensors", "--source", tensors, *workspace, "--model", "trial", "--epochs", "1"])
+    main(["train-digits", "--source", digits, *workspace, "--model", "digits"])
+    main(["compare-networks", "--source", tensors, *workspace, *registry, "--model", "best"])
+    main(["score-pictures", "--source", requests, *registry, "--model", "best", "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/replies").where("NOT failed").count() == 2
+
+
 def test_a_stream_command_without_an_interval_returns(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "entity_calls").write.parquet(str(tmp_path / "in"))
     main(["watch-inserts", "--source", str(tmp_path / "in"), "--table", str(tmp_path / "table")])

@@ -23,7 +23,7 @@ def files_under(folder):
 
 def test_every_file_comes_back_whatever_its_name(spark, tmp_path):
     files = {"empty": b"", "_a/.b": b"1", "c d/e%20[f]*:g+.gz": b"2", "deep/1/2/3/é": bytes(range(256))}
-    folder = tmp_path / "with space"
+    folder = tmp_path / "with space é"
     write_files(frame(spark, FILES, files.items()), str(folder))
     assert files_under(folder) == files
     assert dict(read_files(spark, str(folder), F.lit(True)).collect()) == files

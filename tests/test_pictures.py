@@ -20,7 +20,7 @@ from tests.odd_tables import picture_store
 
 
 def decode(*contents):
-    return png.reconstruct([png.inflate(content) for content in contents])
+    return list(png.decode_all(contents))
 
 
 def as_columns(picture):
@@ -80,6 +80,14 @@ def test_rows_stay_with_their_pictures_when_a_batch_is_too_large_to_decode_at_on
     assert tuples(decoded.select("id", "source_channels", "pixels")) == [(n, 4, [n % 3] * 3) for n in range(130)]
 
 
+def test_another_format_needs_only_its_decoder(spark):
+    def raw_grey_rows(contents):
+        return (content and np.frombuffer(content, np.uint8).reshape(1, -1, 1) for content in contents)
+
+    decoded = decode_pictures(frame(spark, "content binary", [(b"\1\2",), (None,)]), [pixels.to_rgb], raw_grey_rows)
+    assert tuples(decoded.select("width", "pixels")) == [(None, None), (2, [1, 1, 1, 2, 2, 2])]
+
+
 def test_a_folder_gives_a_row_for_every_png_file(spark, tmp_path):
     decoded = read_pictures(spark, write_folder(tmp_path, picture_store()))
     found = decoded.select("file_path", "height", "width", "channels", "pixels")
