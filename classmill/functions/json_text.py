@@ -1,7 +1,7 @@
 """Strict JSON, parsed on the JVM without losing the types of its values.
 
 Asked for a string, ``from_json`` returns the number 5 and the text "5" alike, and a scorer must tell them apart.
-Variants can, but cost several times as much per record. So before parsing, a space is put after every quote: behind a
+Variants can, but cost twice as much per record. So before parsing, a space is put after every quote: behind a
 closing quote it is white space, and behind an opening quote it *marks* the string.
 
 A *value* below is a JSON value in this form: a string's text after the mark, the marked JSON of any other value, or

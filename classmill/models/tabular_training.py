@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import compress
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -23,7 +23,7 @@ from classmill.functions.predictions import sigmoid
 from classmill.models.logistic import LogisticModel, Term
 from classmill.models.tree import Node, TreeModel
 from classmill.operators.features import FeatureEncoder, FeatureRoles, Slot
-from classmill.runtime import cached, checkpoint, fresh_folder, spread
+from classmill.runtime import checkpoint, fresh_folder, spread
 from classmill.schemas import SEED
 
 # Below this size a partition costs more in scheduling, at every solver step, than it saves in computing.
@@ -37,10 +37,14 @@ TREE_BINS = 256
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached ``label`` and ``features`` with an indicator for every category, shared by any number of fits."""
+    """Rows of ``label`` and ``features`` with an indicator for every category, shared by any number of fits.
+
+    ``attributes`` is Spark ML's description of the slots. It is kept off the column, where every task would carry it.
+    """
 
     roles: FeatureRoles
     slots: Sequence[Slot]
+    attributes: dict[str, Any]
     vectors: DataFrame
     rows: int
 
@@ -59,18 +63,20 @@ class LogisticFit:
         return [{"term": term.name, "weight": term.weight} for term in terms]
 
 
-@contextmanager
-def training_set(
-    train: DataFrame, roles: FeatureRoles, categories_from: DataFrame | None = None
-) -> Iterator[TrainingSet]:
-    """Encode ``train`` once. Models will know the categories of ``categories_from``, by default those of ``train``."""
+def training_set(train: DataFrame, roles: FeatureRoles, categories_from: DataFrame | None = None) -> TrainingSet:
+    """Encode ``train`` once. Models will know the categories of ``categories_from``, by default those of ``train``.
+
+    The vectors are checkpointed, so the solvers' many passes carry no lineage and a lost executor costs little.
+    """
     encoder = FeatureEncoder.fit(train if categories_from is None else categories_from, roles, drop_last=False)
     slots = encoder.slots()
     # Told that there are two classes, the estimators need no pass to count them.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with cached(encoder.assemble(spread(train.select(*roles.columns, "label"))).select(label, "features")) as vectors:
-        rows = vectors.count()
-        yield TrainingSet(roles, slots, vectors.coalesce(max(math.ceil(rows / _MIN_PARTITION_ROWS), 2)), rows)
+    encoded = encoder.assemble(spread(train.select(*roles.columns, "label"))).select(label, "features")
+    vectors = checkpoint(encoded.withMetadata("features", {"ml_attr": {"num_attrs": len(slots)}}))
+    rows = vectors.count()
+    partitions = max(math.ceil(rows / _MIN_PARTITION_ROWS), 2)
+    return TrainingSet(roles, slots, encoded.schema["features"].metadata, vectors.coalesce(partitions), rows)
 
 
 def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
@@ -139,9 +145,9 @@ def train_tree(training: TrainingSet, max_depth: int = 3) -> TreeModel:
     """
     if not training.rows:
         return TreeModel(training.roles, (Node(1, None, None, None, 0, 0),))
-    spark = training.vectors.sparkSession
+    spark, vectors = training.vectors.sparkSession, training.vectors.withMetadata("features", training.attributes)
     folder = fresh_folder(spark, "tree")
-    DecisionTreeRegressor(maxDepth=max_depth, maxBins=TREE_BINS, seed=SEED).fit(training.vectors).save(folder)
+    DecisionTreeRegressor(maxDepth=max_depth, maxBins=TREE_BINS, seed=SEED).fit(vectors).save(folder)
     saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
     return TreeModel(training.roles, tuple(sorted(_nodes_below(saved, training.slots, saved[0], 1))))
 

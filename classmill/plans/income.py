@@ -137,10 +137,10 @@ def train_release(
     ``train_loss`` includes the penalty if there is one. The model is registered last, when all else is in place.
     """
     spark, holdout = workspace.spark, holdout_rows(labelled)
-    with training_set(train_rows(labelled), roles) as training:
-        if not training.rows:
-            raise ValueError(f"No labelled train records to fit {model_name!r} on")
-        fit = train_logistic(training, reg)
+    training = training_set(train_rows(labelled), roles)
+    if not training.rows:
+        raise ValueError(f"No labelled train records to fit {model_name!r} on")
+    fit = train_logistic(training, reg)
     [result], holdout_size = concurrently(spark, partial(evaluate, [fit.model], holdout), holdout.count)
     metrics = small_frame(spark, [result | {"run_id": run.run_id}], METRICS_SCHEMA)
     concurrently(
@@ -199,5 +199,5 @@ def _roles(labelled: DataFrame) -> FeatureRoles:
 
 def _sweep_all(labelled: DataFrame) -> list[Candidate]:
     """Categories are learnt before the split, so that every candidate can score every test row."""
-    with training_set(train_rows(labelled), _roles(labelled), categories_from=labelled) as training:
-        return sweep(training)
+    training = training_set(train_rows(labelled), _roles(labelled), categories_from=labelled)
+    return sweep(training)

@@ -36,8 +36,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def _evaluated_sweep(
     labelled: DataFrame, penalties: Sequence[float], depths: Sequence[int]
 ) -> list[tuple[Candidate, dict[str, Any]]]:
-    with training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled) as training:
-        candidates = sweep(training, penalties, depths)
+    training = training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled)
+    candidates = sweep(training, penalties, depths)
     return list(zip(candidates, evaluate([candidate.model for candidate in candidates], holdout_rows(labelled))))
 
 
@@ -61,24 +61,24 @@ def train_logistic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled record's prediction by an unpenalised regression on all features."""
     labelled = _labelled(spark, data_dir)
-    with training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled) as training:
-        model = tabular_training.train_logistic(training).model
+    training = training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled)
+    model = tabular_training.train_logistic(training).model
     return model.score(labelled).select("record_id", "split", "label", "probability", "prediction")
 
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and weights of a lightly penalised regression, named by feature and category."""
     labelled = _labelled(spark, data_dir)
-    with training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled) as training:
-        fit = tabular_training.train_logistic(training, reg=0.01)
+    training = training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled)
+    fit = tabular_training.train_logistic(training, reg=0.01)
     return small_frame(spark, fit.coefficients(), "term string, weight double")
 
 
 def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled record's leaf and prediction in a tree of depth 3."""
     labelled = _labelled(spark, data_dir)
-    with training_set(train_rows(labelled), CENSUS_FEATURES) as training:
-        model = tabular_training.train_tree(training, max_depth=3)
+    training = training_set(train_rows(labelled), CENSUS_FEATURES)
+    model = tabular_training.train_tree(training, max_depth=3)
     return model.score(labelled).select("record_id", "split", "label", "leaf", "probability", "prediction")
 
 
@@ -103,8 +103,8 @@ def sweep_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test records' probabilities from a fitted model and from its saved copy, which is given no income."""
     labelled, folder = _labelled(spark, data_dir), fresh_folder(spark, "model")
-    with training_set(train_rows(labelled), CENSUS_FEATURES) as training:
-        fitted = tabular_training.train_logistic(training).model
+    training = training_set(train_rows(labelled), CENSUS_FEATURES)
+    fitted = tabular_training.train_logistic(training).model
     save_model(spark, fitted, folder)
     before = F.struct("record_id", "label", F.col("probability").alias("fitted_probability"))
     unlabelled = score_table(fitted, holdout_rows(labelled)).select(before.alias("before"), *CENSUS_FEATURES.columns)

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from classmill.models import network_training
+from classmill.models import network_training, shard_training
 from classmill.models.layers import Layer, forward, gradient
 from classmill.models.network import Network, score_with
 from classmill.models.network_training import train_network
@@ -94,14 +94,14 @@ def test_summing_on_the_executors_gives_the_same_weights(stripes, monkeypatch):
 
 
 def test_a_lost_task_does_not_change_the_weights(stripes, monkeypatch):
-    undisturbed, descend = train_network(stripes, ["id"], STRIPES), network_training._descend
+    undisturbed, descend = train_network(stripes, ["id"], STRIPES), shard_training._descend
 
     def descend_on_second_attempt(*arguments):
         if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (1, 0):
             raise OSError("made-up failure")
         return descend(*arguments)
 
-    monkeypatch.setattr(network_training, "_descend", descend_on_second_attempt)
+    monkeypatch.setattr(shard_training, "_descend", descend_on_second_attempt)
     assert np.array_equal(train_network(stripes, ["id"], STRIPES).network.parameters, undisturbed.network.parameters)
 
 

@@ -41,8 +41,8 @@ def in_design_order(result, design, name):
 
 
 def test_both_kinds_of_model_predict_each_categorys_rate(colours):
-    with training_set(colours, COLOUR) as prepared:
-        models = [train_logistic(prepared).model, train_tree(prepared)]
+    prepared = training_set(colours, COLOUR)
+    models = [train_logistic(prepared).model, train_tree(prepared)]
     for model in models:
         rates = dict(score_table(model, colours).select("colour", "probability").collect())
         assert rates == pytest.approx({"": 0.1, "red": 0.2, "blue": 0.4}, abs=1e-4)
@@ -50,8 +50,8 @@ def test_both_kinds_of_model_predict_each_categorys_rate(colours):
 
 @pytest.mark.parametrize("condition", ["false", "label = 0", "label = 1", "colour = 'red'"])
 def test_a_sweep_survives_degenerate_train_rows(colours, condition):
-    with training_set(colours.where(condition), COLOUR, categories_from=colours) as prepared:
-        models = [candidate.model for candidate in sweep(prepared, penalties=[0, 1.0], depths=[2])]
+    prepared = training_set(colours.where(condition), COLOUR, categories_from=colours)
+    models = [candidate.model for candidate in sweep(prepared, penalties=[0, 1.0], depths=[2])]
     assert [result["test_rows"] for result in evaluate(models, colours)] == [30] * 3
 
 
@@ -131,8 +131,8 @@ def test_deeper_trees_fit_better_and_rank_like_the_greedy_ones(spark, data_dir,
 
 
 def test_cutting_a_deep_tree_gives_the_shallow_tree(colours):
-    with training_set(colours, COLOUR) as prepared:
-        assert train_tree(prepared, max_depth=4).cut(1) == train_tree(prepared, max_depth=1)
+    prepared = training_set(colours, COLOUR)
+    assert train_tree(prepared, max_depth=4).cut(1) == train_tree(prepared, max_depth=1)
 
 
 def test_a_full_tree_of_depth_twelve_is_scored(spark):
