@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _MARK = " "
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
@@ -39,14 +39,14 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     """
     marked = F.replace(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')), F.lit(f'\\"{_MARK}'), F.lit('\\"'))
     seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")), f"array<{data_type}>", _STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")), f"array<{data_type}>", _OPTIONS)
     return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))[0]
 
 
 def object_values(value: Column, keys: Sequence[str]) -> Column:
     """An object's values under some keys, as a struct; null for other values. Of a repeated key the last counts."""
     marked, plain = (StructType([StructField(mark + key, StringType()) for key in keys]) for mark in (_MARK, ""))
-    return F.when(value.startswith("{"), F.from_json(value, marked).cast(plain))
+    return F.when(value.startswith("{"), F.from_json(value, marked, _OPTIONS).cast(plain))
 
 
 def as_text(value: Column) -> Column:

@@ -88,7 +88,7 @@ def gradient(
             continue
         flat = delta.reshape(len(rows), -1)
         np.matmul(rows.T, flat, out=slots[index][0].reshape(rows.shape[1], -1))
-        flat.sum(axis=0, out=slots[index][1])
+        np.matmul(np.ones(len(flat), flat.dtype), flat, out=slots[index][1])
         if index:
             delta = _input_gradient(layer, views[index][0], delta).reshape(x.shape)
     return result

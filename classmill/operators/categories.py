@@ -76,10 +76,10 @@ class CategoryIndex:
         return indexed
 
     def _join_overflow(self, df: DataFrame, name: str) -> DataFrame:
-        # Frequent values are held, so their rows need no partner. A salt scatters them over the join's tasks.
+        # Nulls and the frequent values, which are held, need no partner. A salt scatters them over the join's tasks.
         index = column(index_column(name))
         plain = [column(field.name) for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
-        salt = F.when(index.isNull(), 0).otherwise(F.xxhash64(*plain))
+        salt = F.when(index.isNull() & column(name).isNotNull(), 0).otherwise(F.xxhash64(*plain))
         rare = self.overflow.where(F.col("column_name") == name).selectExpr(
             "category AS _value", "0L AS _salt", "category_index AS _index"
         )

@@ -44,13 +44,14 @@ def request_records(requests: DataFrame, roles: FeatureRoles) -> DataFrame:
     """
     payload, elements = F.col("payload"), F.col("_elements")
     parsed = computed_once(without_copies(requests), {"_elements": json_text.array_values(payload)})
-    # The payload stays only where there are no elements, so that a long one is not repeated for each of them.
-    exploded = parsed.select(
+    # The payload is let go in a step of its own. Beside the generator it would be copied into every element's row.
+    slim = parsed.select(
         *requests.drop("payload").columns,
         elements.isNull().alias("malformed"),
         F.when(F.array_size(elements) > 0, None).otherwise(payload).alias("_unparsed"),
-        F.posexplode_outer(elements).alias("pos", "_element"),
+        elements,
     )
+    exploded = slim.select("*", F.posexplode_outer(elements).alias("pos", "_element")).drop("_elements")
     element, pos = F.col("_element"), F.col("pos")
     objects = computed_once(exploded, {"fields": json_text.object_values(element, roles.columns)})
     features = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.entities import ENTITY_SCHEMA, KEY, call_outcomes, first_inserts, refused_calls, valid_inserts
+from classmill.operators.entities import ENTITY_SCHEMA, KEY, build_entities, call_outcomes, first_inserts, refused_calls
 from classmill.sources.datasets import write_dataset
 from classmill.sources.keyed_table import KeyedTable
 
@@ -30,7 +30,10 @@ def apply_calls(calls: DataFrame, table_uri: str, output_uri: str) -> DataFrame:
 
 
 def _add_new_keys(calls: DataFrame, table_uri: str) -> DataFrame:
-    """A batch load never changes a stored entity, whatever the times of its calls."""
+    """A batch load never changes a stored entity, whatever the times of its calls.
+
+    The load is reduced to one insert per key before the join, so a much-inserted key weighs no more than any other.
+    """
     table = entity_table(calls.sparkSession, table_uri)
-    table.merge(valid_inserts(calls).join(table.read(), KEY, "left_anti"))
+    table.merge(build_entities(calls).join(table.read(), KEY, "left_anti"))
     return table.read()

@@ -7,15 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.general import all_filled
 from classmill.functions.predictions import class_name
-from classmill.models.selection import (
-    AREA_COLUMNS,
-    COUNT_COLUMNS,
-    Candidate,
-    evaluate,
-    score_together,
-    sweep,
-)
+from classmill.models.selection import AREA_COLUMNS, COUNT_COLUMNS, Candidate, evaluate, score_together, sweep
 from classmill.models.storage import save_model
 from classmill.models.tabular_training import train_logistic, train_logistic_on_number, training_set
 from classmill.operators.features import FeatureRoles
@@ -59,21 +53,11 @@ def explore(workspace: Workspace, input_uri: str) -> DataFrame:
         spark, partial(train_logistic_on_number, train_rows(labelled), "hours_per_week"), partial(_sweep_all, labelled)
     )
     candidates = [Candidate("hours-only", "reg", 0.0, hours.model, hours), *swept]
-
-    plain = [candidate for candidate in candidates if candidate.fit and not candidate.value]
-    coefficients = [{"candidate": each.name} | row for each in plain for row in each.fit.coefficients()]
-    shown = ["record_id", "income", "label", "hours_per_week"]
-    scored = score_together([each.model for each in plain], holdout_rows(labelled), shown)
-    named = scored.withColumn("candidate", class_name(F.col("model"), [each.name for each in plain])).drop("model")
-    report = partial(
-        workspace.report,
-        run,
-        table=describe_table(records),
-        coefficients=small_frame(spark, coefficients, "candidate string, term string, weight double"),
-        hours_slice=slice_predictions(named, "hours_per_week", *HOURS_RANGE),
+    results, _ = concurrently(
+        spark,
+        partial(evaluate, [candidate.model for candidate in candidates], holdout_rows(labelled)),
+        partial(_report_exploration, workspace, run, records, candidates),
     )
-    models = [candidate.model for candidate in candidates]
-    results, _ = concurrently(spark, partial(evaluate, models, holdout_rows(labelled)), report)
     rows = [{"candidate": candidate.name} | result for candidate, result in zip(candidates, results)]
     return small_frame(spark, rows, _EXPLORATION_SCHEMA)
 
@@ -167,7 +151,7 @@ def release_and_serve(workspace: Workspace, input_uri: str, requests: DataFrame,
 def select_and_score(workspace: Workspace, records: DataFrame, model_name: str) -> DataFrame:
     """Sweep, release the candidate with the best holdout ROC area, and score the records that have no income.
 
-    Every such record gets a row; its results are null if the model cannot score it.
+    Every such record gets a row; if the model cannot score it, its results are null and ``reason`` says why.
     """
     parent, labelled = Run(model_name, "selection"), label_and_split(records)
     children = {parent.child(candidate.name): candidate for candidate in _sweep_all(labelled)}
@@ -176,6 +160,7 @@ def select_and_score(workspace: Workspace, records: DataFrame, model_name: str)
 
     best = max(children, key=lambda run: results[run]["au_roc"] or 0.0)
     model = workspace.register(model_name, best, children[best].model).model
+    fault = F.when(all_filled(model.roles.columns), "unseen_category").otherwise("missing")
     return model.score(records.where(F.col("income").isNull())).select(
         "record_id",
         F.lit(best.run_name).alias("candidate"),
@@ -183,6 +168,7 @@ def select_and_score(workspace: Workspace, records: DataFrame, model_name: str)
         "probability",
         "prediction",
         class_name(F.col("prediction"), INCOME_CLASSES).alias("predicted_income"),
+        F.when(F.col("probability").isNull(), fault).alias("reason"),
     )
 
 
@@ -193,6 +179,20 @@ def _load_records(workspace: Workspace, run: Run, input_uri: str) -> DataFrame:
     return good_records(parsed).drop("file_path")
 
 
+def _report_exploration(workspace: Workspace, run: Run, records: DataFrame, candidates: list[Candidate]) -> None:
+    fits = {each.name: each.fit for each in candidates if (each.parameter, each.value) == ("reg", 0)}
+    coefficients = [{"candidate": name} | row for name, fit in fits.items() for row in fit.coefficients()]
+    shown = ["record_id", "income", "label", "hours_per_week"]
+    scored = score_together([fit.model for fit in fits.values()], holdout_rows(label_and_split(records)), shown)
+    named = scored.withColumn("candidate", class_name(F.col("model"), list(fits))).drop("model")
+    workspace.report(
+        run,
+        table=describe_table(records),
+        coefficients=small_frame(workspace.spark, coefficients, "candidate string, term string, weight double"),
+        hours_slice=slice_predictions(named, "hours_per_week", *HOURS_RANGE),
+    )
+
+
 def _roles(labelled: DataFrame) -> FeatureRoles:
     return FeatureRoles.from_schema(labelled.schema, exclude=("record_id", "income", "label", "split"))
 

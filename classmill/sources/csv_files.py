@@ -5,6 +5,10 @@ A *delivery* is a row of ``file_path`` and ``content``. A *line* is a row of ``f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,24 +20,38 @@ from classmill.operators.tables import normalize_columns
 from classmill.runtime import spread
 from classmill.sources.folders import qualified
 
-# The CSV source skips headers and blank lines and splits large files among tasks. With the line end as separator
-# and no quoting, it hands over each line whole.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": "", "recursiveFileLookup": "true"}
-
 # Inferred types, from the narrowest to the widest.
 _TYPES = ["int", "bigint", "double", "string"]
 
 
 def read_lines(spark: SparkSession, uri: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
-    """The data lines of all files under a folder, with paths relative to it. Pass a stream reader to watch it."""
-    lines = (reader or spark.read).schema("line string").options(**_WHOLE_LINES).csv(uri)
-    path, root = F.col("_metadata.file_path"), qualified(spark, uri).rstrip("/") + "/"
+    """The data lines of all CSV files under a folder, with paths relative to it. Pass a stream reader to watch it.
+
+    Each file's first line is its header. A large file is split among tasks.
+    """
+    text = (reader or spark.read).options(lineSep="\n", recursiveFileLookup=True).text(uri)
+    path, root, value = F.col("_metadata.file_path"), qualified(spark, uri).rstrip("/") + "/", F.col("value")
     relative = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-    line = F.col("line")
-    return lines.select(
+    lines = text.select(
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
     )
+    return lines.mapInArrow(_without_headers, "file_path string, line string").where(~is_blank(F.col("line")))
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the row with which a file's first block begins.
+
+    No source numbers its lines, and the CSV source would take a record for the header if the first line is blank.
+    """
+    last = ""
+    for batch in filter(len, batches):
+        blocks = pc.if_else(batch["in_first_block"], batch["file_path"], "")
+        previous = pa.concat_arrays([pa.array([last], blocks.type), blocks[:-1]])
+        is_header = pc.and_(batch["in_first_block"], pc.not_equal(blocks, previous))
+        last = blocks[-1].as_py()
+        yield batch.filter(pc.invert(is_header)).drop_columns("in_first_block")
 
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:

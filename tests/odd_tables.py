@@ -64,6 +64,8 @@ def _census_files() -> list[tuple]:
         "a/b c/crlf+100%.csv": "\r\n".join([CSV_HEADER, *lines]),
         "clash.csv": 'a-b, a_b ,"c,d",,\n',
         "empty.csv": "",
+        "blank header.csv": f" \n{csv_line(10)}\n{csv_line(10)}",
+        "record as header.csv": f"{csv_line(11)}\n{csv_line(11)}",
         "header.csv": CSV_HEADER,
     }
     return [(path, at(1), content) for path, content in contents.items()]

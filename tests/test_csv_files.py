@@ -22,6 +22,7 @@ def test_padding_and_quotes_are_removed_and_nothing_else(spark, tmp_path):
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "4096")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     folder = write_folder(tmp_path, {"big.csv": "\r\n".join([CSV_HEADER, *map(csv_line, range(500))])})
     records = read_csv(spark, folder, CENSUS)
     assert records.rdd.getNumPartitions() > 8

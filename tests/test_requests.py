@@ -17,7 +17,7 @@ from classmill.queries.requests import write_audit_trail
 from classmill.sources.datasets import read_table
 from classmill.tracking.registry import RegisteredModel, load_registered
 from tests.brute_force import judge_record, strict_json
-from tests.builders import PERSON, at, frame, income_model, stored_rows, tuples
+from tests.builders import PERSON, at, frame, income_model, picture_payload, stored_rows, tuples
 
 RECORD = json.dumps(PERSON)
 
@@ -89,7 +89,8 @@ def test_every_record_is_scored_or_explained_and_keeps_its_input(spark, payloads
 
 
 def test_a_long_request_is_answered_in_order(spark):
-    hours = [random.Random(number).choice([20, 60, None]) for number in range(3000)]
+    # So long that a copy of the payload for each element would exhaust any memory.
+    hours = random.Random(0).choices([20, 60, None], k=30_000)
     requests = as_requests(spark, [json.dumps([PERSON | {"hours_per_week": value} for value in hours])])
     reply = format_replies(score_records(income_model(), requests).repartition(5)).first()
     assert reply.result == ",".join("1.0" if value == 60 else "0.0" for value in hours if value)
@@ -111,6 +112,11 @@ def test_the_last_of_a_repeated_picture_key_counts(spark):
     assert tuples(parsed) == [(0, "ok", b"A"), (1, "no_image", None), (2, "malformed", None), (3, "malformed", None)]
 
 
+def test_a_picture_request_may_be_of_any_length(spark):
+    parsed = parse_picture_requests(as_requests(spark, [picture_payload(bytes(16_000_000))]))
+    assert tuples(parsed.selectExpr("status", "length(content)")) == [("ok", 16_000_000)]
+
+
 def test_audit_trail_holds_every_record_with_its_prediction(spark, data_dir):
     model = load_registered(read_table(spark, data_dir, "model_registry"), "income")
     sent = {row["request_id"]: row for row in stored_rows(data_dir, "score_requests")}

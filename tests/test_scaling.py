@@ -92,11 +92,27 @@ def test_one_huge_run_is_summed_by_many_tasks(spark, configure):
     assert max(row.points for row in per_task.collect()) < 64_000 / 5
 
 
-def test_a_much_called_key_is_divided_among_tasks(spark, configure):
+@pytest.fixture
+def large_joins(configure):
+    """Make joins of test-sized tables behave like those of large ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+
+
+@pytest.mark.parametrize("query", [evaluation.decision_boundary, evaluation.slice_predictions])
+def test_a_much_scored_record_is_divided_among_tasks(spark, tmp_path, large_joins, query):
+    scores = ["id AS run_id", "if(id % 3 = 0, 0, id) AS record_id", "1 AS label", "0.7D AS probability"]
+    people = ["id AS record_id", "67 AS hours_per_week"]
+    spark.range(90_000).selectExpr(*scores).write.parquet(f"{tmp_path}/holdout_scores.parquet")
+    spark.range(90_000).selectExpr(*people).write.parquet(f"{tmp_path}/census_records.parquet")
+    result = query(spark, str(tmp_path))
+    assert result.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(result, "simple")
+
+
+def test_a_much_called_key_is_divided_among_tasks(spark, large_joins):
     calls = spark.range(90_000).selectExpr(
         "id AS call_id",
         "timestamp_seconds(id) AS called_at",
