@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.json_text import reply_json
 from classmill.functions.predictions import class_name
-from classmill.models.network import ModelLoader, score_with
+from classmill.models.network import ModelLoader, Network, score_with
 from classmill.operators.pictures import Adjustment, decode_pictures, fit_to
 from classmill.operators.requests import parse_picture_requests
 from classmill.runtime import cached, concurrently, spread
@@ -55,6 +55,7 @@ def answer_requests(
 
 def serve(registered: RegisteredModel, requests: DataFrame, output_uri: str) -> None:
     """Answer requests, and write the replies and the failures."""
+    registered.require(Network.kind)
     with cached(registered.stamp(answer_requests(registered.model.load, requests))) as answers:
         concurrently(
             requests.sparkSession,

@@ -16,6 +16,7 @@ from classmill.functions.general import utc_date
 from classmill.models.logistic import LogisticModel
 from classmill.models.request_scoring import score_records
 from classmill.models.selection import TabularModel
+from classmill.models.tree import TreeModel
 from classmill.operators.requests import format_replies
 from classmill.runtime import cached, concurrently, small_frame
 from classmill.schemas import TABLES
@@ -48,6 +49,7 @@ REPLIES = AppendTable(
 
 def audited_records(registered: RegisteredModel, requests: DataFrame) -> DataFrame:
     """Every record sent, with its prediction or its fault, the model that judged it and the day it came."""
+    registered.require(LogisticModel.kind, TreeModel.kind)
     dated = requests.select("request_id", utc_date(F.col("received_at")).alias("audit_date"), "payload")
     scored = score_records(registered.model, dated)
     outcome = ["malformed", "input_json", "probability", "prediction", "reason", "feature"]

@@ -28,6 +28,11 @@ class RegisteredModel:
     run_id: int
     model: Model
 
+    def require(self, *kinds: str) -> None:
+        """Raise unless the model is of one of these kinds."""
+        if self.model.kind not in kinds:
+            raise TypeError(f"Model {self.name!r} is of kind {self.model.kind!r}; this job needs {' or '.join(kinds)}")
+
     def stamp(self, df: DataFrame) -> DataFrame:
         """Add this model's ``model_name``, ``model_version`` and ``run_id`` to rows that it made."""
         run_id = F.lit(self.run_id).cast("bigint")

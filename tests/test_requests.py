@@ -156,6 +156,8 @@ def test_scoring_stops_without_its_model(spark, odd_dir, tmp_path):
     registry = read_table(spark, odd_dir, "model_registry")
     with pytest.raises(ModelNotFoundError, match="version 3"):
         serving.score_requests(registry, as_requests(spark, ["[]"]), str(tmp_path), "income", 3)
+    with pytest.raises(TypeError, match="needs logistic or tree"):
+        serving.score_requests(registry, as_requests(spark, ["[]"]), str(tmp_path), "pictures_full")
     assert not list(tmp_path.iterdir())
 
 

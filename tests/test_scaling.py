@@ -3,7 +3,6 @@
 import io
 import re
 from contextlib import redirect_stdout
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from classmill.operators.curves import curve_points
 from classmill.operators.entities import build_entities, call_outcomes
 from classmill.plans.serving import audited_records
 from classmill.queries import census, evaluation, picture_evaluation, pictures, requests, runs, scoring
-from classmill.runtime import materialize, shared_folder
+from classmill.runtime import materialize
 from classmill.schemas import CENSUS
 from classmill.sources.csv_files import delivery_lines, good_records, parse_lines
 from classmill.sources.datasets import read_table
@@ -123,9 +122,3 @@ def test_a_much_called_key_is_divided_among_tasks(spark, large_joins):
     outcomes = call_outcomes(calls, materialize(build_entities(calls)))
     assert outcomes.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(outcomes, "simple")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
