@@ -71,7 +71,8 @@ def write_files(files: DataFrame, uri: str) -> DataFrame:
     return checkpoint(files.mapInArrow(write, files.drop("content").schema))
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of an absolute URI, and the folder's path there with a closing ``/``."""
     system, root = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
     return system, root.rstrip("/") + "/"
 
@@ -81,14 +82,14 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
 
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(uri)
+    system, root = open_folder(uri)
     entries = (entry for folder in _paths(batches) for entry in system.get_file_info(fs.FileSelector(root + folder)))
     rows = ((entry.path[len(root) :], entry.type == fs.FileType.Directory, entry.size) for entry in entries)
     return in_batches(rows, _ENTRY_SCHEMA)
 
 
 def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(uri)
+    system, root = open_folder(uri)
 
     def read(path: str) -> tuple[str, bytes]:
         with system.open_input_file(root + path) as source:
@@ -98,7 +99,7 @@ def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _write_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(uri)
+    system, root = open_folder(uri)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             if ".." in path.split("/"):
