@@ -1,0 +1,43 @@
+"""Joins in which one key may hold a large part of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_ROWS_PER_SALT = 100
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` that has few rows for each key. Neither side has to be small.
+
+    With P tasks, only the P most frequent keys can exceed a task's fair share. Their hashes are broadcast, their
+    rows are salted, and their entries in ``table`` are repeated for each salt. Rows get their salt from their other
+    columns, so a retried task sends them the same way.
+
+    ``rows`` is read once more to count its keys, unless ``sizes`` has the key columns and their ``count``.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    digest = F.xxhash64(*key)
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    frequent = sizes.where(F.col("count") > _ROWS_PER_SALT).select(digest.alias("_key"), "count")
+    hottest = frequent.orderBy(F.desc("count"), "_key").limit(tasks).groupBy("_key")
+    hot = F.broadcast(hottest.agg(F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(tasks)).alias("_salts")))
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        return df.withColumn("_key", digest).join(hot, "_key", "left").fillna({"_salts": 1})
+
+    salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
+    repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
