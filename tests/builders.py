@@ -11,12 +11,14 @@ import warnings
 import zipfile
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classmill.models.logistic import LogisticModel, Term
@@ -58,6 +60,25 @@ def tuples(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def largest_task(df: DataFrame) -> int:
+    """The most rows that one task of a result holds."""
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(entry["counts"] for entry in tasks.value_counts().to_pylist())
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Store tuples as some of the library's tables."""
+    for name, rows in tables.items():
+        frame(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def report(workspace: Workspace, name: str) -> DataFrame:
     """What all runs of a workspace reported under a name."""
     return workspace.spark.read.parquet(f"{workspace.root}/runs/*/{name}")
@@ -124,6 +145,16 @@ def png_bytes(picture: np.ndarray, filters: Sequence[int] = (0,), palette: np.nd
     )
 
 
+def plain_png_bytes(height: int, width: int, colour: Sequence[int]) -> bytes:
+    """An RGB PNG of one colour, quick to build at any size."""
+    packer = zlib.compressobj(1)
+    first, same_again = b"\0" + bytes(colour) * width, b"\2" + bytes(3 * width)
+    packed = [packer.compress(row) for row in [first, *[same_again] * (height - 1)]]
+    header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
+    data = png_chunk(b"IDAT", b"".join([*packed, packer.flush()]))
+    return b"\x89PNG\r\n\x1a\n" + header + data + png_chunk(b"IEND", b"")
+
+
 def picture_payload(content: bytes) -> str:
     return json.dumps({"imagebase64": base64.b64encode(content).decode()})
 
