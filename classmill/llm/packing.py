@@ -27,7 +27,7 @@ _SEQUENCE = (
 
 # Items above one of these shares of the capacity go first, largest first; the others follow in mixed order.
 # Few items pack best fully sorted, but long runs of one small size leave the rule with many half-filled bins.
-_SORTED_SHARES = (0, 1 / 6, 1 / 3)
+_SORTED_SHARES = (0, 1 / 6, 1 / 3, 1 / 2)
 
 
 class _Piece(NamedTuple):
