@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from classmill.functions.general import constant
 from classmill.llm.documents import ascii_lower
-from classmill.llm.joins import attach
 from classmill.llm.storage import stored
+from classmill.operators.joins import attach
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A segment that is a number, a date or a hexadecimal id, up to a file extension.
@@ -36,8 +36,8 @@ class TemplateSettings:
 
     A segment that fewer than ``min_pages`` pages of a host have at its depth is variable. A branch stays apart if
     its share of bad pages differs from its siblings' by ``min_z_score`` standard errors. A template's share is
-    smoothed towards its host's, and that towards the overall one, as if by ``prior_pages`` more labelled pages.
-    A template whose smoothed share, its purity, is above ``max_purity`` is blocked.
+    smoothed towards that of the rest of its host, and that towards the overall one, as if by ``prior_pages`` more
+    labelled pages. A template whose smoothed share, its purity, is above ``max_purity`` is blocked.
     """
 
     min_pages: int = 5
@@ -59,14 +59,14 @@ def filter_urls(
     is a row without an id. Without any labels every purity is 0. Other columns are not read, and an empty table
     gives an empty result.
     """
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    fitting, url = _fitting_rule(rules), F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("bad").cast("boolean"))
     parsed = stored(parts.withColumn("shape", F.regexp_replace("path", _IDENTIFIER, _WILDCARD)))
 
     judged = attach(parsed.withColumn("shape", F.xxhash64("shape")), _templates(parsed, settings), ["host", "shape"])
     learnt = F.when(F.col("purity") > settings.max_purity, "block").otherwise("allow")
-    return judged.withColumn("fitting", _fitting_rule(rules)).select(
+    return judged.withColumn("fitting", fitting).select(
         "page_id",
         "host",
         "path",
@@ -115,13 +115,14 @@ def _templates(parsed: DataFrame, settings: TemplateSettings) -> DataFrame:
     template = F.array_join(F.sort_array(F.collect_list(F.struct("depth", "segment")))["segment"], "/")
     members = stored(steps.groupBy("host", "shape", *_COUNTS).agg(template.alias("template")))
 
-    def smoothed(prior: Column) -> Column:
-        return (F.col("bad") + settings.prior_pages * prior) / (F.col("labelled") + settings.prior_pages)
+    def smoothed(bad: str, labelled: str, prior: Column) -> Column:
+        return (F.expr(bad) + settings.prior_pages * prior) / (F.expr(labelled) + settings.prior_pages)
 
     overall = members.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0.0
-    hosts = _totals(members, "host").select("host", smoothed(F.lit(overall)).alias("host_share"))
+    hosts = _totals(members, "host").drop("pages").toDF("host", "host_labelled", "host_bad")
+    elsewhere = smoothed("host_bad - bad", "host_labelled - labelled", F.lit(overall))
     templates = attach(_totals(members, "host", "template"), hosts, ["host"])
-    purities = templates.select("host", "template", smoothed(F.col("host_share")).alias("purity"))
+    purities = templates.select("host", "template", smoothed("bad", "labelled", elsewhere).alias("purity"))
     return attach(members.select("host", "shape", "template"), purities, ["host", "template"])
 
 
