@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.general import column
 from classmill.llm.documents import row_digest, whole_row
-from classmill.llm.joins import shuffle_partitions
+from classmill.operators.joins import shuffle_partitions
 
 # The multiplier of the algorithm's random number generator, also as high * 2^32 + low with both below 2^31 in size.
 _MULTIPLIER = 2862933555777941757
