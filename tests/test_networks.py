@@ -10,10 +10,10 @@ from classmill.models import network_training, shard_training
 from classmill.models.layers import Layer, forward, gradient
 from classmill.models.network import Network, score_with
 from classmill.models.network_training import train_network
-from classmill.models.recipes import COMPACT, Recipe
+from classmill.models.recipes import COMPACT, DIGITS, TWO_BLOCK, Recipe
 from classmill.models.storage import load_model, save_model
 from tests import brute_force
-from tests.builders import frame, noise, tuples
+from tests.builders import frame, noise, plan_of, tuples
 
 ALL_KINDS = (
     Layer("conv_same", "relu", (3, 3, 2, 3)),
@@ -73,9 +73,30 @@ def test_history_describes_the_weights_at_the_end_of_each_epoch(stripes, picture
         assert reported == pytest.approx([len(rows), *means], rel=1e-4)
 
 
-def test_larger_sets_get_fewer_epochs_unless_the_number_is_fixed():
-    assert [COMPACT.epochs(shard_size) for shard_size in (0, 100, 512, 10**9)] == [10, 10, 4, 2]
-    assert COMPACT.for_epochs(30).epochs(10**9) == 30
+def test_small_and_large_sets_get_all_epochs(spark, stripes):
+    copies = F.explode(F.sequence(F.lit(0), F.lit(29)))
+    large = stripes.withColumn("copy", copies).withColumn("id", F.col("id") * 30 + F.col("copy"))
+    for pictures, size in ((stripes.where("id < 30"), 30), (large, 24_000)):
+        history = train_network(pictures, ["id"], STRIPES.for_epochs(5)).history
+        assert [(row["epoch"], row["train_pictures"]) for row in history] == [(epoch, size) for epoch in range(1, 6)]
+    assert {recipe.epochs for recipe in (COMPACT, DIGITS, TWO_BLOCK)} == {30}
+
+
+def test_the_size_of_the_cluster_does_not_change_the_weights(spark, stripes, configure, monkeypatch):
+    weights = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.files.minPartitionNum", str(cores))
+        weights.append(train_network(stripes, ["id"], STRIPES).network.parameters)
+    assert np.array_equal(*weights)
+
+
+def test_epochs_read_their_waves_without_a_shuffle(stripes, monkeypatch):
+    plans, add_up = [], network_training._sum_by_levels
+    monkeypatch.setattr(network_training, "_sum_by_levels", lambda df, n: plans.append(plan_of(df)) or add_up(df, n))
+    train_network(stripes, ["id"], replace(STRIPES, shards=2, pictures_per_sync=200))
+    assert len(plans) == 3 * 2
+    assert all("PartitionFilters" in plan and "Exchange" not in plan for plan in plans)
 
 
 def test_weights_depend_neither_on_test_pictures_nor_on_partitioning(stripes):
