@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LANCZOS_LOBES = 3
 
+# Bounds the floating-point arrays of one step of resampling.
+_VALUES_AT_ONCE = 2**20
+
+
+class DamagedPictureError(ValueError):
+    """Encoded bytes do not hold the picture that they announce."""
+
+
+@dataclass(frozen=True)
+class Strips:
+    """A picture too large to hold: its shape, and its rows in consecutive ``parts`` that can be read once."""
+
+    shape: tuple[int, int, int]
+    parts: Iterable[np.ndarray]
+
+    @property
+    def size(self) -> int:
+        return math.prod(self.shape)
+
+
+Picture = np.ndarray | Strips
+
 
 def pack(pixels: Column) -> Column:
     """Non-null arrays of values 0 to 255 as bytes, which are far cheaper to shuffle and store."""
 
     def to_bytes(arrays: pa.Array) -> pa.Array:
-        return pa.array([array.values.to_numpy().astype(np.uint8).tobytes() for array in arrays], pa.binary())
+        return as_arrow_bytes(arrays.flatten().to_numpy().astype(np.uint8), arrays.value_lengths().to_numpy())
 
     return F.arrow_udf(to_bytes, "binary")(pixels)
 
@@ -25,40 +50,66 @@ def unpack(packed: Column) -> Column:
     """Non-null bytes as arrays of their unsigned values."""
 
     def to_values(items: pa.Array) -> pa.Array:
-        return as_arrow_lists([np.frombuffer(item, np.uint8) for item in items.to_pylist()])
+        [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(items)], items), pa.scalar(b"", items.type))
+        values = np.frombuffer(joined.as_buffer(), np.uint8).astype(np.int32)
+        return pa.ListArray.from_arrays(_offsets(pc.binary_length(items).to_numpy()), values)
 
     return F.arrow_udf(to_values, "array<int>")(packed)
 
 
+def as_arrow_bytes(data: np.ndarray | bytes, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive pieces of some bytes, without copying them."""
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(_offsets(lengths)), pa.py_buffer(data)])
+
+
 def as_arrow_lists(pictures: Sequence[np.ndarray | None]) -> pa.ListArray:
     """Each picture as a flat list of integers."""
     flat = [None if picture is None else picture.astype(np.int32).ravel() for picture in pictures]
     return pa.array(flat, pa.list_(pa.int32()))
 
 
-def to_rgb(picture: np.ndarray) -> np.ndarray:
+def whole(picture: Picture) -> np.ndarray:
+    """A picture as one array."""
+    return np.concatenate(list(picture.parts)) if isinstance(picture, Strips) else picture
+
+
+def to_rgb(picture: Picture) -> Picture:
     """Three channels: grey is repeated, and alpha is dropped without blending."""
+    if isinstance(picture, Strips):
+        return Strips((*picture.shape[:2], 3), map(to_rgb, picture.parts))
     return picture[:, :, :3] if picture.shape[2] >= 3 else picture[:, :, :1].repeat(3, axis=2)
 
 
-def pad_square(picture: np.ndarray) -> np.ndarray:
+def pad_square(picture: Picture) -> np.ndarray:
     """The picture in the middle of a white square."""
     margins = [max(picture.shape[:2]) - length for length in picture.shape[:2]]
-    return np.pad(picture, [*((margin // 2, margin - margin // 2) for margin in margins), (0, 0)], constant_values=255)
+    sides = [(margin // 2, margin - margin // 2) for margin in margins]
+    return np.pad(whole(picture), [*sides, (0, 0)], constant_values=255)
 
 
-def resize(picture: np.ndarray, height: int, width: int) -> np.ndarray:
+def resize(picture: Picture, height: int, width: int) -> np.ndarray:
     """Antialiased Lanczos resampling that ignores the aspect ratio: first the width, then the height."""
-    return _resample(_resample(picture.swapaxes(0, 1), width).swapaxes(0, 1), height)
+    parts = picture.parts if isinstance(picture, Strips) else [picture]
+    narrowed = (_resample([part.swapaxes(0, 1)], picture.shape[1], width).swapaxes(0, 1) for part in parts)
+    return _resample(narrowed, picture.shape[0], height)
 
 
-def _resample(picture: np.ndarray, length: int) -> np.ndarray:
-    """Resample the first axis, as one matrix product, and return to whole values of 0 to 255."""
-    if len(picture) == length:
-        return picture
-    scale = len(picture) / length
+def _resample(parts: Iterable[np.ndarray], total: int, length: int) -> np.ndarray:
+    """Resample a first axis that comes in parts, by matrix products, and return to whole values of 0 to 255."""
+    if total == length:
+        return np.concatenate(list(parts))
+    scale = total / length
     centres = (np.arange(length)[:, None] + 0.5) * scale
-    distance = (np.arange(len(picture)) + 0.5 - centres) / max(scale, 1)
-    weights = np.where(abs(distance) < _LANCZOS_LOBES, np.sinc(distance) * np.sinc(distance / _LANCZOS_LOBES), 0)
-    mixed = np.tensordot(weights / weights.sum(axis=1, keepdims=True), picture, axes=1)
-    return np.clip(np.floor(mixed + 0.5), 0, 255).astype(np.uint8)
+    mixed, weight, done = 0, 0, 0
+    for part in parts:
+        step = max(1, _VALUES_AT_ONCE // max(part[0].size, length))
+        for start in range(0, len(part), step):
+            rows = part[start : start + step]
+            distance = (np.arange(done, done + len(rows)) + 0.5 - centres) / max(scale, 1)
+            weights = (abs(distance) < _LANCZOS_LOBES) * np.sinc(distance) * np.sinc(distance / _LANCZOS_LOBES)
+            mixed, weight, done = mixed + np.tensordot(weights, rows, 1), weight + weights.sum(axis=1), done + len(rows)
+    return np.clip(np.floor(mixed / weight[:, None, None] + 0.5), 0, 255).astype(np.uint8)
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)

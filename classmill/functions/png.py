@@ -1,4 +1,4 @@
-"""Decoding of 8-bit, non-interlaced PNG files inside a task, a batch at a time."""
+"""Decoding of 8-bit, non-interlaced PNG files inside a task: small ones many at a time, large ones in strips."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from classmill.functions.batches import chunks
+from classmill.functions.pixels import DamagedPictureError, Picture, Strips
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
@@ -18,62 +19,47 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE_TYPE = 3
 
-# A few kilobytes can announce gigabytes of pixels. More values than this would not fit one Spark row, and other
-# decoders refuse longer sides too.
-_MAX_VALUES, _MAX_SIDE = 2**28, 1_000_000
+# The row filters, in the order of their numbers.
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+
+# A few kilobytes can hold gigabytes of pixels, so no more than this, or one row, is inflated at a time.
+_STRIP_BYTES = 2**24
 
 
 class Scanlines(NamedTuple):
-    """A picture that is inflated but still filtered."""
+    """Rows of a picture that are inflated but still filtered."""
 
     filters: np.ndarray
     values: np.ndarray
     palette: np.ndarray | None
 
 
-def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
-    """Each file as ``(height, width, channels)`` bytes, with palette colours looked up; None unless it is intact."""
-    for batch in chunks(map(_inflate, contents), lambda scanlines: 0 if scanlines is None else scanlines.values.size):
-        yield from _reconstruct(batch)
+def decode_all(contents: Iterable[bytes | None]) -> Iterator[Picture | None]:
+    """Each file as a picture with palette colours looked up, or None if it is no intact PNG of the supported kind.
+
+    A large picture comes as ``Strips``, which may turn out to be damaged only when they are read.
+    """
+    for batch in chunks(map(_open, contents), lambda item: item.values.size if isinstance(item, Scanlines) else 0):
+        restored = iter(_reconstruct([item for item in batch if isinstance(item, Scanlines)]))
+        yield from (next(restored) if isinstance(item, Scanlines) else item for item in batch)
 
 
-def _inflate(content: bytes | None) -> Scanlines | None:
-    """The scanlines of a complete, undamaged PNG of the supported kind; None for any other bytes."""
+def _open(content: bytes | None) -> Scanlines | Strips | None:
     if not content or not content.startswith(_SIGNATURE):
         return None
     try:
         parts = _chunk_data(content)
-        width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", parts[b"IHDR"])
-        row_length = 1 + width * _CHANNELS[colour_type]
-        fits = 0 < width <= _MAX_SIDE and 0 < height <= _MAX_SIDE and height * row_length <= _MAX_VALUES
-        if depth != 8 or any(methods) or not fits:
+        width, height, depth, colour_type, *methods = struct.unpack(">iiBBBBB", parts[b"IHDR"])
+        if depth != 8 or any(methods) or min(width, height) <= 0:
             return None
-        inflater = zlib.decompressobj()
-        data = inflater.decompress(parts[b"IDAT"], height * row_length + 1)
-        rows = np.frombuffer(data, np.uint8).reshape(height, row_length)
+        channels = _CHANNELS[colour_type]
         palette = np.frombuffer(parts[b"PLTE"], np.uint8).reshape(-1, 3) if colour_type == _PALETTE_TYPE else None
-    except (KeyError, ValueError, struct.error, zlib.error):
+        strips = _inflate(parts[b"IDAT"], height, width, channels, palette)
+        if height * width * channels <= _STRIP_BYTES:
+            return next(strips)
+    except (KeyError, ValueError, struct.error):
         return None
-    if not inflater.eof or rows[:, 0].max() > 4:
-        return None
-    return Scanlines(rows[:, 0], rows[:, 1:].reshape(height, width, -1), palette)
-
-
-def _reconstruct(batch: Sequence[Scanlines | None]) -> list[np.ndarray | None]:
-    """Turn scanlines into pictures. Those whose sides are within a factor of two are worked on together."""
-    places_by_size = defaultdict(list)
-    for place, scanlines in enumerate(batch):
-        if scanlines is not None:
-            places_by_size[tuple((side - 1).bit_length() for side in scanlines.values.shape[:2])].append(place)
-    pictures: list[np.ndarray | None] = [None] * len(batch)
-    for places in places_by_size.values():
-        for place, picture in zip(places, _unfilter([batch[place] for place in places])):
-            palette = batch[place].palette
-            if palette is None:
-                pictures[place] = picture
-            elif picture.max() < len(palette):
-                pictures[place] = palette[picture[:, :, 0]]
-    return pictures
+    return Strips((height, width, channels if palette is None else 3), _reconstruct_strips(strips))
 
 
 def _chunk_data(content: bytes) -> dict[bytes, bytes]:
@@ -83,14 +69,83 @@ def _chunk_data(content: bytes) -> dict[bytes, bytes]:
         length, chunk_type = struct.unpack_from(">I4s", content, offset)
         end = offset + 8 + length
         if struct.unpack_from(">I", content, end)[0] != zlib.crc32(content[offset + 4 : end]):
-            raise ValueError("Wrong checksum")
+            raise DamagedPictureError("Wrong checksum")
         parts[chunk_type].append(content[offset + 8 : end])
         offset = end + 4
     return {chunk_type: b"".join(data) for chunk_type, data in parts.items()}
 
 
-def _unfilter(group: Sequence[Scanlines]) -> list[np.ndarray]:
-    """Undo the row filters of pictures of similar size, with all their channels stacked behind a border of zeros.
+def _inflate(packed: bytes, height: int, width: int, channels: int, palette: np.ndarray | None) -> Iterator[Scanlines]:
+    inflater, step = zlib.decompressobj(), max(1, _STRIP_BYTES // (width * channels))
+    for top in range(0, height, step):
+        count, is_last = min(step, height - top), top + step >= height
+        try:
+            # Asking for one byte too many at the end shows whether the data goes on.
+            data = inflater.decompress(packed, count * (1 + width * channels) + is_last)
+            rows = np.frombuffer(data, np.uint8).reshape(count, 1 + width * channels)
+        except (ValueError, zlib.error) as error:
+            raise DamagedPictureError("The data does not fit the header") from error
+        if rows[:, 0].max() > _PAETH or (is_last and not inflater.eof):
+            raise DamagedPictureError("Unknown filter or unfinished data")
+        packed = inflater.unconsumed_tail
+        yield Scanlines(rows[:, 0], rows[:, 1:].reshape(count, width, channels), palette)
+
+
+def _reconstruct_strips(strips: Iterator[Scanlines]) -> Iterator[np.ndarray]:
+    above = None
+    for filters, values, palette in strips:
+        if above is not None:
+            filters, values = np.insert(filters, 0, _NONE), np.concatenate([above, values])
+        [rows] = _reconstruct([Scanlines(filters, values, None)])
+        coloured = _coloured(rows if above is None else rows[1:], palette)
+        if coloured is None:
+            raise DamagedPictureError("A colour is missing from the palette")
+        above = rows[-1:]
+        yield coloured
+
+
+def _reconstruct(batch: Sequence[Scanlines]) -> list[np.ndarray | None]:
+    """Turn scanlines into pictures. Those that need the slow way go together with others of a similar size."""
+    pictures, places_by_size = {}, defaultdict(list)
+    for place, scanlines in enumerate(batch):
+        filters = _simplest_filters(scanlines)
+        if filters.max() <= _UP:
+            pictures[place] = _unfilter_by_rows(filters, scanlines.values)
+        else:
+            places_by_size[tuple((side - 1).bit_length() for side in scanlines.values.shape[:2])].append(place)
+    for places in places_by_size.values():
+        pictures.update(zip(places, _unfilter_by_diagonals([batch[place] for place in places])))
+    return [_coloured(pictures[place], scanlines.palette) for place, scanlines in enumerate(batch)]
+
+
+def _coloured(picture: np.ndarray, palette: np.ndarray | None) -> np.ndarray | None:
+    if palette is None:
+        return picture
+    return palette[picture[:, :, 0]] if picture.max() < len(palette) else None
+
+
+def _simplest_filters(scanlines: Scanlines) -> np.ndarray:
+    """Paeth is Sub where there is no row above, and Up where there is no pixel to the left."""
+    filters = scanlines.filters.copy()
+    if filters[0] == _PAETH:
+        filters[0] = _SUB
+    if scanlines.values.shape[1] == 1:
+        filters[filters == _PAETH] = _UP
+    return filters
+
+
+def _unfilter_by_rows(filters: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sub is a running sum along its row, and Up one down from the last row with another filter, both modulo 256."""
+    picture = values.copy()
+    picture[filters == _SUB] = np.cumsum(values[filters == _SUB], axis=1, dtype=np.uint8)
+    if _UP not in filters:
+        return picture
+    sums = np.cumulative_sum(picture, axis=0, dtype=np.uint8, include_initial=True)
+    return sums[1:] - sums[np.maximum.accumulate(np.where(filters == _UP, 0, np.arange(len(filters))))]
+
+
+def _unfilter_by_diagonals(group: Sequence[Scanlines]) -> list[np.ndarray]:
+    """Undo any row filters of pictures of similar size, with all their channels stacked behind a border of zeros.
 
     A pixel depends on its left, upper and upper left neighbours, so a whole anti-diagonal is restored in one step.
     """
@@ -105,20 +160,24 @@ def _unfilter(group: Sequence[Scanlines]) -> list[np.ndarray]:
         pictures[-1][...] = scanlines.values
 
     flat = stack.reshape(-1, ends[-1])
+    uses = {kind: filters == kind for kind in (_SUB, _UP, _AVERAGE, _PAETH) if kind in filters}
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        corner, above, left, pixels = (
+        *neighbours, pixels = (
             flat[diagonal + top * width + offset :: width][: bottom - top] for offset in (0, 1, width + 1, width + 2)
         )
-        predictions = _predictions(left.astype(np.int16), above.astype(np.int16), corner.astype(np.int16))
-        expected = sum((filters[top:bottom] == kind) * value for kind, value in enumerate(predictions, start=1))
+        corner, above, left = (values.astype(np.int16) for values in neighbours)
+        expected = sum(used[top:bottom] * _prediction(kind, left, above, corner) for kind, used in uses.items())
         pixels += expected.astype(np.uint8)
     return pictures
 
 
-def _predictions(left: np.ndarray, above: np.ndarray, corner: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What the filters Sub, Up, Average and Paeth expect a value to be."""
+def _prediction(kind: int, left: np.ndarray, above: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """What a filter expects a value to be."""
+    if kind <= _UP:
+        return left if kind == _SUB else above
+    if kind == _AVERAGE:
+        return (left + above) >> 1
     from_left, from_above, from_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
     runner_up = np.where(from_above <= from_corner, above, corner)
-    nearest = np.where(from_left <= np.minimum(from_above, from_corner), left, runner_up)
-    return left, above, (left + above) >> 1, nearest
+    return np.where(from_left <= np.minimum(from_above, from_corner), left, runner_up)

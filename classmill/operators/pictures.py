@@ -7,7 +7,8 @@ position ``(y * width + x) * channels + c``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from contextlib import suppress
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,27 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from classmill.functions import pixels, png
 from classmill.functions.batches import chunks
 from classmill.functions.general import base_name
+from classmill.functions.pixels import DamagedPictureError, Picture, Strips
 from classmill.functions.predictions import is_class, one_hot
 from classmill.operators.splits import split_by_ordinal
 from classmill.operators.tables import encode_classes
 from classmill.schemas import PICTURE_CLASSES, PICTURE_SHAPE, SPLITS
 
-# Both work on pictures as (height, width, channels) arrays of bytes. A decoder yields one, or None, per content.
-Adjustment = Callable[[np.ndarray], np.ndarray]
-Decoder = Callable[[Iterable[bytes | None]], Iterable[np.ndarray | None]]
+# A decoder yields one picture, or None, per content.
+Adjustment = Callable[[Picture], Picture]
+Decoder = Callable[[Iterable[bytes | None]], Iterable[Picture | None]]
 
 SHAPE_COLUMNS = ("height", "width", "channels")
+_BOTH_SHAPES = tuple(prefix + name for prefix in ("source_", "") for name in SHAPE_COLUMNS)
 
 # Of the 200 numbered files of a class, the first 180 are for training.
 LAST_TRAIN_ORDINAL = 180
 
 _MAX_INT = 2**31 - 1
 
+# A Spark row holds under 2 GB, and a value takes four bytes there.
+_MAX_ROW_VALUES = 500_000_000
+
 
 def is_png_path(path: Column) -> Column:
     """Whether a path ends in lower-case ``.png``."""
@@ -59,6 +65,9 @@ def decode_pictures(
 
     ``adjustments`` run in the same pass, so a large picture shrinks before it leaves Python. The shape it had is
     kept in ``source_height``, ``source_width`` and ``source_channels``. Pass a ``decoder`` for formats other than PNG.
+
+    A picture may be of any size. If the result is intact but more than a Spark row can hold, it has its shape and
+    null ``pixels``.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +86,7 @@ def adjust_pictures(df: DataFrame, adjustments: Sequence[Adjustment]) -> DataFra
     df = df.drop(*(f"source_{name}" for name in SHAPE_COLUMNS))
 
     def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             shapes = zip(*(batch[name].to_pylist() for name in SHAPE_COLUMNS))
             pictures = [
                 flat.values.to_numpy().astype(np.uint8).reshape(shape) if flat.is_valid else None
@@ -89,24 +98,32 @@ def adjust_pictures(df: DataFrame, adjustments: Sequence[Adjustment]) -> DataFra
 
 
 def _picture_schema(others: DataFrame) -> StructType:
-    shapes = [StructField(prefix + name, IntegerType()) for prefix in ("source_", "") for name in SHAPE_COLUMNS]
+    shapes = [StructField(name, IntegerType()) for name in _BOTH_SHAPES]
     return StructType([*others.schema, *shapes, StructField("pixels", ArrayType(IntegerType()))])
 
 
 def _with_pictures(
-    others: pa.RecordBatch, sources: Sequence[np.ndarray | None], adjustments: Sequence[Adjustment]
+    others: pa.RecordBatch, sources: Sequence[Picture | None], adjustments: Sequence[Adjustment]
 ) -> pa.RecordBatch:
-    results = sources
-    for adjust in adjustments:
-        results = [None if picture is None else adjust(picture) for picture in results]
+    shapes, results = zip(*(_adjusted(picture, adjustments) for picture in sources))
     columns = dict(zip(others.column_names, others.columns))
-    for prefix, pictures in (("source_", sources), ("", results)):
-        for axis, name in enumerate(SHAPE_COLUMNS):
-            lengths = [None if picture is None else picture.shape[axis] for picture in pictures]
-            columns[prefix + name] = pa.array(lengths, pa.int32())
+    columns |= {name: pa.array(lengths, pa.int32()) for name, lengths in zip(_BOTH_SHAPES, zip(*shapes))}
     return pa.record_batch(columns | {"pixels": pixels.as_arrow_lists(results)})
 
 
+def _adjusted(source: Picture | None, adjustments: Sequence[Adjustment]) -> tuple[tuple, np.ndarray | None]:
+    """A picture's shapes before and after the adjustments, and the result unless no row could hold it."""
+    if source is not None:
+        with suppress(DamagedPictureError):
+            result = reduce(lambda picture, adjust: adjust(picture), adjustments, source)
+            if result.size <= _MAX_ROW_VALUES:
+                return (*source.shape, *result.shape), pixels.whole(result)
+            for _ in result.parts if isinstance(result, Strips) else ():
+                pass
+            return (*source.shape, *result.shape), None
+    return (None,) * len(_BOTH_SHAPES), None
+
+
 def label_from_path(
     df: DataFrame,
     path: str,

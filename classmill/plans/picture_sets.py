@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from classmill.functions.general import base_name
 from classmill.operators.pictures import scale_pixels, screen_files, set_aside, usable
-from classmill.runtime import cached, checkpoint, concurrently
+from classmill.runtime import cached, concurrently
 from classmill.schemas import SPLITS
-from classmill.sources.archives import archive_members, extraction_path, is_archive
+from classmill.sources.archives import archive_members, extract_archives, of_sound_archives, unreadable_archives
 from classmill.sources.datasets import publish_by_split, write_dataset
-from classmill.sources.files import read_files, write_files
 from classmill.sources.idx import attach_labels, read_idx_files, validate_pairs
 
 
@@ -22,18 +21,9 @@ def unzip_archives(spark: SparkSession, store_uri: str, output_uri: str) -> Data
 
     Unreadable archives are reported in the table ``unreadable``.
     """
-    members = checkpoint(archive_members(read_files(spark, store_uri, is_archive(F.col("file_path")))))
-    error = F.col("error")
-    write_dataset(members.where(error.isNotNull()).select("archive_path", error), f"{output_uri}/unreadable")
-    files = members.where(error.isNull()).select(
-        "archive_path",
-        "member_name",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.md5("content").alias("content_md5"),
-        extraction_path(F.col("archive_path"), F.col("member_name")).alias("file_path"),
-        "content",
-    )
-    return write_files(files, f"{output_uri}/files")
+    members, unreadable = extract_archives(spark, store_uri, f"{output_uri}/files")
+    write_dataset(unreadable, f"{output_uri}/unreadable")
+    return members
 
 
 def archives_to_training_set(files: DataFrame, output_uri: str) -> DataFrame:
@@ -41,10 +31,11 @@ def archives_to_training_set(files: DataFrame, output_uri: str) -> DataFrame:
 
     Unreadable archives and members that are of no use go to the table ``unused`` with a reason.
     """
-    screened = screen_files(archive_members(files), "member_name")
-    reason = F.when(F.col("error").isNotNull(), "unreadable_archive").otherwise(F.col("reason"))
-    with cached(screened.withColumn("reason", reason)) as members:
-        write_dataset(set_aside(members, ["archive_path", "member_name", "error"]), f"{output_uri}/unused")
+    with cached(screen_files(archive_members(files, wanted=r"\.png\Z"), "member_name")) as screened:
+        members, unreadable = of_sound_archives(screened), unreadable_archives(screened)
+        unused = set_aside(members, ["archive_path", "member_name", "error"])
+        failed = unreadable.withColumn("reason", F.lit("unreadable_archive"))
+        write_dataset(unused.unionByName(failed, allowMissingColumns=True), f"{output_uri}/unused")
         pictures = usable(members).select("archive_path", "member_name", "split", "label", "pixels")
         return publish_by_split(pictures, f"{output_uri}/pictures")
 
@@ -76,11 +67,11 @@ def publish_digits(spark: SparkSession, store_uri: str, output_uri: str) -> Data
 
     Pairs with a fault are reported in the table ``faulty_pairs``.
     """
-    with cached(read_idx_files(spark, store_uri)) as files:
-        digits = labelled_digits(files).withColumn("pixels", scale_pixels(F.col("pixels"), "double"))
-        published, _ = concurrently(
-            spark,
-            partial(publish_by_split, digits, f"{output_uri}/digits"),
-            partial(write_dataset, validate_pairs(files).where(F.col("status") != "ok"), f"{output_uri}/faulty_pairs"),
-        )
+    files = read_idx_files(spark, store_uri)
+    digits = labelled_digits(files).withColumn("pixels", scale_pixels(F.col("pixels"), "double"))
+    published, _ = concurrently(
+        spark,
+        partial(publish_by_split, digits, f"{output_uri}/digits"),
+        partial(write_dataset, validate_pairs(files).where(F.col("status") != "ok"), f"{output_uri}/faulty_pairs"),
+    )
     return published

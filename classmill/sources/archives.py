@@ -1,56 +1,112 @@
-"""ZIP archives as one row per member."""
+"""ZIP archives: extracting them into folders, and reading their members as rows.
+
+Of a name that is stored twice the later member counts. Every entry is inflated exactly once, in pieces, and an
+archive is *unreadable* if that fails for any of them.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
-import zipfile
+import posixpath
+import re
+import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from classmill.functions.batches import BATCH_BYTES, in_batches
-
-_MEMBER_SCHEMA = pa.schema(
-    {"archive_path": pa.string(), "member_name": pa.string(), "content": pa.binary(), "error": pa.string()}
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from classmill.functions.batches import BATCH_BYTES, chunks, in_batches
+from classmill.runtime import broadcast_if_small, checkpoint
+from classmill.sources.files import (
+    BYTES_PER_TASK,
+    OPEN_COST_BYTES,
+    file_openers,
+    locate_files,
+    open_folder,
+    reachable,
+    select_files,
 )
 
-_MAX_MEMBER_BYTES = 2 * 10**9
+_NAMES = {"archive_path": pa.string(), "member_name": pa.string(), "error": pa.string()}
+_MEMBER_SCHEMA = pa.schema(_NAMES | {"content": pa.binary()})
+_STAGED_SCHEMA = pa.schema(_NAMES | {"size_bytes": pa.int64(), "content_md5": pa.string(), "staged": pa.string()})
+_PORTION_SCHEMA = pa.schema({"file_path": pa.string(), "first": pa.int64(), "entries": pa.int64()})
+
+# What one cell of a Spark row can hold. Extraction has no such limit.
+_MAX_CELL_BYTES = 2 * 10**9
+_MAX_BROADCAST_ARCHIVES = 100_000
 
 # What the standard library raises for damaged, encrypted and unsupported archives.
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+_DAMAGED = (BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 # Names that are safe as they stand: plain folders without a dot, then a file with one. No such file can clash with
 # such a folder.
 _PLAIN_NAME = r"\A(?:[\w (),+-]{1,200}/){0,8}[\w (),+-]{1,100}\.[\w (),+.-]{1,100}\z"
 
 
+class _UnreadableError(Exception):
+    """A fault of an archive, as opposed to one of the place that is written to."""
+
+    def __str__(self) -> str:
+        return f"{type(self.__cause__).__name__}: {self.__cause__}"
+
+
 def is_archive(path: Column) -> Column:
     """Whether a path names a ZIP archive."""
     return path.endswith(".zip")
 
 
-def archive_members(files: DataFrame) -> DataFrame:
-    """``archive_path``, ``member_name`` and ``content`` for every file stored in the archives among ``files``.
+def extract_archives(spark: SparkSession, store_uri: str, target_uri: str) -> tuple[DataFrame, DataFrame]:
+    """Extract the archives under a folder to their ``extraction_path``. Returns the members and the unreadable ones.
+
+    Members have ``archive_path``, ``member_name``, ``size_bytes``, ``content_md5`` and ``file_path``. They and their
+    archives may be of any size: only ranges of entries are shuffled, so a large archive is shared among tasks, and
+    bytes go straight from archive to file. Files get their final names once their whole archive has proved sound.
+    """
+    archives, target = locate_files(spark, store_uri, is_archive(F.col("file_path"))), reachable(spark, target_uri)
+    portions = checkpoint(archives.mapInArrow(_divide, from_arrow_schema(_PORTION_SCHEMA)))
+    tasks = archives.rdd.getNumPartitions() + portions.where("first > 0").count()
+    dealt = portions.repartition(tasks, "file_path", "first").withColumn("folder", F.lit(reachable(spark, store_uri)))
+
+    system, root = open_folder(target)
+    staging = f"{root}_staging-{uuid.uuid4().hex}"
+    system.create_dir(staging)
+    try:
+        staged = checkpoint(dealt.mapInArrow(partial(_stage, target, staging), from_arrow_schema(_STAGED_SCHEMA)))
+        path = extraction_path(F.col("archive_path"), F.col("member_name"))
+        members = of_sound_archives(staged).drop("error").withColumn("file_path", path)
+        written = checkpoint(members.mapInArrow(partial(_publish, target), members.drop("staged").schema))
+    finally:
+        system.delete_dir(staging)
+    return written, unreadable_archives(staged)
+
 
-    Of a name that is stored twice the later member counts. An archive that cannot be read in full gives no members
-    but one row with an ``error``. The members are shuffled, so a huge archive does not keep later work in one task.
+def archive_members(files: DataFrame, wanted: str = "") -> DataFrame:
+    """``archive_path``, ``member_name`` and ``content`` of what is stored in the archives among some files.
+
+    The content is null unless the name has a match of the regular expression ``wanted`` and the bytes fit into a
+    row. An unreadable archive ends in a row with an ``error``; see ``of_sound_archives`` and ``unreadable_archives``.
     """
-    archives = files.where(is_archive(F.col("file_path"))).select("file_path", "content")
-    members = archives.mapInArrow(_extract, "archive_path string, member_name string, content binary, error string")
-    return members.hint("rebalance")
+    archives = select_files(files, is_archive(F.col("file_path")))
+    return archives.mapInArrow(partial(_read_members, wanted), from_arrow_schema(_MEMBER_SCHEMA))
+
+
+def unreadable_archives(members: DataFrame) -> DataFrame:
+    """Each ``archive_path`` that has an ``error``."""
+    return members.where(F.col("error").isNotNull()).groupBy("archive_path").agg(F.min("error").alias("error"))
+
+
+def of_sound_archives(members: DataFrame) -> DataFrame:
+    """The rows of all other archives. ``members`` is read more than once."""
+    unreadable = broadcast_if_small(unreadable_archives(members).drop("error"), _MAX_BROADCAST_ARCHIVES)
+    return members.join(unreadable, "archive_path", "left_anti")
 
 
 def extraction_path(archive_path: Column, member_name: Column) -> Column:
@@ -64,25 +120,94 @@ def extraction_path(archive_path: Column, member_name: Column) -> Column:
     return F.concat_ws("/", archive_path, F.when(member_name.rlike(_PLAIN_NAME), member_name).otherwise(escaped))
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    archives = (pair for batch in batches for pair in zip(batch["file_path"], batch["content"]))
-    return in_batches((row for path, data in archives for row in _members(path.as_py(), data.as_py())), _MEMBER_SCHEMA)
+def _open_archive(source: pa.NativeFile) -> ZipFile:
+    # For a small archive one read is cheaper than the many seeks.
+    seekable = io.BytesIO(source.read()) if source.size() <= OPEN_COST_BYTES else source
+    try:
+        return ZipFile(seekable)
+    except _DAMAGED as error:
+        raise _UnreadableError from error
 
 
-def _members(path: str, content: bytes) -> Iterator[tuple]:
+def _pieces(archive: ZipFile, entry: ZipInfo) -> Iterator[bytes]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        # Checking first costs a second pass, but lets members stream out instead of waiting in memory.
-        for entry in archive.infolist():
-            if entry.file_size > _MAX_MEMBER_BYTES:
-                raise ValueError(f"Member {entry.filename!r} does not fit one row")
-            with archive.open(entry) as member:
-                while member.read(BATCH_BYTES):
-                    pass
-    except _UNREADABLE as error:
-        yield path, None, None, f"{type(error).__name__}: {error}"
-        return
-    with archive:
-        for name in dict.fromkeys(archive.namelist()):
-            if not name.endswith("/"):
-                yield path, name, archive.read(name), None
+        with archive.open(entry) as member:
+            yield from iter(partial(member.read, BATCH_BYTES), b"")
+    except _DAMAGED as error:
+        raise _UnreadableError from error
+
+
+def _members(source: pa.NativeFile, portion: slice = slice(None)) -> Iterator[tuple[ZipInfo, Iterator[bytes]]]:
+    """The members among some entries of an archive, each with its bytes. What is left unread is still checked."""
+    with _open_archive(source) as archive:
+        for entry in archive.infolist()[portion]:
+            pieces = _pieces(archive, entry)
+            if archive.getinfo(entry.filename) is entry and not entry.filename.endswith("/"):
+                yield entry, pieces
+            for _ in pieces:
+                pass
+
+
+def _read_members(wanted: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for path, open_file in file_openers(batches):
+            with open_file() as source:
+                try:
+                    for entry, pieces in _members(source):
+                        is_kept = re.search(wanted, entry.filename) and entry.file_size <= _MAX_CELL_BYTES
+                        yield path, entry.filename, None, b"".join(pieces) if is_kept else None
+                except _UnreadableError as error:
+                    yield path, None, str(error), None
+
+    return in_batches(rows(), _MEMBER_SCHEMA)
+
+
+def _divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each archive's table of contents into portions for one task each. An unreadable one fails again there."""
+
+    def rows() -> Iterator[tuple[str, int, int]]:
+        for path, open_file in file_openers(batches):
+            with open_file() as source:
+                try:
+                    sizes = [entry.file_size + OPEN_COST_BYTES for entry in _open_archive(source).infolist()]
+                except _UnreadableError:
+                    sizes = [0]
+            for places in chunks(range(len(sizes)), sizes.__getitem__, BYTES_PER_TASK):
+                yield path, places[0], len(places)
+
+    return in_batches(rows(), _PORTION_SCHEMA)
+
+
+def _stage(target_uri: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, _ = open_folder(target_uri)
+
+    def copy(pieces: Iterator[bytes]) -> tuple[int, str, str]:
+        staged, digest = f"{staging}/{uuid.uuid4().hex}", hashlib.md5(usedforsecurity=False)
+        with system.open_output_stream(staged) as target:
+            for piece in pieces:
+                target.write(piece)
+                digest.update(piece)
+            return target.tell(), digest.hexdigest(), staged
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        portions = zip(batch["first"].to_pylist(), batch["entries"].to_pylist())
+        for (path, open_file), (first, entries) in zip(file_openers([batch]), portions):
+            with open_file() as source:
+                try:
+                    for entry, pieces in _members(source, slice(first, first + entries)):
+                        yield path, entry.filename, None, *copy(pieces)
+                except _UnreadableError as error:
+                    yield path, None, str(error), None, None, None
+
+    return in_batches((row for batch in batches for row in rows(batch)), _STAGED_SCHEMA)
+
+
+def _publish(target_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = open_folder(target_uri)
+    for batch in batches:
+        for staged, path in zip(batch["staged"].to_pylist(), batch["file_path"].to_pylist()):
+            # An earlier attempt of this task may have moved the file already.
+            if system.get_file_info(staged).is_file or not system.get_file_info(root + path).is_file:
+                system.create_dir(posixpath.dirname(root + path))
+                system.move(staged, root + path)
+        yield batch.drop_columns("staged")

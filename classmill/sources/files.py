@@ -1,15 +1,19 @@
-"""Whole files as rows of ``file_path`` and ``content``, listed, read and written by the executors.
+"""Whole files, listed, read and written by the executors.
 
 Spark's ``binaryFile`` source leaves out empty files and those whose name starts with ``_`` or ``.``, keeps its whole
 listing in one process, and cannot write. A picture store needs all three, so tasks reach the files through Arrow's
 file systems, which take their credentials from the executors' environment.
+
+A table of *files* has a ``file_path`` and either the ``content`` itself or the URI of the ``folder`` that the path is
+relative to. In the second form a file may be of any size.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from urllib.parse import quote
 
@@ -25,9 +29,9 @@ from classmill.sources.folders import exists, qualified
 _ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
 _FILE_SCHEMA = pa.schema({"file_path": pa.string(), "content": pa.binary()})
 
-# A reading task gets about this many bytes, where opening a file counts as reading 64 KB.
-_BYTES_PER_TASK = 128 * 2**20
-_OPEN_COST_BYTES = 64 * 2**10
+# A task gets about this many bytes, where opening a file counts as 64 KB.
+BYTES_PER_TASK = 128 * 2**20
+OPEN_COST_BYTES = 64 * 2**10
 
 
 def list_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -38,7 +42,7 @@ def list_files(spark: SparkSession, uri: str) -> DataFrame:
     """
     if not exists(spark, uri):
         raise FileNotFoundError(f"No folder at {uri}")
-    list_folders = partial(_list_folders, qualified(spark, uri))
+    list_folders = partial(_list_folders, reachable(spark, uri))
     folders, count, levels = small_frame(spark, [{"file_path": ""}], "file_path string"), 1, []
     while count:
         shared = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
@@ -49,16 +53,26 @@ def list_files(spark: SparkSession, uri: str) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def read_files(spark: SparkSession, uri: str, wanted: Column) -> DataFrame:
-    """The files under a folder whose ``file_path`` meets a condition. Others are never opened.
+def locate_files(spark: SparkSession, uri: str, wanted: Column) -> DataFrame:
+    """``file_path`` and ``folder`` of the files under a folder whose ``file_path`` meets a condition.
 
     Files are dealt to tasks by a hash of their path, so it does not matter how uneven the folders are.
     """
     listing = list_files(spark, uri).where(wanted)
-    cost = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
+    cost = listing.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(cost / BYTES_PER_TASK))
     paths = listing.select("file_path").repartition(tasks, "file_path")
-    return paths.mapInArrow(partial(_read_contents, qualified(spark, uri)), "file_path string, content binary")
+    return paths.withColumn("folder", F.lit(qualified(spark, uri)))
+
+
+def read_files(spark: SparkSession, uri: str, wanted: Column) -> DataFrame:
+    """The same files with their ``content``. Others are never opened."""
+    return locate_files(spark, uri, wanted).mapInArrow(_read_contents, "file_path string, content binary")
+
+
+def select_files(files: DataFrame, wanted: Column) -> DataFrame:
+    """The files that meet a condition, with just the columns that ``file_openers`` needs."""
+    return files.where(wanted).select("file_path", "content" if "content" in files.columns else "folder")
 
 
 def write_files(files: DataFrame, uri: str) -> DataFrame:
@@ -67,35 +81,65 @@ def write_files(files: DataFrame, uri: str) -> DataFrame:
     Existing files are overwritten, so a retried task or a second run leaves the same files. A path that would lead
     out of the folder fails the job.
     """
-    write = partial(_write_contents, qualified(files.sparkSession, uri))
+    write = partial(_write_contents, reachable(files.sparkSession, uri))
     return checkpoint(files.mapInArrow(write, files.drop("content").schema))
 
 
+def reachable(spark: SparkSession, uri: str) -> str:
+    """A folder's absolute URI, for tasks to open. Raises at once if Arrow has no file system for it."""
+    absolute = qualified(spark, uri)
+    try:
+        open_folder(absolute)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"This job opens single files through Arrow, which cannot reach {uri}: {error}") from error
+    return absolute
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of an absolute URI, and the folder's path there with a closing ``/``."""
     system, root = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
     return system, root.rstrip("/") + "/"
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    return (path for batch in batches for path in batch["file_path"].to_pylist())
+def file_openers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Callable[[], pa.NativeFile]]]:
+    """Inside a task, each file's path and a function that opens it for random access."""
+    folders: dict[str, tuple[fs.FileSystem, str]] = {}
+    for batch in batches:
+        paths = batch["file_path"].to_pylist()
+        if "content" in batch.column_names:
+            yield from zip(paths, (partial(pa.BufferReader, content.as_buffer()) for content in batch["content"]))
+            continue
+        for path, uri in zip(paths, batch["folder"].to_pylist()):
+            if uri not in folders:
+                folders[uri] = open_folder(uri)
+            system, root = folders[uri]
+            yield path, partial(system.open_input_file, root + path)
 
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(uri)
-    entries = (entry for folder in _paths(batches) for entry in system.get_file_info(fs.FileSelector(root + folder)))
-    rows = ((entry.path[len(root) :], entry.type == fs.FileType.Directory, entry.size) for entry in entries)
-    return in_batches(rows, _ENTRY_SCHEMA)
+    folders = (path for batch in batches for path in batch["file_path"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries(system, root + folder))
+    return in_batches(((path[len(root) :], *rest) for path, *rest in entries), _ENTRY_SCHEMA)
 
 
-def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = open_folder(uri)
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
+    """A mounted folder is streamed, however many files it has. Arrow gives any other folder's listing only whole."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.path, entry.is_dir(), entry.stat().st_size) for entry in entries)
+    else:
+        for entry in system.get_file_info(fs.FileSelector(folder)):
+            yield entry.path, entry.type == fs.FileType.Directory, entry.size
+
 
-    def read(path: str) -> tuple[str, bytes]:
-        with system.open_input_file(root + path) as source:
-            return path, source.read()
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contents() -> Iterator[tuple[str, bytes]]:
+        for path, open_file in file_openers(batches):
+            with open_file() as source:
+                yield path, source.read()
 
-    return in_batches(map(read, _paths(batches)), _FILE_SCHEMA)
+    return in_batches(contents(), _FILE_SCHEMA)
 
 
 def _write_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, uri: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, path = _locate(spark, uri)
+    system.mkdirs(path)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The URIs that fit a glob pattern, in order."""
     system, path = _locate(spark, pattern)

@@ -13,37 +13,43 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.batches import in_batches
-from classmill.functions.pixels import unpack
+from classmill.functions.batches import BATCH_BYTES, chunks, in_batches
+from classmill.functions.pixels import as_arrow_bytes, unpack
 from classmill.functions.predictions import one_hot
 from classmill.schemas import DIGIT_CLASS_COUNT
-from classmill.sources.files import read_files
+from classmill.sources.files import file_openers, locate_files, select_files
 
 # The ending and the magic number of each kind of file.
 IMAGES_ENDING, IMAGES_MAGIC = "-images.gz", 2051
 LABELS_ENDING, LABELS_MAGIC = "-labels.gz", 2049
 
 _HEADER_SCHEMA = pa.schema({"file_path": pa.string(), "magic": pa.int64(), "count": pa.int64()})
-_ITEM_SCHEMA = pa.schema(
-    {
-        "file_path": pa.string(),
-        "count": pa.int64(),
-        "item_index": pa.int64(),
-        "height": pa.int64(),
-        "width": pa.int64(),
-        "item": pa.binary(),
-    }
-)
+
+_KEPT_BYTES = 128 * 2**20
+_ITEM_OVERHEAD_BYTES = 100
+
+
+class _Block(NamedTuple):
+    """Consecutive items of one file."""
+
+    path: str
+    count: int
+    height: int
+    width: int
+    indices: np.ndarray
+    data: bytes
 
 
 def read_idx_files(spark: SparkSession, uri: str) -> DataFrame:
-    """``file_path`` and ``content`` of the image and label files under a folder."""
-    return read_files(spark, uri, _is_idx_file())
+    """The image and label files under a folder, which tasks open where they lie."""
+    return locate_files(spark, uri, _is_idx_file())
 
 
 def read_idx_images(spark: SparkSession, uri: str) -> DataFrame:
@@ -51,13 +57,13 @@ def read_idx_images(spark: SparkSession, uri: str) -> DataFrame:
 
     One task must inflate a file, but its items are shuffled, still packed, before any further work.
     """
-    images = _packed_images(read_files(spark, uri, F.col("file_path").endswith(IMAGES_ENDING))).hint("rebalance")
+    images = _packed_images(locate_files(spark, uri, F.col("file_path").endswith(IMAGES_ENDING))).hint("rebalance")
     return images.select("file_path", "item_index", "height", "width", unpack(F.col("item")).alias("pixels"))
 
 
 def read_idx_labels(spark: SparkSession, uri: str, class_count: int = DIGIT_CLASS_COUNT) -> DataFrame:
     """Every item of the readable label files under a folder, as ``label`` and ``one_hot``."""
-    labels = _labels(read_files(spark, uri, F.col("file_path").endswith(LABELS_ENDING))).drop("count")
+    labels = _labels(locate_files(spark, uri, F.col("file_path").endswith(LABELS_ENDING))).drop("count")
     return labels.withColumn("one_hot", one_hot(F.col("label"), class_count, "double"))
 
 
@@ -76,7 +82,7 @@ def attach_labels(files: DataFrame) -> DataFrame:
 
 def validate_pairs(files: DataFrame) -> DataFrame:
     """Each ``stem`` with its ``image_count``, ``label_count`` and ``status``: 'ok' or its first fault."""
-    headers = _contents(files, _is_idx_file()).mapInArrow(
+    headers = select_files(files, _is_idx_file()).mapInArrow(
         _read_headers, "file_path string, magic bigint, count bigint"
     )
     is_images = F.col("file_path").endswith(IMAGES_ENDING)
@@ -105,37 +111,38 @@ def _stem() -> Column:
     return F.left("file_path", F.length("file_path") - len(IMAGES_ENDING))
 
 
-def _contents(files: DataFrame, wanted: Column) -> DataFrame:
-    return files.where(wanted).select("file_path", "content")
-
-
-def _items(files: DataFrame, ending: str) -> DataFrame:
-    schema = "file_path string, count bigint, item_index bigint, height bigint, width bigint, item binary"
-    return _contents(files, F.col("file_path").endswith(ending)).mapInArrow(_read_items, schema)
+def _items(files: DataFrame, ending: str, item_type: str) -> DataFrame:
+    schema = f"file_path string, count bigint, height bigint, width bigint, item_index bigint, item {item_type}"
+    return select_files(files, F.col("file_path").endswith(ending)).mapInArrow(_read_items, schema)
 
 
 def _packed_images(files: DataFrame) -> DataFrame:
-    return _items(files, IMAGES_ENDING).withColumns({side: F.col(side).try_cast("int") for side in ("height", "width")})
+    sides = {side: F.col(side).try_cast("int") for side in ("height", "width")}
+    return _items(files, IMAGES_ENDING, "binary").withColumns(sides)
 
 
 def _labels(files: DataFrame) -> DataFrame:
-    label = F.conv(F.hex("item"), 16, 10).cast("int")
-    return _items(files, LABELS_ENDING).select("file_path", "count", "item_index", label.alias("label"))
-
-
-def _open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, tuple[int, ...] | None, gzip.GzipFile]]:
-    """Each file's path, its header if it is readable, and a stream at its first item. No file is unpacked whole."""
-    for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            layout = struct.Struct(">4I" if path.endswith(IMAGES_ENDING) else ">2I")
-            with gzip.GzipFile(fileobj=io.BytesIO(content.as_py())) as stream:
-                try:
-                    header = layout.unpack(stream.read(layout.size))
-                    readable = stream.seek(0, io.SEEK_END) >= layout.size + math.prod(header[1:])
+    return _items(files, LABELS_ENDING, "int").select("file_path", "count", "item_index", F.col("item").alias("label"))
+
+
+def _open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, tuple[int, ...] | None, BinaryIO | None]]:
+    """Each file's path and, if it is readable, its header and a stream at its first item.
+
+    Only its last bytes show whether a file is intact. One that is too large to keep until then is inflated twice.
+    """
+    for path, open_file in file_openers(batches):
+        layout = struct.Struct(">4I" if path.endswith(IMAGES_ENDING) else ">2I")
+        with open_file() as source, gzip.GzipFile(fileobj=source, mode="rb") as stream:
+            try:
+                header = layout.unpack(stream.read(layout.size))
+                announced = math.prod(header[1:])
+                body = io.BytesIO(stream.read(announced)) if announced <= _KEPT_BYTES else stream
+                readable = stream.seek(0, io.SEEK_END) >= layout.size + announced
+                if body is stream:
                     stream.seek(layout.size)
-                except (OSError, EOFError, zlib.error, struct.error):
-                    readable = False
-                yield path, header if readable else None, stream
+            except (gzip.BadGzipFile, EOFError, zlib.error, struct.error):
+                readable = False
+            yield (path, header, body) if readable else (path, None, None)
 
 
 def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +150,25 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return in_batches(rows, _HEADER_SCHEMA)
 
 
-def _read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for path, header, stream in _open_all(batches):
-            if header:
-                count, (height, width) = header[1], header[2:] or (1, 1)
-                yield from ((path, count, index, height, width, stream.read(height * width)) for index in range(count))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for path, header, body in _open_all(batches):
+        if header:
+            count, (height, width) = header[1], header[2:] or (1, 1)
+            step = 1 + BATCH_BYTES // (height * width + _ITEM_OVERHEAD_BYTES)
+            for first in range(0, count, step):
+                indices = np.arange(first, min(first + step, count))
+                yield _Block(path, count, height, width, indices, body.read(len(indices) * height * width))
+
 
-    return in_batches(rows(), _ITEM_SCHEMA)
+def _read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn whole blocks into columns: images as pieces of their bytes, and labels as integers."""
+    for chunk in chunks(_blocks(batches), lambda block: len(block.data) + len(block.indices) * _ITEM_OVERHEAD_BYTES):
+        *of_file, indices, data = zip(*chunk)
+        owners = np.repeat(np.arange(len(chunk)), list(map(len, indices)))
+        path, count, height, width = (pa.array(values).take(owners) for values in of_file)
+        if chunk[0].path.endswith(IMAGES_ENDING):
+            items = as_arrow_bytes(b"".join(data), height.to_numpy() * width.to_numpy())
+        else:
+            items = np.frombuffer(b"".join(data), np.uint8).astype(np.int32)
+        columns = {"file_path": path, "count": count, "height": height, "width": width}
+        yield pa.record_batch(columns | {"item_index": np.concatenate(indices), "item": items})

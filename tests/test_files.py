@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classmill.plans.picture_sets import publish_digits, unzip_archives
+from classmill.plans.picture_sets import archives_to_training_set, publish_digits, unzip_archives
 from classmill.queries.pictures import validate_idx_pairs
+from classmill.sources import archives, idx
 from classmill.sources.files import list_files, read_files, write_files
 from classmill.sources.idx import read_idx_images, read_idx_labels
 from tests import brute_force
-from tests.builders import frame, tuples, write_folder, zip_bytes
+from tests.builders import frame, largest_task, noise, png_bytes, tuples, write_folder, zip_bytes
 from tests.odd_tables import digit_store, picture_store
 
 FILES = "file_path string, content binary"
@@ -40,8 +41,8 @@ def test_unzip_writes_every_member_inside_its_archives_folder(spark, tmp_path):
     names = ["../../../escape.txt", "/rooted.txt", "a", "a/b.txt", "a.b", "a.b/c.d", "./a.b", "x" * 400, "..", "é.png"]
     store = picture_store() | {"z/names.zip": zip_bytes(*[(name, name.encode()) for name in names])}
     source, output = write_folder(tmp_path / "store", store), tmp_path / "out"
-    archives = {path: brute_force.unzip(content) for path, content in store.items() if path.endswith(".zip")}
-    members = {(path, name): data for path in archives for name, data in archives[path].items()}
+    unzipped = {path: brute_force.unzip(content) for path, content in store.items() if path.endswith(".zip")}
+    members = {(path, name): data for path in unzipped for name, data in unzipped[path].items()}
     expected = sorted((*key, len(data), md5(data).hexdigest()) for key, data in members.items())
 
     for _ in range(2):
@@ -56,7 +57,36 @@ def test_unzip_writes_every_member_inside_its_archives_folder(spark, tmp_path):
     assert tuples(unreadable) == [("z/damaged.zip",), ("z/nothing.zip",)]
 
 
-def test_digit_readers_give_the_items_of_readable_files(spark, tmp_path):
+def test_a_large_archive_is_shared_among_tasks_and_counts_only_if_all_of_it_is_sound(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "BYTES_PER_TASK", 200_000)
+    sound = zip_bytes(*[(f"{number % 25}.txt", b"member %d" % number) for number in range(30)])
+    source = write_folder(tmp_path / "store", {"a.zip": sound, "b.zip": sound.replace(b"member 29", b"damaged!!")})
+    listed = unzip_archives(spark, source, str(tmp_path / "out"))
+    assert largest_task(listed) < listed.count() == 25
+    assert files_under(tmp_path / "out/files") == {f"a.zip/{n % 25}.txt": b"member %d" % n for n in range(5, 30)}
+
+
+def test_a_member_too_large_for_a_row_costs_its_archive_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_MAX_CELL_BYTES", 100_000)
+    picture, large = png_bytes(noise(32, 32, 3)), bytes(20_000_000)
+    store = {"a.zip": zip_bytes(("dog_1.png", large), ("cat_1.png", picture))}
+    listed = unzip_archives(spark, write_folder(tmp_path / "store", store), str(tmp_path / "out"))
+    sums = [("cat_1.png", md5(picture).hexdigest()), ("dog_1.png", md5(large).hexdigest())]
+    assert tuples(listed.select("member_name", "content_md5")) == sums
+    pictures = archives_to_training_set(frame(spark, FILES, store.items()), str(tmp_path / "set"))
+    assert tuples(pictures.select("member_name")) == [("cat_1.png",)]
+
+
+def test_a_store_that_tasks_cannot_open_is_refused_at_the_start(spark, tmp_path, configure):
+    configure("fs.viewfs.mounttable.made-up.link./in", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="cannot reach viewfs"):
+        list_files(spark, "viewfs://made-up/in")
+
+
+@pytest.mark.parametrize("held_bytes", [1, 2**20])
+def test_digit_readers_give_the_items_of_readable_files(spark, tmp_path, monkeypatch, held_bytes):
+    monkeypatch.setattr(idx, "_KEPT_BYTES", held_bytes)
+    monkeypatch.setattr(idx, "BATCH_BYTES", held_bytes)
     folder = write_folder(tmp_path, digit_store())
     files = sorted(digit_store().items())
     readable = {path: parsed[1] for path, data in files if (parsed := brute_force.read_idx(path, data))}

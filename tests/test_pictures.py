@@ -9,13 +9,26 @@ import pytest
 
 from classmill.functions import pixels, png
 from classmill.operators.pictures import decode_pictures, pixels_to_features
+from classmill.plans.picture_serving import answer_requests
 from classmill.plans.picture_sets import archives_to_training_set
 from classmill.queries import pictures as queries
 from classmill.schemas import PICTURE_CLASSES
 from classmill.sources.datasets import read_table
 from classmill.sources.picture_folders import read_pictures
 from tests import brute_force
-from tests.builders import frame, noise, png_bytes, png_chunk, stored_files, stored_rows, tuples, write_folder
+from tests.builders import (
+    at,
+    frame,
+    noise,
+    picture_payload,
+    plain_png_bytes,
+    png_bytes,
+    png_chunk,
+    stored_files,
+    stored_rows,
+    tuples,
+    write_folder,
+)
 from tests.odd_tables import picture_store
 
 
@@ -69,6 +82,39 @@ def test_resizing_follows_the_lanczos_formula_and_keeps_one_colour(shape):
     assert (pixels.resize(np.broadcast_to(picture[0, 0], picture.shape), 32, 32) == picture[0, 0]).all()
 
 
+@pytest.mark.parametrize("filters", [[0, 1, 2], [2], [2, 2, 1], [4, 3, 2, 1, 0]])
+def test_strips_give_what_the_whole_picture_gives(monkeypatch, filters):
+    picture, palette = noise(41, 23, 1), noise(256, 3)
+    contents = [png_bytes(picture, filters), png_bytes(picture, filters, palette)]
+    at_once = decode(*contents)
+    assert np.array_equal(at_once[0], picture)
+    expected = [pixels.resize(pixels.to_rgb(whole), 8, 8) for whole in at_once]
+    monkeypatch.setattr(png, "_STRIP_BYTES", 100)
+    monkeypatch.setattr(pixels, "_VALUES_AT_ONCE", 50)
+    assert all(np.array_equal(pixels.whole(strips), whole) for strips, whole in zip(decode(*contents), at_once))
+    assert np.array_equal([pixels.resize(pixels.to_rgb(strips), 8, 8) for strips in decode(*contents)], expected)
+
+
+def test_pictures_of_any_size_are_resized_and_scored(spark):
+    def brightest_channel():
+        return lambda tensors: tensors.mean(axis=(1, 2))
+
+    sent = [plain_png_bytes(9500, 9500, [9, 0, 0]), plain_png_bytes(1, 1_000_001, [0, 9, 0])]
+    sent += [plain_png_bytes(1_000_001, 1, [0, 0, 9])]
+    requests = frame(spark, "picture_requests", [(n, at(1), 1, picture_payload(data)) for n, data in enumerate(sent)])
+    answers = answer_requests(brightest_channel, requests, ["red", "green", "blue"]).select("request_id", "result")
+    assert tuples(answers) == [(0, "red"), (1, "green"), (2, "blue")]
+
+
+def test_a_picture_too_large_for_a_row_is_told_from_a_damaged_one(spark, monkeypatch):
+    monkeypatch.setattr(png, "_STRIP_BYTES", 100)
+    monkeypatch.setattr("classmill.operators.pictures._MAX_ROW_VALUES", 1000)
+    intact = plain_png_bytes(30, 20, [1, 2, 3])
+    one_row_short = plain_png_bytes(31, 20, [1, 2, 3])[:33] + intact[33:]
+    decoded = decode_pictures(frame(spark, "content binary", [(intact,), (one_row_short,)]))
+    assert tuples(decoded.select("height", "width", "pixels")) == [(None, None, None), (30, 20, None)]
+
+
 def test_padding_centres_a_picture_on_white():
     assert pixels.pad_square(np.zeros((1, 4, 1), np.uint8))[:, 0, 0].tolist() == [255, 0, 255, 255]
 
