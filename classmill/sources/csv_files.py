@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,41 +17,73 @@ from pyspark.sql.types import StringType, StructType
 from classmill.functions.csv_text import DECIMAL, INTEGER, is_blank, line_fields, normal_name, typed_field
 from classmill.functions.general import column, computed_once, constant, quoted
 from classmill.operators.tables import normalize_columns
-from classmill.runtime import spread
-from classmill.sources.folders import qualified
+from classmill.runtime import fresh_folder, spread
+from classmill.sources.datasets import has_quoted_line_breaks
+from classmill.sources.hidden_files import expose_hidden_files, is_hidden, original_path, scanned_path
 
 # Inferred types, from the narrowest to the widest.
 _TYPES = ["int", "bigint", "double", "string"]
 
+# A file up to this size is read as one value and cut into lines by an expression.
+_WHOLE_FILE_BYTES = 4 * 2**20
 
-def read_lines(spark: SparkSession, uri: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
-    """The data lines of all CSV files under a folder, with paths relative to it. Pass a stream reader to watch it.
+
+def read_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """The data lines of all CSV files under a folder, whatever their names, with paths relative to it.
 
     Each file's first line is its header. A large file is split among tasks.
     """
-    text = (reader or spark.read).options(lineSep="\n", recursiveFileLookup=True).text(uri)
-    path, root, value = F.col("_metadata.file_path"), qualified(spark, uri).rstrip("/") + "/", F.col("value")
-    relative = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-    lines = text.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-    )
-    return lines.mapInArrow(_without_headers, "file_path string, line string").where(~is_blank(F.col("line")))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = F.col("_metadata.file_size") <= min(_WHOLE_FILE_BYTES, split_bytes)
+
+    def lines_under(folder: str) -> DataFrame:
+        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
+        named = files.select(scanned_path(spark, folder).alias("file_path"), "value")
+        numbered = named.select("file_path", F.posexplode(F.split("value", "\n")).alias("number", "value"))
+        lines = numbered.where(F.col("number") > 0).drop("number")
+        sizes = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        if sizes.where(~is_small).isEmpty():
+            return lines
+        return lines.unionByName(_split_lines(spark, spark.read, folder, ~is_small))
+
+    copies = fresh_folder(spark, "exposed")
+    return _data_lines(lines_under(uri), lines_under(copies) if expose_hidden_files(spark, uri, copies) else None)
+
+
+def watch_lines(spark: SparkSession, reader: DataStreamReader, uri: str, copies_uri: str) -> DataFrame:
+    """The same lines as a stream, from a folder and from the copies that ``expose_hidden_files`` makes for it."""
+    return _data_lines(*(_split_lines(spark, reader, folder, F.lit(True)) for folder in (uri, copies_uri)))
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the row with which a file's first block begins.
+def _data_lines(direct: DataFrame, copied: DataFrame | None) -> DataFrame:
+    path, value = F.col("file_path"), F.col("value")
+    lines = direct.where(~is_hidden(path))
+    if copied is not None:
+        lines = lines.unionByName(copied.withColumn("file_path", original_path(path)))
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return lines.select(path, line.alias("line")).where(~is_blank(F.col("line")))
 
-    No source numbers its lines, and the CSV source would take a record for the header if the first line is blank.
+
+def _split_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, uri: str, wanted: Column
+) -> DataFrame:
+    """All lines but the first of files of any size.
+
+    No splittable source numbers its lines, and the CSV source would take a record for the header if the first line
+    is blank. So a task marks where a first block begins. It is given one number per line; the text stays in the JVM.
     """
-    last = ""
-    for batch in filter(len, batches):
-        blocks = pc.if_else(batch["in_first_block"], batch["file_path"], "")
-        previous = pa.concat_arrays([pa.array([last], blocks.type), blocks[:-1]])
-        is_header = pc.and_(batch["in_first_block"], pc.not_equal(blocks, previous))
-        last = blocks[-1].as_py()
-        yield batch.filter(pc.invert(is_header)).drop_columns("in_first_block")
+    text = reader.options(lineSep="\n", recursiveFileLookup=True).text(uri).where(wanted)
+    first_block = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    is_header = F.arrow_udf(_begins_block, "boolean").asNondeterministic()(first_block)
+    return text.where(~is_header).select(scanned_path(spark, uri).alias("file_path"), "value")
+
+
+def _begins_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    last = np.zeros(1, np.int64)
+    for batch in batches:
+        blocks = np.concatenate([last, batch.to_numpy()])
+        last = blocks[-1:]
+        yield pa.array((blocks[1:] != blocks[:-1]) & (blocks[1:] != 0))
 
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
@@ -102,8 +134,16 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) ->
     """
     if schema is not None:
         return good_records(parse_lines(read_lines(spark, uri), schema))
+    return read_by_header(spark, uri, inferSchema=True)
+
+
+def read_by_header(spark: SparkSession, uri: str, **options: object) -> DataFrame:
+    """The columns that the files' header names, as text unless ``options`` for Spark's CSV source say otherwise."""
+    copies = fresh_folder(spark, "exposed")
+    folders = [uri, copies] if expose_hidden_files(spark, uri, copies) else [uri]
     padded = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    return normalize_columns(spark.read.csv(uri, header=True, inferSchema=True, recursiveFileLookup=True, **padded))
+    layout = {"header": True, "escape": '"', "multiLine": has_quoted_line_breaks(spark, folders)}
+    return normalize_columns(spark.read.csv(folders, recursiveFileLookup=True, **padded, **layout, **options))
 
 
 def header_names(deliveries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,6 @@ _FORMAT_OPTIONS = {
         "header": "true",
         "escape": '"',
         "lineSep": "\n",
-        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
@@ -31,6 +30,9 @@ _FORMAT_OPTIONS = {
     "parquet": {},
 }
 
+# Any number of whole fields, and then a quoted one that is not closed.
+_OPEN_QUOTE = r'\A(?:(?>\s*+"(?:[^"]++|"")*+"|(?!\s*+"))[^,]*+,)*+\s*+"(?:[^"]++|"")*+\z'
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``, under its declared schema if it has one."""
@@ -39,18 +41,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_dataset(
-    spark: SparkSession, uri: str, file_format: str = "parquet", schema: StructType | str | None = None
+    spark: SparkSession,
+    uri: str,
+    file_format: str = "parquet",
+    schema: StructType | str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read a dataset. Raises for an unknown format or a location that holds nothing."""
+    """Read a dataset. Raises for an unknown format or a location that holds nothing.
+
+    CSV files are split among tasks unless values contain line breaks. ``multi_line`` says whether they do; without
+    it an extra, parallel scan finds out.
+    """
     reader = spark.read.format(file_format).options(**_options(file_format))
     if not matches(spark, uri):
         raise FileNotFoundError(f"No dataset at {uri}")
     if file_format == "csv":
+        multi_line = has_quoted_line_breaks(spark, [uri]) if multi_line is None else multi_line
         # Empty fields are always null. So is any text equal to this option, by default "", so it must equal none.
-        reader = reader.option("nullValue", uuid.uuid4().hex).option("inferSchema", schema is None)
+        reader = reader.options(nullValue=uuid.uuid4().hex, inferSchema=schema is None, multiLine=multi_line)
     return (reader if schema is None else reader.schema(schema)).load(uri)
 
 
+def has_quoted_line_breaks(spark: SparkSession, uris: Sequence[str]) -> bool:
+    """Whether a line of some CSV files ends inside a quoted field, which then goes on in the next line."""
+    line = F.col("value")
+    lines = spark.read.text(list(uris), recursiveFileLookup=True)
+    return not lines.where(line.contains('"') & line.rlike(_OPEN_QUOTE)).isEmpty()
+
+
 def read_if_present(spark: SparkSession, uri: str, schema: str) -> DataFrame:
     """The columns of ``schema`` from a Parquet table that a job fills over time; no rows before its first write."""
     if not has_data(spark, uri):

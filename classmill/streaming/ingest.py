@@ -11,15 +11,18 @@ from classmill.operators.entities import valid_inserts
 from classmill.plans.entities import entity_table
 from classmill.runtime import cached, concurrently
 from classmill.schemas import CENSUS
-from classmill.sources.csv_files import good_records, parse_lines, read_lines, rejected_lines
+from classmill.sources.csv_files import good_records, parse_lines, rejected_lines, watch_lines
 from classmill.sources.datasets import read_if_present, write_dataset
+from classmill.sources.folders import make_folder
+from classmill.sources.hidden_files import expose_hidden_files
 from classmill.streaming.runner import Stream
 
 
 def start_census_ingest(stream: Stream) -> StreamingQuery:
     """Append the good lines of arriving CSV files to ``records`` and the others to ``quarantine``.
 
-    Records have no key, so each batch has a folder of its own in both tables, which a replay overwrites.
+    Records have no key, so each batch has a folder of its own in both tables, which a replay overwrites. Files
+    with names that Spark hides are taken in through their copies in ``exposed``.
     """
 
     def store(lines: DataFrame, batch: int) -> None:
@@ -30,7 +33,13 @@ def start_census_ingest(stream: Stream) -> StreamingQuery:
                 partial(write_dataset, rejected_lines(parsed), f"{stream.output_uri}/quarantine/batch={batch}"),
             )
 
-    return stream.start(read_lines(stream.spark, stream.input_uri, stream.reader()), store)
+    copies = f"{stream.output_uri}/exposed"
+    expose = partial(expose_hidden_files, stream.spark, stream.input_uri, copies)
+    make_folder(stream.spark, copies)
+    expose()
+    query = stream.start(watch_lines(stream.spark, stream.reader(), stream.input_uri, copies), store)
+    stream.repeat_beside(query, expose)
+    return query
 
 
 def ingested_records(spark: SparkSession, output_uri: str) -> DataFrame:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from classmill.schemas import TABLES
 
+logger = logging.getLogger(__name__)
+
 # By default Spark skips a new file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "1000000d"
 
@@ -27,6 +34,10 @@ class Stream:
     interval: str | None = None
     max_batch_bytes: int = 256 * 2**30
 
+    @property
+    def progress_uri(self) -> str:
+        return f"{self.output_uri}/_checkpoint"
+
     def reader(self) -> DataStreamReader:
         """A reader that takes every new file once, however old it is."""
         return self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=self.max_batch_bytes)
@@ -38,5 +49,23 @@ class Stream:
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each batch and its number. After a failure it gets the same batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output_uri}/_checkpoint")
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.progress_uri)
         return writer.foreachBatch(handle).trigger(**trigger).start()
+
+    def repeat_beside(self, query: StreamingQuery, action: Callable[[], object]) -> None:
+        """Call ``action`` once per interval for as long as a query runs, whether or not it has any batches."""
+        if not self.interval:
+            return
+        trigger = self.spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(self.interval)
+        seconds = max(trigger.intervalMs() / 1000, 1)
+
+        def repeat() -> None:
+            time.sleep(seconds)
+            while query.isActive:
+                try:
+                    action()
+                except (Py4JError, PySparkException, OSError):
+                    logger.exception("A step beside the stream from %s failed and will be retried", self.input_uri)
+                time.sleep(seconds)
+
+        Thread(target=repeat, daemon=True).start()

@@ -1,10 +1,12 @@
+import re
+
 import pytest
 from pyspark.sql.types import StructType
 
 from classmill.schemas import CENSUS
-from classmill.sources.csv_files import delivery_lines, read_csv, read_lines
+from classmill.sources.csv_files import delivery_lines, good_records, parse_lines, read_csv, read_lines, rejected_lines
 from classmill.sources.datasets import read_table
-from tests.builders import CSV_HEADER, PERSON, csv_line, stored_files, tuples, write_folder
+from tests.builders import CSV_HEADER, PERSON, csv_line, plan_of, stored_files, tuples, write_folder
 
 
 def test_files_give_the_same_lines_as_deliveries_in_a_table(spark, odd_dir, tmp_path):
@@ -35,3 +37,28 @@ def test_column_names_are_normalised_with_and_without_a_schema(spark, tmp_path,
     records = read_csv(spark, folder, schema and StructType.fromDDL(schema)).drop("file_path")
     assert records.dtypes == [("hours_per_week", "int"), ("share", "double"), ("name", "string")]
     assert tuples(records) == [(40, 0.5, "a b")]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "200"])
+def test_no_name_hides_a_delivery_and_every_line_is_accounted_for(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    names = ["_a=b/e.csv", "_late/d.csv", "_metadata.csv", "d/.c.csv", "d/_b.csv", "d/a.csv", "x/x/_x %20+.csv"]
+    content = "\n".join(["", csv_line(1), "short", CSV_HEADER])
+    markers = dict.fromkeys(["_SUCCESS", "d/_temporary/0/part.csv", "d/.other.csv.crc"], content)
+    parsed = parse_lines(read_lines(spark, write_folder(tmp_path, dict.fromkeys(names, content) | markers)), CENSUS)
+    assert tuples(good_records(parsed).select("file_path", "record_id")) == [(name, 1) for name in names]
+    rejected = tuples(rejected_lines(parsed).select("file_path", "line"))
+    assert rejected == [(name, line) for name in names for line in (CSV_HEADER, "short")]
+
+
+def test_hidden_files_count_when_the_schema_is_inferred(spark, tmp_path):
+    folder = write_folder(tmp_path, {"a.csv": "n\n1\n", "_b.csv": "n\n2.5\n"})
+    assert tuples(read_csv(spark, folder)) == [(1.0,), (2.5,)]
+
+
+def test_no_line_is_sent_to_python(spark, tmp_path, configure):
+    folder = write_folder(tmp_path, {"one.csv": "\n".join([CSV_HEADER, csv_line(1)])})
+    assert not re.search("Python|Arrow", plan_of(read_lines(spark, folder)))
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    [step] = re.findall(".*(?:Python|Arrow).*", plan_of(read_lines(spark, folder), "simple"))
+    assert "value" not in step
