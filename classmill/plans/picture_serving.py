@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.functions.general import utc_date
 from classmill.functions.json_text import reply_json
 from classmill.functions.predictions import class_name
 from classmill.models.network import ModelLoader, Network, score_with
@@ -22,16 +23,17 @@ from classmill.schemas import PICTURE_CLASSES, PICTURE_SHAPE
 from classmill.sources.append_table import AppendTable
 from classmill.tracking.registry import MODEL_COLUMNS, RegisteredModel, load_registered
 
-_REQUEST = "request_id bigint, model_name string, model_version int, run_id bigint"
-_KEYS = (*MODEL_COLUMNS, "request_id")
+_REQUEST = "request_id bigint, model_name string, model_version int, run_id bigint, audit_date date"
+_LAYOUT = {"keys": (*MODEL_COLUMNS, "request_id"), "ranges": ("request_id",), "partition_by": ("audit_date",)}
 
-REPLIES = AppendTable("replies", f"{_REQUEST}, failed boolean, result string, reply string", _KEYS, ["request_id"])
-FAILURES = AppendTable("failures", f"{_REQUEST}, reason string", _KEYS, ["request_id"])
+REPLIES = AppendTable("replies", f"{_REQUEST}, failed boolean, result string, reply string", **_LAYOUT)
+FAILURES = AppendTable("failures", f"{_REQUEST}, reason string", **_LAYOUT)
 
 
 def request_pictures(requests: DataFrame, adjustments: Sequence[Adjustment] = ()) -> DataFrame:
-    """Each request's ``status`` and decoded picture."""
-    parsed = parse_picture_requests(requests.select("request_id", "payload"))
+    """Each request's ``audit_date``, ``status`` and decoded picture."""
+    day = utc_date(F.col("received_at")).alias("audit_date")
+    parsed = parse_picture_requests(requests.select("request_id", day, "payload"))
     return decode_pictures(spread(parsed, source=requests), adjustments)
 
 
@@ -46,6 +48,7 @@ def answer_requests(
     name = class_name(F.col("prediction"), classes)
     return scored.select(
         "request_id",
+        "audit_date",
         failed.alias("failed"),
         F.when(~failed, name).alias("result"),
         F.when(~failed, reply_json(name)).alias("reply"),

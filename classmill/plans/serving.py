@@ -24,26 +24,29 @@ from classmill.sources.append_table import AppendTable
 from classmill.tracking.registry import MODEL_COLUMNS, RegisteredModel, load_registered
 
 _LINEAGE = "model_name string, model_version int, run_id bigint, audit_date date"
-_RANGES = ("audit_date", "request_id")
+_RANGES = ("request_id",)
+_FOLDERS = ("model_name", "audit_date")
 
 AUDIT = AppendTable(
     "audit",
     f"request_id bigint, pos int, {_LINEAGE}, input_json string, probability double, prediction int",
     keys=(*MODEL_COLUMNS, "request_id", "pos"),
     ranges=_RANGES,
-    partition_by=("model_name", "audit_date"),
+    partition_by=_FOLDERS,
 )
 REJECTS = AppendTable(
     "rejects",
     f"request_id bigint, pos int, {_LINEAGE}, reason string, feature string, input_json string",
     keys=(*MODEL_COLUMNS, "request_id", "pos"),
     ranges=_RANGES,
+    partition_by=_FOLDERS,
 )
 REPLIES = AppendTable(
     "replies",
     f"request_id bigint, {_LINEAGE}, result string, skipped array<int>, error string, reply string",
     keys=(*MODEL_COLUMNS, "request_id"),
     ranges=_RANGES,
+    partition_by=_FOLDERS,
 )
 
 

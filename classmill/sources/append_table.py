@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from classmill.runtime import small_frame
 from classmill.sources.datasets import append_dataset, read_if_present
-from classmill.sources.folders import has_data
+from classmill.sources.folders import exists, matches
+
+# The name that Spark gives the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class AppendTable:
     """The layout of a table that lies under its ``name`` in a job's output folder and has a single writer.
 
-    ``ranges`` are non-null columns that follow from the key, such as a request's date. Files are sorted by them,
-    and only stored rows within the new rows' range of each are searched for known keys, which spares old data.
+    The last column of ``partition_by`` is the day of a row. It must follow from the key, as must the non-null
+    ``ranges`` by which files are sorted. Known keys are then searched only in the folders of the new rows' days, and
+    there only within their ranges, so an append costs the same however long the table's history is.
     """
 
     name: str
@@ -30,15 +37,38 @@ class AppendTable:
         """The stored rows; none if the table is absent."""
         return read_if_present(spark, f"{folder}/{self.name}", self.schema)
 
+    def read_days(self, spark: SparkSession, folder: str, days: Iterable[date | int | None]) -> DataFrame:
+        """The stored rows of some days. No other day's folder is listed or opened."""
+        uri, (*outer, day_column) = f"{folder}/{self.name}", self.partition_by
+        parents = matches(spark, "/".join([uri, *(f"{name}=*" for name in outer)])) if outer else [uri]
+        names = [f"{day_column}={_NULL_FOLDER if day is None else day}" for day in days]
+        found = [path for parent in parents for name in names if exists(spark, path := f"{parent}/{name}")]
+        if not found:
+            return small_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).option("basePath", uri).parquet(*found).select(*self._columns)
+
     def append_new(self, rows: DataFrame, folder: str) -> None:
         """Append the rows whose key is not stored yet. Keys must be unique within ``rows``."""
-        spark, uri = rows.sparkSession, f"{folder}/{self.name}"
-        stored = self.read(spark, folder)
-        if has_data(spark, uri):
-            bounds = rows.agg(*[F.array(F.min(name), F.max(name)) for name in self.ranges]).first()
-            for name, (low, high) in zip(self.ranges, bounds):
-                stored = stored.where(F.col(name).between(low, high))
-            rows = rows.join(stored, list(self.keys), "left_anti")
+        uri = f"{folder}/{self.name}"
+        if exists(rows.sparkSession, uri):
+            rows = rows.join(self.neighbours(rows, folder), list(self.keys), "left_anti")
         # Rebalancing gathers small folders into few files and still divides a large one among many tasks.
-        rows = rows.select(*stored.columns).hint("rebalance", *self.partition_by)
+        rows = rows.select(*self._columns).hint("rebalance", *self.partition_by)
         append_dataset(rows.sortWithinPartitions(*self.partition_by, *self.ranges), uri, self.partition_by)
+
+    def neighbours(self, rows: DataFrame, folder: str) -> DataFrame:
+        """The stored rows on the days and within the ranges of ``rows``, which include all with the same keys."""
+        spark = rows.sparkSession
+        extremes = [F.array(F.min(name), F.max(name)) for name in self.ranges]
+        if self.partition_by:
+            days, *bounds = rows.agg(F.collect_set(F.struct(self.partition_by[-1])), *extremes).first()
+            stored = self.read_days(spark, folder, [day for [day] in days])
+        else:
+            bounds, stored = rows.agg(*extremes).first(), self.read(spark, folder)
+        for name, (low, high) in zip(self.ranges, bounds):
+            stored = stored.where(F.col(name).between(low, high))
+        return stored
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names

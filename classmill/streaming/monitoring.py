@@ -16,6 +16,7 @@ from classmill.runtime import cached
 from classmill.sources.append_table import AppendTable
 from classmill.sources.keyed_table import KeyedTable
 from classmill.streaming.runner import Stream
+from classmill.streaming.scoring import pin_model
 from classmill.tracking.registry import RegisteredModel
 
 _OUTCOMES = ("requests", "malformed", "records", "scored", "skipped", "positives")
@@ -25,7 +26,7 @@ _METRICS_SCHEMA = (
     "precision double, recall double, accuracy double"
 )
 
-_TALLIES = AppendTable("tallies", f"request_id bigint, {_DAILY_SCHEMA}", ["request_id"], ["audit_date", "request_id"])
+_TALLIES = AppendTable("tallies", f"request_id bigint, {_DAILY_SCHEMA}", ["request_id"], ["request_id"], ["audit_date"])
 
 
 def daily_counts(spark: SparkSession, output_uri: str) -> DataFrame:
@@ -44,13 +45,14 @@ def start_audit_counts(stream: Stream, registered: RegisteredModel) -> Streaming
         spark, batch = requests.sparkSession, F.col("batch")
         with cached(count_outcomes(audited_records(registered, requests), ["request_id", "audit_date"])) as tallies:
             _TALLIES.append_new(tallies.withColumn("batch", F.lit(number).cast("bigint")), stream.output_uri)
+            added = _TALLIES.neighbours(tallies, stream.output_uri).where(batch == number).drop("request_id")
         table = _daily_table(spark, stream.output_uri)
         stored = table.read()
         if stored.where(batch >= number).isEmpty():
-            added = _TALLIES.read(spark, stream.output_uri).where(batch == number).drop("request_id")
             sums = [F.max(batch).alias("batch"), *[F.sum(name).alias(name) for name in _OUTCOMES]]
             table.merge(stored.unionByName(added).groupBy("audit_date").agg(*sums))
 
+    pin_model(stream, registered)
     return stream.start(stream.rows("score_requests"), update)
 
 

@@ -1,4 +1,4 @@
-"""The continuous scorers. The model is loaded once, before the start, and serves the whole run.
+"""The continuous scorers. The model is loaded once, before the start, and an output folder keeps it across restarts.
 
 They keep no state in Spark, so they need no watermark and drop nothing as late: the output tables themselves refuse
 a request that they already hold, whether it was redelivered or its batch was replayed.
@@ -6,20 +6,59 @@ a request that they already hold, whether it was redelivered or its batch was re
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from classmill.models.logistic import LogisticModel
+from classmill.models.network import Network
+from classmill.models.tree import TreeModel
 from classmill.plans import picture_serving, serving
+from classmill.runtime import small_frame
+from classmill.sources.datasets import append_dataset, read_if_present
 from classmill.streaming.runner import Stream
-from classmill.tracking.registry import RegisteredModel
+from classmill.tracking.registry import RegisteredModel, load_registered
+
+_PIN_SCHEMA = "model_name string, model_version int"
 
 
 def start_request_scorer(stream: Stream, registered: RegisteredModel) -> StreamingQuery:
     """Answer and audit JSON requests as they arrive; see ``plans.serving`` for the output."""
+    registered.require(LogisticModel.kind, TreeModel.kind)
+    pin_model(stream, registered)
     requests = stream.rows("score_requests")
     return stream.start(requests, lambda batch, _: serving.serve(registered, batch, stream.output_uri))
 
 
 def start_picture_scorer(stream: Stream, registered: RegisteredModel) -> StreamingQuery:
     """Name the class of picture requests as they arrive; see ``plans.picture_serving`` for the output."""
+    registered.require(Network.kind)
+    pin_model(stream, registered)
     requests = stream.rows("picture_requests")
     return stream.start(requests, lambda batch, _: picture_serving.serve(registered, batch, stream.output_uri))
+
+
+def model_for(stream: Stream, registry: DataFrame, name: str, version: int | None = None) -> RegisteredModel:
+    """The given version of a model; else the one that the stream has used so far; else the highest."""
+    pinned = _pinned(stream)
+    return load_registered(registry, name, pinned[1] if version is None and pinned and pinned[0] == name else version)
+
+
+def pin_model(stream: Stream, registered: RegisteredModel) -> None:
+    """Store the model's name and version with a stream's progress. Raises if the stream began with another."""
+    pinned = _pinned(stream)
+    if pinned is None:
+        row = {"model_name": registered.name, "model_version": registered.version}
+        append_dataset(small_frame(stream.spark, [row], _PIN_SCHEMA), _pin_uri(stream))
+    elif pinned != (registered.name, registered.version):
+        raise ValueError(
+            f"The stream at {stream.output_uri} uses version {pinned[1]} of {pinned[0]!r}, and another model would "
+            "answer redelivered requests again. Start that model with an output folder of its own."
+        )
+
+
+def _pin_uri(stream: Stream) -> str:
+    return f"{stream.progress_uri}/model"
+
+
+def _pinned(stream: Stream) -> tuple[str, int] | None:
+    return read_if_present(stream.spark, _pin_uri(stream), _PIN_SCHEMA).first()

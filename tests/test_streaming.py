@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -9,12 +10,13 @@ from pathlib import Path
 
 import pytest
 
+from classmill import commands
 from classmill.plans import picture_serving, serving
 from classmill.plans.entities import entity_table
 from classmill.sources.datasets import read_table
 from classmill.streaming import ingest, monitoring, scoring
 from classmill.streaming.runner import Stream
-from classmill.tracking.registry import RegisteredModel, load_registered
+from classmill.tracking.registry import RegisteredModel, load_registered, register_model
 from tests.builders import CSV_HEADER, PERSON, at, csv_line, frame, income_model, tuples, write_folder
 
 MODEL = RegisteredModel("income", 1, 7, income_model())
@@ -124,3 +126,43 @@ def test_a_job_with_an_interval_keeps_running(spark, stream):
             assert entity_table(spark, stream.output_uri).read().count() == count
     finally:
         query.stop()
+
+
+def test_no_name_hides_a_census_file_before_or_after_the_start(spark, stream):
+    content, names = "\n".join([CSV_HEADER, csv_line(1)]), ["_late/d.csv", "d/.c.csv", "d/_b.csv", "d/a.csv"]
+
+    def taken():
+        return [path for [path] in tuples(ingest.ingested_records(spark, stream.output_uri).select("file_path"))]
+
+    write_folder(Path(stream.input_uri), dict.fromkeys(names[1:], content))
+    run_and_replay(stream, ingest.start_census_ingest)
+    assert taken() == names[1:]
+    query = ingest.start_census_ingest(replace(stream, interval="1 second"))
+    try:
+        write_folder(Path(stream.input_uri), {names[0]: content})
+        deadline = time.monotonic() + 60
+        while not any(batch.numInputRows for batch in query.recentProgress) and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert taken() == names
+
+
+@pytest.mark.parametrize(
+    ("watch", "table", "name"),
+    [
+        (commands.watch_requests, "score_requests", "income"),
+        (commands.watch_pictures, "picture_requests", "pictures_full"),
+    ],
+)
+def test_a_restart_after_a_newer_version_doubles_no_reply(spark, stream, odd_dir, tmp_path, watch, table, name):
+    model = load_registered(read_table(spark, odd_dir, "model_registry"), name).model
+    requests, places = read_table(spark, odd_dir, table), (stream.input_uri, stream.output_uri, f"{tmp_path}/registry")
+    for _ in range(2):
+        register_model(spark, places[-1], name, 7, model)
+        requests.write.mode("append").parquet(stream.input_uri)
+        watch(spark, *places, name).awaitTermination()
+    replies = spark.read.parquet(f"{stream.output_uri}/replies").select("request_id", "model_version")
+    assert tuples(replies) == tuples(requests.selectExpr("request_id", "1").distinct())
+    with pytest.raises(ValueError, match="uses version 1"):
+        watch(spark, *places, f"{name}:2")
