@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from classmill.functions.general import column, computed_once, lookup
 from classmill.functions.predictions import margin_label, sigmoid
+from classmill.operators.categories import fill_from_table
 from classmill.operators.features import FeatureRoles
 
+TERM_SCHEMA = "feature string, category string, weight double"
+
 
 class Term(NamedTuple):
     """The weight of a number, or of one category of a text feature."""
@@ -21,62 +25,113 @@ class Term(NamedTuple):
     category: str | None
     weight: float
 
-    @property
-    def name(self) -> str:
-        return self.feature if self.category is None else f"{self.feature}={self.category}"
+
+@dataclass(frozen=True)
+class RareTerms:
+    """A ``table`` of ``TERM_SCHEMA`` for the categories beyond what memory holds, and the ``features`` in it."""
+
+    features: tuple[str, ...]
+    table: DataFrame
+
+    def of(self, feature: str) -> DataFrame:
+        """One feature's ``category`` and ``weight``."""
+        return self.table.where(F.col("feature") == feature).select("category", "weight")
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Encoders and classifier in one: the terms list every category that the model knows."""
+    """Encoders and classifier in one: ``terms`` and, in a very large model, ``rare`` list every category it knows."""
 
     kind: ClassVar[str] = "logistic"
 
     roles: FeatureRoles
     intercept: float
     terms: tuple[Term, ...]
+    rare: RareTerms | None = None
+
+    @property
+    def rare_features(self) -> tuple[str, ...]:
+        return self.rare.features if self.rare else ()
 
     def weights(self, feature: str) -> dict[str | None, float]:
-        """A feature's weights by category; a number has one, under None."""
+        """A feature's weights in ``terms`` by category; a number has one, under None."""
         return {term.category: term.weight for term in self.terms if term.feature == feature}
 
+    def with_rare_weights(self, df: DataFrame) -> DataFrame:
+        """Join the columns that ``contribution`` needs for features with rare terms. Most models need none."""
+        for feature in self.rare_features:
+            if (name := _weight_column(feature)) not in df.columns:
+                held = df.withColumn(name, lookup(self.weights(feature), column(feature), "double"))
+                df = fill_from_table(held, name, column(feature), self.rare.of(feature))
+        return df
+
     def contribution(self, feature: str) -> Column:
         """What a feature adds to the margin; null if its value is null or a category that is not listed."""
+        if feature in self.rare_features:
+            return column(_weight_column(feature))
         if feature in self.roles.text:
             return lookup(self.weights(feature), column(feature), "double")
         return column(feature).cast("double") * self.weights(feature).get(None, 0.0)
 
-    def margin(self) -> Column:
-        """The log odds of label 1; null for a row that cannot be scored."""
-        return sum(map(self.contribution, self.roles.columns), F.lit(self.intercept))
+    def with_margin(self, df: DataFrame, name: str = "margin") -> DataFrame:
+        """Add the log odds of label 1; null for a row that cannot be scored."""
+        joined = self.with_rare_weights(df)
+        margin = sum(map(self.contribution, self.roles.columns), F.lit(self.intercept))
+        return computed_once(joined, {name: margin}).drop(*set(joined.columns) - set(df.columns))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` and ``prediction``; all null for a row that cannot be scored."""
         margin = F.col("margin")
-        scored = computed_once(df, {"margin": self.margin()})
-        return scored.withColumns({"probability": sigmoid(margin), "prediction": margin_label(margin)})
+        return self.with_margin(df).withColumns({"probability": sigmoid(margin), "prediction": margin_label(margin)})
+
+    def renamed(self, names: Mapping[str, str]) -> LogisticModel:
+        """The same model for input columns with other names."""
+        roles = FeatureRoles(*(tuple(names[name] for name in part) for part in (self.roles.columns, self.roles.text)))
+        terms = tuple(term._replace(feature=names[term.feature]) for term in self.terms)
+        rare = self.rare and RareTerms(
+            tuple(names[name] for name in self.rare.features), self.rare.table.replace(dict(names), subset="feature")
+        )
+        return LogisticModel(roles, self.intercept, terms, rare)
 
     def to_record(self) -> dict[str, Any]:
-        return {"intercept": self.intercept, "terms": [term._asdict() for term in self.terms]}
+        terms = [term._asdict() for term in self.terms]
+        return {"intercept": self.intercept, "terms": terms, "rare_features": self.rare_features}
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any], roles: FeatureRoles) -> LogisticModel:
         return cls(roles, record["intercept"], tuple(Term(**term) for term in record["terms"]))
 
 
-def margin_by_version(models: Mapping[int, LogisticModel], roles: FeatureRoles, version: Column) -> Column:
-    """Each row's margin under the model that its version names; null for any other version.
+def with_margin_by_version(
+    df: DataFrame, models: Mapping[int, LogisticModel], roles: FeatureRoles, name: str = "margin"
+) -> DataFrame:
+    """Add each row's margin under the model that its ``model_version`` names; null for any other version.
 
     The version is part of every lookup key, so the work per row does not grow with the number of live models.
     """
-    key = version.cast("string")
-    margin = lookup({str(number): model.intercept for number, model in models.items()}, key, "double")
+    version = F.col("model_version").cast("string")
+    margin = lookup({str(number): model.intercept for number, model in models.items()}, version, "double")
     for feature in roles.columns:
         weights = {number: model.weights(feature) for number, model in models.items()}
-        if feature in roles.text:
-            table = {f"{number}:{name}": weights[number][name] for number in models for name in weights[number]}
-            margin += lookup(table, F.concat(key, F.lit(":"), column(feature)), "double")
-        else:
+        if feature not in roles.text:
             table = {str(number): listed.get(None, 0.0) for number, listed in weights.items()}
-            margin += column(feature).cast("double") * lookup(table, key, "double")
-    return margin
+            margin += column(feature).cast("double") * lookup(table, version, "double")
+            continue
+        key = F.concat(version, F.lit(":"), column(feature))
+        table = {f"{number}:{value}": weights[number][value] for number in models for value in weights[number]}
+        weight = lookup(table, key, "double")
+        rare = [
+            model.rare.of(feature).withColumn("category", F.concat(F.lit(f"{number}:"), "category"))
+            for number, model in models.items()
+            if feature in model.rare_features
+        ]
+        if rare:
+            joined = _weight_column(feature)
+            df = fill_from_table(df.withColumn(joined, weight), joined, key, reduce(DataFrame.union, rare))
+            weight = column(joined)
+        margin += weight
+    return computed_once(df, {name: margin}).drop(*map(_weight_column, roles.text))
+
+
+def _weight_column(feature: str) -> str:
+    return f"_weight_of_{feature}"

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.general import column, computed_once
 from classmill.functions.predictions import margin_label
-from classmill.models.logistic import LogisticModel, margin_by_version
+from classmill.models.logistic import LogisticModel, with_margin_by_version
 from classmill.models.selection import TabularModel
 from classmill.operators.features import FeatureRoles
 from classmill.operators.requests import format_replies, is_record, request_records, sent_value
+from classmill.runtime import checkpoint
+
+# Models by version, in groups of which one at a time is in memory.
+VersionGroups = Iterable[Mapping[int, LogisticModel]]
 
 
 def score_records(model: TabularModel, requests: DataFrame) -> DataFrame:
     """``request_records`` with ``probability`` and ``prediction``, or the ``reason`` and first faulty ``feature``."""
-    scored = model.score(request_records(requests, model.roles))
+    records = request_records(requests, model.roles)
+    joined = model.with_rare_weights(records) if isinstance(model, LogisticModel) else records
+    scored, helpers = model.score(joined), set(joined.columns) - set(records.columns)
     fault = (
         F.when(F.col("malformed"), "malformed")
         .when(~is_record() | F.col("prediction").isNotNull(), None)
         .when(F.col("fields").isNull(), "not_object")
         .otherwise(F.coalesce(*[_fault(model, feature) for feature in model.roles.columns]))
     )
-    explained = computed_once(scored, {"_fault": F.split(fault, ":", 2)}).drop("fields")
+    explained = computed_once(scored, {"_fault": F.split(fault, ":", 2)}).drop("fields", *helpers)
     return explained.withColumns({"reason": F.get("_fault", 0), "feature": F.get("_fault", 1)}).drop("_fault")
 
 
@@ -37,27 +44,29 @@ def _fault(model: TabularModel, feature: str) -> Column:
     return fault
 
 
-def score_by_version(models: Mapping[int, LogisticModel], roles: FeatureRoles, requests: DataFrame) -> DataFrame:
+def score_by_version(groups: VersionGroups, roles: FeatureRoles, requests: DataFrame) -> DataFrame:
     """Answer each request with the model that its ``model_version`` names; the error is 'no_model' if there is none."""
-    version = F.col("model_version")
-    is_known = version.isin(*models)
-    routed = requests.select("request_id", version, F.when(is_known, F.col("payload")).alias("payload"))
-    prediction = margin_label(margin_by_version(models, roles, version))
-    scored = computed_once(request_records(routed, roles), {"prediction": prediction})
-    error = F.when(is_known, F.col("error")).otherwise("no_model")
-    return format_replies(scored, carry=["model_version"]).select("request_id", version, "result", error.alias("error"))
+    version, known = F.col("model_version"), []
+
+    def answer(models: Mapping[int, LogisticModel]) -> DataFrame:
+        known.extend(models)
+        scored = with_margin_by_version(request_records(_sent_to(models, requests), roles), models, roles)
+        replies = format_replies(scored.withColumn("prediction", margin_label(F.col("margin"))), ["model_version"])
+        return replies.select("request_id", version, "result", "error")
+
+    answered = _for_each_group(groups, answer)
+    unanswered = requests.where(version.isNull() | ~version.isin(known)).select("request_id", version).distinct()
+    return answered.unionByName(unanswered.withColumn("error", F.lit("no_model")), allowMissingColumns=True)
 
 
-def replay(models: Mapping[int, LogisticModel], newest: LogisticModel, requests: DataFrame) -> DataFrame:
+def replay(groups: VersionGroups, newest: LogisticModel, requests: DataFrame) -> DataFrame:
     """For each ``model_version``, count how the newest model's answers differ from those that were given."""
-    version, old, new = F.col("model_version"), F.col("old"), F.col("new")
-    sent = requests.where(version.isin(*models)).select("request_id", version, "payload")
-    records = request_records(sent, newest.roles).where(is_record())
-    as_sent = computed_once(records, {"old": margin_label(margin_by_version(models, newest.roles, version))})
-    return (
-        computed_once(as_sent, {"new": margin_label(newest.margin())})
-        .groupBy(version)
-        .agg(
+    old, new = (margin_label(F.col(name)) for name in ("old", "new"))
+
+    def compare(models: Mapping[int, LogisticModel]) -> DataFrame:
+        records = request_records(_sent_to(models, requests), newest.roles).where(is_record())
+        judged = newest.with_margin(with_margin_by_version(records, models, newest.roles, "old"), "new")
+        return judged.groupBy("model_version").agg(
             F.count("*").alias("records"),
             F.count_if(old.isNotNull() & new.isNotNull()).alias("scored_both"),
             F.count_if(old.isNotNull() & new.isNull()).alias("only_old"),
@@ -65,13 +74,28 @@ def replay(models: Mapping[int, LogisticModel], newest: LogisticModel, requests:
             F.count_if(old < new).alias("flipped_up"),
             F.count_if(old > new).alias("flipped_down"),
         )
-    )
+
+    return _for_each_group(groups, compare)
+
+
+def _sent_to(models: Mapping[int, LogisticModel], requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("model_version").isin(*models)).select("request_id", "model_version", "payload")
+
+
+def _for_each_group(groups: VersionGroups, apply: Callable[[Mapping[int, LogisticModel]], DataFrame]) -> DataFrame:
+    """The union of the groups' results. All but the last are computed at once, which releases their models."""
+    results: list[DataFrame] = []
+    for models in groups:
+        results[-1:] = map(checkpoint, results[-1:])
+        results.append(apply(models))
+    return reduce(DataFrame.unionByName, results or [apply({})])
 
 
 def unseen_categories(model: LogisticModel, requests: DataFrame) -> DataFrame:
     """Each text value that the model does not list: its records, its requests, and when it was first and last sent."""
     text_only = FeatureRoles.listed(model.roles.text, [])
     records = request_records(requests.select("request_id", "received_at", "payload"), text_only)
+    records = model.with_rare_weights(records)
     unseen = {name: F.when(model.contribution(name).isNull(), column(name)) for name in text_only.columns}
     cells = [F.struct(F.lit(name).alias("feature"), value.alias("category")) for name, value in unseen.items()]
     found = records.select("request_id", "received_at", F.inline(F.array(*cells))).where(F.col("category").isNotNull())

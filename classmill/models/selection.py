@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from classmill.functions.general import all_filled
 from classmill.models.logistic import LogisticModel
-from classmill.models.tabular_training import LogisticFit, TrainingSet, train_logistic, train_tree
+from classmill.models.tabular_training import LogisticFit, TrainingSet, train_logistic
 from classmill.models.tree import TreeModel
+from classmill.models.tree_training import train_tree
 from classmill.operators.curves import holdout_metrics
 from classmill.operators.metrics import CELLS, with_rates
 from classmill.runtime import concurrently
@@ -62,7 +63,7 @@ def sweep(
     """Fit a regression per penalty and a tree per depth, side by side. All trees are cut from the deepest."""
     fits = [partial(train_logistic, training, penalty) for penalty in penalties]
     if depths:
-        fits.append(partial(train_tree, training, max(depths)))
+        fits.append(partial(train_tree, training.records, training.encoder.roles, max(depths)))
     fitted = concurrently(training.vectors.sparkSession, *fits)
     regressions = [Candidate(f"reg-{reg}", "reg", float(reg), fit.model, fit) for reg, fit in zip(penalties, fitted)]
     trees = [Candidate(f"maxd-{depth}", "max_depth", depth, fitted[-1].cut(depth)) for depth in depths]

@@ -1,19 +1,23 @@
-"""Saving and loading models. A model of any kind is one Parquet row: its weights and its input schema or shape."""
+"""Saving and loading models. A model of any kind is one Parquet row: its weights and its input schema or shape.
+
+A regression with more categories than memory holds also has a table of their terms, which its row points to.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from classmill.models.logistic import LogisticModel
+from classmill.models.logistic import TERM_SCHEMA, LogisticModel, RareTerms
 from classmill.models.network import Network
 from classmill.models.tree import TreeModel
 from classmill.operators.features import FeatureRoles
-from classmill.runtime import small_frame
+from classmill.runtime import materialize, small_frame
 from classmill.sources.folders import has_data
 
 Model = LogisticModel | TreeModel | Network
@@ -25,9 +29,10 @@ MODEL_SCHEMA = (
     "negatives: bigint, positives: bigint>>, "
     "layers array<struct<kind: string, activation: string, shape: array<int>, "
     "weights: array<float>, bias: array<float>>>, "
-    "input_schema string, input_shape array<int>"
+    "input_schema string, input_shape array<int>, rare_features array<string>, rare_terms_uri string"
 )
 
+_RARE_TERMS = "_rare_terms/table"
 _TABULAR_KINDS = {model_type.kind: model_type for model_type in (LogisticModel, TreeModel)}
 
 
@@ -43,7 +48,14 @@ def model_frame(spark: SparkSession, model: Model) -> DataFrame:
     return small_frame(spark, [record], MODEL_SCHEMA)
 
 
-def model_from_record(record: Mapping[str, Any], default_roles: FeatureRoles | None = None) -> Model:
+def rare_terms_of(model: Model) -> DataFrame | None:
+    """The table that has to be stored beside a model's row, if there is one."""
+    return model.rare.table if isinstance(model, LogisticModel) and model.rare else None
+
+
+def model_from_record(
+    spark: SparkSession, record: Mapping[str, Any], default_roles: FeatureRoles | None = None
+) -> Model:
     """The model in a row. ``default_roles`` stand in for the input schema of a row that was saved without one."""
     if record["kind"] == Network.kind:
         return Network.from_record(record)
@@ -51,12 +63,21 @@ def model_from_record(record: Mapping[str, Any], default_roles: FeatureRoles | N
     roles = FeatureRoles.from_schema(StructType.fromJson(json.loads(saved_schema))) if saved_schema else default_roles
     if record["kind"] not in _TABULAR_KINDS or roles is None:
         raise ValueError(f"Cannot restore a model of kind {record['kind']!r} with input schema {saved_schema!r}")
-    return _TABULAR_KINDS[record["kind"]].from_record(record, roles)
+    model = _TABULAR_KINDS[record["kind"]].from_record(record, roles)
+    if not record.get("rare_features"):
+        return model
+    table = spark.read.schema(TERM_SCHEMA).parquet(record["rare_terms_uri"])
+    return replace(model, rare=RareTerms(tuple(record["rare_features"]), table))
 
 
 def save_model(spark: SparkSession, model: Model, uri: str) -> None:
     """Write a model to a folder, replacing what was there."""
+    if (rare_terms := rare_terms_of(model)) is not None:
+        # They may come from the very folder that is replaced.
+        rare_terms = materialize(rare_terms)
     model_frame(spark, model).write.mode("overwrite").parquet(uri)
+    if rare_terms is not None:
+        rare_terms.write.parquet(f"{uri}/{_RARE_TERMS}")
 
 
 def load_model(spark: SparkSession, uri: str) -> Model:
@@ -66,4 +87,4 @@ def load_model(spark: SparkSession, uri: str) -> Model:
         found = spark.read.schema(MODEL_SCHEMA).parquet(uri).where("kind IS NOT NULL").limit(2).toArrow().to_pylist()
     if len(found) != 1:
         raise ModelNotFoundError(f"No saved model at {uri}")
-    return model_from_record(found[0])
+    return model_from_record(spark, found[0] | {"rare_terms_uri": f"{uri}/{_RARE_TERMS}"})

@@ -1,50 +1,41 @@
-"""Fitting logistic regressions and decision trees with Spark ML.
+"""Fitting logistic regressions with Spark ML.
 
-The fitted estimators are turned into plain models, which are scored without UDFs and saved as one row.
+The fitted estimators are turned into plain models, which are scored without UDFs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
-from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.general import column
 from classmill.functions.predictions import sigmoid
-from classmill.models.logistic import LogisticModel, Term
-from classmill.models.tree import Node, TreeModel
-from classmill.operators.features import FeatureEncoder, FeatureRoles, Slot
-from classmill.runtime import checkpoint, fresh_folder, spread
-from classmill.schemas import SEED
+from classmill.models.logistic import TERM_SCHEMA, LogisticModel, RareTerms, Term
+from classmill.operators.features import FeatureEncoder, FeatureRoles
+from classmill.runtime import checkpoint, materialize, small_frame, spread
 
 # Below this size a partition costs more in scheduling, at every solver step, than it saves in computing.
 _MIN_PARTITION_ROWS = 20_000
 
 _MAX_NEWTON_STEPS = 30
 
-# Candidate thresholds per number. Amounts that are mostly zero need many to have any among their large values.
-TREE_BINS = 256
-
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``label`` and ``features`` with an indicator for every category, shared by any number of fits.
+    """``vectors`` of ``label`` and ``features`` with an indicator for every category, shared by any number of fits.
 
-    ``attributes`` is Spark ML's description of the slots. It is kept off the column, where every task would carry it.
+    ``records`` are the rows that they were made from.
     """
 
-    roles: FeatureRoles
-    slots: Sequence[Slot]
-    attributes: dict[str, Any]
+    encoder: FeatureEncoder
+    records: DataFrame
     vectors: DataFrame
     rows: int
 
@@ -54,13 +45,14 @@ class LogisticFit:
     """A fitted model, the terms that were free to vary, and the value of the objective that was reached."""
 
     model: LogisticModel
-    fitted_terms: tuple[Term, ...]
+    fitted_terms: DataFrame
     objective: float | None
 
-    def coefficients(self) -> list[dict[str, str | float]]:
+    def coefficients(self) -> DataFrame:
         """The intercept and each fitted ``weight`` under the name of its ``term``."""
-        terms = [Term("intercept", None, self.model.intercept), *self.fitted_terms]
-        return [{"term": term.name, "weight": term.weight} for term in terms]
+        first = {"feature": "intercept", "weight": self.model.intercept}
+        terms = small_frame(self.fitted_terms.sparkSession, [first], TERM_SCHEMA).unionByName(self.fitted_terms)
+        return terms.select(F.concat_ws("=", "feature", "category").alias("term"), "weight")
 
 
 def training_set(train: DataFrame, roles: FeatureRoles, categories_from: DataFrame | None = None) -> TrainingSet:
@@ -69,14 +61,14 @@ def training_set(train: DataFrame, roles: FeatureRoles, categories_from: DataFra
     The vectors are checkpointed, so the solvers' many passes carry no lineage and a lost executor costs little.
     """
     encoder = FeatureEncoder.fit(train if categories_from is None else categories_from, roles, drop_last=False)
-    slots = encoder.slots()
     # Told that there are two classes, the estimators need no pass to count them.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     encoded = encoder.assemble(spread(train.select(*roles.columns, "label"))).select(label, "features")
-    vectors = checkpoint(encoded.withMetadata("features", {"ml_attr": {"num_attrs": len(slots)}}))
+    # Spark ML's description of every slot is taken off the column, where each task would carry it.
+    vectors = checkpoint(encoded.withMetadata("features", {"ml_attr": {"num_attrs": encoder.size}}))
     rows = vectors.count()
     partitions = max(math.ceil(rows / _MIN_PARTITION_ROWS), 2)
-    return TrainingSet(roles, slots, encoded.schema["features"].metadata, vectors.coalesce(partitions), rows)
+    return TrainingSet(encoder, train, vectors.coalesce(partitions), rows)
 
 
 def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
@@ -84,20 +76,33 @@ def train_logistic(training: TrainingSet, reg: float = 0.0) -> LogisticFit:
 
     Under a penalty each text feature's rarest category is the baseline, with weight 0. Without one a baseline does
     not change the fit, and the solver needs about a third of the passes when there is none.
+
+    Every category gets its own weight, however many there are. Only the solver's numbers are ever all in memory.
     """
-    free, vectors = np.ones(len(training.slots)), training.vectors.withColumnRenamed("features", "free")
+    encoder, spark = training.encoder, training.vectors.sparkSession
+    baselines, vectors = [], training.vectors.withColumnRenamed("features", "free")
     if reg:
-        rarest = {feature: place for place, (feature, category) in enumerate(training.slots) if category is not None}
-        free[list(rarest.values())] = 0
+        baselines = [encoder.starts[name] + width - 1 for name in encoder.roles.text if (width := encoder.width(name))]
+        free = np.ones(encoder.size)
+        free[baselines] = 0
         vectors = ElementwiseProduct(scalingVec=free, inputCol="features", outputCol="free").transform(training.vectors)
 
-    weights, intercept, objective = np.zeros(len(free)), 0.0, None
+    weights, intercept, objective = np.zeros(encoder.size), 0.0, None
     if training.rows:
         fitted = LogisticRegression(featuresCol="free", regParam=reg, family="binomial").fit(vectors)
         weights, intercept = fitted.coefficients.toArray(), fitted.intercept
         objective = fitted.summary.objectiveHistory[-1]
-    terms = tuple(Term(*slot, weight) for slot, weight in zip(training.slots, weights.tolist()))
-    return LogisticFit(LogisticModel(training.roles, intercept, terms), tuple(compress(terms, free)), objective)
+
+    terms = {place: Term(*slot, weights.item(place)) for place, slot in encoder.slots().items()}
+    varied = small_frame(spark, [terms[place]._asdict() for place in terms if place not in baselines], TERM_SCHEMA)
+    rare = None
+    if encoder.index.overflow is not None:
+        solution = spark.createDataFrame(pa.table({"place": np.arange(encoder.size), "weight": weights}))
+        table = materialize(encoder.overflow_slots().join(solution, "place"))
+        features = tuple(name for name, held in encoder.index.held.items() if len(held) < encoder.width(name))
+        rare = RareTerms(features, table.drop("place"))
+        varied = varied.unionByName(table.where(~F.col("place").isin(baselines)).drop("place"))
+    return LogisticFit(LogisticModel(encoder.roles, intercept, tuple(terms.values()), rare), varied, objective)
 
 
 def train_logistic_on_number(train: DataFrame, feature: str) -> LogisticFit:
@@ -117,8 +122,9 @@ def train_logistic_on_number(train: DataFrame, feature: str) -> LogisticFit:
         else:
             weights, objective, step = weights + step, loss, next_step
     intercept, weight = (weights + step).tolist()
-    terms = (Term(feature, None, weight),)
-    return LogisticFit(LogisticModel(FeatureRoles.listed([], [feature]), intercept, terms), terms, objective)
+    term = Term(feature, None, weight)
+    model = LogisticModel(FeatureRoles.listed([], [feature]), intercept, (term,))
+    return LogisticFit(model, small_frame(train.sparkSession, [term._asdict()], TERM_SCHEMA), objective)
 
 
 def _newton_step(counts: DataFrame, weights: np.ndarray) -> tuple[float | None, np.ndarray]:
@@ -135,33 +141,3 @@ def _newton_step(counts: DataFrame, weights: np.ndarray) -> tuple[float | None,
     gradient, hessian = np.array(sums[:2]), np.reshape(sums[2:], (2, 2))
     scale = np.sqrt(np.maximum(hessian.diagonal(), 1e-100))
     return loss, np.linalg.pinv(hessian / np.outer(scale, scale)) @ (gradient / scale) / scale
-
-
-def train_tree(training: TrainingSet, max_depth: int = 3) -> TreeModel:
-    """Grow a greedy Gini tree whose tests compare a number with a threshold or a text with one category.
-
-    This uses the regression tree: the variance of a 0/1 label is half its Gini impurity, so the splits are the
-    same. The classifier would merge sibling leaves that predict the same class and lose their probabilities.
-    """
-    if not training.rows:
-        return TreeModel(training.roles, (Node(1, None, None, None, 0, 0),))
-    spark, vectors = training.vectors.sparkSession, training.vectors.withMetadata("features", training.attributes)
-    folder = fresh_folder(spark, "tree")
-    DecisionTreeRegressor(maxDepth=max_depth, maxBins=TREE_BINS, seed=SEED).fit(vectors).save(folder)
-    saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
-    return TreeModel(training.roles, tuple(sorted(_nodes_below(saved, training.slots, saved[0], 1))))
-
-
-def _nodes_below(saved: dict[int, Row], slots: Sequence[Slot], row: Row, number: int) -> Iterator[Node]:
-    """The nodes of a subtree in Spark ML's saved form, which is the only public view of them."""
-    rows, positives = (int(value) for value in row.impurityStats[:2])
-    if row.leftChild < 0:
-        yield Node(number, None, None, None, rows - positives, positives)
-        return
-    feature, category = slots[row.split.featureIndex]
-    goes_left = row.split.leftCategoriesOrThreshold[0]
-    yield Node(number, feature, category, goes_left if category is None else None, rows - positives, positives)
-    left_passes = category is None or goes_left == 1
-    passed, failed = (row.leftChild, row.rightChild) if left_passes else (row.rightChild, row.leftChild)
-    yield from _nodes_below(saved, slots, saved[passed], 2 * number)
-    yield from _nodes_below(saved, slots, saved[failed], 2 * number + 1)

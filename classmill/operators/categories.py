@@ -49,8 +49,9 @@ class CategoryIndex:
     overflow: DataFrame | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_held: int = MAX_HELD_CATEGORIES) -> CategoryIndex:
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_held: int | None = None) -> CategoryIndex:
         """Learn the numbering, bringing at most ``max_held`` values into memory."""
+        max_held = MAX_HELD_CATEGORIES if max_held is None else max_held
         found = count_categories(df, columns).take(max_held + 1) if columns else []
         overflow, overflow_sizes = None, {}
         if len(found) > max_held:
@@ -72,20 +73,23 @@ class CategoryIndex:
         indexed = computed_once(df, indices)
         for name, values in self.held.items():
             if self.sizes[name] > len(values):
-                indexed = self._join_overflow(indexed, name)
+                rare = self.overflow.where(F.col("column_name") == name).select("category", "category_index")
+                indexed = fill_from_table(indexed, index_column(name), column(name), rare)
         return indexed
 
-    def _join_overflow(self, df: DataFrame, name: str) -> DataFrame:
-        # Nulls and the frequent values, which are held, need no partner. A salt scatters them over the join's tasks.
-        index = column(index_column(name))
-        plain = [column(field.name) for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
-        salt = F.when(index.isNull() & column(name).isNotNull(), 0).otherwise(F.xxhash64(*plain))
-        rare = self.overflow.where(F.col("column_name") == name).selectExpr(
-            "category AS _value", "0L AS _salt", "category_index AS _index"
-        )
-        keyed = df.withColumn("_key", F.struct(column(name).alias("_value"), salt.alias("_salt")))
-        joined = keyed.join(rare.select(F.struct("_value", "_salt").alias("_key"), "_index"), "_key", "left")
-        return joined.withColumn(index_column(name), F.coalesce(index, "_index")).drop("_key", "_index")
+
+def fill_from_table(df: DataFrame, name: str, key: Column, table: DataFrame) -> DataFrame:
+    """Where column ``name`` is null, take its value from a table of any size with two columns: keys and values.
+
+    Null keys and the frequent ones, which have their value already, need no partner. A salt scatters them over the
+    join's tasks.
+    """
+    plain = [column(field.name) for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
+    salt = F.when(column(name).isNull() & key.isNotNull(), 0).otherwise(F.xxhash64(*plain))
+    keyed = df.withColumn("_key", F.struct(key.alias("text"), salt.alias("salt")))
+    entries = table.toDF("text", "_found").selectExpr("struct(text, 0L AS salt) AS _key", "_found")
+    joined = keyed.join(entries, "_key", "left")
+    return joined.withColumn(name, F.coalesce(column(name), "_found")).drop("_key", "_found")
 
 
 def index_label(df: DataFrame, label: str, positive: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, NumericType, StringType, StructField, StructType
 
-from classmill.functions.general import all_filled, column
+from classmill.functions.general import all_filled, column, lookup
 from classmill.operators.categories import CategoryIndex, index_column
 from classmill.schemas import CENSUS
 
@@ -80,21 +80,35 @@ class FeatureEncoder:
         """The number of places that a feature takes."""
         return max(self.index.sizes[name] - self.drop_last, 0) if name in self.roles.text else 1
 
-    def slots(self) -> list[Slot]:
-        """The meaning of each place of the vector. Raises if there are more than fit in memory."""
-        if self.index.overflow is not None:
-            raise ValueError(f"Too many categories for a model to hold; leave out id-like columns: {self.index.sizes}")
-        return [
-            (name, category)
-            for name in self.roles.columns
-            for category in (self.index.held[name][: self.width(name)] if name in self.roles.text else [None])
-        ]
+    @property
+    def starts(self) -> dict[str, int]:
+        """The first place of each feature."""
+        return dict(zip(self.roles.columns, accumulate(map(self.width, self.roles.columns), initial=0)))
+
+    @property
+    def size(self) -> int:
+        return sum(map(self.width, self.roles.columns))
+
+    def slots(self) -> dict[int, Slot]:
+        """The meaning of each place of the vector, except for the places of categories in the index's overflow."""
+        return {
+            start + offset: (name, category)
+            for name, start in self.starts.items()
+            for offset, category in enumerate(self.index.held.get(name, [None])[: self.width(name)])
+        }
+
+    def overflow_slots(self) -> DataFrame:
+        """The ``place``, ``feature`` and ``category`` of all others. The index must have an overflow."""
+        feature, index = F.col("column_name"), F.col("category_index")
+        widths = {name: self.width(name) for name in self.roles.text}
+        placed = self.index.overflow.where(index < lookup(widths, feature, "int"))
+        place = lookup(self.starts, feature, "int") + index
+        return placed.select(place.alias("place"), feature.alias("feature"), "category")
 
     def sparse(self, df: DataFrame, invalid: Invalid = "error") -> DataFrame:
         """Add the vector as plain columns: its ``size``, its non-zero ``positions`` and their ``entries``."""
-        starts = list(accumulate(map(self.width, self.roles.columns), initial=0))
         positions, entries = [], []
-        for name, start in zip(self.roles.columns, starts):
+        for name, start in self.starts.items():
             if name in self.roles.text:
                 index = column(index_column(name))
                 position, entry = index + start, (index < self.width(name)).cast("double")
@@ -104,7 +118,7 @@ class FeatureEncoder:
             entries.append(entry)
         return self._indexed(df, invalid).select(
             *map(column, df.columns),
-            F.lit(starts[-1]).alias("size"),
+            F.lit(self.size).alias("size"),
             F.array_remove(F.array(*positions), -1).alias("positions"),
             F.array_remove(F.array(*entries), 0.0).alias("entries"),
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ from classmill.operators.metrics import counts_and_loss
 from classmill.operators.multiclass import accuracy_and_loss
 from classmill.operators.pictures import screen_tensors, usable
 from classmill.operators.splits import holdout_rows
-from classmill.runtime import concurrently, small_frame, spread
+from classmill.runtime import checkpoint, concurrently, small_frame, spread
 from classmill.schemas import PICTURE_CLASSES, PICTURE_SHAPE
-from classmill.tracking.registry import RegisteredModel, load_models
+from classmill.tracking.registry import RegisteredModel, load_in_groups, load_registered
 from classmill.tracking.runs import Run
 from classmill.tracking.workspace import Workspace
 
@@ -30,12 +31,23 @@ _SCORES = "accuracy double, loss double, is_best boolean"
 
 
 def compare_tabular_models(registry: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Evaluate all regressions and trees, in one scan, on the labelled records that every one of them can score."""
-    entries = _at_least_one(load_models(registry.where(F.col("kind").isin(LogisticModel.kind, TreeModel.kind))))
-    scored = score_together([entry.model for entry in entries], labelled, ["label"])
-    rows = _ranked(entries, counts_and_loss(scored, ["model"]))
+    """Evaluate all regressions and trees on the labelled records that every one of them can score.
+
+    Each group of models that fits into memory takes one scan. If there are several, a first round finds the records.
+    """
+    tabular = registry.where(F.col("kind").isin(LogisticModel.kind, TreeModel.kind))
+    groups = list(islice(load_in_groups(tabular), 2))
+    if len(groups) > 1:
+        for entries in load_in_groups(tabular):
+            scored = score_together([entry.model for entry in entries], labelled, labelled.columns)
+            labelled = checkpoint(scored.where(F.col("model") == 0).select(*labelled.columns))
+        groups = load_in_groups(tabular)
+    rows = []
+    for entries in groups:
+        scored = score_together([entry.model for entry in entries], labelled, ["label"])
+        rows += _per_model(entries, counts_and_loss(scored, ["model"]))
     counts = "records bigint, tp bigint, fp bigint, tn bigint, fn bigint"
-    return small_frame(labelled.sparkSession, rows, f"{_MODEL}, {counts}, {_SCORES}")
+    return small_frame(labelled.sparkSession, _ranked(rows), f"{_MODEL}, {counts}, {_SCORES}")
 
 
 def compare_networks(workspace: Workspace, registry: DataFrame, tensors: DataFrame, release_name: str) -> DataFrame:
@@ -43,35 +55,41 @@ def compare_networks(workspace: Workspace, registry: DataFrame, tensors: DataFra
 
     The winner becomes the next version of ``release_name``; the run's report ``best_model`` says which it was.
     """
-    spark, run = workspace.spark, Run(release_name, "comparison")
-    networks = load_models(registry.where(F.col("kind") == Network.kind))
-    entries = _at_least_one([entry for entry in networks if entry.model.input_shape == PICTURE_SHAPE])
+    spark, run, rows = workspace.spark, Run(release_name, "comparison"), []
     pictures = spread(holdout_rows(usable(screen_tensors(tensors))).select("label", "pixels"))
-    scored = score_with_each(pictures, [entry.model for entry in entries], PICTURE_SHAPE, ["label"])
-    rows = _ranked(entries, accuracy_and_loss(scored, len(PICTURE_CLASSES), ["model"]))
+    for networks in load_in_groups(registry.where(F.col("kind") == Network.kind)):
+        if entries := [entry for entry in networks if entry.model.input_shape == PICTURE_SHAPE]:
+            scored = score_with_each(pictures, [entry.model for entry in entries], PICTURE_SHAPE, ["label"])
+            rows += _per_model(entries, accuracy_and_loss(scored, len(PICTURE_CLASSES), ["model"]))
+    rows = _ranked(rows)
 
-    best, winner = next((row, entry) for row, entry in zip(rows, entries) if row["is_best"])
+    best = next(row for row in rows if row["is_best"])
     lists = {name: [row[name] for row in rows] for name in ("model_name", "model_version", "accuracy", "loss")}
     record = small_frame(spark, [best | {"run_id": run.run_id}], f"{_MODEL}, run_id bigint")
-    concurrently(spark, partial(workspace.log, {run: lists}), partial(workspace.report, run, best_model=record))
-    workspace.register(release_name, run, winner.model)
+    winner, *_ = concurrently(
+        spark,
+        partial(load_registered, registry, best["model_name"], best["model_version"]),
+        partial(workspace.log, {run: lists}),
+        partial(workspace.report, run, best_model=record),
+    )
+    workspace.register(release_name, run, winner.model, f"Best of {len(rows)}: {winner.name}, version {winner.version}")
     return small_frame(spark, rows, f"{_MODEL}, pictures bigint, {_SCORES}")
 
 
-def _at_least_one(entries: list[RegisteredModel]) -> list[RegisteredModel]:
-    if not entries:
-        raise ModelNotFoundError("The registry holds no model that can score this data")
-    return entries
-
-
-def _ranked(entries: Sequence[RegisteredModel], results: DataFrame) -> list[dict[str, Any]]:
-    """One row per model, also without data, with ``is_best`` true in exactly one."""
+def _per_model(entries: Sequence[RegisteredModel], results: DataFrame) -> list[dict[str, Any]]:
+    """One row per model, also without data."""
     found = {row.model: row.asDict() for row in results.collect()}
     without_rows = {field.name: 0 if field.dataType == LongType() else None for field in results.schema}
-    rows = [
+    return [
         found.get(place, without_rows) | {"model_name": entry.name, "model_version": entry.version}
         for place, entry in enumerate(entries)
     ]
+
+
+def _ranked(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
+    """The rows with ``is_best`` true in exactly one."""
+    if not rows:
+        raise ModelNotFoundError("The registry holds no model that can score this data")
     best = min(rows, key=_release_order)
     return [row | {"is_best": row is best} for row in rows]
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.models.logistic import LogisticModel
-from classmill.models.request_scoring import replay, score_by_version, unseen_categories
+from classmill.models.request_scoring import VersionGroups, replay, score_by_version, unseen_categories
 from classmill.operators import requests
 from classmill.operators.features import CENSUS_FEATURES
 from classmill.plans import serving
-from classmill.runtime import fresh_folder
+from classmill.runtime import checkpoint, fresh_folder
 from classmill.sources.datasets import read_table
-from classmill.tracking.registry import RegisteredModel, load_models, load_registered
+from classmill.tracking.registry import RegisteredModel, load_in_groups, load_registered
 
 MODEL_NAME = "income"
 
@@ -67,11 +66,12 @@ def _released(spark: SparkSession, data_dir: str) -> RegisteredModel:
     return load_registered(read_table(spark, data_dir, "model_registry"), MODEL_NAME)
 
 
-def _addressed_versions(spark: SparkSession, data_dir: str) -> dict[int, LogisticModel]:
+def _addressed_versions(spark: SparkSession, data_dir: str) -> VersionGroups:
     """The registered versions that at least one request was sent to, each loaded once."""
     versions = read_table(spark, data_dir, "model_registry").where(F.col("model_name") == MODEL_NAME)
     addressed = _requests(spark, data_dir).select("model_version").distinct()
-    return {entry.version: entry.model for entry in load_models(versions.join(addressed, "model_version"))}
+    groups = load_in_groups(checkpoint(versions.join(addressed, "model_version")))
+    return ({entry.version: entry.model for entry in group} for group in groups)
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from classmill.models.network import Network
+from classmill.runtime import fresh_folder
 from classmill.sources.datasets import read_table
+from classmill.tracking.registry import MODEL_COLUMNS, list_models, read_registry, register_all
 from classmill.tracking.runs import select_best_runs, trace_lineage
 
+# Each tag's value for networks and for tabular models, spelt as the tools that search the registry expect it.
+_TAGS = {"area": ("spark", "spar"), "type": ("deeplearning", "regression")}
+
 _LATEST_AREAS = """
 SELECT run_id, parent_run_id, experiment, run_name, if(isnan(metric_value), NULL, metric_value) AS au_roc
 FROM run_log WHERE metric = 'au_roc'
@@ -39,3 +46,34 @@ LEFT JOIN (FROM model_registry WHERE model_name = 'income') USING (model_version
 LEFT JOIN ({_LATEST_AREAS}) USING (run_id)
 GROUP BY ALL
 """
+
+
+def model_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved models, registered afresh with tags and a description and listed with the scores of their runs."""
+    is_network, uri = F.col("kind") == Network.kind, fresh_folder(spark, "registry")
+    tags = {name: F.when(is_network, network).otherwise(tabular) for name, (network, tabular) in _TAGS.items()}
+    tags["run_id"] = F.col("run_id").cast("string")
+    described = {
+        "tags": F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())),
+        "description": F.concat_ws(" ", "kind", F.lit("model"), "model_id"),
+    }
+    saved = read_table(spark, data_dir, "model_registry").withColumns(described)
+    register_all(saved, uri, order=["registered_at", "model_id"])
+    listed = list_models(read_registry(spark, uri), read_table(spark, data_dir, "run_log"))
+    tag_columns = [F.col("tags")[name].alias(f"tag_{name}") for name in tags]
+    return listed.select(*MODEL_COLUMNS, "description", *tag_columns, "is_latest", "au_roc", "accuracy")
+
+
+MODEL_REGISTRATION_JOB_SQL = """
+WITH scores AS (
+    SELECT run_id,
+           first(value ORDER BY logged_at DESC, entry_id DESC) FILTER (metric = 'au_roc') AS au_roc,
+           first(value ORDER BY logged_at DESC, entry_id DESC) FILTER (metric = 'accuracy') AS accuracy
+    FROM (SELECT *, if(isnan(metric_value), NULL, metric_value) AS value FROM run_log) GROUP BY run_id)
+SELECT model_name, (row_number() OVER versions)::INT AS model_version, kind || ' model ' || model_id AS description,
+       if(kind = 'network', 'spark', 'spar') AS tag_area,
+       if(kind = 'network', 'deeplearning', 'regression') AS tag_type,
+       run_id::VARCHAR AS tag_run_id, lead(model_id) OVER versions IS NULL AS is_latest, au_roc, accuracy
+FROM model_registry LEFT JOIN scores USING (run_id)
+WINDOW versions AS (PARTITION BY model_name ORDER BY registered_at, model_id)
+"""

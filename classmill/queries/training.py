@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.models import tabular_training
+from classmill.models import tabular_training, tree_training
 from classmill.models.selection import (
     AREA_COLUMNS,
     COUNT_COLUMNS,
@@ -70,15 +70,13 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and weights of a lightly penalised regression, named by feature and category."""
     labelled = _labelled(spark, data_dir)
     training = training_set(train_rows(labelled), CENSUS_FEATURES, categories_from=labelled)
-    fit = tabular_training.train_logistic(training, reg=0.01)
-    return small_frame(spark, fit.coefficients(), "term string, weight double")
+    return tabular_training.train_logistic(training, reg=0.01).coefficients()
 
 
 def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled record's leaf and prediction in a tree of depth 3."""
     labelled = _labelled(spark, data_dir)
-    training = training_set(train_rows(labelled), CENSUS_FEATURES)
-    model = tabular_training.train_tree(training, max_depth=3)
+    model = tree_training.train_tree(train_rows(labelled), CENSUS_FEATURES, max_depth=3)
     return model.score(labelled).select("record_id", "split", "label", "leaf", "probability", "prediction")
 
 

@@ -1,22 +1,45 @@
-"""The model registry: a table with one row per model name and version, holding the model and the id of its run."""
+"""The model registry: a table with one row per model name and version, holding the model and the id of its run.
+
+A version also has free-text ``tags`` and a ``description``. Rows are only ever added.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classmill.models.storage import Model, ModelNotFoundError, model_frame, model_from_record
+from classmill.functions.batches import chunks
+from classmill.functions.general import constant
+from classmill.models.storage import (
+    MODEL_SCHEMA,
+    Model,
+    ModelNotFoundError,
+    model_frame,
+    model_from_record,
+    rare_terms_of,
+)
 from classmill.operators.features import CENSUS_FEATURES, FeatureRoles
-from classmill.sources.datasets import append_dataset
-from classmill.sources.folders import has_data
-from classmill.tracking.runs import new_id
+from classmill.sources.datasets import append_dataset, read_dataset, read_if_present
+from classmill.sources.folders import has_data, qualified
+from classmill.tracking.runs import latest_entries, new_id
 
 MODEL_COLUMNS = ("model_name", "model_version")
 
-# The most models that are brought into memory at once.
-MAX_LOADED_MODELS = 1000
+REGISTRY_SCHEMA = (
+    "model_id bigint, model_name string, model_version int, run_id bigint, registered_at timestamp, "
+    f"tags map<string, string>, description string, {MODEL_SCHEMA}"
+)
+
+# Models are brought into memory in groups of about this size. Each also counts for its share of the query plan.
+LOADED_BYTES = 64 * 2**20
+_MODEL_BYTES = (
+    "1048576 + 200L * (size(terms) + size(nodes)) "
+    "+ aggregate(layers, 0L, (sum, layer) -> sum + 4L * size(layer.weights))"
+)
 
 
 @dataclass(frozen=True)
@@ -25,7 +48,7 @@ class RegisteredModel:
 
     name: str
     version: int
-    run_id: int
+    run_id: int | None
     model: Model
 
     def require(self, *kinds: str) -> None:
@@ -43,20 +66,22 @@ class RegisteredModel:
         return stamped.where((F.col("model_name") == self.name) & (F.col("model_version") == self.version))
 
 
-def load_models(registry: DataFrame, default_roles: FeatureRoles = CENSUS_FEATURES) -> list[RegisteredModel]:
-    """All models in some rows of a registry, by name and version.
+def read_registry(spark: SparkSession, uri: str) -> DataFrame:
+    """All rows of a registry. Columns that older rows lack are null."""
+    return read_dataset(spark, uri, schema=REGISTRY_SCHEMA)
+
+
+def load_in_groups(
+    registry: DataFrame, default_roles: FeatureRoles = CENSUS_FEATURES
+) -> Iterator[list[RegisteredModel]]:
+    """Any number of models by name and version, in groups of about ``LOADED_BYTES`` that are loaded one at a time.
 
     A tabular model that was registered without its input schema is taken to have ``default_roles``.
     """
-    rows = registry.take(MAX_LOADED_MODELS + 1)
-    if len(rows) > MAX_LOADED_MODELS:
-        raise ValueError(f"Refusing to load more than {MAX_LOADED_MODELS} models at once")
-    return [
-        RegisteredModel(
-            row.model_name, row.model_version, row.run_id, model_from_record(row.asDict(recursive=True), default_roles)
-        )
-        for row in sorted(rows, key=lambda row: (row.model_name, row.model_version))
-    ]
+    sizes = sorted(registry.selectExpr(*MODEL_COLUMNS, f"{_MODEL_BYTES} AS bytes").collect())
+    key = F.concat_ws(":", *MODEL_COLUMNS)
+    for group in chunks(sizes, lambda row: row.bytes, LOADED_BYTES):
+        yield _load(registry.where(key.isin([f"{name}:{version}" for name, version, _ in group])), default_roles)
 
 
 def load_registered(registry: DataFrame, name: str, version: int | None = None) -> RegisteredModel:
@@ -64,20 +89,79 @@ def load_registered(registry: DataFrame, name: str, version: int | None = None)
     named = registry.where(F.col("model_name") == name)
     if version is not None:
         named = named.where(F.col("model_version") == version)
-    found = load_models(named.orderBy(F.desc("model_version")).limit(2))
+    found = _load(named.orderBy(F.desc("model_version")).limit(2), CENSUS_FEATURES)
     if not found or (len(found) == 2 and found[0].version == found[1].version):
         wanted = "its highest version" if version is None else f"version {version}"
         raise ModelNotFoundError(f"The registry does not hold exactly one model {name!r} of {wanted}")
     return found[-1]
 
 
-def register_model(spark: SparkSession, uri: str, name: str, run_id: int, model: Model) -> RegisteredModel:
+def register_model(
+    spark: SparkSession,
+    uri: str,
+    name: str,
+    run_id: int | None,
+    model: Model,
+    tags: Mapping[str, str] | None = None,
+    description: str | None = None,
+) -> RegisteredModel:
     """Add a copy of a model as the next version of a name. Only one job at a time may register under a name."""
-    version = 1
+    version, model_id = 1, new_id()
     if has_data(spark, uri):
-        named = spark.read.parquet(uri).where(F.col("model_name") == name)
+        named = read_registry(spark, uri).where(F.col("model_name") == name)
         version += named.agg(F.max("model_version")).first()[0] or 0
+    terms_uri = None
+    if (rare_terms := rare_terms_of(model)) is not None:
+        terms_uri = unquote(qualified(spark, f"{uri}/_rare_terms/{model_id}"))
+        rare_terms.write.parquet(terms_uri)
+    details = {
+        "model_id": F.lit(model_id).cast("bigint"),
+        "registered_at": F.current_timestamp(),
+        "tags": constant(dict(tags or {}), "map<string, string>"),
+        "description": F.lit(description).cast("string"),
+        "rare_terms_uri": F.lit(terms_uri).cast("string"),
+    }
     registered = RegisteredModel(name, version, run_id, model)
-    row = registered.stamp(model_frame(spark, model)).withColumn("model_id", F.lit(new_id()).cast("bigint"))
-    append_dataset(row.withColumn("registered_at", F.current_timestamp()), uri)
+    append_dataset(registered.stamp(model_frame(spark, model)).withColumns(details), uri)
     return registered
+
+
+def register_all(models: DataFrame, uri: str, order: Sequence[str]) -> None:
+    """Add a table of saved models, which never leave the executors, as the next versions of their ``model_name``.
+
+    ``order`` numbers those of one name. Columns of ``REGISTRY_SCHEMA`` that the table lacks are null.
+    """
+    stored = read_if_present(models.sparkSession, uri, REGISTRY_SCHEMA)
+    highest = stored.groupBy("model_name").agg(F.max("model_version").alias("_highest"))
+    place = F.row_number().over(Window.partitionBy("model_name").orderBy(*order))
+    assigned = {"model_version": F.coalesce("_highest", F.lit(0)) + place, "registered_at": F.current_timestamp()}
+    numbered = models.join(highest, "model_name", "left").withColumns(assigned)
+    append_dataset(stored.limit(0).unionByName(numbered, allowMissingColumns=True).select(*stored.columns), uri)
+
+
+def list_models(registry: DataFrame, run_log: DataFrame, metrics: Sequence[str] = ("au_roc", "accuracy")) -> DataFrame:
+    """Each version's ``description`` and ``tags``, whether it ``is_latest``, and the latest metrics of its run.
+
+    That is the run which its tag ``run_id`` names, or else the one that made it. No weights are read.
+    """
+    is_latest = F.col("model_version") == F.max("model_version").over(Window.partitionBy("model_name"))
+    run_id = F.coalesce(F.try_element_at("tags", F.lit("run_id")).try_cast("bigint"), "run_id").alias("run_id")
+    listed = registry.select(*MODEL_COLUMNS, "description", "tags", is_latest.alias("is_latest"), run_id)
+    entries = run_log.join(registry.select(run_id), "run_id", "left_semi")
+    scored = listed
+    for metric in metrics:
+        scored = scored.join(latest_entries(entries, metric).select("run_id", metric), "run_id", "left")
+    return scored.select(*listed.columns, *metrics)
+
+
+def _load(rows: DataFrame, default_roles: FeatureRoles) -> list[RegisteredModel]:
+    table = rows.toArrow()
+    records = (table.slice(place, 1).to_pylist()[0] for place in range(len(table)))
+    models = [
+        RegisteredModel(
+            *(record[name] for name in (*MODEL_COLUMNS, "run_id")),
+            model_from_record(rows.sparkSession, record, default_roles),
+        )
+        for record in records
+    ]
+    return sorted(models, key=lambda entry: (entry.name, entry.version))

@@ -47,10 +47,14 @@ def test_values_beyond_the_memory_bound_get_the_same_indices(many_values, max_he
     assert all(row.name_index == expected.get(row.name) and row.few_index == row.id % 4 for row in rows)
 
 
-def test_a_model_refuses_more_categories_than_it_can_hold(many_values):
-    encoder = FeatureEncoder(FeatureRoles.listed(["name"], []), CategoryIndex.fit(many_values, ["name"], max_held=10))
-    with pytest.raises(ValueError, match="Too many categories"):
-        encoder.slots()
+@pytest.mark.parametrize("drop_last", [True, False])
+def test_every_place_of_the_vector_keeps_its_meaning_beyond_the_memory_bound(many_values, drop_last):
+    roles = FeatureRoles(("few", "id", "name"), ("few", "name"))
+    indices = (CategoryIndex.fit(many_values, roles.text, max_held) for max_held in (9999, 6))
+    whole, bounded = (FeatureEncoder(roles, index, drop_last) for index in indices)
+    rest = {row.place: (row.feature, row.category) for row in bounded.overflow_slots().collect()}
+    assert len(bounded.slots()) <= 7
+    assert bounded.slots() | rest == whole.slots()
 
 
 @pytest.mark.parametrize("padding", [0, 500])

@@ -7,8 +7,9 @@ import pytest
 
 from classmill.models.selection import evaluate, score_table, sweep
 from classmill.models.storage import ModelNotFoundError, load_model, save_model
-from classmill.models.tabular_training import train_logistic, train_logistic_on_number, train_tree, training_set
+from classmill.models.tabular_training import train_logistic, train_logistic_on_number, training_set
 from classmill.models.tree import Node, TreeModel
+from classmill.models.tree_training import train_tree
 from classmill.operators.features import FeatureRoles
 from classmill.queries import training
 from tests import brute_force
@@ -42,7 +43,7 @@ def in_design_order(result, design, name):
 
 def test_both_kinds_of_model_predict_each_categorys_rate(colours):
     prepared = training_set(colours, COLOUR)
-    models = [train_logistic(prepared).model, train_tree(prepared)]
+    models = [train_logistic(prepared).model, train_tree(colours, COLOUR)]
     for model in models:
         rates = dict(score_table(model, colours).select("colour", "probability").collect())
         assert rates == pytest.approx({"": 0.1, "red": 0.2, "blue": 0.4}, abs=1e-4)
@@ -131,8 +132,14 @@ def test_deeper_trees_fit_better_and_rank_like_the_greedy_ones(spark, data_dir,
 
 
 def test_cutting_a_deep_tree_gives_the_shallow_tree(colours):
-    prepared = training_set(colours, COLOUR)
-    assert train_tree(prepared, max_depth=4).cut(1) == train_tree(prepared, max_depth=1)
+    assert train_tree(colours, COLOUR, max_depth=4).cut(1) == train_tree(colours, COLOUR, max_depth=1)
+
+
+def test_a_tree_finds_one_telling_value_among_very_many(spark):
+    columns = "if(id < 40, 'rare', string(id)) AS name", "id % 7 AS n", "int(id < 40) AS label"
+    rows = spark.range(300_000).selectExpr(*columns)
+    root, passed, failed = train_tree(rows, FeatureRoles.listed(["name"], ["n"])).nodes
+    assert (root.category, passed.positives, failed.negatives) == ("rare", 40, 299_960)
 
 
 def test_a_full_tree_of_depth_twelve_is_scored(spark):
