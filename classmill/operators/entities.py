@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.operators.joins import attach
 from classmill.operators.ordering import first_per_key
 
 KEY = ["partition_key", "row_key"]
@@ -53,9 +54,10 @@ def call_outcomes(calls: DataFrame, entities: DataFrame) -> DataFrame:
     """What each call would have got had the calls run one by one, given the ``entities`` stored after all of them.
 
     An entity never changes, so comparing a call with its key's winning insert replaces a replay in order. The
-    ``outcome`` is 'bad_key', 'inserted', 'conflict', 'found' (with the stored properties) or 'not_found'. Pass a
-    stored table: adaptive execution can then divide a much-called key among tasks.
+    ``outcome`` is 'bad_key', 'inserted', 'conflict', 'found' (with the stored properties) or 'not_found'. The
+    calls of a much-called key are salted, so they spread over many tasks.
     """
+    sizes = calls.groupBy(*KEY).count()
     calls = calls.where(F.col("op").isin("insert", "get")).select(*CALL_ORDER, "op", *KEY).distinct()
     stored = entities.select(*KEY, F.struct(*CALL_ORDER).alias("winner"), *PROPERTIES)
     is_insert = F.col("op") == "insert"
@@ -67,7 +69,8 @@ def call_outcomes(calls: DataFrame, entities: DataFrame) -> DataFrame:
         .otherwise("not_found")
     )
     answers = [F.when(F.col("outcome") == "found", F.col(name)).alias(name) for name in PROPERTIES]
-    return calls.join(stored, KEY, "left").withColumn("outcome", outcome).select(*calls.columns, "outcome", *answers)
+    judged = attach(calls, stored, KEY, "left", sizes).withColumn("outcome", outcome)
+    return judged.select(*calls.columns, "outcome", *answers)
 
 
 def refused_calls(outcomes: DataFrame) -> DataFrame:

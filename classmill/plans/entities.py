@@ -1,18 +1,57 @@
-"""Jobs that apply a log of calls to the stored keyed table."""
+"""Jobs that apply a log of calls to the stored keyed table, and that answer questions from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.entities import ENTITY_SCHEMA, KEY, build_entities, call_outcomes, first_inserts, refused_calls
+from classmill.operators.entities import (
+    ENTITY_SCHEMA,
+    KEY,
+    PROPERTIES,
+    build_entities,
+    call_outcomes,
+    filter_entities,
+    first_inserts,
+    refused_calls,
+)
 from classmill.sources.datasets import write_dataset
 from classmill.sources.keyed_table import KeyedTable
 
+# Up to this many keys also become a filter on the scan.
+_MAX_PUSHED_KEYS = 64
+
 
 def entity_table(spark: SparkSession, uri: str) -> KeyedTable:
     """The stored table. Each entity keeps the time and id of its insert, so that a late one can be judged."""
-    return KeyedTable(spark, uri, ENTITY_SCHEMA, first_inserts)
+    return KeyedTable(spark, uri, ENTITY_SCHEMA, first_inserts, ranged_by=KEY)
+
+
+def get_entities(table_uri: str, keys: DataFrame) -> DataFrame:
+    """For each distinct whole key, whether it is ``found`` and its properties. Raises if there is no table.
+
+    For a few keys, only the parts of the table whose range includes one of them are read.
+    """
+    table, wanted = _stored_table(keys.sparkSession, table_uri), keys.select(*KEY).dropna().distinct()
+    few = wanted.take(_MAX_PUSHED_KEYS + 1)
+
+    def choose_keys(rows: DataFrame) -> DataFrame:
+        if len(few) > _MAX_PUSHED_KEYS:
+            return rows
+        tests = [(F.col("partition_key") == partition) & (F.col("row_key") == row) for partition, row in few]
+        return rows.where(reduce(Column.__or__, tests, F.lit(False)))
+
+    answered = wanted.join(table.read(choose_keys), KEY, "left")
+    return answered.select(*KEY, F.col("call_id").isNotNull().alias("found"), *PROPERTIES)
+
+
+def find_entities(spark: SparkSession, table_uri: str, name: str, value: str) -> DataFrame:
+    """The stored entities whose property ``name`` is exactly ``value``. Raises if there is no table."""
+    if name not in PROPERTIES:
+        raise ValueError(f"Unknown property {name!r}; use one of {PROPERTIES}")
+    return filter_entities(_stored_table(spark, table_uri).read(), F.col(name) == value, PROPERTIES)
 
 
 def insert_load(calls: DataFrame, table_uri: str, rejects_uri: str) -> DataFrame:
@@ -29,6 +68,13 @@ def apply_calls(calls: DataFrame, table_uri: str, output_uri: str) -> DataFrame:
     return outcomes
 
 
+def _stored_table(spark: SparkSession, uri: str) -> KeyedTable:
+    table = entity_table(spark, uri)
+    if not table.exists():
+        raise FileNotFoundError(f"No keyed table at {uri}")
+    return table
+
+
 def _add_new_keys(calls: DataFrame, table_uri: str) -> DataFrame:
     """A batch load never changes a stored entity, whatever the times of its calls.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill.operators import entities
 from classmill.operators.entities import KEY, PROPERTIES
-from classmill.plans.entities import apply_calls, insert_load
+from classmill.plans.entities import apply_calls, entity_table, find_entities, get_entities, insert_load
 from classmill.runtime import fresh_folder
 from classmill.sources.datasets import read_table
 
@@ -85,3 +85,22 @@ SELECT call_id, op,
        if(outcome = 'found', held.price, NULL) AS price
 FROM ordered
 """
+
+
+def query_stored_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the stored table alone, the answer to a get of every key that was asked for, and to a filter on price 5."""
+    calls, uri = _calls(spark, data_dir), fresh_folder(spark, "entities")
+    entity_table(spark, uri).merge(entities.valid_inserts(calls))
+    got = get_entities(uri, calls.where(F.col("op") == "get")).select(F.lit("get").alias("request"), "*")
+    found = find_entities(spark, uri, "price", "5").withColumns({"request": F.lit("filter"), "found": F.lit(True)})
+    return got.unionByName(found)
+
+
+QUERY_STORED_ENTITIES_SQL = f"""
+WITH stored AS ({ENTITIES_SQL})
+SELECT 'get' AS request, partition_key, row_key, call_id IS NOT NULL AS found, text, color, price
+FROM (SELECT DISTINCT partition_key, row_key FROM entity_calls WHERE op = 'get')
+LEFT JOIN stored USING (partition_key, row_key) WHERE partition_key IS NOT NULL AND row_key IS NOT NULL
+UNION ALL
+SELECT 'filter', partition_key, row_key, true, text, color, price FROM stored WHERE price = '5'
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,9 @@ class KeyedTable:
     the table as it was. The folder is normally a full ``snapshot``. Beyond ``rewrite_below_bytes`` a merge writes
     only its ``changes`` until those reach half the snapshot's size, which keeps the average cost of a merge in
     proportion to the load and not to the table. Folders before the last snapshot are no longer read.
+
+    With ``ranged_by`` key columns, each file and row group holds a narrow range of keys, so that a reader who asks
+    for some keys skips nearly all of them by their statistics.
     """
 
     spark: SparkSession
@@ -32,11 +35,20 @@ class KeyedTable:
     schema: str
     resolve: Callable[[DataFrame], DataFrame]
     rewrite_below_bytes: int = 32 * 2**20
+    ranged_by: Sequence[str] = ()
+
+    def exists(self) -> bool:
+        """Whether any merge has been completed."""
+        return bool(self._live_folders())
+
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows; none if the table is absent. Later merges do not affect the result.
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table is absent. Later merges do not affect the result."""
+        ``choose_keys`` may narrow the stored rows to those of some keys before they are resolved.
+        """
         folders = self._live_folders()
-        return self.resolve(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        rows = choose_keys(self._scan(folders))
+        return self.resolve(rows) if len(folders) > 1 else rows
 
     def merge(self, rows: DataFrame) -> None:
         """Merge a load into the table, creating the table if it is absent."""
@@ -45,6 +57,8 @@ class KeyedTable:
         kind = "snapshot" if self._is_due_for_snapshot(folders) else "changes"
         stored = self._scan(folders if kind == "snapshot" else [])
         merged = self.resolve(stored.unionByName(rows.select(*stored.columns)))
+        if self.ranged_by:
+            merged = merged.orderBy(*self.ranged_by)
         writer = merged.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.uri}/{number:010d}-{kind}")
 

@@ -1,6 +1,12 @@
+from dataclasses import replace
+
+import pyarrow.parquet as pq
+import pytest
+
+from classmill import commands
 from classmill.plans.entities import apply_calls, entity_table, insert_load
 from classmill.sources.datasets import read_table
-from tests.builders import at, frame, tuples
+from tests.builders import at, frame, plan_of, tuples
 
 
 def test_a_rerun_leaves_the_same_table_outcomes_and_refusals(spark, odd_dir, tmp_path):
@@ -21,3 +27,33 @@ def test_a_load_never_changes_a_stored_entity(spark, tmp_path):
         table = insert_load(frame(spark, "entity_calls", load), str(tmp_path / "table"), str(tmp_path / "rejects"))
     assert tuples(table.select("partition_key", "text")) == [("Bike", "new"), ("Car", "stored")]
     assert tuples(spark.read.parquet(str(tmp_path / "rejects")).select("call_id", "reason")) == [(1, "conflict")]
+
+
+def test_one_key_lies_in_one_range_of_the_table_and_reading_changes_nothing(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keys = "string(id % 2) AS partition_key", "string(id) AS row_key"
+    rest = "'t' AS text", "string(NULL) AS color", "string(id % 4000) AS price", "id AS call_id", "now() AS called_at"
+    table = replace(entity_table(spark, str(tmp_path)), rewrite_below_bytes=0)
+    for ids in ((0, 8000), (8000, 8010)):
+        table.merge(spark.range(*ids).selectExpr(*keys, *rest))
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    def may_hold(path, *key):
+        ranges = [pq.read_metadata(path).row_group(0).column(place).statistics for place in range(2)]
+        return all(known.min <= half <= known.max for known, half in zip(ranges, key))
+
+    files = list(tmp_path.glob("*-snapshot/*.parquet"))
+    assert len(files) == 8 and sum(may_hold(path, "1", "4005") for path in files) <= 2
+    got = commands.get_entity(spark, str(tmp_path), "1", "4005")
+    assert "EqualTo(partition_key,1), EqualTo(row_key,4005)" in plan_of(got)
+    assert tuples(got) == [("1", "4005", True, "t", None, "5")]
+    assert tuples(commands.get_entity(spark, str(tmp_path), "0", "4005")) == [("0", "4005", False, None, None, None)]
+    found = commands.find_entities(spark, str(tmp_path), "price", "5")
+    assert tuples(found.select("row_key")) == [("4005",), ("5",), ("8005",)]
+    assert before == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+
+def test_reading_where_there_is_no_table_fails_clearly(spark, tmp_path):
+    for read in (commands.get_entity, commands.find_entities):
+        with pytest.raises(FileNotFoundError, match="No keyed table"):
+            read(spark, str(tmp_path), "price", "5")

@@ -1,14 +1,14 @@
 """What must hold on a cluster: little is read, hot keys are divided, and generated code can be compiled."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from classmill.operators.curves import curve_points
 from classmill.operators.entities import build_entities, call_outcomes
+from classmill.plans.entities import entity_table
 from classmill.plans.serving import audited_records
 from classmill.queries import census, evaluation, picture_evaluation, pictures, requests, runs, scoring
 from classmill.runtime import materialize
@@ -16,12 +16,7 @@ from classmill.schemas import CENSUS
 from classmill.sources.csv_files import delivery_lines, good_records, parse_lines
 from classmill.sources.datasets import read_table
 from classmill.tracking.registry import load_registered
-
-
-def plan_of(df, mode="formatted"):
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain(mode)
-    return text.getvalue()
+from tests.builders import largest_task, plan_of
 
 
 def audited_requests(spark, data_dir):
@@ -111,14 +106,19 @@ def test_a_much_scored_record_is_divided_among_tasks(spark, tmp_path, large_join
     assert "skew=true" in plan_of(result, "simple")
 
 
-def test_a_much_called_key_is_divided_among_tasks(spark, large_joins):
-    calls = spark.range(90_000).selectExpr(
+def test_a_much_called_key_is_divided_among_tasks(spark, tmp_path, large_joins, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    log = spark.range(90_000).selectExpr(
         "id AS call_id",
         "timestamp_seconds(id) AS called_at",
         "if(id % 2 = 0, 'insert', 'get') AS op",
         "if(id % 3 = 0, 'hot', string(id)) AS row_key",
         *[f"'' AS {name}" for name in ("partition_key", "text", "color", "price")],
     )
-    outcomes = call_outcomes(calls, materialize(build_entities(calls)))
-    assert outcomes.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(outcomes, "simple")
+    calls, table = materialize(log), replace(entity_table(spark, str(tmp_path)), rewrite_below_bytes=0)
+    for load in ("call_id < 80000", "call_id >= 80000"):
+        table.merge(build_entities(calls.where(load)))
+    assert [path.name[11:] for path in sorted(tmp_path.iterdir())] == ["snapshot", "changes"]
+    outcomes = call_outcomes(calls, table.read())
+    assert outcomes.count() == 90_000
+    assert largest_task(outcomes) < 30_000 / 5
