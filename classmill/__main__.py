@@ -23,7 +23,17 @@ _OPTION_HELP = {
     "model": "model name; when loading, NAME:VERSION picks a version other than the highest",
     "experiment": "name to log the runs under",
     "network": "'compact' or 'two-block'",
-    "epochs": "exact number of epochs; by default it depends on the size of the set",
+    "epochs": "number of passes over all train pictures (default: %(default)s)",
+    "label": "name of the column to predict",
+    "positive": "the label's value for class 1; all others are class 0",
+    "key": "name of a column that identifies a row and is no feature",
+    "tags": 'JSON object of texts, such as {"area": "pay"}',
+    "description": "free text to keep with the version",
+    "log": "URI of a run log, such as <workspace>/run_log",
+    "partition": "first half of an entity's key",
+    "row": "second half of an entity's key",
+    "field": "name of a property",
+    "value": "exact text that the property must have",
     "interval": "time between batches, such as '1 minute'; without it, handle what is there and stop",
 }
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from classmill.models.recipes import PICTURE_RECIPES, Recipe
+from classmill.models.recipes import DIGITS, EPOCHS, PICTURE_RECIPES, Recipe
 from classmill.models.selection import score_table as score_rows
+from classmill.models.storage import load_model
 from classmill.plans import (
     comparison,
     entities,
@@ -17,12 +20,15 @@ from classmill.plans import (
     picture_training,
     serving,
 )
+from classmill.plans.release import release_from_csv
+from classmill.runtime import small_frame
+from classmill.schemas import TABLES
 from classmill.sources.datasets import read_dataset, write_dataset
 from classmill.sources.idx import read_idx_files
 from classmill.streaming import ingest, monitoring, scoring
 from classmill.streaming.runner import Stream
+from classmill.tracking import registry as models
 from classmill.tracking.history import RunHistory
-from classmill.tracking.registry import RegisteredModel, load_registered
 from classmill.tracking.workspace import Workspace
 
 
@@ -41,6 +47,29 @@ def release(spark: SparkSession, source: str, workspace: str, model: str) -> Dat
     return income.release(Workspace(spark, workspace), source, model)
 
 
+def release_csv(
+    spark: SparkSession, source: str, workspace: str, model: str, label: str, positive: str, key: str = ""
+) -> DataFrame:
+    """Train, evaluate, save and register a classifier for any labelled CSV files."""
+    return release_from_csv(Workspace(spark, workspace), source, model, label, positive, key or None)
+
+
+def register(
+    spark: SparkSession, source: str, registry: str, model: str, tags: str = "{}", description: str = ""
+) -> DataFrame:
+    """Register a saved model as the next version of a name, with tags and a description."""
+    texts = {name: str(value) for name, value in json.loads(tags).items()}
+    added = models.register_model(spark, registry, model, None, load_model(spark, source), texts, description or None)
+    return added.own_rows(list_models(spark, registry))
+
+
+def list_models(spark: SparkSession, registry: str, log: str = "", model: str = "") -> DataFrame:
+    """List all registered models, or look one up, with tags, description and the scores of its run."""
+    run_log = read_dataset(spark, log, schema=TABLES["run_log"]) if log else small_frame(spark, [], TABLES["run_log"])
+    listed = models.list_models(models.read_registry(spark, registry), run_log).orderBy(*models.MODEL_COLUMNS)
+    return _model(spark, registry, model).own_rows(listed) if model else listed
+
+
 def release_and_serve(spark: SparkSession, source: str, requests: str, workspace: str, model: str) -> DataFrame:
     """Release the income classifier and answer a table of requests with it."""
     return income.release_and_serve(Workspace(spark, workspace), source, read_dataset(spark, requests), model)
@@ -54,13 +83,13 @@ def score_table(spark: SparkSession, source: str, output: str, registry: str, mo
 def score_requests(spark: SparkSession, source: str, output: str, registry: str, model: str) -> DataFrame:
     """Answer and audit a table of JSON requests."""
     requests = read_dataset(spark, source)
-    return serving.score_requests(read_dataset(spark, registry), requests, output, *_name_and_version(model))
+    return serving.score_requests(models.read_registry(spark, registry), requests, output, *_name_and_version(model))
 
 
 def score_pictures(spark: SparkSession, source: str, output: str, registry: str, model: str) -> DataFrame:
     """Name the class of every picture in a table of base64 requests."""
-    requests = read_dataset(spark, source)
-    return picture_serving.score_pictures(read_dataset(spark, registry), requests, output, *_name_and_version(model))
+    registered, requests = models.read_registry(spark, registry), read_dataset(spark, source)
+    return picture_serving.score_pictures(registered, requests, output, *_name_and_version(model))
 
 
 def hand_off_metrics(spark: SparkSession, source: str, output: str, history: str, experiment: str) -> DataFrame:
@@ -87,29 +116,44 @@ def publish_digits(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def train_folders(
-    spark: SparkSession, source: str, workspace: str, model: str, network: str = "compact", epochs: int = 0
+    spark: SparkSession, source: str, workspace: str, model: str, network: str = "compact", epochs: int = EPOCHS
 ) -> DataFrame:
     """Train a picture classifier on folders of named PNG files."""
     return picture_training.train_on_folders(Workspace(spark, workspace), source, model, _recipe(network, epochs))
 
 
 def train_tensors(
-    spark: SparkSession, source: str, workspace: str, model: str, network: str = "compact", epochs: int = 0
+    spark: SparkSession, source: str, workspace: str, model: str, network: str = "compact", epochs: int = EPOCHS
 ) -> DataFrame:
     """Train a picture classifier on a decoded table that comes already split."""
     tensors = read_dataset(spark, source)
     return picture_training.train_on_tensors(Workspace(spark, workspace), tensors, model, _recipe(network, epochs))
 
 
-def train_digits(spark: SparkSession, source: str, workspace: str, model: str) -> DataFrame:
+def train_digits(spark: SparkSession, source: str, workspace: str, model: str, epochs: int = EPOCHS) -> DataFrame:
     """Train a digit classifier on folders of gzipped image and label files."""
-    return picture_training.train_on_digits(Workspace(spark, workspace), read_idx_files(spark, source), model)
+    files = read_idx_files(spark, source)
+    return picture_training.train_on_digits(Workspace(spark, workspace), files, model, DIGITS.for_epochs(epochs))
+
+
+def release_and_serve_pictures(
+    spark: SparkSession,
+    source: str,
+    requests: str,
+    workspace: str,
+    model: str,
+    network: str = "compact",
+    epochs: int = EPOCHS,
+) -> DataFrame:
+    """Train and register the next version of a picture classifier, and answer a table of requests with it."""
+    tables = read_dataset(spark, source), read_dataset(spark, requests)
+    return picture_training.release_and_serve(Workspace(spark, workspace), *tables, model, _recipe(network, epochs))
 
 
 def compare_networks(spark: SparkSession, source: str, registry: str, workspace: str, model: str) -> DataFrame:
     """Evaluate all registered networks on a table's test pictures and release the best under a name."""
-    tensors = read_dataset(spark, source)
-    return comparison.compare_networks(Workspace(spark, workspace), read_dataset(spark, registry), tensors, model)
+    registered, tensors = models.read_registry(spark, registry), read_dataset(spark, source)
+    return comparison.compare_networks(Workspace(spark, workspace), registered, tensors, model)
 
 
 def apply_calls(spark: SparkSession, source: str, table: str, output: str) -> DataFrame:
@@ -117,25 +161,42 @@ def apply_calls(spark: SparkSession, source: str, table: str, output: str) -> Da
     return entities.apply_calls(read_dataset(spark, source), table, output)
 
 
+def get_entity(spark: SparkSession, table: str, partition: str, row: str) -> DataFrame:
+    """Get one entity from a keyed table."""
+    key = small_frame(spark, [{"partition_key": partition, "row_key": row}], "partition_key string, row_key string")
+    return entities.get_entities(table, key)
+
+
+def get_entities(spark: SparkSession, source: str, table: str, output: str) -> DataFrame:
+    """Get the entities for a table of keys from a keyed table."""
+    return write_dataset(entities.get_entities(table, read_dataset(spark, source)), output)
+
+
+def find_entities(spark: SparkSession, table: str, field: str, value: str, output: str = "") -> DataFrame:
+    """Find the entities of a keyed table that have a value in a property."""
+    found = entities.find_entities(spark, table, field, value)
+    return write_dataset(found, output) if output else found
+
+
 def watch_requests(
     spark: SparkSession, source: str, output: str, registry: str, model: str, interval: str = ""
 ) -> StreamingQuery:
     """Answer and audit JSON requests as they arrive."""
-    return scoring.start_request_scorer(Stream(spark, source, output, interval), _model(spark, registry, model))
+    return scoring.start_request_scorer(*_with_model(Stream(spark, source, output, interval), registry, model))
 
 
 def watch_pictures(
     spark: SparkSession, source: str, output: str, registry: str, model: str, interval: str = ""
 ) -> StreamingQuery:
     """Answer picture requests as they arrive."""
-    return scoring.start_picture_scorer(Stream(spark, source, output, interval), _model(spark, registry, model))
+    return scoring.start_picture_scorer(*_with_model(Stream(spark, source, output, interval), registry, model))
 
 
 def watch_audit_counts(
     spark: SparkSession, source: str, output: str, registry: str, model: str, interval: str = ""
 ) -> StreamingQuery:
     """Keep daily counts of arriving requests and their outcomes."""
-    return monitoring.start_audit_counts(Stream(spark, source, output, interval), _model(spark, registry, model))
+    return monitoring.start_audit_counts(*_with_model(Stream(spark, source, output, interval), registry, model))
 
 
 def watch_evaluation(spark: SparkSession, source: str, output: str, interval: str = "") -> StreamingQuery:
@@ -158,11 +219,15 @@ def _name_and_version(model: str) -> tuple[str, int | None]:
     return name, int(version) if version else None
 
 
-def _model(spark: SparkSession, registry: str, model: str) -> RegisteredModel:
-    return load_registered(read_dataset(spark, registry), *_name_and_version(model))
+def _model(spark: SparkSession, registry: str, model: str) -> models.RegisteredModel:
+    return models.load_registered(models.read_registry(spark, registry), *_name_and_version(model))
+
+
+def _with_model(stream: Stream, registry: str, model: str) -> tuple[Stream, models.RegisteredModel]:
+    return stream, scoring.model_for(stream, models.read_registry(stream.spark, registry), *_name_and_version(model))
 
 
 def _recipe(network: str, epochs: int) -> Recipe:
     if network not in PICTURE_RECIPES:
         raise ValueError(f"Unknown network {network!r}; use one of {sorted(PICTURE_RECIPES)}")
-    return PICTURE_RECIPES[network].for_epochs(epochs) if epochs else PICTURE_RECIPES[network]
+    return PICTURE_RECIPES[network].for_epochs(epochs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,16 @@ from classmill.functions.general import all_filled
 from classmill.functions.predictions import class_name
 from classmill.models.selection import AREA_COLUMNS, COUNT_COLUMNS, Candidate, evaluate, score_together, sweep
 from classmill.models.storage import save_model
-from classmill.models.tabular_training import train_logistic, train_logistic_on_number, training_set
+from classmill.models.tabular_training import train_logistic_on_number, training_set
 from classmill.operators.features import FeatureRoles
-from classmill.operators.metrics import slice_predictions
+from classmill.operators.metrics import CELLS, slice_predictions
 from classmill.operators.splits import holdout_rows, split_by_key, train_rows
 from classmill.operators.tables import describe_table, labelled_rows
+from classmill.plans.release import train_release
 from classmill.plans.serving import check_trial_request, read_replies, serve
 from classmill.runtime import concurrently, materialize, small_frame
 from classmill.schemas import CENSUS, INCOME_CLASSES
 from classmill.sources.csv_files import good_records, parse_lines, read_lines, rejected_lines
-from classmill.tracking.metrics_file import METRICS_SCHEMA, write_metrics
 from classmill.tracking.registry import load_registered
 from classmill.tracking.runs import HOLDOUT_METRICS, Run, holdout_values
 from classmill.tracking.workspace import Workspace
@@ -29,10 +29,7 @@ from classmill.tracking.workspace import Workspace
 HOURS_RANGE = (65, 69)
 
 _EXPLORATION_SCHEMA = f"candidate string, {COUNT_COLUMNS}, precision double, recall double, {AREA_COLUMNS}"
-_RELEASE_SCHEMA = (
-    "train_rows bigint, test_rows bigint, skipped_rows bigint, train_loss double, "
-    f"tp bigint, fp bigint, tn bigint, fn bigint, {AREA_COLUMNS}"
-)
+_RELEASE_COLUMNS = ("train_rows", "test_rows", "skipped_rows", "train_loss", *CELLS, "au_roc", "au_prc")
 
 
 def label_and_split(records: DataFrame) -> DataFrame:
@@ -109,33 +106,7 @@ def release(workspace: Workspace, input_uri: str, model_name: str) -> DataFrame:
     """From census CSV files to a saved and registered classifier, its metrics file and a logged run."""
     run = Run(model_name, "release")
     labelled = label_and_split(_load_records(workspace, run, input_uri))
-    return train_release(workspace, run, labelled, _roles(labelled), model_name)
-
-
-def train_release(
-    workspace: Workspace, run: Run, labelled: DataFrame, roles: FeatureRoles, model_name: str, reg: float = 0.0
-) -> DataFrame:
-    """Fit encoders and a regression on the train side of any labelled table, evaluate it and release it.
-
-    Returns one row of results. Test rows with a category that train lacks are counted as ``skipped_rows``, and
-    ``train_loss`` includes the penalty if there is one. The model is registered last, when all else is in place.
-    """
-    spark, holdout = workspace.spark, holdout_rows(labelled)
-    training = training_set(train_rows(labelled), roles)
-    if not training.rows:
-        raise ValueError(f"No labelled train records to fit {model_name!r} on")
-    fit = train_logistic(training, reg)
-    [result], holdout_size = concurrently(spark, partial(evaluate, [fit.model], holdout), holdout.count)
-    metrics = small_frame(spark, [result | {"run_id": run.run_id}], METRICS_SCHEMA)
-    concurrently(
-        spark,
-        partial(save_model, spark, fit.model, workspace.model_uri(model_name)),
-        partial(write_metrics, metrics, workspace.run_uri(run, "metrics")),
-        partial(workspace.log, {run: {"reg": reg, "columns": roles.columns} | holdout_values(result)}),
-    )
-    workspace.register(model_name, run, fit.model)
-    sizes = {"train_rows": training.rows, "skipped_rows": holdout_size - result["test_rows"]}
-    return small_frame(spark, [result | sizes | {"train_loss": fit.objective}], _RELEASE_SCHEMA)
+    return train_release(workspace, run, labelled, _roles(labelled), model_name).select(*_RELEASE_COLUMNS)
 
 
 def release_and_serve(workspace: Workspace, input_uri: str, requests: DataFrame, model_name: str) -> DataFrame:
@@ -159,7 +130,7 @@ def select_and_score(workspace: Workspace, records: DataFrame, model_name: str)
     workspace.log({run: {each.parameter: each.value} | holdout_values(results[run]) for run, each in children.items()})
 
     best = max(children, key=lambda run: results[run]["au_roc"] or 0.0)
-    model = workspace.register(model_name, best, children[best].model).model
+    model = workspace.register(model_name, best, children[best].model, f"Best of a sweep: {best.run_name}").model
     fault = F.when(all_filled(model.roles.columns), "unseen_category").otherwise("missing")
     return model.score(records.where(F.col("income").isNull())).select(
         "record_id",
@@ -181,14 +152,14 @@ def _load_records(workspace: Workspace, run: Run, input_uri: str) -> DataFrame:
 
 def _report_exploration(workspace: Workspace, run: Run, records: DataFrame, candidates: list[Candidate]) -> None:
     fits = {each.name: each.fit for each in candidates if (each.parameter, each.value) == ("reg", 0)}
-    coefficients = [{"candidate": name} | row for name, fit in fits.items() for row in fit.coefficients()]
+    coefficients = [fit.coefficients().select(F.lit(name).alias("candidate"), "*") for name, fit in fits.items()]
     shown = ["record_id", "income", "label", "hours_per_week"]
     scored = score_together([fit.model for fit in fits.values()], holdout_rows(label_and_split(records)), shown)
     named = scored.withColumn("candidate", class_name(F.col("model"), list(fits))).drop("model")
     workspace.report(
         run,
         table=describe_table(records),
-        coefficients=small_frame(workspace.spark, coefficients, "candidate string, term string, weight double"),
+        coefficients=reduce(DataFrame.unionByName, coefficients),
         hours_slice=slice_predictions(named, "hours_per_week", *HOURS_RANGE),
     )
 
