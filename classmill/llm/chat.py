@@ -10,16 +10,14 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from classmill.functions.batches import chunks
 from classmill.llm.chat_template import TURN_END, escape, parse, turn_start, unescape
 from classmill.llm.documents import whole_text
 from classmill.llm.tasks import Batches, Columns, map_columns, ranges, rows_of
-from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, Encoder, share_tokenizer
+from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, Encoder, SharedTokenizer
 from classmill.operators.ordering import running_totals
 
 _SEQUENCE = (
@@ -73,7 +71,8 @@ def format_conversations(
 
     dealt = rows.join(branches, "conversation").repartition("branch")
     in_order = dealt.sortWithinPartitions("branch", "running_size", "conversation", "place", "role", "text")
-    build = partial(_build_trees, share_tokenizer(turns.sparkSession, tokenizer_path), trained_role, max_tokens)
+    tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path, plain_specials=True)
+    build = partial(_build_trees, tokenizer, trained_role, max_tokens)
     return map_columns(in_order.select("branch", "conversation.conv_id", "role", "text"), build, _SEQUENCE)
 
 
@@ -82,7 +81,7 @@ def read_conversations(sequences: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Gives ``conv_id``, the ``formatted`` text, its ``turns`` of role and text, and the ``loss_text`` that has a weight.
     """
-    read = partial(_read_trees, share_tokenizer(sequences.sparkSession, tokenizer_path))
+    read = partial(_read_trees, SharedTokenizer(sequences.sparkSession, tokenizer_path))
     schema = "conv_id bigint, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
     return map_columns(sequences.select("token_ids", "loss_weights", "turns", "conversations"), read, schema)
 
@@ -148,8 +147,8 @@ class _Tree:
         return [*same, False].index(False)
 
 
-def _build_trees(tokenizer: Broadcast[str], trained_role: str, max_tokens: int, batches: Batches) -> Columns:
-    conversations = _tokenised(Encoder(tokenizer.value, plain_specials=True), trained_role, batches)
+def _build_trees(tokenizer: SharedTokenizer, trained_role: str, max_tokens: int, batches: Batches) -> Columns:
+    conversations = _tokenised(tokenizer.encoder(), trained_role, batches)
     for chunk in chunks(_trees(conversations, max_tokens), lambda tree: 12 * tree.size):
         yield zip(*(tree.as_row() for tree in chunk))
 
@@ -181,8 +180,8 @@ def _trees(conversations: Iterator[tuple[int, int | None, list[_Turn]]], max_tok
         yield tree
 
 
-def _read_trees(definition: Broadcast[str], batches: Batches) -> Columns:
-    tokenizer = Tokenizer.from_str(definition.value)
+def _read_trees(shared: SharedTokenizer, batches: Batches) -> Columns:
+    tokenizer = shared.encoder().tokenizer
 
     def decode(ids: np.ndarray) -> str:
         return tokenizer.decode(ids.tolist(), skip_special_tokens=False)

@@ -11,14 +11,13 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.batches import chunks
 from classmill.llm.documents import DOC, keyed
 from classmill.llm.tasks import Batches, Columns, map_columns, rows_of, text_slices
-from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, Encoder, id_type, share_tokenizer
+from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, SharedTokenizer
 
 _SEQUENCE = (
     "sequence_id bigint, n_tokens bigint, token_ids binary, "
@@ -54,8 +53,8 @@ def pack_documents(
     A hash deals the documents into groups of about ``group_docs``, which are packed independently after one
     shuffle. The result does not depend on the partitioning.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    moved_as = id_type(tokenizer.value, end_id)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    moved_as = tokenizer.id_type(end_id)
     cut = partial(_cut_pieces, tokenizer, end_id, capacity, moved_as)
     pieces = map_columns(keyed(docs), cut, f"{DOC}, piece int, start bigint, length bigint, ids binary")
 
@@ -107,8 +106,10 @@ def sum_of_squares(sizes: Sequence[int], order: Sequence[int], capacity: int) ->
     return bins
 
 
-def _cut_pieces(tokenizer: Broadcast[str], end_id: int, capacity: int, moved_as: np.dtype, batches: Batches) -> Columns:
-    encoder = Encoder(tokenizer.value)
+def _cut_pieces(
+    tokenizer: SharedTokenizer, end_id: int, capacity: int, moved_as: np.dtype, batches: Batches
+) -> Columns:
+    encoder = tokenizer.encoder()
     for batch in text_slices(batches, ENCODED_BYTES_AT_ONCE):
         ids, offsets = encoder.encode(batch["text"].to_pylist(), end_id)
         rows = []

@@ -21,13 +21,13 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classmill.llm.documents import keyed
 from classmill.llm.tasks import Batches, Columns, map_columns, rows_of, text_slices
-from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, Encoder, id_type, share_tokenizer
+from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, SharedTokenizer
 from classmill.sources.files import open_folder
 from classmill.sources.folders import qualified
 
@@ -46,8 +46,8 @@ def write_token_files(docs: DataFrame, uri: str, tokenizer_path: str, end_id: in
     attempts that succeeded, so a lost executor leaves at most files that no reader opens.
     """
     spark = docs.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
-    write = partial(_write_part, qualified(spark, uri), tokenizer, end_id, id_type(tokenizer.value, end_id))
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    write = partial(_write_part, qualified(spark, uri), tokenizer, end_id, tokenizer.id_type(end_id))
     in_order = keyed(docs).repartitionByRange("doc").sortWithinPartitions("doc")
     parts = map_columns(in_order, write, "part int, name string, id_bytes int, n_docs bigint, n_tokens bigint")
 
@@ -70,7 +70,7 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
     return map_columns(parts.repartition(max(parts.count(), 1)), read, schema)
 
 
-def _write_part(uri: str, tokenizer: Broadcast[str], end_id: int, stored_as: np.dtype, batches: Batches) -> Columns:
+def _write_part(uri: str, tokenizer: SharedTokenizer, end_id: int, stored_as: np.dtype, batches: Batches) -> Columns:
     slices = text_slices(batches, ENCODED_BYTES_AT_ONCE)
     if (first := next(slices, None)) is None:
         return
@@ -78,7 +78,7 @@ def _write_part(uri: str, tokenizer: Broadcast[str], end_id: int, stored_as: np.
     system.create_dir(root)
     part = TaskContext.get().partitionId()
     name = f"part-{part:06d}-{uuid.uuid4().hex}"
-    encoder, n_docs, n_tokens = Encoder(tokenizer.value), 0, 0
+    encoder, n_docs, n_tokens = tokenizer.encoder(), 0, 0
     with ExitStack() as files:
         tokens, offsets, docs = (files.enter_context(system.open_output_stream(root + name + end)) for end in _SUFFIXES)
         offsets.write(np.zeros(1, _OFFSET_TYPE))

@@ -1,4 +1,4 @@
-"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded once in a task."""
+"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded once in a worker."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -19,12 +18,28 @@ from classmill.llm.tasks import offsets_of
 ENCODED_BYTES_AT_ONCE = 4 * 2**20
 
 _PIECES_PER_CALL = 256
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 64 * 2**20
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a tokenizer file, a few megabytes, to the executors, so that they need no copy of it."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+class SharedTokenizer:
+    """A tokenizer file, a few megabytes, sent to the executors so that they need no copy of it."""
+
+    def __init__(self, spark: SparkSession, path: str, plain_specials: bool = False):
+        # A Python worker keeps a broadcast value between its tasks, and with it the encoder that is put into the list.
+        self._shared = spark.sparkContext.broadcast((Path(path).read_text(encoding="utf-8"), []))
+        self._plain_specials = plain_specials
+
+    def encoder(self) -> Encoder:
+        """This process's encoder, with the words that it has met so far."""
+        definition, made = self._shared.value
+        if not made:
+            made.append(Encoder(definition, self._plain_specials))
+        return made[0]
+
+    def id_type(self, end_id: int) -> np.dtype:
+        """Little-endian unsigned integers of 16 bits if every id fits into them, else of 32."""
+        largest = max(end_id, *Tokenizer.from_str(self._shared.value[0]).get_vocab().values())
+        return np.dtype("<u2" if largest < 2**16 else "<u4")
 
 
 class Encoder:
@@ -66,7 +81,10 @@ class Encoder:
     def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
         if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument anew for every call, so that is the smaller one.
+        wanted_at = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._pieces) + np.arange(len(unseen))
         new = pieces.take(unseen)
@@ -84,12 +102,6 @@ class Encoder:
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
 
-def id_type(definition: str, end_id: int) -> np.dtype:
-    """Little-endian unsigned integers of 16 bits if every id fits into them, else of 32."""
-    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return np.dtype("<u2" if largest < 2**16 else "<u4")
-
-
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
