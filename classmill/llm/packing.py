@@ -50,16 +50,17 @@ def pack_documents(
     empty text is the end id alone. Rows with a null id and repeats are packed like all others, other columns are
     not read, and an empty table gives no sequences.
 
-    A hash deals the documents into groups of about ``group_docs``, which are packed independently after one
-    shuffle. The result does not depend on the partitioning.
+    A hash deals the documents into groups of about ``group_docs``, which are packed after one shuffle, each
+    by a task of its own. The result does not depend on the partitioning.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     moved_as = tokenizer.id_type(end_id)
     cut = partial(_cut_pieces, tokenizer, end_id, capacity, moved_as)
     pieces = map_columns(keyed(docs), cut, f"{DOC}, piece int, start bigint, length bigint, ids binary")
 
-    group = F.pmod(F.xxhash64("doc", "piece"), max(1, math.ceil(docs.count() / group_docs)))
-    grouped = pieces.withColumn("group", group).repartition("group")
+    groups = max(1, math.ceil(docs.count() / group_docs))
+    group = F.pmod(F.xxhash64("doc", "piece"), groups).cast("int")
+    grouped = pieces.withColumn("group", group).repartitionById(groups, "group")
     in_order = grouped.sortWithinPartitions("group", F.hash("doc", "piece"), "doc", "piece")
     pack = partial(_pack_groups, capacity, moved_as, 2 * group_docs)
     return map_columns(in_order.select("group", "doc.doc_id", "piece", "start", "length", "ids"), pack, _SEQUENCE)
