@@ -8,6 +8,7 @@ from functools import partial, reduce
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -18,6 +19,7 @@ from classmill.llm.storage import stored
 from classmill.llm.tasks import Batches, Columns, map_columns, text_slices
 from classmill.llm.words import bare_words
 
+_MODEL = "grades array<double>, thresholds array<double>, features array<bigint>, weights array<double>"
 _FEATURE_BITS = 22
 _STEM_BYTES = 5
 _ALL_BUT_SIGNS_TO_SPACES = bytes(code if chr(code) in punctuation else 0x20 for code in range(256))
@@ -31,7 +33,7 @@ def train_quality_model(
     """Fit ``ratings`` of ``doc_id`` and a numeric ``grade``, higher for better, on the texts of ``docs``.
 
     The fit uses a repeatable random sample, of at most ``max_ratings`` rated documents, and fewer if together they
-    have more than ``max_features`` features. These two bounds hold for all that is broadcast and collected.
+    have more than ``max_features`` features. One task fits that sample; only the model is collected.
 
     Ratings with a null or without a document are left out. Repeats count once, and a document with several grades
     counts for each. If nothing is rated there is no model, and None is returned.
@@ -46,11 +48,9 @@ def train_quality_model(
     sizes = examples.select("draw", F.size("features").alias("size")).distinct().orderBy("draw").limit(max_ratings)
     before = F.sum("size").over(Window.orderBy("draw")) - F.col("size")
     chosen = sizes.withColumn("before", before).where(F.col("before") < max_features)
-    table = examples.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    if not table.num_rows:
-        return None
-    lists = table["features"].combine_chunks()
-    return fit_ordinal(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), table["grade"].to_numpy(), l1)
+    fitted_on = examples.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
+    fitted = map_columns(fitted_on.repartition(1).sortWithinPartitions("draw"), partial(_fit, l1), _MODEL).collect()
+    return OrdinalModel(*map(np.array, fitted[0])) if fitted else None
 
 
 def grade_documents(
@@ -105,6 +105,14 @@ def _describe_texts(batches: Batches) -> Columns:
         yield batch["draw"], batch["grade"], [text_features(text) for text in batch["text"].to_pylist()]
 
 
+def _fit(l1: float, batches: Batches) -> Columns:
+    if parts := list(filter(len, batches)):
+        sample = pa.concat_batches(parts)
+        lists, grades = sample["features"], sample["grade"].to_numpy()
+        model = fit_ordinal(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), grades, l1)
+        yield [model.grades], [model.thresholds], [model.features], [model.weights]
+
+
 def _score_texts(model: OrdinalModel, batches: Batches) -> Columns:
     for batch in text_slices(batches):
         features = [text_features(text) for text in batch["text"].to_pylist()]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classmill.llm import quality
-from classmill.llm.ordinal import fit_ordinal
+from classmill.llm.ordinal import OrdinalModel, fit_ordinal
 from classmill.llm.quality import grade_documents, train_quality_model
 from classmill.llm.queries import quality_grades
 from classmill.sources.datasets import read_table
@@ -70,9 +70,12 @@ def test_held_out_labels_of_the_standard_documents(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize(("bound", "most_rows"), [({"max_ratings": 50}, 50), ({"max_features": 1000}, 20)])
 def test_the_sample_is_bounded_and_repeatable(rated, monkeypatch, bound, most_rows):
-    monkeypatch.setattr(quality, "fit_ordinal", lambda features, counts, *_: (len(counts), features.tolist()))
+    def as_model(features, grades):
+        return OrdinalModel(grades, [], features.tolist(), [])
+
+    monkeypatch.setattr(quality, "fit_ordinal", lambda features, _, grades, l1: as_model(features, grades))
     first, second = (train_quality_model(docs, rated, **bound) for docs in (rated, rated.repartition(3)))
-    assert first == second and most_rows / 2 < first[0] <= most_rows
+    assert np.array_equal(first.features, second.features) and most_rows / 2 < len(first.grades) <= most_rows
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
