@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.general import column
+from classmill.llm.storage import stored
+from classmill.runtime import broadcast_if_small
 
 DOC = "doc struct<unnamed: boolean, doc_id: bigint, variant: bigint>"
+MAX_BROADCAST_KEYS = 250_000
 
 
 def doc_key() -> Column:
@@ -51,11 +54,21 @@ def row_digest(row: Column) -> Column:
     return F.xxhash64(row.cast("string"))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc`` is in ``chosen``. Of a document's repeats one is returned."""
-    rows = docs.select(doc_key(), whole_row(docs)).join(chosen.select("doc"), "doc", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(row_digest(F.col("row").dropFields("text"))))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``verdicts`` with one row per ``doc`` mark as ``kept``.
+
+    Of a document's repeats one is returned. Texts are shuffled only if there are repeats, or too many documents to
+    drop for their keys to be broadcast, and then once.
+    """
+    verdicts = stored(verdicts.select("doc", "kept"))
+    dropped = broadcast_if_small(verdicts.where("NOT kept").select("doc.*"), MAX_BROADCAST_KEYS)
+    rows = docs.select(doc_key(), whole_row(docs)).select("doc.*", "row")
+    key = dropped.columns
+    rows = rows.fillna({"doc_id": 0}).join(dropped.fillna({"doc_id": 0}), key, "left_anti")
+    if docs.count() > verdicts.count():
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(row_digest(F.col("row").dropFields("text"))))
+        rows = rows.withColumn("place", place).where("place = 1")
+    return rows.select("row.*")
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from classmill.llm.documents import DOC, keyed
+from classmill.llm.documents import keyed, whole_text
 from classmill.llm.ordinal import OrdinalModel, fit_ordinal
 from classmill.llm.storage import stored
 from classmill.llm.tasks import Batches, Columns, map_columns, text_slices
@@ -56,28 +56,29 @@ def train_quality_model(
 def grade_documents(
     docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
-    """Each row's ``doc``, ``doc_id``, ``expected_grade``, ``tail_probability`` of ``min_grade`` or more, and ``kept``.
+    """Each row's ``doc_id``, ``expected_grade``, ``tail_probability`` of ``min_grade`` or more, and ``kept``.
 
     A row is kept if that probability reaches ``min_probability``. Without a model nothing speaks against any row:
     all are kept, with null figures. A null text is graded as an empty one. Rows with a null id and repeats are
     graded like all others, other columns are not read, and an empty table gives an empty result.
     """
-    if model is None:
-        scored = keyed(docs)
-        expected = tail = F.lit(None).cast("double")
-    else:
-        scored = map_columns(keyed(docs), partial(_score_texts, model), f"{DOC}, score double")
-        tails = [F.lit(1.0), *(1 / (1 + F.exp(cut - F.col("score"))) for cut in model.thresholds.tolist())]
+    expected = tail = F.lit(None).cast("double")
+    if model is not None:
         gains = np.diff(model.grades, prepend=0).tolist()
-        expected = reduce(Column.__add__, (gain * chance for gain, chance in zip(gains, tails)))
-        tail = [*tails, F.lit(0.0)][np.searchsorted(model.grades, min_grade)]
-    return scored.select(
-        "doc",
-        "doc.doc_id",
-        expected.alias("expected_grade"),
-        tail.alias("tail_probability"),
-        F.coalesce(tail >= min_probability, F.lit(True)).alias("kept"),
-    )
+        chances = _tail_probabilities(model)
+        expected = reduce(Column.__add__, (gain * chance for gain, chance in zip(gains, chances)))
+        tail = chances[np.searchsorted(model.grades, min_grade)]
+    kept = F.coalesce(tail >= min_probability, F.lit(True))
+    return docs.select("doc_id", expected.alias("expected_grade"), tail.alias("tail_probability"), kept.alias("kept"))
+
+
+def select_documents(
+    docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows that ``grade_documents`` keeps, with all their columns and without a shuffle."""
+    if model is None:
+        return docs
+    return docs.where(_tail_probabilities(model)[np.searchsorted(model.grades, min_grade)] >= min_probability)
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -113,7 +114,15 @@ def _fit(l1: float, batches: Batches) -> Columns:
         yield [model.grades], [model.thresholds], [model.features], [model.weights]
 
 
-def _score_texts(model: OrdinalModel, batches: Batches) -> Columns:
-    for batch in text_slices(batches):
-        features = [text_features(text) for text in batch["text"].to_pylist()]
-        yield batch["doc"], model.scores(np.concatenate(features), np.array([len(own) for own in features]))
+def _tail_probabilities(model: OrdinalModel) -> list[Column]:
+    """The probability that a row's text has at least each of the model's grades, and then a higher one."""
+
+    def score_texts(texts: pa.Array) -> pa.Array:
+        scores = [np.empty(0)]
+        for batch in text_slices([pa.record_batch({"text": texts})]):
+            features = [text_features(text) for text in batch["text"].to_pylist()]
+            scores.append(model.scores(np.concatenate(features), np.array([len(own) for own in features])))
+        return pa.array(np.concatenate(scores))
+
+    score = F.arrow_udf(score_texts, "double")(whole_text().cast("binary"))
+    return [F.lit(1.0), *(1 / (1 + F.exp(cut - score)) for cut in model.thresholds.tolist()), F.lit(0.0)]

@@ -14,6 +14,7 @@ from classmill.llm.chat import format_conversations, read_conversations
 from classmill.llm.decontamination import find_contamination
 from classmill.llm.documents import doc_key, whole_text
 from classmill.llm.exact_dedup import exact_duplicates, single_spaced
+from classmill.llm.ordinal import OrdinalModel
 from classmill.llm.packing import pack_documents, placed_pieces
 from classmill.llm.quality import grade_documents, train_quality_model
 from classmill.llm.sharding import assign_shards, shard_of
@@ -150,16 +151,15 @@ FROM texts LEFT JOIN found USING (id) WHERE NOT is_item
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether that is enough to keep it."""
-    return graded(_documents(spark, data_dir), data_dir).drop("doc")
+    return grade_documents(_documents(spark, data_dir), quality_model(spark, data_dir), CLEAN)
 
 
-def graded(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Grade documents by a model of a folder's labelled ones, in which junk ranks below toxic and that below clean."""
-    spark = docs.sparkSession
+def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel | None:
+    """A model of a folder's labelled documents, in which junk ranks below toxic prose and that below clean prose."""
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC)
     grade = grade.when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return grade_documents(docs, train_quality_model(read_table(spark, data_dir, "documents"), ratings), CLEAN)
+    return train_quality_model(read_table(spark, data_dir, "documents"), ratings)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

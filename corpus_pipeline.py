@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
 return rows of ``docs`` unchanged, with whatever columns they have. Null texts count as empty, a null id is an id like
-any other, of rows equal in id and text one is passed on, and an empty table stays empty.
+any other, and an empty table stays empty. Of rows equal in id and text, every filter after the first passes on one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from classmill.llm.decontamination import find_contamination
 from classmill.llm.documents import keep_documents
 from classmill.llm.exact_dedup import exact_duplicates
 from classmill.llm.packing import pack_documents
-from classmill.llm.queries import graded, standard_tokenizer
+from classmill.llm.quality import select_documents
+from classmill.llm.queries import CLEAN, quality_model, standard_tokenizer
 from classmill.llm.simhash import near_duplicates
 from classmill.llm.storage import stored
 from classmill.sources.datasets import read_table
@@ -21,23 +22,23 @@ from classmill.sources.datasets import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels finds more likely clean than junk or toxic."""
-    return keep_documents(docs, graded(docs, sf_dir).where("kept"))
+    return select_documents(docs, quality_model(spark, sf_dir), CLEAN)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents whose texts are equal apart from runs of white space."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return keep_documents(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints are linked by at most two bits."""
-    return keep_documents(docs, near_duplicates(docs, shingle_words=3, max_distance=2).where("kept"))
+    return keep_documents(docs, near_duplicates(docs, shingle_words=3, max_distance=2))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that share no ten consecutive words with an item of the folder's benchmark."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return keep_documents(docs, found.where("NOT contaminated"))
+    return keep_documents(docs, found.withColumn("kept", ~found["contaminated"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

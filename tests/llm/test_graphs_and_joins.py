@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from classmill.llm.components import connected_components
-from classmill.llm.documents import keep_documents, keyed, merged_spans
+from classmill.llm.documents import doc_key, keep_documents, merged_spans
 from classmill.llm.storage import stored
 from classmill.operators.joins import attach
 from tests.builders import frame, largest_task, tuples
@@ -39,8 +40,11 @@ def test_spans_that_touch_or_overlap_are_merged(spark):
     assert tuples(merged) == [(1, [(0, 12), (13, 14)]), (2, [(5, 6)])]
 
 
-def test_kept_documents_come_back_once_with_all_their_columns(odd_docs):
-    kept = keep_documents(odd_docs, keyed(odd_docs.where("doc_id = 4 OR doc_id IS NULL OR text IS NULL")))
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_kept_documents_come_back_once_with_all_their_columns(odd_docs, monkeypatch, max_keys):
+    monkeypatch.setattr("classmill.llm.documents.MAX_BROADCAST_KEYS", max_keys)
+    wanted = F.expr("doc_id = 4 OR doc_id IS NULL OR text IS NULL AS kept")
+    kept = keep_documents(odd_docs, odd_docs.select(doc_key(), wanted).distinct())
     assert kept.dtypes == odd_docs.dtypes
     found = tuples(kept.select("doc_id", "text"))
     assert len(found) == 5

@@ -45,7 +45,7 @@ def test_the_run_packs_all_tokens_of_the_clean_documents(spark, folder, plain_id
 @pytest.mark.parametrize(
     ("stage", "doc_ids"),
     [
-        (corpus_pipeline.drop_low_quality, [None, None, 1, 2, 3, 4, 4, 6, 2**63 - 1]),
+        (corpus_pipeline.drop_low_quality, [None, None, 1, 2, 3, 4, 4, 4, 6, 2**63 - 1]),
         (corpus_pipeline.drop_exact_copies, [None, 1, 3, 4, 4, 6]),
         (corpus_pipeline.drop_near_copies, [None, 1, 4, 4, 6]),
         (corpus_pipeline.drop_benchmark_leaks, [None, None, 1, 2, 3, 4, 4, 6, 2**63 - 1]),
