@@ -6,17 +6,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from classmill.functions.batches import chunks
 from classmill.llm.components import local_components
 from classmill.llm.storage import stored
-from classmill.llm.tasks import Batches, Columns, map_columns, rows_of
+from classmill.llm.tasks import Batches, Columns, map_columns, rows_of, text_slices
 from classmill.llm.words import mixed, shingles_of, spaced_words
 from classmill.operators.joins import attach
 
@@ -66,8 +67,9 @@ def similar_paragraphs(
 
     Pairs never become rows. A bucket is cut into blocks of about ``block_words`` words; a task compares a block's
     members and the bucket's leader, its most copied member, and returns a spanning forest. That completes a bucket
-    of one block. In a larger one, members that have reached the leader need not meet each other, so only the
-    remaining ones are then compared with every block.
+    of one block. The members of a larger one are then compared block by block, except where that cannot add a link:
+    among near copies that have all reached the leader, and among different texts around one passage, which have too
+    many shingles of their own.
     """
     banded = paragraphs.select("key", "n_words", "copies", F.explode("buckets").alias("bucket"))
     crowded = stored(banded.groupBy("bucket").count().where("count > 1"))
@@ -88,20 +90,46 @@ def similar_paragraphs(
     reached = links.select(F.col("a").alias("key"), F.col("b").alias("leader"), F.lit(True).alias("settled"))
     followers = led.where("blocks > 1 AND key != leader").join(reached, ["key", "leader"], "left")
     followers = stored(followers.select("bucket", "key", "n_words", "settled").fillna({"settled": False}))
-    return links.unionByName(verify(_remaining_tiles(followers, block_words)))
+    classed = stored(_with_apartness(followers, contents, similarity, shingle_words))
+    return links.unionByName(verify(_remaining_tiles(classed, block_words)))
+
+
+def _with_apartness(followers: DataFrame, contents: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """Drop followers that cannot be similar to another, and mark as ``apart`` some of which no two can be.
+
+    Both bounds are exact. A paragraph's *own* shingles occur in no other follower, so they are in its unions but in
+    none of its intersections.
+    """
+    texts = contents.join(followers, "key", "left_semi").select("key", "text")
+    shingles = map_columns(texts, partial(_hash_shingles, shingle_words), "key bigint, size int, shingle bigint")
+    holder = [F.max(name).alias(name) for name in ("key", "size")]
+    unique = shingles.groupBy("shingle").agg(*holder, F.count("*").alias("holders")).where("holders = 1")
+    counted = followers.join(unique.groupBy("key", "size").agg(F.count("*").alias("own")), "key", "left")
+    size, own = F.coalesce("size", F.lit(1)), F.coalesce("own", F.lit(0))
+    possible = counted.where((size - own) / size >= similarity)
+    return possible.select(*followers.columns, ((size - own) / (size + own) < similarity).alias("apart"))
+
+
+def _hash_shingles(shingle_words: int, batches: Batches) -> Columns:
+    for batch in text_slices(batches):
+        sets = [set(shingles_of(spaced_words(text), shingle_words)) for text in batch["text"].to_pylist()]
+        sizes = list(map(len, sets))
+        hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(sets)), np.uint64)
+        yield np.repeat(batch["key"].to_numpy(), sizes), np.repeat(sizes, sizes), hashes.view(np.int64)
 
 
 def _remaining_tiles(followers: DataFrame, block_words: int) -> DataFrame:
-    """Each bucket's unsettled members in blocks 0 to open - 1, its settled ones after them, and the blocks' pairs."""
-    blocks = {
-        name: F.ceil(F.sum(F.when(F.col("settled") == settled, F.col("n_words")).otherwise(0)) / block_words)
-        for name, settled in (("open", False), ("closed", True))
-    }
-    counts = followers.groupBy("bucket").agg(*(value.alias(name) for name, value in blocks.items()))
-    block = F.expr("IF(settled, open + pmod(key, closed), pmod(key, open))").alias("block")
-    grouped = attach(followers, counts.where("open > 0"), ["bucket"]).groupBy("bucket", "open", "closed", block)
-    partner = F.expr("explode(sequence(0, IF(block < open, open + closed, open) - 1))")
-    sent = grouped.agg(F.collect_list("key").alias("keys")).withColumn("partner", partner)
+    """The ``keys`` of every two blocks of a bucket that are neither both settled nor both apart.
+
+    A block holds members of one kind, and the two lowest bits of its number say which.
+    """
+    kinds = followers.withColumn("kind", F.expr("int(settled) + 2 * int(apart)"))
+    words = [F.sum(F.when(F.col("kind") == kind, F.col("n_words")).otherwise(0)) for kind in range(4)]
+    counts = kinds.groupBy("bucket").agg(F.array(*[F.ceil(total / block_words) for total in words]).alias("counts"))
+    block = F.expr("4 * pmod(key, counts[kind]) + kind AS block")
+    dealt = attach(kinds, counts, ["bucket"]).groupBy("bucket", "counts", block)
+    partners = "filter(sequence(0, 4 * array_max(counts)), n -> (n & block & 3) = 0 AND n DIV 4 < counts[int(n & 3)])"
+    sent = dealt.agg(F.collect_list("key").alias("keys")).withColumn("partner", F.explode(F.expr(partners)))
     tiles = sent.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return tiles.agg(F.flatten(F.collect_list("keys")).alias("keys"))
 
