@@ -98,11 +98,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 2,048 tokens."""
-    return packing_audit(pack_documents(_documents(spark, data_dir), standard_tokenizer()))
-
-
-def packing_audit(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, each with a checksum of the ids that lie at its place."""
+    sequences = pack_documents(_documents(spark, data_dir), standard_tokenizer())
     return placed_pieces(sequences).select("doc_id", "piece", "start", "length", _ids_crc32(), "sequence_id", "offset")
 
 
