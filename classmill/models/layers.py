@@ -7,7 +7,7 @@ sees; see ``network_training`` and ``network``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Zeros added around the input of each kind of 3 x 3 convolution.
 _BORDER = {"conv_valid": 0, "conv_same": 1}
 
+# A convolution's matrix of neighbourhoods is made in pieces of about this many values, which stay in the cache.
+_PATCH_VALUES = 2**17
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -57,7 +60,7 @@ def unpack(layers: Sequence[Layer], parameters: np.ndarray) -> list[tuple[np.nda
 def forward(layers: Sequence[Layer], parameters: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The last layer's output for every picture, without dropout."""
     for layer, (weights, bias) in zip(layers, unpack(layers, parameters)):
-        x, _ = _apply(layer, weights, bias, x)
+        x = _apply(layer, weights, bias, x)
     return x
 
 
@@ -67,18 +70,18 @@ def gradient(
     """Gradient of the mean cross-entropy of a network that ends in softmax, with dropout."""
     views, tape = unpack(layers, parameters), []
     for layer, (weights, bias) in zip(layers, views):
-        y, rows = _apply(layer, weights, bias, x)
+        y = _apply(layer, weights, bias, x)
         kept = None
         if layer.dropout:
             kept = (rng.random(y.shape, dtype=np.float32) >= layer.dropout) / y.dtype.type(1 - layer.dropout)
-        tape.append((x, rows, y, kept))
+        tape.append((x, y, kept))
         x = y if kept is None else y * kept
 
     delta = (x - np.eye(x.shape[1], dtype=x.dtype)[labels]) / len(labels)
     result = np.empty_like(parameters)
     slots = unpack(layers, result)
     for index in reversed(range(len(layers))):
-        layer, (x, rows, y, kept) = layers[index], tape[index]
+        layer, (x, y, kept) = layers[index], tape[index]
         if kept is not None:
             delta *= kept
         if layer.activation == "relu":
@@ -86,45 +89,65 @@ def gradient(
         if layer.kind == "max_pool":
             delta = _unpool(x, y, delta)
             continue
-        flat = delta.reshape(len(rows), -1)
-        np.matmul(rows.T, flat, out=slots[index][0].reshape(rows.shape[1], -1))
-        np.matmul(np.ones(len(flat), flat.dtype), flat, out=slots[index][1])
-        if index:
-            delta = _input_gradient(layer, views[index][0], delta).reshape(x.shape)
+        (weights, _), (weight_slope, bias_slope) = views[index], slots[index]
+        flat = delta.reshape(-1, layer.bias_count)
+        np.matmul(np.ones(len(flat), flat.dtype), flat, out=bias_slope)
+        if layer.kind == "dense":
+            np.matmul(x.reshape(len(x), -1).T, delta, out=weight_slope)
+            delta = (delta @ weights.T).reshape(x.shape)
+        elif index:
+            weight_slope[...], delta = _convolution_slopes(x, weights, _BORDER[layer.kind], delta)
+        else:
+            parts = (rows.T @ delta[own].reshape(len(rows), -1) for own, rows in _patches(x, _BORDER[layer.kind]))
+            weight_slope[...] = sum(parts).reshape(layer.shape)
     return result
 
 
-def _apply(layer: Layer, weights: np.ndarray, bias: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-    """A layer's output, and the matrix that it multiplied with its weights."""
+def _apply(layer: Layer, weights: np.ndarray, bias: np.ndarray, x: np.ndarray) -> np.ndarray:
     if layer.kind == "max_pool":
         a, b, c, d = _corners(x)
-        y, rows = np.maximum(np.maximum(a, b), np.maximum(c, d)), None
+        y = np.maximum(np.maximum(a, b), np.maximum(c, d))
+    elif layer.kind == "dense":
+        y = x.reshape(len(x), -1) @ weights + bias
     else:
-        inputs = x.reshape(len(x), -1) if layer.kind == "dense" else _patches(x, _BORDER[layer.kind])
-        rows = inputs.reshape(-1, inputs.shape[-1])
-        y = (rows @ weights.reshape(rows.shape[1], -1)).reshape(*inputs.shape[:-1], -1)
-        y += bias
+        y = _convolve(x, weights, bias, _BORDER[layer.kind])
     if layer.activation == "relu":
         np.maximum(y, 0, out=y)
     elif layer.activation == "softmax":
         y = np.exp(y - y.max(axis=-1, keepdims=True))
         y /= y.sum(axis=-1, keepdims=True)
-    return y, rows
+    return y
 
 
-def _patches(x: np.ndarray, border: int) -> np.ndarray:
-    """Every 3 x 3 neighbourhood as one row, so that a convolution is one matrix product."""
+def _patches(x: np.ndarray, border: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few pictures at a time with every 3 x 3 neighbourhood as one row, so that a convolution is a matrix product."""
     if border:
         x = np.pad(x, ((0, 0), (border, border), (border, border), (0, 0)))
     windows = sliding_window_view(x, (3, 3), axis=(1, 2)).transpose(0, 1, 2, 4, 5, 3)
-    return windows.reshape(*windows.shape[:3], -1)
-
-
-def _input_gradient(layer: Layer, weights: np.ndarray, delta: np.ndarray) -> np.ndarray:
-    if layer.kind == "dense":
-        return delta @ weights.T
-    flipped = weights[::-1, ::-1].transpose(0, 1, 3, 2).reshape(-1, weights.shape[2])
-    return _patches(delta, 2 - _BORDER[layer.kind]).reshape(-1, len(flipped)) @ flipped
+    step = max(1, _PATCH_VALUES // windows[0].size)
+    for start in range(0, len(x), step):
+        yield slice(start, start + step), windows[start : start + step].reshape(-1, 9 * x.shape[-1])
+
+
+def _convolve(x: np.ndarray, weights: np.ndarray, bias: np.ndarray, border: int) -> np.ndarray:
+    height, width = (side + 2 * border - 2 for side in x.shape[1:3])
+    y = np.empty((len(x), height, width, len(bias)), np.result_type(x, weights))
+    biases = np.tile(bias, (height, width, 1))
+    for own, rows in _patches(x, border):
+        np.matmul(rows, weights.reshape(-1, len(bias)), out=y[own].reshape(len(rows), -1))
+        y[own] += biases
+    return y
+
+
+def _convolution_slopes(x: np.ndarray, weights: np.ndarray, border: int, delta: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The gradients of a convolution's weights and of its input, both from the neighbourhoods of its output's."""
+    _, _, inputs, outputs = weights.shape
+    flipped = weights[::-1, ::-1].transpose(0, 1, 3, 2).reshape(-1, inputs)
+    of_flipped, of_input = np.zeros_like(flipped), np.empty_like(x)
+    for own, rows in _patches(delta, 2 - border):
+        np.matmul(rows, flipped, out=of_input[own].reshape(-1, inputs))
+        of_flipped += rows.T @ x[own].reshape(-1, inputs)
+    return of_flipped.reshape(3, 3, outputs, inputs)[::-1, ::-1].transpose(0, 1, 3, 2), of_input
 
 
 def _corners(x: np.ndarray) -> list[np.ndarray]:
