@@ -17,6 +17,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file, and not a folder, at a URI."""
+    system, path = _locate(spark, uri)
+    return system.isFile(path)
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     """Create a folder and its parents, unless it is there."""
     system, path = _locate(spark, uri)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from classmill.functions.batches import BATCH_BYTES
 from classmill.functions.general import base_name
+from classmill.runtime import small_frame
 from classmill.sources.files import file_openers, locate_files, open_folder, reachable
-from classmill.sources.folders import qualified, size_in_bytes
+from classmill.sources.folders import exists, is_file, qualified, size_in_bytes
 
 # What writers leave beside their data: success markers, unfinished output and checksums.
 _MARKER = r"(\A|/)(_SUCCESS\z|_temporary/|\.[^/]*\.crc\z)|\._COPYING_\z"
@@ -41,14 +42,21 @@ def expose_hidden_files(spark: SparkSession, uri: str, copies_uri: str) -> bool:
     """Copy the hidden files under a folder that have no copy yet, and say whether there is any hidden file.
 
     Markers are not data and are left out. Each part of a copy's path is that of the original behind an ``x``. If the
-    visible files account for all bytes of the folder, as they usually do, it is not searched any further.
+    visible files account for all bytes of the folder, as they usually do, it is not searched any further. A glob
+    pattern is left to Spark.
     """
+    if not exists(spark, uri):
+        return False
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
     visible_bytes = listed.where(~is_hidden(scanned_path(spark, uri))).agg(F.sum("length")).first()[0] or 0
     if visible_bytes == size_in_bytes(spark, uri):
         return False
-    path = F.col("file_path")
-    hidden = locate_files(spark, uri, is_hidden(path) & ~path.rlike(_MARKER) & (F.col("size_bytes") > 0))
+    if is_file(spark, uri):
+        row = {"file_path": posixpath.basename(uri), "folder": posixpath.dirname(reachable(spark, uri))}
+        hidden = small_frame(spark, [row], "file_path string, folder string")
+    else:
+        path = F.col("file_path")
+        hidden = locate_files(spark, uri, is_hidden(path) & ~path.rlike(_MARKER) & (F.col("size_bytes") > 0))
     return hidden.mapInArrow(partial(_copy, reachable(spark, copies_uri)), hidden.schema).count() > 0
 
 

@@ -56,6 +56,12 @@ def test_hidden_files_count_when_the_schema_is_inferred(spark, tmp_path):
     assert tuples(read_csv(spark, folder)) == [(1.0,), (2.5,)]
 
 
+@pytest.mark.parametrize(("name", "row"), [("a.csv", ("a.csv", 1)), ("_b.csv", ("_b.csv", 2)), ("a*", ("a.csv", 1))])
+def test_a_single_file_or_a_pattern_can_be_named(spark, tmp_path, name, row):
+    folder = write_folder(tmp_path, {"a.csv": "n\n1\n", "_b.csv": "n\n2\n"})
+    assert tuples(read_csv(spark, f"{folder}/{name}", StructType.fromDDL("n int"))) == [row]
+
+
 def test_no_line_is_sent_to_python(spark, tmp_path, configure):
     folder = write_folder(tmp_path, {"one.csv": "\n".join([CSV_HEADER, csv_line(1)])})
     assert not re.search("Python|Arrow", plan_of(read_lines(spark, folder)))
