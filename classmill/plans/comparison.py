@@ -33,7 +33,7 @@ _SCORES = "accuracy double, loss double, is_best boolean"
 def compare_tabular_models(registry: DataFrame, labelled: DataFrame) -> DataFrame:
     """Evaluate all regressions and trees on the labelled records that every one of them can score.
 
-    Each group of models that fits into memory takes one scan. If there are several, a first round finds the records.
+    Each group of models that fits into memory takes one scan. If there are several, a first pass finds the records.
     """
     tabular = registry.where(F.col("kind").isin(LogisticModel.kind, TreeModel.kind))
     groups = list(islice(load_in_groups(tabular), 2))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, so a stage over very many columns is better off split up.
