@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from classmill.functions.batches import chunks
 from classmill.llm.chat_template import TURN_END, escape, parse, turn_start, unescape
-from classmill.llm.documents import whole_text
+from classmill.llm.documents import MAX_BROADCAST_KEYS, whole_text
+from classmill.llm.storage import stored
 from classmill.llm.tasks import Batches, Columns, map_columns, ranges, rows_of
 from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, Encoder, SharedTokenizer
 from classmill.operators.ordering import running_totals
+from classmill.runtime import broadcast_if_small
 
 _SEQUENCE = (
     "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
@@ -67,9 +69,9 @@ def format_conversations(
     rooted = paths.withColumn("root", F.col("path")[0])
     ordered = running_totals(rooted, ["root"], [F.col("path"), F.col("conversation")], ["size"])
     part = F.floor((F.col("running_size") - F.col("size")) / task_bytes)
-    branches = ordered.select("conversation", "running_size", F.xxhash64("root", part).alias("branch"))
+    branches = stored(ordered.select("conversation", "running_size", F.xxhash64("root", part).alias("branch")))
 
-    dealt = rows.join(branches, "conversation").repartition("branch")
+    dealt = rows.join(broadcast_if_small(branches, MAX_BROADCAST_KEYS), "conversation").repartition("branch")
     in_order = dealt.sortWithinPartitions("branch", "running_size", "conversation", "place", "role", "text")
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path, plain_specials=True)
     build = partial(_build_trees, tokenizer, trained_role, max_tokens)
