@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from classmill.llm.documents import keyed
 from classmill.llm.tasks import Batches, Columns, map_columns, rows_of, text_slices
 from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, SharedTokenizer
-from classmill.sources.files import open_folder
-from classmill.sources.folders import qualified
+from classmill.sources.files import open_folder, reachable
 
 _SUFFIXES = (".tokens", ".offsets", ".docs")
 _OFFSET_TYPE, _DOC_ID_TYPE = np.dtype("<u8"), np.dtype("<i8")
@@ -47,7 +46,7 @@ def write_token_files(docs: DataFrame, uri: str, tokenizer_path: str, end_id: in
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
-    write = partial(_write_part, qualified(spark, uri), tokenizer, end_id, tokenizer.id_type(end_id))
+    write = partial(_write_part, reachable(spark, uri), tokenizer, end_id, tokenizer.id_type(end_id))
     in_order = keyed(docs).repartitionByRange("doc").sortWithinPartitions("doc")
     parts = map_columns(in_order, write, "part int, name string, id_bytes int, n_docs bigint, n_tokens bigint")
 
@@ -65,7 +64,7 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
     memory; from an object store, ranges of them are read.
     """
     parts = spark.read.parquet(f"{uri}/manifest").select("name", "id_bytes", "token_base")
-    read = partial(_read_parts, qualified(spark, uri))
+    read = partial(_read_parts, reachable(spark, uri))
     schema = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
     return map_columns(parts.repartition(max(parts.count(), 1)), read, schema)
 
