@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.batches import chunks
-from classmill.llm.documents import DOC, keyed
+from classmill.llm.documents import DOC, keyed, whole_text
 from classmill.llm.tasks import Batches, Columns, map_columns, rows_of, text_slices
 from classmill.llm.tokenizer import ENCODED_BYTES_AT_ONCE, SharedTokenizer
 
@@ -24,6 +24,9 @@ _SEQUENCE = (
     "pieces array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint, offset: bigint>>"
 )
 
+# A rough figure, used only to choose the number of groups.
+_BYTES_PER_TOKEN = 4
+
 # Items above one of these shares of the capacity go first, largest first; the others follow in mixed order.
 # Few items pack best fully sorted, but long runs of one small size leave the rule with many half-filled bins.
 _SORTED_SHARES = (0, 1 / 6, 1 / 3, 1 / 2)
@@ -39,7 +42,7 @@ class _Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, group_docs: int = 16_000
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, group_pieces: int = 20_000
 ) -> DataFrame:
     """Sequences of at most ``capacity`` tokens that hold every row's token ids, followed by ``end_id``, once.
 
@@ -50,7 +53,7 @@ def pack_documents(
     empty text is the end id alone. Rows with a null id and repeats are packed like all others, other columns are
     not read, and an empty table gives no sequences.
 
-    A hash deals the documents into groups of about ``group_docs``, which are packed after one shuffle, each
+    A hash deals the pieces into groups of about ``group_pieces``, which are packed after one shuffle, each
     by a task of its own. The result does not depend on the partitioning.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
@@ -58,11 +61,12 @@ def pack_documents(
     cut = partial(_cut_pieces, tokenizer, end_id, capacity, moved_as)
     pieces = map_columns(keyed(docs), cut, f"{DOC}, piece int, start bigint, length bigint, ids binary")
 
-    groups = max(1, math.ceil(docs.count() / group_docs))
+    expected = docs.agg(F.sum(1 + F.octet_length(whole_text()) / (_BYTES_PER_TOKEN * capacity))).first()[0]
+    groups = math.ceil((expected or 1) / group_pieces)
     group = F.pmod(F.xxhash64("doc", "piece"), groups).cast("int")
     grouped = pieces.withColumn("group", group).repartitionById(groups, "group")
     in_order = grouped.sortWithinPartitions("group", F.hash("doc", "piece"), "doc", "piece")
-    pack = partial(_pack_groups, capacity, moved_as, 2 * group_docs)
+    pack = partial(_pack_groups, capacity, moved_as, 2 * group_pieces)
     return map_columns(in_order.select("group", "doc.doc_id", "piece", "start", "length", "ids"), pack, _SEQUENCE)
 
 
@@ -125,7 +129,7 @@ def _cut_pieces(
 def _pack_groups(capacity: int, moved_as: np.dtype, pieces_at_once: int, batches: Batches) -> Columns:
     for group, members in groupby(map(_Piece._make, rows_of(batches)), attrgetter("group")):
         numbers = count(group << 32)
-        # Very long or very often repeated documents can swell a group, which is then packed in several goes.
+        # A very often repeated row can swell a group, which is then packed in several goes.
         while pieces := list(islice(members, pieces_at_once)):
             bins = fewest_bins([piece.length for piece in pieces], capacity)
             for chunk in chunks(bins, lambda _: 4 * capacity):

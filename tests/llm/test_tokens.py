@@ -151,10 +151,10 @@ def test_the_standard_documents_are_packed_whole_and_tightly(spark, data_dir, st
 
 def test_packing_does_not_depend_on_the_partitioning(spark, tokenizer_path, request):
     docs = documents(spark, [(doc_id, prose(doc_id % 40, doc_id)) for doc_id in range(300)])
-    together = tuples(pack_documents(docs, tokenizer_path, capacity=32, group_docs=50))
+    together = tuples(pack_documents(docs, tokenizer_path, capacity=32, group_pieces=100))
     assert len({row[0] for row in together}) == len(together)
     request.getfixturevalue("many_tasks")
-    assert tuples(pack_documents(docs.repartition(5), tokenizer_path, capacity=32, group_docs=50)) == together
+    assert tuples(pack_documents(docs.repartition(5), tokenizer_path, capacity=32, group_pieces=100)) == together
 
 
 def test_odd_rows_in_sequences(odd_docs, no_docs, tokenizer_path, plain_ids):
