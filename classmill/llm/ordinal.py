@@ -46,25 +46,45 @@ def fit_ordinal(
     thresholds = np.log(below / (len(grades) - below))
     rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     model = OrdinalModel(levels, thresholds, np.empty(0, np.int64), np.empty(0))
-
+    scores = np.zeros(len(counts))
     for _ in range(_MAX_ADDITIONS):
-        upper, lower = _tails(model.scores(features, counts), model.thresholds, ranks)
-        slopes = np.abs(np.bincount(features, (upper + lower - 1)[rows]))
-        slopes[model.features] = 0
-        wanted = np.flatnonzero(slopes > 1.01 * l1)
+        upper, lower = _tails(scores, model.thresholds, ranks)
+        wanted = _steepest(features, (upper + lower - 1).astype(np.float32)[rows], model.features, 1.01 * l1)
         if not len(wanted):
             break
-        steepest = wanted[np.argsort(-slopes[wanted], kind="stable")[:_FEATURES_ADDED_AT_ONCE]]
-        active = np.union1d(model.features, steepest)
-        present, inside = np.zeros((len(counts), len(active)), np.float32), np.isin(features, active)
-        present[rows[inside], np.searchsorted(active, features[inside])] = 1
-        weights = np.zeros(len(active))
-        weights[np.searchsorted(active, model.features)] = model.weights
-        thresholds, weights = _solve(present, ranks, model.thresholds, weights, l1, l2)
-        model = OrdinalModel(levels, thresholds, active[weights != 0], weights[weights != 0])
+        model, scores = _refit(model, np.union1d(model.features, wanted), features, rows, ranks, l1, l2)
     return model
 
 
+def _steepest(features: np.ndarray, residuals: np.ndarray, known: np.ndarray, above: float) -> np.ndarray:
+    slopes = np.zeros(features.max(initial=0) + 1, np.float32)
+    np.add.at(slopes, features, residuals)
+    slopes[known] = 0
+    wanted = np.flatnonzero(np.abs(slopes, out=slopes) > above)
+    return wanted[np.argsort(-slopes[wanted], kind="stable")[:_FEATURES_ADDED_AT_ONCE]]
+
+
+def _refit(
+    model: OrdinalModel,
+    active: np.ndarray,
+    features: np.ndarray,
+    rows: np.ndarray,
+    ranks: np.ndarray,
+    l1: float,
+    l2: float,
+) -> tuple[OrdinalModel, np.ndarray]:
+    """The best model on the ``active`` features, starting from one on some of them, and its score for each row."""
+    is_active = np.zeros(features.max() + 1, bool)
+    is_active[active] = True
+    present, inside = np.zeros((len(ranks), len(active)), np.float32), is_active[features]
+    present[rows[inside], np.searchsorted(active, features[inside])] = 1
+    weights = np.zeros(len(active))
+    weights[np.searchsorted(active, model.features)] = model.weights
+    thresholds, weights = _solve(present, ranks, model.thresholds, weights, l1, l2)
+    fitted = OrdinalModel(model.grades, thresholds, active[weights != 0], weights[weights != 0])
+    return fitted, present @ weights.astype(np.float32)
+
+
 def _tails(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's probabilities of at least its own grade, and of a higher one."""
     borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
@@ -117,8 +137,9 @@ def _derivatives(
     coupling = (upper_density / likelihood) * (lower_density / likelihood)
     among_thresholds = np.diag(densities.sum(axis=0)) + ((under - over).T * coupling) @ (under - over)
     across = -densities.T.astype(np.float32) @ present
-    scaled = present * np.sqrt(upper_density + lower_density).astype(np.float32)[:, None]
-    return gradient, np.block([[among_thresholds, across], [across.T, scaled.T @ scaled]])
+    roots = np.sqrt(upper_density + lower_density).astype(np.float32)[:, None]
+    scaled = map(np.multiply, np.array_split(present, 16), np.array_split(roots, 16))
+    return gradient, np.block([[among_thresholds, across], [across.T, sum(part.T @ part for part in scaled)]])
 
 
 def _descend(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalties: np.ndarray) -> np.ndarray:

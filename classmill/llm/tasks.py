@@ -24,6 +24,7 @@ def map_columns(df: DataFrame, function: Callable[[Batches], Columns], schema: s
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 

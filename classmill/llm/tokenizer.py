@@ -90,6 +90,8 @@ class Encoder:
         new = pieces.take(unseen)
         encoded = [self._tokenize(new.slice(at, _PIECES_PER_CALL)) for at in range(0, len(new), _PIECES_PER_CALL)]
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
+        # Arrow would keep the memory of every earlier, shorter copy.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _tokenize(self, pieces: pa.Array) -> pa.LargeListArray:
