@@ -34,7 +34,7 @@ def format_conversations(
     tokenizer_path: str,
     trained_role: str = "assistant",
     max_tokens: int = 16_384,
-    task_bytes: int = 2**18,
+    task_bytes: int = 2**16,
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to one token sequence for each prefix tree.
 
