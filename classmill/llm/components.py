@@ -26,13 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     results, which gives the much smaller graph of the next pass. The passes grow with the logarithm of the size.
     """
     passes = []
-    while not passes or not links.isEmpty():
+    while True:
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         in_ranges = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
         seen = map_columns(in_ranges, _contract, "node bigint, root bigint")
         roots = stored(seen.groupBy("node").agg(F.collect_set("root").alias("roots")))
         labelled = roots.withColumn("component", F.array_min("roots"))
         passes.append(labelled.select("node", "component"))
+        if roots.where("size(roots) > 1").isEmpty():
+            break
         links = labelled.selectExpr("component AS a", "explode(roots) AS b").where("a != b").distinct()
 
     result = passes.pop()
