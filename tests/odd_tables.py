@@ -229,7 +229,8 @@ def _registry(spark: SparkSession) -> pa.Table:
         *[RegisteredModel("pictures_full", seed, 4, Network.untrained(COMPACT.layers, seed)) for seed in (1, 2)],
     ]
     rows = [entry.stamp(model_frame(spark, entry.model)).withColumn("registered_at", F.lit(at(1))) for entry in entries]
-    return pa.concat_tables(row.drop("input_schema").toArrow() for row in rows)
+    numbered = (row.withColumn("model_id", F.lit(number).cast("bigint")) for number, row in enumerate(rows))
+    return pa.concat_tables(row.drop("input_schema").toArrow() for row in numbered)
 
 
 def write_odd_tables(spark: SparkSession, folder: Path) -> None:
