@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from classmill.llm.tasks import offsets_of
 
 ENCODED_BYTES_AT_ONCE = 4 * 2**20
 
-_PIECES_PER_CALL = 256
+_PIECES_PER_TEXT = 256
+_TEXTS_PER_CALL = 8
 _REMEMBERED_BYTES = 64 * 2**20
 
 
@@ -58,7 +60,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = plain_specials
-        self._by_word = _keeps_words_apart(self.tokenizer)
+        self._by_word = _keeps_words_apart(self.tokenizer) and _spells_out_bytes(self.tokenizer)
+        self._token_bytes = _token_bytes(self.tokenizer) if self._by_word else None
         self._forget()
 
     def encode(self, texts: Sequence[bytes], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -88,17 +91,30 @@ class Encoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._pieces) + np.arange(len(unseen))
         new = pieces.take(unseen)
-        encoded = [self._tokenize(new.slice(at, _PIECES_PER_CALL)) for at in range(0, len(new), _PIECES_PER_CALL)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
+        texts = [piece.decode(errors="replace") for piece in new.to_pylist()]
+        encoded = pa.LargeListArray.from_arrays(*(self._tokenize_joined if self._by_word else self._tokenize)(texts))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, encoded])
         # Arrow would keep the memory of every earlier, shorter copy.
         pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.LargeListArray:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return pa.LargeListArray.from_arrays(offsets_of(list(map(len, lists))), ids)
+    def _tokenize_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_tokenize``, but without the tokenizer's overhead for each of many short texts.
+
+        Pieces are joined wherever it would cut them apart again, and the tokens' lengths show whose ids are whose.
+        """
+        starts = offsets_of(list(map(len, map(str.encode, pieces))))
+        joinable = _word_ends(np.frombuffer("".join(pieces).encode(), np.uint8))[starts]
+        joinable[::_PIECES_PER_TEXT] = False
+        _, ids = self._tokenize(["".join(pieces[low:high]) for low, high in pairwise(np.flatnonzero(~joinable))])
+        return np.searchsorted(offsets_of(self._token_bytes[ids]), starts), ids
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of the texts among their ids, and those ids end to end."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        calls = (encode(texts[at : at + _TEXTS_PER_CALL]) for at in range(0, len(texts), _TEXTS_PER_CALL))
+        ids = [np.array(encoding.ids, np.uint32) for encoding in chain.from_iterable(calls)]
+        return offsets_of(list(map(len, ids))), np.concatenate([np.empty(0, np.uint32), *ids])
 
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
@@ -115,6 +131,24 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _spells_out_bytes(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of a text hold all of its bytes and nothing else."""
+    model = tokenizer.model
+    return (
+        isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(letter) is not None for letter in pre_tokenizers.ByteLevel.alphabet())
+        and not any(token.lstrip for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab(with_added_tokens=False).items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place, whether a space or line feed starts there and the character before is surely no white space.
 

@@ -49,6 +49,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+def test_many_new_words_and_broken_bytes_keep_their_ids(encoder):
+    # The invalid UTF-8 is made up for the test.
+    texts = [prose(3000, 7).encode(), b"cut \xe8\xaa off \xff\xfe twice \xc3", b"\xa9 rest"]
+    ids, offsets = encoder.encode(texts)
+    expected = [encoder.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_forgetting_known_words_changes_nothing(encoder, monkeypatch):
     remembered, _ = encoder.encode([prose(500).encode()])
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 0)
