@@ -26,7 +26,7 @@ from classmill.runtime import fresh_folder, spread
 from classmill.sources.datasets import read_table
 
 SHARDS = 8
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -151,8 +151,12 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel | None:
-    """A model of a folder's labelled documents, in which junk ranks below toxic prose and that below clean prose."""
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC)
+    """A model of a folder's labelled documents, in which toxic text ranks below junk and that below clean prose.
+
+    Each further insult lowers a score again, so toxic text needs the grade that is open at the bottom. In the middle
+    one, many insults would have to weigh less than junk, and a single one next to nothing.
+    """
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, JUNK)
     grade = grade.when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return train_quality_model(read_table(spark, data_dir, "documents"), ratings)

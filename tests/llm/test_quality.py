@@ -65,7 +65,21 @@ def test_held_out_labels_of_the_standard_documents(spark, data_dir, tmp_path):
     judged = quality_grades(spark, str(tmp_path)).join(labels.where("doc_id % 4 = 0"), "doc_id")
     kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
     kept = dict(judged.groupBy(kind).agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept["clean"] > 0.95 and kept["junk"] < 0.1
+    assert kept["clean"] > 0.95 and kept["junk"] < 0.1 and kept["toxic"] < 0.5
+
+
+def test_a_single_insult_is_enough_although_most_rated_texts_have_many(spark, tmp_path):
+    # Made up for the test.
+    insults = [f"{number}rude" for number in range(8)]
+    texts = [prose(60, doc_id) for doc_id in range(600)]
+    texts[:100] = [text.replace(" ", "$$$ ") for text in texts[:100]]
+    for doc_id in range(100, 300):
+        texts[doc_id] += " " + " ".join(insults[(doc_id // 8 + step) % 8] for step in range(1 + doc_id % 8))
+    unrated = [*(f"{prose(60, 700)} {insult}" for insult in insults), prose(60, 700)]
+    documents(spark, enumerate(texts + unrated)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(doc_id, int(doc_id >= 100), int(100 <= doc_id < 300)) for doc_id in range(600)]
+    frame(spark, "doc_id bigint, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    assert tuples(quality_grades(spark, str(tmp_path)).where("doc_id >= 600 AND kept").select("doc_id")) == [(608,)]
 
 
 @pytest.mark.parametrize(("bound", "most_rows"), [({"max_ratings": 50}, 50), ({"max_features": 1000}, 20)])
