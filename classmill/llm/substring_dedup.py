@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from classmill.llm.tasks import Batches, Columns, map_columns, offsets_of, range
 from classmill.llm.words import WordRuns, spaced_words
 from classmill.operators.joins import attach
 
+_RUN = f"{DOC}, start int, end int, key bigint, check int"
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -26,10 +28,9 @@ class Repeats:
     A paragraph is a line of at least ``min_words`` words. Two are alike if their sets of ``shingle_words``-word
     shingles have a Jaccard ``similarity`` this high; a pair right at that value is found with probability ``recall``.
 
-    A passage that starts inside a line, or runs over short lines, makes no paragraphs alike. So texts are also cut
-    into overlapping excerpts of ``excerpt_words`` words, at places that the words themselves choose (winnowing).
-    All copies of a passage of ``min_words`` words share an excerpt, and their shared excerpts cover all of it but at
-    most min_words - excerpt_words words at each end. Nothing shorter than an excerpt is ever removed.
+    A passage that starts inside a line, or runs over short lines, makes no paragraphs alike. It is a repeat, from
+    its first word to its last, if it has at least ``min_words`` words. Nothing shorter is ever removed.
+    ``excerpt_words`` only steers the search for such passages and does not change what is found.
     """
 
     min_words: int = 50
@@ -61,11 +62,15 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Each ``doc`` that repeats something, and those ``spans`` in UTF-8 bytes, each up to the next word that stays.
 
-    Equal excerpts form a cluster, and so do paragraphs that a chain of alike ones connects. Of each cluster the
-    first place in the first document stays; all others are repeats, also within that document. Equal means the
+    Equal runs of words form a cluster, and so do paragraphs that a chain of alike ones connects. Of each cluster
+    the first place in the first document stays; all others are repeats, also within that document. Equal means the
     same 96-bit hash of the words. Copies of a paragraph enter the search for alike ones once.
+
+    Passages are found without a row for every word. Each window of ``min_words`` words chooses its excerpt with the
+    smallest hash as its anchor (winnowing), and all windows over an anchor are compared as one run. That settles the
+    inside of a passage. Only where the runs around equal anchors differ are the windows compared one by one.
     """
-    schema = f"{DOC}, start int, end int, key bigint, check int, n_words int, buckets array<bigint>"
+    schema = f"{_RUN}, n_words int, buckets array<bigint>, anchor bigint, last_window int"
     units = stored(map_columns(keyed(docs), partial(_cut_units, repeats), schema))
 
     of_any_copy = [F.first(name).alias(name) for name in ("n_words", "buckets")]
@@ -74,16 +79,32 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     links = similar_paragraphs(stored(paragraphs), texts, repeats.similarity, repeats.shingle_words)
     components = connected_components(links).toDF("key", "component")
 
-    counted = units.groupBy("key").count().join(components, "key", "left")
+    group = F.coalesce("anchor", "key").alias("group")
+    counted = units.groupBy(group).agg(F.count("*").alias("count"), (F.min("key") != F.max("key")).alias("forks"))
+    counted = counted.join(components.toDF("group", "component"), "group", "left")
     shared = stored(counted.where("count > 1 OR component IS NOT NULL"))
-    places = attach(units.select("doc", "start", "end", "key", "check"), shared.drop("count"), ["key"], sizes=shared)
+    runs = units.select("doc", "start", "end", "key", "check", "last_window", group)
     cluster = {"key": F.coalesce("component", "key"), "check": F.nvl2("component", F.lit(0), "check")}
-    places = stored(places.withColumns(cluster).drop("component"))
+    runs = attach(runs, shared.drop("count"), ["group"], sizes=shared).withColumns(cluster)
+    runs = stored(runs.drop("group", "component"))
+
+    windows = stored(_windows_at_forks(docs, runs.where("forks"), repeats.min_words))
+    return stored(merged_spans(_later_places(runs.select(windows.columns).unionByName(windows))))
+
+
+def _windows_at_forks(docs: DataFrame, runs: DataFrame, words: int) -> DataFrame:
+    """The windows inside the first place of each of these runs. Its other places are repeats as a whole."""
+    firsts = runs.groupBy("key", "check").agg(F.min(F.struct("doc", "start", "last_window")).alias("first"))
+    wanted = merged_spans(firsts.selectExpr("first.doc", "first.start", "first.last_window + 1 AS end"))
+    return map_columns(keyed(docs).join(wanted, "doc"), partial(_cut_windows, words), _RUN)
+
 
-    place = F.struct("doc", "start")
-    clusters = stored(places.groupBy(*cluster).agg(F.min(place).alias("first"), F.count("*").alias("count")))
-    later = attach(places, clusters.drop("count"), list(cluster), sizes=clusters).where(place != F.col("first"))
-    return stored(merged_spans(later))
+def _later_places(runs: DataFrame) -> DataFrame:
+    """All runs but the first of each cluster."""
+    cluster, place = ["key", "check"], F.struct("doc", "start")
+    clusters = runs.groupBy(*cluster).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    repeated = stored(clusters.where("count > 1"))
+    return attach(runs, repeated.drop("count"), cluster, sizes=repeated).where(place != F.col("first"))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -104,27 +125,54 @@ class _Lines(WordRuns):
         super().__init__([spaced_words(line) for line in self.lines])
         self.text_starts = offsets_of([len(text) + 1 for text in texts])
 
+    @cached_property
     def word_starts(self) -> np.ndarray:
         """The byte at which each word starts, and then the end of the data."""
         codes = np.frombuffer(b" " + self.data, np.uint8)
         blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
         return np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(self.data))
 
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The number of each word's text."""
+        return np.searchsorted(self.text_starts, self.word_starts[:-1], side="right") - 1
+
+    def byte_of(self, words: np.ndarray) -> np.ndarray:
+        """Where these words start in their own texts."""
+        return self.word_starts[words] - self.text_starts[self.owners[words]]
+
+    def describe(self, docs: pa.Array, first: np.ndarray, last: np.ndarray) -> tuple:
+        """The document, the span of bytes and the two hashes of each run from word ``first`` to before ``last``."""
+        owner, sums = self.owners[first], np.cumulative_sum(self.word_hashes, include_initial=True)
+        end = np.minimum(self.word_starts[last], self.text_starts[owner + 1] - 1) - self.text_starts[owner]
+        key, check = self.hashes(first, last).view(np.int64), ((sums[last] - sums[first]) >> 32).astype(np.int32)
+        return docs.take(owner), self.byte_of(first), end, key, check
+
 
 def _cut_units(repeats: Repeats, batches: Batches) -> Columns:
+    """Each paragraph with its length and buckets, and each run around an anchor with the start of its last window."""
     banding = Banding.tuned(repeats.similarity, repeats.recall)
     for batch in text_slices(batches):
         lines = _Lines(batch["text"].to_pylist())
-        word_starts = lines.word_starts()
-        owners = np.searchsorted(lines.text_starts, word_starts[:-1], side="right") - 1
-        sums = np.cumulative_sum(lines.word_hashes, include_initial=True)
+        first, lengths, buckets = _paragraphs(lines, repeats, banding)
+        yield *lines.describe(batch["doc"], first, first + lengths), lengths, buckets, *[pa.nulls(len(first))] * 2
 
-        for first, lengths, buckets in (_paragraphs(lines, repeats, banding), _excerpts(lines, owners, repeats)):
-            owner, last = owners[first], first + lengths
-            base = lines.text_starts[owner]
-            span = word_starts[first] - base, np.minimum(word_starts[last], lines.text_starts[owner + 1] - 1) - base
-            key, check = lines.hashes(first, last).view(np.int64), ((sums[last] - sums[first]) >> 32).astype(np.int32)
-            yield batch["doc"].take(owner), *span, key, check, lengths, buckets
+        places, anchors = _anchors(lines, repeats)
+        low, high = (np.searchsorted(lines.owners, lines.owners[places], side) for side in ("left", "right"))
+        first = np.maximum(places + repeats.excerpt_words - repeats.min_words, low)
+        last = np.minimum(places + repeats.min_words, high)
+        last_window = lines.byte_of(last - repeats.min_words)
+        yield *lines.describe(batch["doc"], first, last), *[pa.nulls(len(first))] * 2, anchors, last_window
+
+
+def _cut_windows(words: int, batches: Batches) -> Columns:
+    """Every run of so many words that starts inside one of its text's ``spans``."""
+    for batch in text_slices(batches):
+        lines, spans = _Lines(batch["text"].to_pylist()), batch["spans"]
+        bases = np.repeat(lines.text_starts[:-1], spans.value_lengths().to_numpy())
+        low, high = (np.searchsorted(lines.word_starts, bases + edge.to_numpy()) for edge in spans.flatten().flatten())
+        first = ranges(low, high - low)
+        yield lines.describe(batch["doc"], first, first + words)
 
 
 def _paragraphs(lines: _Lines, repeats: Repeats, banding: Banding) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -136,10 +184,10 @@ def _paragraphs(lines: _Lines, repeats: Repeats, banding: Banding) -> tuple[np.n
     return first, lengths, pa.ListArray.from_arrays(np.arange(len(long) + 1) * banding.bands, keys.ravel())
 
 
-def _excerpts(lines: _Lines, owners: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The same for every excerpt that has the smallest hash within some ``min_words`` words of a text."""
+def _anchors(lines: _Lines, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every excerpt that has the smallest hash in some window of a text."""
     hashes, choices = lines.sliding(repeats.excerpt_words), repeats.min_words - repeats.excerpt_words + 1
-    smallest = _sliding(np.minimum, hashes, choices)
+    smallest, owners = _sliding(np.minimum, hashes, choices), lines.owners
     smallest = smallest * (owners[: len(smallest)] == owners[repeats.min_words - 1 :])
     chosen = hashes == _sliding(np.maximum, np.pad(smallest, choices - 1), choices)[: len(hashes)]
 
@@ -147,8 +195,7 @@ def _excerpts(lines: _Lines, owners: np.ndarray, repeats: Repeats) -> tuple[np.n
     inner = 1 + np.flatnonzero((hashes[1:-1] == hashes[:-2]) & (hashes[1:-1] == hashes[2:]))
     inner = inner[owners[inner - 1] == owners[inner + repeats.excerpt_words]]
     chosen[inner[(inner - np.searchsorted(owners, owners[inner])) % choices > 0]] = False
-    first = np.flatnonzero(chosen)
-    return first, np.full(len(first), repeats.excerpt_words), pa.nulls(len(first))
+    return np.flatnonzero(chosen), hashes[chosen].view(np.int64)
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
