@@ -69,9 +69,12 @@ def format_conversations(
     rooted = paths.withColumn("root", F.col("path")[0])
     ordered = running_totals(rooted, ["root"], [F.col("path"), F.col("conversation")], ["size"])
     part = F.floor((F.col("running_size") - F.col("size")) / task_bytes)
-    branches = stored(ordered.select("conversation", "running_size", F.xxhash64("root", part).alias("branch")))
+    sharing = ordered.where("total_size > size")
+    branches = stored(sharing.select("conversation", "running_size", F.xxhash64("root", part).alias("branch")))
 
-    dealt = rows.join(broadcast_if_small(branches, MAX_BROADCAST_KEYS), "conversation").repartition("branch")
+    # A conversation with an opening of its own is a tree by itself, and needs no entry to find its task.
+    known = rows.join(broadcast_if_small(branches, MAX_BROADCAST_KEYS), "conversation", "left")
+    dealt = known.withColumn("branch", F.coalesce("branch", F.xxhash64("conversation"))).repartition("branch")
     in_order = dealt.sortWithinPartitions("branch", "running_size", "conversation", "place", "role", "text")
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path, plain_specials=True)
     build = partial(_build_trees, tokenizer, trained_role, max_tokens)
