@@ -6,6 +6,7 @@ position ``(y * width + x) * channels + c``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial, reduce
@@ -72,11 +73,8 @@ def decode_pictures(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others, done = batch.drop_columns("content"), 0
             pictures = decoder(content.as_py() for content in batch["content"])
-            for chunk in chunks(pictures, lambda picture: 0 if picture is None else picture.size):
-                yield _with_pictures(others.slice(done, len(chunk)), chunk, adjustments)
-                done += len(chunk)
+            yield from _adjusted_batches(batch.drop_columns("content"), pictures, adjustments)
 
     return df.mapInArrow(decode, _picture_schema(df.drop("content")))
 
@@ -88,11 +86,11 @@ def adjust_pictures(df: DataFrame, adjustments: Sequence[Adjustment]) -> DataFra
     def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             shapes = zip(*(batch[name].to_pylist() for name in SHAPE_COLUMNS))
-            pictures = [
+            pictures = (
                 flat.values.to_numpy().astype(np.uint8).reshape(shape) if flat.is_valid else None
                 for flat, shape in zip(batch["pixels"], shapes)
-            ]
-            yield _with_pictures(batch.drop_columns([*SHAPE_COLUMNS, "pixels"]), pictures, adjustments)
+            )
+            yield from _adjusted_batches(batch.drop_columns([*SHAPE_COLUMNS, "pixels"]), pictures, adjustments)
 
     return df.mapInArrow(adjust, _picture_schema(df.drop(*SHAPE_COLUMNS, "pixels")))
 
@@ -102,10 +100,24 @@ def _picture_schema(others: DataFrame) -> StructType:
     return StructType([*others.schema, *shapes, StructField("pixels", ArrayType(IntegerType()))])
 
 
+def _adjusted_batches(
+    others: pa.RecordBatch, sources: Iterable[Picture | None], adjustments: Sequence[Adjustment]
+) -> Iterator[pa.RecordBatch]:
+    """Rows with their adjusted pictures, in batches of bounded size however much the adjustments enlarge them."""
+    done = 0
+    for chunk in chunks((_adjusted(source, adjustments) for source in sources), lambda pair: _held_bytes(*pair)):
+        yield _with_pictures(others.slice(done, len(chunk)), *zip(*chunk))
+        done += len(chunk)
+
+
+def _held_bytes(shapes: tuple, result: np.ndarray | None) -> int:
+    """A result takes four bytes per value in a batch, and may be a view that keeps its source alive."""
+    return 0 if result is None else 4 * result.size + math.prod(shapes[: len(SHAPE_COLUMNS)])
+
+
 def _with_pictures(
-    others: pa.RecordBatch, sources: Sequence[Picture | None], adjustments: Sequence[Adjustment]
+    others: pa.RecordBatch, shapes: Sequence[tuple], results: Sequence[np.ndarray | None]
 ) -> pa.RecordBatch:
-    shapes, results = zip(*(_adjusted(picture, adjustments) for picture in sources))
     columns = dict(zip(others.column_names, others.columns))
     columns |= {name: pa.array(lengths, pa.int32()) for name, lengths in zip(_BOTH_SHAPES, zip(*shapes))}
     return pa.record_batch(columns | {"pixels": pixels.as_arrow_lists(results)})
