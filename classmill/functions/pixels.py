@@ -50,13 +50,20 @@ def unpack(packed: Column) -> Column:
     """Non-null bytes as arrays of their unsigned values."""
 
     def to_values(items: pa.Array) -> pa.Array:
-        [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(items)], items), pa.scalar(b"", items.type))
-        values = np.frombuffer(joined.as_buffer(), np.uint8).astype(np.int32)
+        values = flat_values(items).astype(np.int32)
         return pa.ListArray.from_arrays(_offsets(pc.binary_length(items).to_numpy()), values)
 
     return F.arrow_udf(to_values, "array<int>")(packed)
 
 
+def flat_values(pictures: pa.Array) -> np.ndarray:
+    """The values of non-null pictures, as lists or packed as bytes, one after another."""
+    if isinstance(pictures, pa.ListArray | pa.LargeListArray):
+        return pictures.flatten().to_numpy(zero_copy_only=False)
+    [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(pictures)], pictures), pa.scalar(b"", pictures.type))
+    return np.frombuffer(joined.as_buffer(), np.uint8)
+
+
 def as_arrow_bytes(data: np.ndarray | bytes, lengths: np.ndarray) -> pa.BinaryArray:
     """Consecutive pieces of some bytes, without copying them."""
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(_offsets(lengths)), pa.py_buffer(data)])
@@ -68,6 +75,12 @@ def as_arrow_lists(pictures: Sequence[np.ndarray | None]) -> pa.ListArray:
     return pa.array(flat, pa.list_(pa.int32()))
 
 
+def as_arrow_packed(pictures: Sequence[np.ndarray | None]) -> pa.BinaryArray:
+    """Each picture as one byte per value."""
+    flat = [None if picture is None else picture.astype(np.uint8).tobytes() for picture in pictures]
+    return pa.array(flat, pa.binary())
+
+
 def whole(picture: Picture) -> np.ndarray:
     """A picture as one array."""
     return np.concatenate(list(picture.parts)) if isinstance(picture, Strips) else picture

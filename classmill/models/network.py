@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from classmill.functions.pixels import flat_values
 from classmill.functions.predictions import top_class
 from classmill.models.layers import Layer, forward, keep_scratch_memory, unpack
 from classmill.schemas import PICTURE_SHAPE, SEED
@@ -70,14 +73,18 @@ class Network:
 
 
 def apply_model(load_model: ModelLoader, pixels: Column, input_shape: Sequence[int]) -> Column:
-    """A model's outputs for flat pixels of 0 to 255. Spark keeps the loaded model in each Python worker."""
-
-    def load() -> Callable[[np.ndarray], np.ndarray]:
-        predict = load_model()
-        return lambda batch: predict(batch / 255)
-
-    options = {"return_type": ArrayType(DoubleType()), "batch_size": SCORING_BATCH}
-    return predict_batch_udf(load, input_tensor_shapes=[list(input_shape)], **options)(pixels)
+    """A model's outputs for flat pixels of 0 to 255, as arrays or bytes. Each Python worker loads the model once."""
+    model_id = uuid.uuid4()
+
+    def outputs(pictures: pa.Array) -> pa.Array:
+        if (predict := ModelCache.get(model_id)) is None:
+            ModelCache.add(model_id, predict := load_model())
+        parts = (pictures.slice(start, SCORING_BATCH) for start in range(0, len(pictures), SCORING_BATCH))
+        tensors = (flat_values(part).reshape(len(part), *input_shape) / 255 for part in parts)
+        rows = [row for batch in tensors for row in np.array(predict(batch), np.float64)]
+        return pa.array(rows, pa.list_(pa.float64()))
+
+    return F.arrow_udf(outputs, ArrayType(DoubleType()))(pixels)
 
 
 def score_with(pictures: DataFrame, load_model: ModelLoader, input_shape: Sequence[int]) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from classmill.functions import pixels, png
 from classmill.functions.batches import chunks
@@ -60,7 +60,7 @@ def fit_to(shape: Sequence[int] = PICTURE_SHAPE) -> list[Adjustment]:
 
 
 def decode_pictures(
-    df: DataFrame, adjustments: Sequence[Adjustment] = (), decoder: Decoder = png.decode_all
+    df: DataFrame, adjustments: Sequence[Adjustment] = (), decoder: Decoder = png.decode_all, packed: bool = False
 ) -> DataFrame:
     """Replace the bytes in ``content`` by a picture; all null for bytes that cannot be decoded.
 
@@ -68,15 +68,15 @@ def decode_pictures(
     kept in ``source_height``, ``source_width`` and ``source_channels``. Pass a ``decoder`` for formats other than PNG.
 
     A picture may be of any size. If the result is intact but more than a Spark row can hold, it has its shape and
-    null ``pixels``.
+    null ``pixels``. With ``packed`` they are bytes, a quarter of the size, which models score just as well.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pictures = decoder(content.as_py() for content in batch["content"])
-            yield from _adjusted_batches(batch.drop_columns("content"), pictures, adjustments)
+            yield from _adjusted_batches(batch.drop_columns("content"), pictures, adjustments, packed)
 
-    return df.mapInArrow(decode, _picture_schema(df.drop("content")))
+    return df.mapInArrow(decode, _picture_schema(df.drop("content"), packed))
 
 
 def adjust_pictures(df: DataFrame, adjustments: Sequence[Adjustment]) -> DataFrame:
@@ -95,18 +95,19 @@ def adjust_pictures(df: DataFrame, adjustments: Sequence[Adjustment]) -> DataFra
     return df.mapInArrow(adjust, _picture_schema(df.drop(*SHAPE_COLUMNS, "pixels")))
 
 
-def _picture_schema(others: DataFrame) -> StructType:
+def _picture_schema(others: DataFrame, packed: bool = False) -> StructType:
     shapes = [StructField(name, IntegerType()) for name in _BOTH_SHAPES]
-    return StructType([*others.schema, *shapes, StructField("pixels", ArrayType(IntegerType()))])
+    values = StructField("pixels", BinaryType() if packed else ArrayType(IntegerType()))
+    return StructType([*others.schema, *shapes, values])
 
 
 def _adjusted_batches(
-    others: pa.RecordBatch, sources: Iterable[Picture | None], adjustments: Sequence[Adjustment]
+    others: pa.RecordBatch, sources: Iterable[Picture | None], adjustments: Sequence[Adjustment], packed: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Rows with their adjusted pictures, in batches of bounded size however much the adjustments enlarge them."""
     done = 0
     for chunk in chunks((_adjusted(source, adjustments) for source in sources), lambda pair: _held_bytes(*pair)):
-        yield _with_pictures(others.slice(done, len(chunk)), *zip(*chunk))
+        yield _with_pictures(others.slice(done, len(chunk)), *zip(*chunk), packed)
         done += len(chunk)
 
 
@@ -116,11 +117,12 @@ def _held_bytes(shapes: tuple, result: np.ndarray | None) -> int:
 
 
 def _with_pictures(
-    others: pa.RecordBatch, shapes: Sequence[tuple], results: Sequence[np.ndarray | None]
+    others: pa.RecordBatch, shapes: Sequence[tuple], results: Sequence[np.ndarray | None], packed: bool
 ) -> pa.RecordBatch:
     columns = dict(zip(others.column_names, others.columns))
     columns |= {name: pa.array(lengths, pa.int32()) for name, lengths in zip(_BOTH_SHAPES, zip(*shapes))}
-    return pa.record_batch(columns | {"pixels": pixels.as_arrow_lists(results)})
+    values = pixels.as_arrow_packed(results) if packed else pixels.as_arrow_lists(results)
+    return pa.record_batch(columns | {"pixels": values})
 
 
 def _adjusted(source: Picture | None, adjustments: Sequence[Adjustment]) -> tuple[tuple, np.ndarray | None]:

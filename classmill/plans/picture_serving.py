@@ -30,11 +30,11 @@ REPLIES = AppendTable("replies", f"{_REQUEST}, failed boolean, result string, re
 FAILURES = AppendTable("failures", f"{_REQUEST}, reason string", **_LAYOUT)
 
 
-def request_pictures(requests: DataFrame, adjustments: Sequence[Adjustment] = ()) -> DataFrame:
+def request_pictures(requests: DataFrame, adjustments: Sequence[Adjustment] = (), packed: bool = False) -> DataFrame:
     """Each request's ``audit_date``, ``status`` and decoded picture."""
     day = utc_date(F.col("received_at")).alias("audit_date")
     parsed = parse_picture_requests(requests.select("request_id", day, "payload"))
-    return decode_pictures(spread(parsed, source=requests), adjustments)
+    return decode_pictures(spread(parsed, source=requests), adjustments, packed=packed)
 
 
 def answer_requests(
@@ -42,8 +42,9 @@ def answer_requests(
 ) -> DataFrame:
     """One row per request: the class name as ``result`` and ``reply``, or that it ``failed`` and the ``reason``."""
     # Failed requests pass through the model as black pictures, which costs less than decoding all requests twice.
-    pixels = F.coalesce("pixels", F.array_repeat(F.lit(0), math.prod(PICTURE_SHAPE)))
-    scored = score_with(request_pictures(requests, fit_to()).withColumn("pixels", pixels), load_model, PICTURE_SHAPE)
+    pixels = F.coalesce("pixels", F.lit(bytes(math.prod(PICTURE_SHAPE))))
+    pictures = request_pictures(requests, fit_to(), packed=True).withColumn("pixels", pixels)
+    scored = score_with(pictures, load_model, PICTURE_SHAPE)
     failed, status = F.col("height").isNull(), F.col("status")
     name = class_name(F.col("prediction"), classes)
     return scored.select(
