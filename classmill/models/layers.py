@@ -95,6 +95,8 @@ def gradient(
         x = y if kept is None else y * kept
 
     delta = (x - np.eye(x.shape[1], dtype=x.dtype)[labels]) / len(labels)
+    # A confident network's errors are too small to move a weight, and as subnormal numbers they slow every product.
+    delta[abs(delta) < np.finfo(delta.dtype).eps ** 2] = 0
     result = np.empty_like(parameters)
     slots = unpack(layers, result)
     for index, layer, y, kept, backward in reversed(tape):

@@ -52,3 +52,11 @@ def test_rows_and_columns_that_pooling_drops_are_not_computed():
 def test_scaled_pictures_are_their_bytes_divided_by_255():
     pictures = noise(4, 7, 9, 2)
     assert np.array_equal(layers.scaled(pictures), pictures / np.float32(255))
+
+
+def test_a_confident_network_has_no_subnormal_slopes():
+    parameters = Network.untrained(COMPACT.layers).parameters
+    parameters[-10] = 88
+    pictures = noise(4, 32, 32, 3) / np.float32(255)
+    slope = gradient(COMPACT.layers, parameters, pictures, np.zeros(4, int), np.random.default_rng(0))
+    assert ((slope == 0) | (abs(slope) >= np.finfo(np.float32).smallest_normal)).all()
