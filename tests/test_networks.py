@@ -73,6 +73,12 @@ def test_history_describes_the_weights_at_the_end_of_each_epoch(stripes, picture
         assert reported == pytest.approx([len(rows), *means], rel=1e-4)
 
 
+def test_without_curves_only_the_same_final_network_is_measured(stripes):
+    every, last = (train_network(stripes, ["id"], STRIPES, curves) for curves in (True, False))
+    assert last.history == every.history[-1:]
+    assert np.array_equal(last.network.parameters, every.network.parameters)
+
+
 def test_small_and_large_sets_get_all_epochs(spark, stripes):
     copies = F.explode(F.sequence(F.lit(0), F.lit(29)))
     large = stripes.withColumn("copy", copies).withColumn("id", F.col("id") * 30 + F.col("copy"))
