@@ -17,6 +17,10 @@ _LANCZOS_LOBES = 3
 # Bounds the floating-point arrays of one step of resampling.
 _VALUES_AT_ONCE = 2**20
 
+# Resampling weights cost more than applying them to a small picture, so the latest small matrices are kept.
+_KEPT_MATRICES, _KEPT_MATRIX_VALUES = 256, 2**14
+_kept_weights: dict[tuple[int, ...], np.ndarray] = {}
+
 
 class DamagedPictureError(ValueError):
     """Encoded bytes do not hold the picture that they announce."""
@@ -111,18 +115,30 @@ def _resample(parts: Iterable[np.ndarray], total: int, length: int) -> np.ndarra
     """Resample a first axis that comes in parts, by matrix products, and return to whole values of 0 to 255."""
     if total == length:
         return np.concatenate(list(parts))
-    scale = total / length
-    centres = (np.arange(length)[:, None] + 0.5) * scale
     mixed, weight, done = 0, 0, 0
     for part in parts:
         step = max(1, _VALUES_AT_ONCE // max(part[0].size, length))
         for start in range(0, len(part), step):
             rows = part[start : start + step]
-            distance = (np.arange(done, done + len(rows)) + 0.5 - centres) / max(scale, 1)
-            weights = (abs(distance) < _LANCZOS_LOBES) * np.sinc(distance) * np.sinc(distance / _LANCZOS_LOBES)
+            weights = _lanczos_weights(total, length, done, done + len(rows))
             mixed, weight, done = mixed + np.tensordot(weights, rows, 1), weight + weights.sum(axis=1), done + len(rows)
     return np.clip(np.floor(mixed / weight[:, None, None] + 0.5), 0, 255).astype(np.uint8)
 
 
+def _lanczos_weights(total: int, length: int, start: int, end: int) -> np.ndarray:
+    """What the positions from ``start`` to ``end``, of ``total``, give to each of ``length`` new ones."""
+    if (key := (total, length, start, end)) in _kept_weights:
+        return _kept_weights[key]
+    scale = total / length
+    centres = (np.arange(length)[:, None] + 0.5) * scale
+    distance = (np.arange(start, end) + 0.5 - centres) / max(scale, 1)
+    weights = (abs(distance) < _LANCZOS_LOBES) * np.sinc(distance) * np.sinc(distance / _LANCZOS_LOBES)
+    if weights.size <= _KEPT_MATRIX_VALUES:
+        if len(_kept_weights) >= _KEPT_MATRICES:
+            del _kept_weights[next(iter(_kept_weights))]
+        _kept_weights[key] = weights
+    return weights
+
+
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)

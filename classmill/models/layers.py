@@ -7,6 +7,7 @@ pictures a task sees; see ``network_training`` and ``network``.
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import as_strided
 # Zeros added around the input of each kind of 3 x 3 convolution.
 _BORDER = {"conv_valid": 0, "conv_same": 1}
 
-# A convolution's output is made in strips of about this many values, which stay in the cache until they are pooled.
+# A convolution's output is made in strips of about this many values before pooling, which stay in the cache.
 _STRIP_VALUES = 2**17
 
 # Up to this many multiplications OpenBLAS works on matrices where they lie. For thin ones that is several times faster.
@@ -102,7 +103,7 @@ def gradient(
     for index, layer, y, kept, backward in reversed(tape):
         if kept is not None:
             delta *= kept
-        if layer.activation == "relu":
+        if layer.activation == "relu" and layer.kind not in _BORDER:
             delta *= y > 0
         delta = backward(delta, *slots[index], index > 0)
     return result
@@ -160,8 +161,8 @@ def _apply(
     elif layer.kind == "dense":
         y, backward = _dense(x, weights, bias)
     else:
-        y, backward = _convolve(x, weights, bias, _BORDER[layer.kind], pool, training)
-    if layer.activation == "relu":
+        y, backward = _convolve(x, weights, bias, layer, pool, training)
+    if layer.activation == "relu" and layer.kind not in _BORDER:
         np.maximum(y, np.zeros_like(y[:1]), out=y)
     elif layer.activation == "softmax":
         y = np.exp(y - y.max(axis=1, keepdims=True))
@@ -210,55 +211,83 @@ def _winners(corners: np.ndarray, maxima: np.ndarray) -> np.ndarray:
 
 
 def _convolve(
-    x: np.ndarray, weights: np.ndarray, bias: np.ndarray, border: int, pool: int, training: bool
+    x: np.ndarray, weights: np.ndarray, bias: np.ndarray, layer: Layer, pool: int, training: bool
 ) -> tuple[np.ndarray, _Backward]:
-    """A 3 x 3 convolution, reduced to the maxima of blocks of ``pool`` x ``pool`` outputs."""
+    """A 3 x 3 convolution, reduced to the maxima of blocks of ``pool`` x ``pool`` outputs, and its relu if it has one.
+
+    Both ways, only one corner of the blocks of one strip is held at a time.
+    """
+    border, relu = _BORDER[layer.kind], layer.activation == "relu"
     inner = np.s_[border : border + x.shape[0], :, border : border + x.shape[2]]
     if border:
         framed = np.zeros(np.add(x.shape, (2 * border, 0, 2 * border, 0)), x.dtype)
         framed[inner] = x
         x = framed
     patches, matrix = _patches(x, pool), np.ascontiguousarray(weights.reshape(-1, len(bias)).T)
+    corners = [patches[top, left] for top in range(pool) for left in range(pool)]
     y = _empty((patches.shape[2], len(bias), patches.shape[4]), np.result_type(x, weights))
-    step = max(1, _STRIP_VALUES // (pool * pool * y[0].size))
-    strips, winners = [slice(top, top + step) for top in range(0, len(y), step)], []
-    biases = bias[:, None].repeat(y.shape[2], axis=1)
+    step = max(1, _STRIP_VALUES // (len(corners) * y[0].size))
+    strips, scratch = [slice(top, top + step) for top in range(0, len(y), step)], _empty(y[:step].shape, y.dtype)
+    leads = np.empty((len(corners), *y.shape), bool) if training and pool > 1 else None
+    active = np.empty(y.shape, bool) if training and relu else None
+    biases, zeros = bias[:, None].repeat(y.shape[2], axis=1), np.zeros(y.shape[1:], y.dtype)
     for strip in strips:
-        if pool == 1:
-            _product(matrix, patches[0, 0, strip], out=y[strip])
-        else:
-            corners = _product(matrix, patches[:, :, strip]).reshape(-1, *y[strip].shape)
-            np.maximum(*np.maximum(corners[:2], corners[2:]), out=y[strip])
+        best = _product(matrix, corners[0][strip], out=y[strip])
+        for number in range(1, len(corners)):
+            other = _product(matrix, corners[number][strip], out=scratch[: len(best)])
             if training:
-                winners.append(_winners(corners, y[strip]).reshape(2, 2, *y[strip].shape))
-        y[strip] += biases
+                np.greater(other, best, out=leads[number, strip])
+            np.maximum(best, other, out=best)
+        best += biases
+        if relu:
+            np.maximum(best, zeros, out=best)
+            if training:
+                np.greater(best, 0, out=active[strip])
 
     def backward(delta: np.ndarray, of_weights: np.ndarray, of_bias: np.ndarray, go_on: bool) -> np.ndarray | None:
-        delta = delta.reshape(y.shape)
-        (delta @ np.ones(y.shape[2], delta.dtype)).sum(axis=0, out=of_bias)
+        delta, ones, row_sums = delta.reshape(y.shape), np.ones(y.shape[2], y.dtype), np.empty(y.shape[:2], y.dtype)
+        turned = _empty(scratch.mT.shape, y.dtype)
         of_weights[...] = 0
         if go_on:
-            unpooled = _empty((pool, pool * len(y) + 4, *y.shape[1:]), delta.dtype)
+            unpooled = _empty((pool, pool * len(y) + 4, *y.shape[1:]), y.dtype)
             unpooled[:, :2] = unpooled[:, -2:] = 0
-        for number, strip in enumerate(strips):
-            if pool == 1:
-                shares = delta[None, None, strip]
-            else:
-                shares = _copy(winners[number].view(np.uint8), delta.dtype)
-                shares *= delta[strip]
-            by_output = _copy(shares.mT) if weights.size > _FEW_WEIGHTS else shares.mT
-            of_weights += _product(patches[:, :, strip], by_output).reshape(-1, *weights.shape).sum(axis=0)
-            for top in range(pool) if go_on else ():
-                unpooled[:, 2 + top : -2 : pool][:, strip] = shares[top]
+            places = [unpooled[left, 2 + top : -2 : pool] for top in range(pool) for left in range(pool)]
+        for strip in strips:
+            part = delta[strip]
+            if relu:
+                part *= active[strip].view(np.uint8)
+            np.matmul(part, ones, out=row_sums[strip])
+            won = _last_leads(leads[:, strip]).view(np.uint8) if pool > 1 else [1]
+            sums = np.empty((len(corners), len(part), *matrix.T.shape), y.dtype)
+            for number, corner in enumerate(corners):
+                shares = scratch[: len(part)]
+                shares[...] = won[number]
+                shares = np.multiply(shares, part, out=places[number][strip] if go_on else shares)
+                by_output = shares.mT
+                if weights.size > _FEW_WEIGHTS:
+                    by_output = turned[: len(part)]
+                    by_output[...] = shares.mT
+                _product(corner[strip], by_output, out=sums[number])
+            of_weights += sums.reshape(-1, *weights.shape).sum(axis=0)
+        row_sums.sum(axis=0, out=of_bias)
         return np.ascontiguousarray(_input_slope(unpooled, weights, x.shape)[inner]) if go_on else None
 
     return y.reshape(len(y), len(bias), -1, x.shape[-1]), backward
 
 
-def _product(a: np.ndarray, b: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+def _last_leads(leads: np.ndarray) -> np.ndarray:
+    """Turns the marks of corners that exceed all before them into those of ``_winners``, in place."""
+    beaten = leads[-1]
+    for corner in leads[-2:0:-1]:
+        np.greater(corner, beaten, out=corner)
+        beaten = beaten | corner
+    np.logical_not(beaten, out=leads[0])
+    return leads
+
+
+def _product(a: np.ndarray, b: np.ndarray, out: np.ndarray) -> np.ndarray:
     """``a @ b`` for a stack of matrices ``b``, tile by tile."""
     (rows, depth), columns = a.shape[-2:], b.shape[-1]
-    out = _empty((*b.shape[:-2], rows, columns), np.result_type(a, b)) if out is None else out
     if rows * depth * columns <= _TILE_PRODUCTS:
         return np.matmul(a, b, out=out)
     width = min(columns, _TILE_COLUMNS)
@@ -315,7 +344,7 @@ def _input_slope(unpooled: np.ndarray, weights: np.ndarray, shape: tuple[int, ..
 def _empty(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
     """An array that starts at a cache line, so that no vector of a matrix product straddles two."""
     memory = np.empty(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
-    return np.ndarray(shape, dtype, memory, offset=-memory.ctypes.data % _CACHE_LINE)
+    return np.ndarray(shape, dtype, memory, -ctypes.addressof(ctypes.c_char.from_buffer(memory)) % _CACHE_LINE)
 
 
 def _copy(x: np.ndarray, dtype: np.dtype | None = None) -> np.ndarray:

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -60,3 +62,15 @@ def test_a_confident_network_has_no_subnormal_slopes():
     pictures = noise(4, 32, 32, 3) / np.float32(255)
     slope = gradient(COMPACT.layers, parameters, pictures, np.zeros(4, int), np.random.default_rng(0))
     assert ((slope == 0) | (abs(slope) >= np.finfo(np.float32).smallest_normal)).all()
+
+
+def test_a_pooled_convolution_holds_one_corner_of_its_blocks_at_a_time():
+    pooled = (Layer("conv_valid", "relu", (3, 3, 1, 64)), Layer("max_pool"))
+    parameters, pictures = Network.untrained(pooled).parameters, layers.scaled(noise(32, 10, 10, 1))
+    tracemalloc.start()
+    try:
+        result = forward(pooled, parameters, pictures)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * result.nbytes

@@ -194,3 +194,14 @@ def test_unused_members_and_archives_are_reported(spark, odd_dir, tmp_path):
 def test_pixels_become_an_ml_vector(spark):
     features = pixels_to_features(frame(spark, "pixels array<int>", [([0, 51, 255],)])).first().features
     assert features.toArray().tolist() == [0.0, 0.2, 1.0]
+
+
+def test_resampling_weights_are_reused_and_only_a_few_small_ones_are_kept(monkeypatch):
+    monkeypatch.setattr(pixels, "_kept_weights", kept := {})
+    for width in (*range(1, 400), 5000):
+        pixels.resize(noise(32, width, 1), 32, 32)
+    assert len(kept) == 256
+    assert max(weights.size for weights in kept.values()) == 399 * 32
+    first = pixels.resize(noise(45, 20, 3), 32, 32)
+    monkeypatch.setattr(np, "sinc", lambda _: pytest.fail("The weights were computed again"))
+    assert np.array_equal(pixels.resize(noise(45, 20, 3), 32, 32), first)
