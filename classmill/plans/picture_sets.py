@@ -54,10 +54,11 @@ def publish_pictures(pictures: DataFrame, uri: str) -> DataFrame:
     )
 
 
-def labelled_digits(files: DataFrame) -> DataFrame:
+def labelled_digits(files: DataFrame, packed: bool = False) -> DataFrame:
     """The items of the sound pairs ``<folder>/<split>-images.gz`` and ``-labels.gz``, for train and test."""
     stem, split = F.col("stem"), F.col("split")
-    items = attach_labels(files).withColumn("split", base_name(stem)).where(split.isin(*SPLITS) & stem.contains("/"))
+    paired = attach_labels(files, packed).withColumn("split", base_name(stem))
+    items = paired.where(split.isin(*SPLITS) & stem.contains("/"))
     folder = F.left(stem, F.length(stem) - F.length(split) - 1)
     return items.select(folder.alias("folder"), split, "item_index", "label", "height", "width", "pixels")
 

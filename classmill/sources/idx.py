@@ -67,17 +67,19 @@ def read_idx_labels(spark: SparkSession, uri: str, class_count: int = DIGIT_CLAS
     return labels.withColumn("one_hot", one_hot(F.col("label"), class_count, "double"))
 
 
-def attach_labels(files: DataFrame) -> DataFrame:
+def attach_labels(files: DataFrame, packed: bool = False) -> DataFrame:
     """Every image with the label at the same position, under its ``stem``, from the pairs that agree in count.
 
     The join is by item, so a huge pair spreads over all tasks, and pixels cross the shuffle as packed bytes. With
-    the count in the key, the items of an incomplete or unequal pair find no partner.
+    the count in the key, the items of an incomplete or unequal pair find no partner. With ``packed`` the ``pixels``
+    stay bytes.
     """
     images = _packed_images(files).withColumn("stem", _stem())
     labels = _labels(files).withColumn("stem", _stem())
     # The planner knows only the compressed size, by which it would broadcast the labels of far too many items.
     paired = images.join(labels.hint("shuffle_hash"), ["stem", "count", "item_index"])
-    return paired.select("stem", "item_index", "label", "height", "width", unpack(F.col("item")).alias("pixels"))
+    pixels = F.col("item") if packed else unpack(F.col("item"))
+    return paired.select("stem", "item_index", "label", "height", "width", pixels.alias("pixels"))
 
 
 def validate_pairs(files: DataFrame) -> DataFrame:
